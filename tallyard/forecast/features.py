@@ -1,6 +1,7 @@
 """Filling, scaling and encoding features with statistics of the training rows alone."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from math import sqrt
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyard.operators.ordering import exact_quantiles
+from tallyard.operators.quantiles import exact_quantile
 from tallyard.session import concurrently
 
 # A linear model holds one weight per level in memory, so there is a limit to what it can encode.
@@ -45,10 +46,15 @@ def learn_scales(train: DataFrame, features: Sequence[str]) -> dict[str, Scale |
         ).alias(name)
         for name in features
     ]
-    medians, observed = concurrently(
-        train.sparkSession, lambda: exact_quantiles(train, features, 0.5), train.agg(*moments).first
+    observed, *medians = concurrently(
+        train.sparkSession,
+        train.agg(*moments).first,
+        *(partial(exact_quantile, train, name, 0.5) for name in features),
     )
-    return {name: _filled_scale(observed[name], medians[name]) if name in medians else None for name in features}
+    return {
+        name: None if median is None else _filled_scale(observed[name], median)
+        for name, median in zip(features, medians, strict=True)
+    }
 
 
 def _filled_scale(observed: Row, median: float) -> Scale:
@@ -96,7 +102,7 @@ def with_slots(rows: DataFrame, levels: Mapping[str, Levels]) -> DataFrame:
 
 
 def with_feature_vector(rows: DataFrame, scales: Mapping[str, Scale | None], levels: Mapping[str, Levels]) -> DataFrame:
-    """Add the sparse vector `features`: the standard scores, then one indicator per slot."""
+    """Add the sparse vector `features`: the constant 1, the standard scores, then one indicator per slot."""
     scores = [f"z_{name}" for name in scales]
     prepared = _with_indexes(with_standard_scores(rows, scales).fillna(0.0, scores), levels)
     indexes = [f"{name}_index" for name in levels if levels[name].values]
@@ -105,8 +111,13 @@ def with_feature_vector(rows: DataFrame, scales: Mapping[str, Scale | None], lev
         # The encoder drops the last index, which is the one for unknown values.
         encoder = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True)
         prepared = encoder.fit(prepared).transform(prepared)
-    assembled = VectorAssembler(inputCols=scores + indicators, outputCol="features").transform(prepared)
-    return assembled.select(*rows.columns, "features")
+    assembler = VectorAssembler(inputCols=["constant", *scores, *indicators], outputCol="features")
+    return assembler.transform(prepared.withColumn("constant", F.lit(1.0))).select(*rows.columns, "features")
+
+
+def count_slots(levels: Mapping[str, Levels]) -> int:
+    """The number of indicators that all levels need together."""
+    return sum(len(feature.values) for feature in levels.values())
 
 
 def level_term(feature: str, level: str) -> str:

@@ -7,17 +7,15 @@ from math import log
 from statistics import fmean
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.forecast import features
 from tallyard.forecast.features import Levels, Scale
+from tallyard.forecast.regression import fit_logistic
 from tallyard.session import concurrently
 from tallyard.sources.tables import Table
 
-_MAX_ITERATIONS = 2_000
-_TOLERANCE = 1e-10
 # Beyond this logit a double could no longer tell the probability from 0 or 1.
 _MAX_LOGIT = 36.0
 
@@ -65,18 +63,14 @@ class LogisticModel:
         if not 0 < positives < rows:
             raise OneSidedLabels(f"Cannot fit a model: {label} is true in {positives} of {rows} training rows.")
 
-        # MLlib averages the loss over the rows, so the penalty is divided by their number too.
-        regression = LogisticRegression(
-            regParam=penalty / rows, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-        )
         vectors = features.with_feature_vector(train, scales, levels)
-        fitted = regression.fit(vectors.select("features", F.col(label).cast("double").alias("label")))
+        examples = vectors.select("features", F.col(label).cast("double").alias("label"))
+        found = iter(fit_logistic(examples, rows, 1 + len(scales) + features.count_slots(levels), penalty))
 
         # A constant can move between the intercept and all levels of a feature without changing any
-        # training row's probability, and the solver hardly notices. The penalty is lowest when the
+        # training row's probability, and a solver hardly notices. The penalty is lowest when the
         # levels average 0, which also decides how a row with an unknown level is scored.
-        found = iter(fitted.coefficients.toArray().tolist())
-        intercept, weights = fitted.intercept, list(islice(found, len(scales)))
+        intercept, weights = next(found), list(islice(found, len(scales)))
         for feature in levels.values():
             block = list(islice(found, len(feature.values)))
             shift = fmean(block) if block else 0.0

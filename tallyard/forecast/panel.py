@@ -31,12 +31,22 @@ def open_deal_snapshots(
 ) -> DataFrame:
     """One row per snapshot and growth deal that was open then, with its stage at the time.
 
-    One aggregation of the history finds a deal's stage at all snapshots together.
+    One aggregation of the history finds a deal's last move between each two snapshots, and the
+    latest of those up to a snapshot gives the stage.
     """
     changed_at = F.col("changed_at")
-    timelines = history.groupBy("opportunity_id").agg(
-        F.min(F.when(F.col("to_stage").isin(*CLOSED_STAGES), changed_at)).alias("first_closed_at"),
-        F.array(*(last_move(changed_at <= utc_midnight(F.lit(day))) for day in snapshots)).alias("moves"),
+    midnights = [utc_midnight(F.lit(day)) for day in snapshots]
+    first_seen_at = sum((changed_at > midnight).cast("int") for midnight in midnights)
+    moves = [f"move_{n}" for n in range(len(snapshots))]
+    timelines = (
+        history.withColumn("first_seen_at", first_seen_at)
+        .groupBy("opportunity_id")
+        .agg(
+            F.min(F.when(F.col("to_stage").isin(*CLOSED_STAGES), changed_at)).alias("first_closed_at"),
+            *(last_move(F.col("first_seen_at") == n).alias(name) for n, name in enumerate(moves)),
+        )
+        .withColumn("moves", F.array(*(F.coalesce(*moves[n::-1]) for n in range(len(moves)))))
+        .drop(*moves)
     )
     customers = accounts.where(~is_true("is_deleted") & ~is_internal_account(internal_domains, whole_words=True))
     closed_at = F.coalesce("first_closed_at", utc_midnight("close_date"))

@@ -92,30 +92,5 @@ def with_successor(rows: DataFrame, key: str, order: Sequence[str], value: Colum
     )
 
 
-def exact_quantiles(rows: DataFrame, columns: Sequence[str], level: float) -> dict[str, float]:
-    """The linearly interpolated quantile of each column that has a value.
-
-    Spark's own exact percentile gathers all distinct values of a column in one task.
-    """
-    values = rows.select(*(F.col(name).cast("double") for name in columns))
-    histogram = (
-        values.unpivot([], list(columns), "column", "value")
-        .dropna()
-        .groupBy("column", "value")
-        .agg(F.count("*").alias("copies"))
-    )
-    ranked = with_running_totals(histogram, ["value"], {"through": "copies"}, within=["column"])
-    positions = ranked.groupBy("column").agg(((F.sum("copies") - 1) * level).alias("position"))
-    position, through = F.col("position"), F.col("through")
-    below = F.min(F.when(through > F.floor(position), F.col("value")))
-    above = F.min(F.when(through > F.ceil(position), F.col("value")))
-    quantiles = (
-        ranked.join(positions, "column")
-        .groupBy("column", "position")
-        .agg((below + (above - below) * (position - F.floor(position))).alias("quantile"))
-    )
-    return {row["column"]: row["quantile"] for row in quantiles.collect()}
-
-
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))

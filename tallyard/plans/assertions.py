@@ -65,7 +65,6 @@ def business_checks(warehouse: Warehouse) -> list[DataFrame]:
     unflagged_future = is_after_day("event_ts", as_of) & ~F.col("is_future_event")
     unplaced = warehouse.clean_accounts.join(warehouse.account_hierarchy, "account_id", "left_anti")
     billed = active_terms(terms, as_of).agg(F.count_distinct("account_id").alias("billed_accounts"))
-    headline = warehouse.headline_metrics.select("active_arr_usd", "active_customer_accounts")
     return [
         tally(
             terms,
@@ -88,7 +87,7 @@ def business_checks(warehouse: Warehouse) -> list[DataFrame]:
             },
         ),
         tally(
-            side_by_side(headline, billed),
+            side_by_side(warehouse.reported_arr, billed),
             {
                 "headline_active_arr_positive": F.count_if(~is_true(F.col("active_arr_usd") > 0)),
                 "headline_customer_count_matches_arr_accounts": F.sum(

@@ -19,7 +19,7 @@ from tallyard.periods import REPORTING_DATE, Calendar
 from tallyard.plans import loads
 from tallyard.plans.assertions import assertion_report
 from tallyard.plans.exports import export_reports
-from tallyard.plans.warehouse import Warehouse
+from tallyard.plans.warehouse import Warehouse, model
 from tallyard.session import concurrently, for_each
 from tallyard.sources.landed import LandedSources
 from tallyard.sources.reports import write_json_summary
@@ -73,6 +73,11 @@ class StoredWarehouse(Warehouse):
         as_of = cls(spark, folder).headline_metrics.first()["as_of_date"]
         return cls(spark, folder, calendar=Calendar(as_of))
 
+    @model
+    def reported_arr(self) -> DataFrame:
+        """Taken from the stored headline, so that the assertions judge what was published."""
+        return self.headline_metrics.select("active_arr_usd", "active_customer_accounts")
+
     def table(self, name: str) -> Table:
         """Where a model is stored."""
         return Table(self.spark, f"{self.folder}/{LAYERS[name]}/{name}")

@@ -118,6 +118,11 @@ class Warehouse:
     def account_arr(self) -> DataFrame:
         return arr.account_arr(self.priced_active_terms)
 
+    @model
+    def reported_arr(self) -> DataFrame:
+        """The ARR total and the customer count that the headline shows."""
+        return arr.active_arr(self.account_arr)
+
     @model
     def arr_account_monthly(self) -> DataFrame:
         return arr.arr_account_monthly(self.effective_terms, self.clean_fx_rates, self.calendar.month_ends)
@@ -202,9 +207,16 @@ class Warehouse:
             self.account_dimension, self.account_arr, self.usage_run_rate, self.latest_health, self.as_of
         )
 
+    @model
+    def account_signals(self) -> DataFrame:
+        """The rows of `account_360` for jobs that need no family, and so no walk of the hierarchy."""
+        return account_review.with_account_signals(
+            self.clean_accounts, self.account_arr, self.usage_run_rate, self.latest_health, self.as_of
+        )
+
     @model
     def reengagement_shortlist(self) -> DataFrame:
-        return account_review.reengagement_shortlist(self.account_360)
+        return account_review.reengagement_shortlist(self.account_signals)
 
     # Quality
 

@@ -29,17 +29,17 @@ def reengagement_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_versus_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paying accounts and their ARR by renewal risk and usage trend."""
-    return in_doubles(account_review.risk_versus_usage(Warehouse.over(spark, data_dir).account_360))
+    return in_doubles(account_review.risk_versus_usage(Warehouse.over(spark, data_dir).account_signals))
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paying account's segment by value, usage and health, with the action to take."""
-    return in_doubles(segments.account_segments(Warehouse.over(spark, data_dir).account_360))
+    return in_doubles(segments.account_segments(Warehouse.over(spark, data_dir).account_signals))
 
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, ARR, usage and health of each account segment."""
-    segmented = segments.account_segments(Warehouse.over(spark, data_dir).account_360)
+    segmented = segments.account_segments(Warehouse.over(spark, data_dir).account_signals)
     return in_doubles(segments.segment_profiles(segmented))
 
 

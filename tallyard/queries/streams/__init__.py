@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyard.periods import REPORTING_DATE
 from tallyard.scratch import scratch_folder
 from tallyard.sources.landed import LandedSources
-from tallyard.sources.tables import Table
 from tallyard.streaming.backfill import backfill
 from tallyard.streaming.deal_stages import DealStages
 from tallyard.streaming.events import CuratedEvents, RunningCounts
@@ -16,50 +15,52 @@ from tallyard.transforms.staging import ARRIVAL_ORDER
 
 def stream_land_usage_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land event lines continuously, setting bad ones aside; returns every line with its status."""
-    folder = scratch_folder(spark, "stream")
-    landing = UsageLanding(spark, folder)
+    landing = UsageLanding(spark, scratch_folder(spark, "stream"))
     lines = LandedSources(spark, data_dir)["usage_log_lines"]
-    for arrived in backfill(lines, F.col("line_id"), Table(spark, f"{folder}/inbox")):
+    for arrived in backfill(lines, F.col("line_id")):
         landing.start(arrived).awaitTermination()
     return landing.read()
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the event bus into a table with each past event once."""
-    return _curate_events(spark, data_dir, scratch_folder(spark, "stream")).read()
+    curated = CuratedEvents(spark, scratch_folder(spark, "stream"), REPORTING_DATE)
+    _feed_events(spark, data_dir, curated)
+    return curated.read()
 
 
 def stream_engagement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily engagement figures current from the event bus."""
-    folder = scratch_folder(spark, "stream")
-    counts = RunningCounts.per_day(spark, folder)
-    _curate_events(spark, data_dir, folder, counts)
-    return counts.read()
+    return _count_events(spark, data_dir, RunningCounts.per_day(spark, scratch_folder(spark, "stream")))
 
 
 def stream_usage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each account's monthly usage current from the event bus, old months included."""
-    folder = scratch_folder(spark, "stream")
-    counts = RunningCounts.per_account_month(spark, folder)
-    _curate_events(spark, data_dir, folder, counts)
-    return counts.read()
+    return _count_events(spark, data_dir, RunningCounts.per_account_month(spark, scratch_folder(spark, "stream")))
 
 
 def stream_deal_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each deal's stage and first close from transitions that arrive in no particular order."""
-    folder = scratch_folder(spark, "stream")
-    stages = DealStages(spark, folder, REPORTING_DATE)
+    stages = DealStages(spark, scratch_folder(spark, "stream"), REPORTING_DATE)
     transitions = LandedSources(spark, data_dir)["crm_stage_history"]
-    for arrived in backfill(transitions, F.hash("history_id"), Table(spark, f"{folder}/inbox")):
+    for arrived in backfill(transitions, F.hash("history_id")):
         stages.start(arrived).awaitTermination()
     return stages.read()
 
 
-def _curate_events(spark: SparkSession, data_dir: str, folder: str, *consumers: RunningCounts) -> CuratedEvents:
-    curated = CuratedEvents(spark, folder, REPORTING_DATE)
+def _feed_events(spark: SparkSession, data_dir: str, curated: CuratedEvents) -> None:
     deliveries = LandedSources(spark, data_dir)["product_usage_events"]
-    for arrived in backfill(deliveries, F.col(ARRIVAL_ORDER), Table(spark, f"{folder}/inbox")):
+    for arrived in backfill(deliveries, F.col(ARRIVAL_ORDER)):
         curated.start(arrived).awaitTermination()
-        for consumer in consumers:
-            consumer.start(curated.read_stream()).awaitTermination()
-    return curated
+
+
+def _count_events(spark: SparkSession, data_dir: str, counts: RunningCounts) -> DataFrame:
+    """The counts follow the curated table while it is being filled."""
+    curated = CuratedEvents(spark, scratch_folder(spark, "stream"), REPORTING_DATE)
+    counting = counts.start(curated.read_stream(), {"processingTime": "250 milliseconds"})
+    try:
+        _feed_events(spark, data_dir, curated)
+        counting.processAllAvailable()
+    finally:
+        counting.stop()
+    return counts.read()

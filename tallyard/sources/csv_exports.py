@@ -13,44 +13,52 @@ from tallyard.functions.csv_text import ends_in_quotes, split_fields, split_reco
 from tallyard.functions.dates import utc_day
 from tallyard.functions.logic import is_true, translate
 from tallyard.functions.parsing import parse_cell, parse_day, parse_decimal
+from tallyard.operators.frames import stacked
 from tallyard.scratch import materialize
+from tallyard.sources.csv_records import records_of_lines
 from tallyard.sources.schemas import CSV_SOURCES
-from tallyard.sources.text_files import read_documents
+from tallyard.sources.text_files import read_lines
+
+# How the name of an exported file starts, and the source that it then belongs to.
+FILE_PREFIXES = {"crm_opportunity_stage_history": "crm_stage_history"} | {name: name for name in CSV_SOURCES}
 
 _FILE_COLUMNS = ["file_name", "source_name", "exported_on"]
+# Cell n holds the text for the nth column of the record's source.
+_CELLS = [f"cell_{n}" for n in range(max(map(len, CSV_SOURCES.values())))]
 
 
 class CsvExports:
-    """A delivery of CSV files, parsed once."""
-
-    def __init__(self, records: DataFrame) -> None:
-        """Take each file's columns with `record_no`, `text` and the file's `header` fields.
+    """A delivery of CSV files, parsed once. Make one with `from_documents` or `from_folder`."""
 
-        The header is record 0, whose text is null in a file that is altogether empty.
-        """
-        self.delivered = records
+    def __init__(self, delivered: DataFrame, records: DataFrame) -> None:
+        self.delivered = delivered
+        self._records = records
 
     @classmethod
     def from_documents(cls, files: DataFrame) -> "CsvExports":
         """Files that are rows of `file_name`, `source_name`, `exported_on` and `content`."""
-        return cls(
-            files.select(*_FILE_COLUMNS, split_records(F.col("content")).alias("records"))
-            .withColumn("header", split_fields(F.get("records", 0)))
-            .select(*_FILE_COLUMNS, "header", F.posexplode_outer("records").alias("record_no", "text"))
-            .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long"))
-        )
+        split = files.select(*_FILE_COLUMNS, split_records(F.col("content")).alias("records"))
+        bound = _bind_header(split, F.get("records", 0))
+        return cls(files, bound.select("*", F.posexplode_outer("records").alias("record_no", "text")))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "CsvExports":
-        """The UTF-8 `.csv` files below a folder.
+        """The UTF-8 `.csv` files below a folder, of any size.
 
-        A file's name starts with its source. It was exported on the YYYY-MM-DD in its path.
+        A file's name starts with its source. It counts as exported on the YYYY-MM-DD in its path,
+        or else on the day it was last changed.
         """
-        files = read_documents(spark, folder, "*.csv")
-        name = F.col("file_name")
-        source = F.regexp_extract(name, f"(?:^|/)({'|'.join(CSV_SOURCES)})[^/]*$", 1)
-        day = parse_day(F.regexp_extract(name, r"\d{4}-\d{2}-\d{2}", 0))
-        return cls.from_documents(files.withColumns({"source_name": source, "exported_on": day}))
+        lines = read_lines(spark, folder, "*.csv")
+        prefix = F.regexp_extract("file_name", f"(?:^|/)({'|'.join(FILE_PREFIXES)})[^/]*$", 1)
+        dated = parse_day(F.regexp_extract("file_name", r"\d{4}-\d{2}-\d{2}", 0))
+        files = lines.groupBy("file_name").agg(
+            translate(prefix, FILE_PREFIXES).alias("source_name"),
+            F.coalesce(dated, utc_day(F.max("modified_at"))).alias("exported_on"),
+        )
+        records = materialize(records_of_lines(lines))
+        headers = materialize(_bind_header(files.join(records.where("record_no = 0"), "file_name", "left"), F.col("text")))
+        data = records.where("record_no > 0").join(headers.drop("record_no", "text"), "file_name")
+        return cls(lines.drop("modified_at"), stacked([headers, data]))
 
     @cached_property
     def files(self) -> DataFrame:
@@ -61,7 +69,7 @@ class CsvExports:
             .when(F.bool_or("bad_number"), "bad_number")
         )
         return materialize(
-            self._parsed.groupBy("file_name", "source_name").agg(
+            self._cells.groupBy("file_name", "source_name").agg(
                 reason.isNull().alias("loaded"),
                 reason.alias("reason"),
                 F.when(reason.isNull(), F.max("record_no")).otherwise(0).alias("row_count"),
@@ -72,36 +80,47 @@ class CsvExports:
         """The typed records of a source's loaded files, repeats included, each with its origin."""
         refused = self.files.where("NOT loaded").select("file_name")
         typed = [
-            parse_cell(F.col("cells")[field.name], field.dataType).alias(field.name)
-            for field in CSV_SOURCES[source]
+            parse_cell(F.col(cell), field.dataType).alias(field.name)
+            for cell, field in zip(_CELLS, CSV_SOURCES[source])
         ]
         return (
-            self._parsed.where((F.col("source_name") == source) & (F.col("record_no") > 0))
+            self._cells.where((F.col("source_name") == source) & (F.col("record_no") > 0))
             .join(refused, "file_name", "left_anti")
             .select("file_name", "record_no", "exported_on", *typed)
         )
 
     @cached_property
-    def _parsed(self) -> DataFrame:
-        header, text = F.coalesce("header", F.array()), F.col("text")
-        known = translate(F.col("source_name"), {name: schema.names for name, schema in CSV_SOURCES.items()})
-        is_data = ~F.col("bad_header") & ~F.col("bad_record") & (F.col("record_no") > 0)
-        return materialize(
-            self.delivered.withColumn("fields", split_fields(text))
-            # The intersection also drops repeated names.
-            .withColumn("bad_header", ~is_true(F.size(F.array_intersect(header, known)) == F.size(header)))
-            .withColumn("bad_record", is_true((F.size("fields") != F.size("header")) | ends_in_quotes(text)))
-            .withColumn("cells", F.when(is_data, F.map_from_arrays("header", "fields")))
-            .withColumn("bad_number", _has_bad_number(F.col("cells")))
-            .drop("header", "text", "fields")
+    def _cells(self) -> DataFrame:
+        """Every record's text by column, and what is wrong with it. The header is record 0."""
+        text = F.col("text")
+        cells = self._records.withColumn("fields", split_fields(text)).select(
+            *_FILE_COLUMNS,
+            F.coalesce("record_no", F.lit(0)).cast("long").alias("record_no"),
+            "bad_header",
+            is_true((F.array_size("fields") != F.col("width")) | ends_in_quotes(text)).alias("bad_record"),
+            *(F.get("fields", F.get("positions", n)).alias(cell) for n, cell in enumerate(_CELLS)),
         )
+        return materialize(cells.withColumn("bad_number", (F.col("record_no") > 0) & _has_bad_number()))
+
+
+def _bind_header(files: DataFrame, header_text: Column) -> DataFrame:
+    """Add the header's `width`, the `positions` in it of the source's columns, and `bad_header`."""
+    known = translate(F.col("source_name"), {name: schema.names for name, schema in CSV_SOURCES.items()})
+    header = F.coalesce("header", F.array())
+    return files.withColumn("header", split_fields(header_text)).select(
+        *files.columns,
+        F.array_size(header).alias("width"),
+        F.transform(known, lambda name: F.array_position(header, name).cast("int") - 1).alias("positions"),
+        # The intersection drops repeated names along with unknown ones.
+        (~is_true(F.array_size(F.array_intersect(header, known)) == F.array_size(header))).alias("bad_header"),
+    )
 
 
-def _has_bad_number(cells: Column) -> Column:
+def _has_bad_number() -> Column:
     unreadable = [
-        is_true((cells[field.name] != "") & parse_decimal(cells[field.name], field.dataType).isNull())
-        for schema in CSV_SOURCES.values()
-        for field in schema
+        (F.col("source_name") == source) & (F.col(cell) != "") & parse_decimal(F.col(cell), field.dataType).isNull()
+        for source, schema in CSV_SOURCES.items()
+        for cell, field in zip(_CELLS, schema)
         if isinstance(field.dataType, DecimalType)
     ]
-    return F.greatest(*unreadable)
+    return is_true(F.greatest(*unreadable))

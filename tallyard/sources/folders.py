@@ -1,4 +1,4 @@
-"""Looking at folders on any file system that Spark can read."""
+"""Folders on any file system that Spark can read."""
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +27,9 @@ class Folder:
     def create(self) -> None:
         """Make the folder if it is missing."""
         self.file_system.mkdirs(self.hadoop_path)
+
+    def move(self, name: str, destination: "Folder") -> None:
+        """Move one entry into another folder of the same file system."""
+        source = self.hadoop_path.suffix(f"/{name}")
+        if not self.file_system.rename(source, destination.hadoop_path.suffix(f"/{name}")):
+            raise OSError(f"Could not move {source} into {destination.hadoop_path}")

@@ -25,7 +25,7 @@ _RESPONSES_PER_TASK = 1_000
 # One schema covers pages and error bodies. A variant field tells a JSON null from an absent key.
 _ANY = VariantType()
 _BODY = schema_of(page=_ANY, next_cursor=TEXT, results=_ANY, error=_ANY, status=TEXT, retry_url=TEXT)
-_RESULTS = ArrayType(schema_of(**dict.fromkeys(HEALTH_RECORD.names, _ANY)))
+_RESULTS = ArrayType(schema_of(**dict.fromkeys(HEALTH_RECORD.names, _ANY))).simpleString()
 
 
 class HealthPull:
@@ -70,8 +70,8 @@ class HealthPull:
         )
         envelope = F.struct("is_page", "status", "row_count", "detail", "next_request")
         reply = replies[F.col("request")]
-        return (
-            self._without_crowds(self._replies.drop("results"))
+        return materialize(
+            self._without_crowds(materialize(_read_replies(self.delivered)))
             .groupBy("walk_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("request", envelope))).alias("replies"))
             .withColumn(
@@ -94,41 +94,44 @@ class HealthPull:
     @property
     def snapshots(self) -> DataFrame:
         """The records of the sound walks, with their `arrival_no` and the page that they came on."""
-        return (
-            self._pages.where("NOT walk_has_bad_record")
-            .select("*", F.posexplode("results").alias("index", "result"))
-            .select(
-                "walk_id",
-                (F.col("earlier_records") + F.col("index") + 1).alias("arrival_no"),
-                "result.*",
-                F.col("page").alias("source_page"),
-                F.col("request").alias("source_request"),
-            )
-        )
+        spoiled = self._records.where("NOT is_sound")
+        return self._records.join(spoiled, "walk_id", "left_anti").drop("is_sound")
 
     @property
     def failed_walks(self) -> DataFrame:
         """The walks that load nothing, with the `reason`: broken, loop or bad_record."""
         unfinished = self.requests.where("step = 1 AND outcome <> 'complete'")
-        spoiled = self._pages.where("walk_has_bad_record").select("walk_id").distinct()
-        return unfinished.select("walk_id", F.col("outcome").alias("reason")).unionByName(
-            spoiled.withColumn("reason", F.lit("bad_record"))
-        )
-
-    @cached_property
-    def _replies(self) -> DataFrame:
-        return materialize(_read_replies(self.delivered))
+        spoiled = self._records.where("NOT is_sound").select("walk_id", F.lit("bad_record").alias("reason"))
+        return unfinished.select("walk_id", F.col("outcome").alias("reason")).unionByName(spoiled.distinct())
 
     @cached_property
-    def _pages(self) -> DataFrame:
-        """The non-empty pages of complete walks; a walk's window holds `max_requests` at most."""
-        reached = self.requests.where("outcome = 'complete' AND row_count > 0")
-        walk = Window.partitionBy("walk_id")
-        return (
-            reached.select("walk_id", "request", "step")
-            .join(self._replies, ["walk_id", "request"])
-            .withColumn("earlier_records", F.sum("row_count").over(walk.orderBy("step")) - F.col("row_count"))
-            .withColumn("walk_has_bad_record", F.bool_or(F.exists("results", F.isnull)).over(walk))
+    def _records(self) -> DataFrame:
+        """The records of the complete walks. One `is_sound` if it has all keys and both numbers."""
+        # A walk's window holds `max_requests` rows at most.
+        through_page = F.sum("row_count").over(Window.partitionBy("walk_id").orderBy("step"))
+        pages = self.requests.where("outcome = 'complete' AND row_count > 0").select(
+            "walk_id", "request", (through_page - F.col("row_count")).alias("earlier_records")
+        )
+        result = F.col("result")
+        fields = {name: json_value(result[name], "string") for name in HEALTH_RECORD.names}
+        fields["snapshot_month"] = parse_day(fields["snapshot_month"])
+        fields["health_score"] = json_number(result["health_score"], "double")
+        fields["open_tickets"] = json_number(result["open_tickets"], "int")
+        return materialize(
+            self.delivered.join(pages, ["walk_id", "request"])
+            .withColumn("body", parse_json_object(F.col("body"), _BODY))
+            .withColumn("source_page", json_value(F.col("body.page"), "int"))
+            .select("*", F.posexplode(json_value(F.col("body.results"), _RESULTS)).alias("index", "result"))
+            .select(
+                "walk_id",
+                (F.col("earlier_records") + F.col("index") + 1).alias("arrival_no"),
+                *(value.alias(name) for name, value in fields.items()),
+                "source_page",
+                F.col("request").alias("source_request"),
+                F.least(*(result[name].isNotNull() for name in fields)).alias("has_all_keys"),
+            )
+            .withColumn("is_sound", F.col("has_all_keys") & F.isnotnull("health_score") & F.isnotnull("open_tickets"))
+            .drop("has_all_keys")
         )
 
     def _without_crowds(self, replies: DataFrame) -> DataFrame:
@@ -152,7 +155,7 @@ class HealthPull:
                 *request, F.col("beyond").alias("next_request")
             )
         ordinary = replies.join(crowded, "walk_id", "left_anti")
-        return ordinary.unionByName(replies.join(reached, request, "left_semi"))
+        return ordinary.unionByName(reached.join(replies, request, "left"))
 
 
 def _read_replies(responses: DataFrame) -> DataFrame:
@@ -169,7 +172,7 @@ def _read_replies(responses: DataFrame) -> DataFrame:
     return (
         responses.withColumn("body", parse_json_object(body, _BODY))
         .withColumn("page", json_number(body["page"], "int"))
-        .withColumn("results", json_value(body["results"], _RESULTS.simpleString()))
+        .withColumn("results", F.array_size(json_value(body["results"], "array<variant>")))
         .withColumn("is_page", ~is_failure & F.isnotnull("page") & F.isnotnull("results"))
         .select(
             "walk_id",
@@ -180,19 +183,6 @@ def _read_replies(responses: DataFrame) -> DataFrame:
             by_kind(
                 if_given(body["retry_url"]), F.concat(if_given(body["next_cursor"]), F.lit(".json"))
             ).alias("next_request"),
-            F.when(is_page, F.size("results")).cast("long").alias("row_count"),
-            "page",
-            F.when(is_page, F.transform("results", _typed_record)).alias("results"),
+            F.when(is_page, F.col("results")).cast("long").alias("row_count"),
         )
     )
-
-
-def _typed_record(result: Column) -> Column:
-    """A result as a health record; null if it lacks a key or one of its two numbers."""
-    fields = {name: json_value(result[name], "string") for name in HEALTH_RECORD.names}
-    fields["snapshot_month"] = parse_day(fields["snapshot_month"])
-    fields["health_score"] = json_number(result["health_score"], "double")
-    fields["open_tickets"] = json_number(result["open_tickets"], "int")
-    required = [*(result[name] for name in fields), fields["health_score"], fields["open_tickets"]]
-    is_sound = F.least(*(value.isNotNull() for value in required))
-    return F.when(is_sound, F.struct(*(value.alias(name) for name, value in fields.items())))

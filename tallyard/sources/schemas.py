@@ -18,6 +18,7 @@ TEXT = StringType()
 FLAG = BooleanType()
 DAY = DateType()
 INSTANT = TimestampType()
+COUNT = LongType()
 MONEY = DecimalType(18, 2)
 
 

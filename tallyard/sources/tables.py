@@ -73,6 +73,10 @@ class Table:
             raise FileNotFoundError(f"No finished write under {self.path}")
         return self.spark.read.load(folders, self._format.name, schema, **self._format.read_options)
 
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """Like `read`, with no rows before the first write."""
+        return self.read(schema) if self.exists() else self.spark.createDataFrame([], schema)
+
     def read_stream(self, schema: StructType) -> DataFrame:
         """The rows of an append-only table as they are added, each at least once."""
         self._folder.create()

@@ -5,18 +5,26 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.sources.tables import Table
+from tallyard.scratch import scratch_folder
+from tallyard.sources.folders import Folder
 
 
-def backfill(history: DataFrame, order: Column, inbox: Table, batches: int = 3) -> Iterator[DataFrame]:
-    """Add all of `history` to the inbox in batches of like size that follow the numeric `order`.
+def backfill(history: DataFrame, order: Column, batches: int = 3) -> Iterator[DataFrame]:
+    """Release all of `history` into a file stream, in batches of like size along a numeric `order`.
 
-    Yields the inbox as a stream after each batch. The caller lets its job catch up before it asks
-    for the next, so that no batch overtakes another.
+    Yields the stream after each batch. The caller lets its job catch up before it asks for the
+    next one, so that no batch overtakes another.
     """
-    levels = [n / batches for n in range(1, batches)]
-    cuts = history.agg(F.percentile_approx(order, levels)).first()[0] or []
-    batch_no = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-    for n in range(batches):
-        inbox.append(history.where(batch_no == n))
-        yield inbox.read_stream(history.schema)
+    spark = history.sparkSession
+    folder = scratch_folder(spark, "backfill")
+    levels = [n / batches for n in range(1, batches + 1)]
+    *cuts, _ = history.agg(F.percentile_approx(order, levels)).first()[0] or [None]
+    batch = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
+    history.withColumn("batch", F.coalesce(batch, F.lit(0))).write.parquet(f"{folder}/waiting", partitionBy="batch")
+
+    waiting, inbox = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/inbox")
+    inbox.create()
+    stream = spark.readStream.schema(history.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
+    for name in filter(waiting.contains, (f"batch={n}" for n in range(batches))):
+        waiting.move(name, inbox)
+        yield stream

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyard.operators.frames import stacked
-from tallyard.sources.schemas import EVENT
+from tallyard.sources.schemas import COUNT, DAY, EVENT, TEXT, schema_of
 from tallyard.sources.tables import Table
 from tallyard.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, UpsertSink, append_once, start_query
 from tallyard.transforms.staging import ARRIVAL_ORDER, tidy_usage_events
@@ -35,7 +36,7 @@ class CuratedEvents:
 
     def read(self) -> DataFrame:
         """The curated events so far."""
-        return self._table.read(EVENT)
+        return self._table.read_or_empty(EVENT)
 
     def read_stream(self) -> DataFrame:
         """The curated events as they are added."""
@@ -63,21 +64,23 @@ class RunningCounts:
     are counted by their distinct ids, which makes a repeated input harmless.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str], distincts: Mapping[str, str]) -> None:
-        self._sink = UpsertSink(Table(spark, f"{folder}/{name}"), keys)
-        self._checkpoint = f"{folder}/checkpoints/{name}"
-        self._keys = keys
+    def __init__(self, spark: SparkSession, folder: str, name: str, keys: StructType, distincts: Mapping[str, str]) -> None:
+        self._keys = keys.names
         self._counted = {"event_count": "event_id", **distincts}
+        schema = StructType([*keys, *schema_of(**dict.fromkeys(self._counted, COUNT))])
+        self._sink = UpsertSink(Table(spark, f"{folder}/{name}"), schema, self._keys)
+        self._checkpoint = f"{folder}/checkpoints/{name}"
 
     @classmethod
     def per_day(cls, spark: SparkSession, folder: str) -> "RunningCounts":
         """Events, accounts, users and sessions per day."""
-        return cls(spark, folder, "engagement_daily", ["event_date"], DAILY_DISTINCTS)
+        return cls(spark, folder, "engagement_daily", schema_of(event_date=DAY), DAILY_DISTINCTS)
 
     @classmethod
     def per_account_month(cls, spark: SparkSession, folder: str) -> "RunningCounts":
         """Events, users and sessions per account and month."""
-        return cls(spark, folder, "usage_account_monthly", ["account_id", "usage_month"], MONTHLY_DISTINCTS)
+        keys = schema_of(account_id=TEXT, usage_month=DAY)
+        return cls(spark, folder, "usage_account_monthly", keys, MONTHLY_DISTINCTS)
 
     def start(self, events: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start, or resume, on a stream of curated events."""

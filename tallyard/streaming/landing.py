@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 from tallyard.operators.frames import stacked
 from tallyard.session import concurrently
-from tallyard.sources.schemas import EVENT
+from tallyard.sources.schemas import EVENT, TEXT, schema_of
 from tallyard.sources.tables import Table
 from tallyard.sources.usage_log import LANDED, judge_lines
 from tallyard.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, append_once, start_query
 
+_LINE = schema_of(line_id=LongType(), file_name=TEXT)
+_GOOD_LINE = StructType([*_LINE, *EVENT])
+_BAD_LINE = StructType([*_LINE, *schema_of(status=TEXT, line_text=TEXT)])
+
 
 class UsageLanding:
     """Appends good lines to the raw `events` table and bad ones to a `quarantine`.
@@ -29,14 +34,14 @@ class UsageLanding:
 
     def read(self) -> DataFrame:
         """Every line taken so far with its `status`; only landed lines have event columns."""
-        lines = stacked([self.events.read().withColumn("status", F.lit(LANDED)), self.quarantine.read()])
-        return lines.select("line_id", "file_name", "status", *EVENT.names)
+        good = self.events.read_or_empty(_GOOD_LINE).withColumn("status", F.lit(LANDED))
+        return stacked([good, self.quarantine.read_or_empty(_BAD_LINE)]).select(*_LINE.names, "status", *EVENT.names)
 
     def _write(self, judged: DataFrame, batch_id: int) -> None:
         landed = F.col("status") == LANDED
         judged.persist()
-        good = judged.where(landed).select("line_id", "file_name", *EVENT.names)
-        bad = judged.where(~landed).select("line_id", "file_name", "status", "line_text")
+        good = judged.where(landed).select(_GOOD_LINE.names)
+        bad = judged.where(~landed).select(_BAD_LINE.names)
         try:
             concurrently(
                 judged.sparkSession,

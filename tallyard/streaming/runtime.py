@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyard.operators.keyed import last_per_key
 from tallyard.sources.tables import Table
@@ -24,6 +26,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_CHANGING_SETTINGS = Lock()
 
 
 def start_query(
@@ -31,7 +34,7 @@ def start_query(
 ) -> StreamingQuery:
     """Start a query that hands each batch's new or changed rows to `write_batch`."""
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
-    with _unless_configured(updates.sparkSession, _STATE_SETTINGS):
+    with _CHANGING_SETTINGS, _unless_configured(updates.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -52,8 +55,9 @@ class UpsertSink:
     `compact_every` batches the table is rewritten without the outdated rows.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], compact_every: int = 50) -> None:
+    def __init__(self, table: Table, schema: StructType, keys: Sequence[str], compact_every: int = 50) -> None:
         self._table = table
+        self._schema = StructType([*schema, StructField("batch_id", LongType())])
         self._keys = keys
         self._compact_every = compact_every
 
@@ -68,7 +72,7 @@ class UpsertSink:
         return self._latest().drop("batch_id")
 
     def _latest(self) -> DataFrame:
-        return last_per_key(self._table.read(), self._keys, ["batch_id"])
+        return last_per_key(self._table.read_or_empty(self._schema), self._keys, ["batch_id"])
 
 
 @contextmanager

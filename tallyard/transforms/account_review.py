@@ -28,46 +28,54 @@ def is_reengagement_candidate(
     )
 
 
-def account_360(
-    dimension: DataFrame, arr_per_account: DataFrame, run_rate: DataFrame, health: DataFrame, as_of: date
+def with_account_signals(
+    accounts: DataFrame, arr_per_account: DataFrame, run_rate: DataFrame, health: DataFrame, as_of: date
 ) -> DataFrame:
-    """Identity, ARR, contract timing, usage change and health of each account with active terms.
+    """The accounts that have active terms, with their ARR, contract timing, usage change and health.
 
     All inputs have one row per account, so the joins cannot be skewed.
     """
     return (
-        dimension.join(arr_per_account, "account_id")
+        accounts.join(arr_per_account, "account_id")
         .join(run_rate, "account_id", "left")
         .join(health, "account_id", "left")
-        .select(
-            "account_id",
-            "account_name",
-            "domain",
-            "region",
-            "segment",
-            "industry",
-            "parent_account_id",
-            "parent_account_name",
-            "root_account_id",
-            "root_account_name",
-            "hierarchy_depth",
-            "arr_usd",
-            "next_contract_event_date",
-            F.datediff("next_contract_event_date", F.lit(as_of)).alias("days_to_contract_event"),
-            "jan_feb_monthly_events",
-            "apr_jun_monthly_events",
-            "usage_ratio_post_vs_pre",
-            "apr_jun_monthly_users",
-            "latest_health_month",
-            "health_score",
-            "renewal_risk",
-            "open_tickets",
-            "csm_user_id",
-        )
+        .withColumn("days_to_contract_event", F.datediff("next_contract_event_date", F.lit(as_of)))
         .withColumn("targeted_reengagement_candidate", is_reengagement_candidate())
     )
 
 
+def account_360(
+    dimension: DataFrame, arr_per_account: DataFrame, run_rate: DataFrame, health: DataFrame, as_of: date
+) -> DataFrame:
+    """The signals of each account with active terms, next to its identity and its family."""
+    return with_account_signals(dimension, arr_per_account, run_rate, health, as_of).select(
+        "account_id",
+        "account_name",
+        "domain",
+        "region",
+        "segment",
+        "industry",
+        "parent_account_id",
+        "parent_account_name",
+        "root_account_id",
+        "root_account_name",
+        "hierarchy_depth",
+        "arr_usd",
+        "next_contract_event_date",
+        "days_to_contract_event",
+        "jan_feb_monthly_events",
+        "apr_jun_monthly_events",
+        "usage_ratio_post_vs_pre",
+        "apr_jun_monthly_users",
+        "latest_health_month",
+        "health_score",
+        "renewal_risk",
+        "open_tickets",
+        "csm_user_id",
+        "targeted_reengagement_candidate",
+    )
+
+
 def reengagement_shortlist(review: DataFrame) -> DataFrame:
     """All re-engagement candidates, ranked by the ARR at stake."""
     candidates = review.where("targeted_reengagement_candidate").select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.logic import translate
 from tallyard.functions.money import usd_total
-from tallyard.operators.ordering import exact_quantiles
+from tallyard.operators.quantiles import exact_quantile
 from tallyard.scratch import materialize
 from tallyard.transforms.account_review import DECLINE_RATIO
 from tallyard.vocabulary import HIGH_RISK
@@ -44,7 +44,7 @@ def account_segments(review: DataFrame, key_account_quantile: float = 0.75, poor
             "days_to_contract_event",
         )
     )
-    key_account_arr = exact_quantiles(paying, ["arr_usd"], key_account_quantile).get("arr_usd")
+    key_account_arr = exact_quantile(paying, "arr_usd", key_account_quantile)
     ratio, score = F.col("usage_ratio"), F.col("health_score")
     signals = {
         "value_tier": F.when(F.col("arr_usd") >= key_account_arr, "key").otherwise("standard"),

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from tallyard import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_sources import awkward_sources
+from tests.support import write_sources
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +43,11 @@ def small_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_sources(seed=1))
+
+
 @pytest.fixture
 def configure(spark):
     """Change settings of the session for one test."""

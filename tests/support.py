@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampType
 
+from tallyard.queries.catalog import sql_statement
 from tallyard.sources.schemas import SCHEMAS
 
 day = date.fromisoformat
@@ -68,6 +69,12 @@ def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def sql_records(name: str, folder: str) -> list[dict]:
+    """The rows of the named `.sql` file."""
+    columns, rows = run_sql(sql_statement(name), folder)
+    return [dict(zip(columns, row)) for row in rows]
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as sorted tuples."""
     return sorted((tuple(row) for row in rows.select(*(columns or ["*"])).collect()), key=_sort_key)
@@ -87,7 +94,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         values(rows) if isinstance(rows, DataFrame) else sorted(map(tuple, rows), key=_sort_key)
         for rows in (actual, expected)
     )
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 

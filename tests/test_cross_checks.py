@@ -1,30 +1,38 @@
 """Each query against the SQL statement that lies beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyard.queries.catalog import cross_check_sql, named_queries, sql_statement
-from tallyard.queries.quality import data_quality_audit
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = named_queries()
-STATEMENTS = cross_check_sql()
+STATEMENTS = cross_check_sql() | {"data_quality_audit": sql_statement("audit_counts")}
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def folder(request, data_root) -> str:
-    if not (data_root / request.param).is_dir():
-        pytest.skip(f"{data_root} has no folder {request.param}")
-    return str(data_root / request.param)
+@pytest.fixture(scope="module", params=["realistic", "awkward"])
+def folder(request, small_data, awkward_data) -> str:
+    return small_data if request.param == "realistic" else awkward_data
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, folder, name):
-    columns, expected = run_sql(STATEMENTS[name], folder)
-    result = QUERIES[name](spark, folder)
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    """The selected queries run ahead of their tests, since one alone leaves most cores idle."""
+
+    def run(name: str):
+        result = QUERIES[name](spark, folder)
+        return result.columns, result.collect()
 
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
 
-def test_audit_counts_match_their_sql(spark, folder):
-    columns, expected = run_sql(sql_statement("audit_counts"), folder)
-    assert_same_rows(data_quality_audit(spark, folder).select(columns), expected)
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(results, folder, name):
+    stated_columns, expected = run_sql(STATEMENTS[name], folder)
+    columns, rows = results[name].result()
+    assert columns == stated_columns or name == "data_quality_audit"
+    assert_same_rows([[row[column] for column in stated_columns] for row in rows], expected)
