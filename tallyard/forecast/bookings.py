@@ -2,11 +2,11 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.concurrency import computed_once, concurrently, for_each
 from tallyard.forecast.evaluation import score_quality
 from tallyard.forecast.interval import LEVELS, bookings_interval
 from tallyard.forecast.model import LogisticModel, OneSidedLabels
@@ -16,7 +16,6 @@ from tallyard.operators.frames import side_by_side, stacked
 from tallyard.operators.ordering import with_rank
 from tallyard.periods import ONE_DAY, Calendar, quarter_name
 from tallyard.scratch import materialize
-from tallyard.session import concurrently, for_each
 from tallyard.vocabulary import INTERNAL_DOMAINS
 
 NUMERIC = ("log_amount", "age_days", "stage_age_days")
@@ -49,23 +48,28 @@ class BookingsForecast:
         """One row per snapshot and open deal, not yet computed."""
         return forecast_panel(self.open_deals, self._sources["fx_rates_daily"], self._snapshots)
 
-    @cached_property
+    @computed_once
     def panel(self) -> DataFrame:
         """`features_and_labels`, stored for the many passes that follow."""
         return materialize(self.features_and_labels())
 
-    @cached_property
+    @computed_once
     def model(self) -> LogisticModel:
         """The win model, which has seen the training snapshots only."""
         return fit_win_model(self.split("train"))
 
+    @computed_once
+    def predictions(self) -> DataFrame:
+        """The rows that the model has not seen, scored once."""
+        return materialize(self.model.score(self.panel.where("split <> 'train'"), PROBABILITY))
+
     def split(self, name: str) -> DataFrame:
         """The panel's 'train', 'holdout' or 'current' rows."""
         return self.panel.where(F.col("split") == name)
 
-    def scored(self, split: str) -> DataFrame:
-        """The rows of a split with their win probability."""
-        return self.model.score(self.split(split), PROBABILITY)
+    def scored(self, name: str) -> DataFrame:
+        """The 'holdout' or 'current' rows with their win probability."""
+        return self.predictions.where(F.col("split") == name)
 
     def ranked_scores(self) -> DataFrame:
         """Today's open deals, ranked by the bookings that each is expected to bring."""
@@ -142,14 +146,13 @@ class BookingsForecast:
 
     def summary(self) -> DataFrame:
         """The whole forecast in one row, rounded for reporting."""
-        training_rows = self.model.training_rows
         interval, holdout = concurrently(self._spark, self.interval, self.holdout_backtest)
         money, ratios = ["expected_usd", "actual_usd"], ["auc", "average_precision", "brier"]
         holdout = holdout.select(
             *(F.round(name, 3).alias(f"holdout_{name}") for name in ratios),
             *(F.round(name, 2).alias(f"holdout_{name}") for name in money),
             F.round(_error_pct(*(F.round(name, 2) for name in money)), 1).alias("holdout_error_pct"),
-            F.lit(training_rows).cast("long").alias("training_rows"),
+            F.lit(self.model.training_rows).cast("long").alias("training_rows"),
             "holdout_rows",
         )
         *_, holdout_day, today = self._snapshots
@@ -169,7 +172,8 @@ def fit_win_model(train: DataFrame) -> LogisticModel:
 
 def backtest(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Ranking quality, probability error and dollar error of scored panel rows."""
-    quality = score_quality(scored, PROBABILITY, LABEL, by, expected_usd=_expected_usd(), actual_usd=F.col("won_amount_92d"))
+    sums = {"expected_usd": _expected_usd(), "actual_usd": F.col("won_amount_92d")}
+    quality = score_quality(scored, PROBABILITY, LABEL, by, **sums)
     named = quality.withColumnsRenamed({"rows": "holdout_rows", "positives": "wins"})
     return named.withColumn("error_pct", _error_pct(F.col("expected_usd"), F.col("actual_usd")))
 

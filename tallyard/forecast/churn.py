@@ -6,11 +6,11 @@ whose outcome is known, and training uses only month-ends whose outcome was know
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.concurrency import computed_once, for_each
 from tallyard.forecast.evaluation import score_quality
 from tallyard.forecast.model import LogisticModel, OneSidedLabels
 from tallyard.functions.logic import each_of, sum_or_zero
@@ -20,7 +20,6 @@ from tallyard.operators.keyed import last_per_key
 from tallyard.periods import Period, month_end
 from tallyard.plans.warehouse import Warehouse
 from tallyard.scratch import materialize
-from tallyard.session import for_each
 from tallyard.transforms.currency import latest_rates, with_rate
 from tallyard.transforms.retention import arr_on, terms_at_boundaries
 from tallyard.transforms.terms import is_active_on
@@ -52,7 +51,7 @@ class RetentionOutlook:
         last_whole_month = 0 if self._today == month_end(self._today) else -1
         self._holdout = month_end(self._today, last_whole_month - HORIZON_MONTHS)
 
-    @cached_property
+    @computed_once
     def panel(self) -> DataFrame:
         """One row per snapshot and account with positive ARR: its features and both outcomes."""
         warehouse, keys = self._warehouse, ["account_id", "snapshot_date"]
@@ -96,7 +95,7 @@ class RetentionOutlook:
         quality = score_quality(scored, "p", "happened", ["outcome", "holdout_date"], expected=F.col("p"))
         return quality.withColumnsRenamed({"rows": "accounts", "positives": "observed"})
 
-    @cached_property
+    @computed_once
     def _models(self) -> dict[str, LogisticModel]:
         train = self.panel.where(F.col("snapshot_date") < self._holdout)
 
@@ -152,6 +151,7 @@ def usage_features(monthly: DataFrame, days: Sequence[date]) -> DataFrame:
     Usage is measured against the same month's average account, which cancels a telemetry outage.
     """
     monthly = materialize(monthly.select("account_id", "usage_month", "event_count").dropna())
+    # One row per calendar month, whatever the input.
     typical = monthly.groupBy("usage_month").agg(F.avg("event_count").alias("typical_events"))
     age = F.months_between(F.trunc("snapshot_date", "month"), "usage_month")
 

@@ -9,8 +9,8 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyard.concurrency import concurrently
 from tallyard.operators.quantiles import exact_quantile
-from tallyard.session import concurrently
 
 # A linear model holds one weight per level in memory, so there is a limit to what it can encode.
 MAX_LEVELS = 1_000_000

@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.concurrency import concurrently
 from tallyard.forecast import features
 from tallyard.forecast.features import Levels, Scale
 from tallyard.forecast.regression import fit_logistic
-from tallyard.session import concurrently
 from tallyard.sources.tables import Table
 
 # Beyond this logit a double could no longer tell the probability from 0 or 1.

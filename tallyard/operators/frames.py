@@ -1,19 +1,25 @@
 """Combining and presenting frames."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+_TRIVIAL_BYTES = 256 * 1024
+_ENOUGH_BYTES_PER_CORE = 16 * 1024 * 1024
 _SOURCE_DECIMAL_DIGITS = 18
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) == 1:
+        return frames[0]
+    # By halves, because every union analyzes all that it contains again.
+    half = len(frames) // 2
+    return stacked(frames[:half]).unionByName(stacked(frames[half:]), allowMissingColumns=True)
 
 
 def side_by_side(*totals: DataFrame) -> DataFrame:
@@ -27,8 +33,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Beyond it the join shuffles, and adaptive execution splits its hot keys.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if _estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES else rows
+
+
+def spread_if_compact(rows: DataFrame) -> DataFrame:
+    """Deal rows that are costly to parse out to all cores, if their files would keep few busy.
+
+    Spark cuts files by size, and text compresses so well that a few megabytes are much work. An
+    input with enough for every core is left as it is, and so is one that is not worth a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_compact = _TRIVIAL_BYTES < _estimated_bytes(rows) < cores * _ENOUGH_BYTES_PER_CORE
+    return rows.repartition(cores) if is_compact else rows
 
 
 def under_slices(rows: DataFrame, slices: Mapping[str, Column]) -> DataFrame:
@@ -51,3 +67,7 @@ def in_doubles(rows: DataFrame) -> DataFrame:
             and field.dataType.precision > _SOURCE_DECIMAL_DIGITS
         }
     )
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

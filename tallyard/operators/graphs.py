@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyard.operators.frames import stacked
 from tallyard.scratch import materialize, materialize_measuring
 
-# Three jumps over the same table quadruple the distance covered, and share one shuffle of it.
-_JUMPS_PER_PASS = 3
+# Four jumps over the same table cover five times the distance, and share one shuffle of it.
+_JUMPS_PER_PASS = 4
 
 
 def follow_links(rows: DataFrame, node: str, link: str, keep_path: bool = False) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.concurrency import for_each
 from tallyard.functions.dates import is_after_day
 from tallyard.functions.logic import is_true, sum_or_zero
 from tallyard.operators.checks import ForeignKey, blank_keys, report, surplus_rows, tally
-from tallyard.operators.frames import side_by_side
+from tallyard.operators.frames import side_by_side, stacked
 from tallyard.plans.warehouse import Warehouse
+from tallyard.scratch import materialize
 from tallyard.transforms.terms import SUCCESSOR, active_terms, overlap_counts
 from tallyard.vocabulary import LOST_STAGE, WON_STAGE
 
@@ -24,9 +26,10 @@ _KEY_CHECKS = {
 
 
 def assertion_report(warehouse: Warehouse) -> DataFrame:
-    """All key, foreign-key and business checks. A failing one stops none of the others."""
-    links = [link.check() for link in foreign_keys(warehouse)]
-    return report([*key_checks(warehouse), *links, *business_checks(warehouse)])
+    """Evaluate all key, foreign-key and business checks. A failing one stops none of the others."""
+    groups = [key_checks, foreign_key_checks, business_checks]
+    spark = warehouse.clean_accounts.sparkSession
+    return report(for_each(spark, groups, lambda group: materialize(stacked(group(warehouse)))).values())
 
 
 def key_checks(warehouse: Warehouse) -> list[DataFrame]:
@@ -38,6 +41,11 @@ def key_checks(warehouse: Warehouse) -> list[DataFrame]:
     return [*checks, tally(warehouse.clean_fx_rates, {"fx_unique_key": surplus_rows("rate_date", "currency")})]
 
 
+def foreign_key_checks(warehouse: Warehouse) -> list[DataFrame]:
+    """Every link between the staging tables names a row."""
+    return [link.check() for link in foreign_keys(warehouse)]
+
+
 def foreign_keys(warehouse: Warehouse) -> list[ForeignKey]:
     """The links between the staging tables."""
     accounts = (warehouse.clean_accounts, "account_id")

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.concurrency import concurrently, for_each
 from tallyard.functions.money import USD, usd_total
 from tallyard.operators.frames import stacked
 from tallyard.operators.ordering import with_rank
@@ -20,7 +21,6 @@ from tallyard.plans import loads
 from tallyard.plans.assertions import assertion_report
 from tallyard.plans.exports import export_reports
 from tallyard.plans.warehouse import Warehouse, model
-from tallyard.session import concurrently, for_each
 from tallyard.sources.landed import LandedSources
 from tallyard.sources.reports import write_json_summary
 from tallyard.sources.tables import Table

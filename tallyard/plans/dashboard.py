@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from tallyard.concurrency import concurrently, for_each
 from tallyard.forecast.bookings import BookingsForecast
 from tallyard.operators.frames import stacked
 from tallyard.periods import OutageWindows
 from tallyard.plans.build import StoredWarehouse, control_totals
 from tallyard.plans.forecast import run_bookings_forecast
 from tallyard.plans.study import run_engagement_study
-from tallyard.session import concurrently, for_each
 from tallyard.sources.tables import Table
 
 # Each view's datasets, with the column whose sum is the dataset's control total.

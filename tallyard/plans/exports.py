@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.concurrency import for_each
 from tallyard.operators.frames import stacked
 from tallyard.operators.ordering import with_position
 from tallyard.plans.warehouse import Warehouse
-from tallyard.session import for_each
 from tallyard.sources.reports import read_csv_report, write_csv_report
 
 # Each report, and the columns that identify one of its records.

@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.concurrency import concurrently
 from tallyard.forecast.bookings import BookingsForecast
-from tallyard.session import concurrently
 from tallyard.sources.reports import write_csv_report, write_json_summary
 from tallyard.sources.tables import Table
 
 
 def run_bookings_forecast(spark: SparkSession, forecast: BookingsForecast, folder: str) -> DataFrame:
     """Write the model, the ranked scores and a JSON summary; return the summary as stored."""
-    model = forecast.model
     *_, summary = concurrently(
         spark,
-        lambda: model.save(Table(spark, f"{folder}/win_model")),
+        lambda: forecast.model.save(Table(spark, f"{folder}/win_model")),
         lambda: write_csv_report(forecast.ranked_scores(), f"{folder}/score_open_deals", ["score_rank"]),
         lambda: write_json_summary(forecast.summary(), f"{folder}/summary"),
     )

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.session import for_each
+from tallyard.concurrency import for_each
 from tallyard.sources.csv_exports import CsvExports
 from tallyard.sources.health_api import HealthPull
 from tallyard.sources.ingestion_log import csv_log, request_log, usage_file_log

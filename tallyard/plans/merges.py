@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.concurrency import concurrently
 from tallyard.operators.keyed import unseen_rows, upsert, version_history
-from tallyard.session import concurrently
 from tallyard.sources.schemas import LANDED_SOURCES
 from tallyard.sources.tables import Table
 from tallyard.transforms.merging import EXPORT_ORDER, apply_exports, before_any_export, mergeable

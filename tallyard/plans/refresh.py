@@ -13,11 +13,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.concurrency import concurrently, for_each
 from tallyard.operators.ordering import with_rank
 from tallyard.periods import REPORTING_DATE, Calendar
 from tallyard.plans import loads
 from tallyard.plans.build import Build, StoredWarehouse, rebuild
-from tallyard.session import concurrently, for_each
 from tallyard.sources.schemas import LANDED_SOURCES
 from tallyard.sources.tables import Table
 from tallyard.transforms.merging import apply_exports, before_any_export, mergeable, trimmed_key

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.concurrency import concurrently
 from tallyard.periods import OutageWindows
 from tallyard.plans.warehouse import Warehouse
 from tallyard.scratch import materialize
-from tallyard.session import concurrently
 from tallyard.sources.reports import write_csv_report, write_json_summary
 from tallyard.transforms.telemetry import engagement_summary
 

@@ -1,36 +1,40 @@
 """The lineage of the warehouse: which model is made from which."""
 
 from collections.abc import Callable, Collection, Mapping
-from concurrent.futures import Future
 from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.concurrency import computed_once
 from tallyard.periods import Calendar, month_start
 from tallyard.scratch import materialize
 from tallyard.sources.health_api import HealthPull
 from tallyard.sources.ingestion_log import request_log
 from tallyard.sources.landed import LandedSources
-from tallyard.transforms import account_review, arr, audit, deals, families, funnel, health, retention, staging, terms, usage
+from tallyard.transforms import (
+    account_review,
+    arr,
+    audit,
+    deals,
+    families,
+    funnel,
+    health,
+    retention,
+    staging,
+    terms,
+    usage,
+)
 from tallyard.vocabulary import INTERNAL_DOMAINS
 
 
 def model(define: Callable[["Warehouse"], DataFrame]) -> property:
-    """Make a method a model, which is obtained once however many threads ask for it."""
-    name = define.__name__
+    """Make a method a model: obtained once, in the way that its warehouse chooses."""
 
     @wraps(define)
-    def get(warehouse: "Warehouse") -> DataFrame:
-        claim: Future[DataFrame] = Future()
-        frame = warehouse._frames.setdefault(name, claim)
-        if frame is claim:
-            try:
-                claim.set_result(warehouse._obtain(name, partial(define, warehouse)))
-            except BaseException as error:
-                claim.set_exception(error)
-        return frame.result()
+    def obtain(warehouse: "Warehouse") -> DataFrame:
+        return warehouse._obtain(define.__name__, partial(define, warehouse))
 
-    return property(get)
+    return computed_once(obtain)
 
 
 class Warehouse:
@@ -53,7 +57,6 @@ class Warehouse:
         self.as_of = calendar.as_of
         self.internal_domains = internal_domains
         self._reuse = reuse
-        self._frames: dict[str, Future[DataFrame]] = {}
 
     @staticmethod
     def over(spark: SparkSession, folder: str, **options) -> "Warehouse":

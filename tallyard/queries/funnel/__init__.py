@@ -53,7 +53,9 @@ def win_rate_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_doubles(funnel.win_rate_by_slice(warehouse.enrich_opportunities, warehouse.clean_accounts, year))
 
 
-def bookings_coverage(spark: SparkSession, data_dir: str, targets: Mapping[date, float] = BOOKINGS_TARGETS) -> DataFrame:
+def bookings_coverage(
+    spark: SparkSession, data_dir: str, targets: Mapping[date, float] = BOOKINGS_TARGETS
+) -> DataFrame:
     """How far the open deals of each quarter cover its bookings target."""
     warehouse = Warehouse.over(spark, data_dir)
     return in_doubles(funnel.bookings_coverage(warehouse.enrich_opportunities, warehouse.as_of, targets))

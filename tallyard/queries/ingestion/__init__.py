@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.concurrency import concurrently
 from tallyard.operators.frames import stacked
 from tallyard.periods import REPORTING_DATE
 from tallyard.plans import loads, merges
 from tallyard.plans.warehouse import Warehouse
 from tallyard.scratch import scratch_folder
-from tallyard.session import concurrently
 from tallyard.sources.csv_exports import CsvExports
 from tallyard.sources.health_api import HealthPull
 from tallyard.sources.ingestion_log import LOG_COLUMNS, csv_log, request_log, usage_file_log

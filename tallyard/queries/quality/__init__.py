@@ -24,7 +24,7 @@ def assertion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of the seven foreign keys."""
-    return report(link.check() for link in assertions.foreign_keys(Warehouse.over(spark, data_dir)))
+    return report(assertions.foreign_key_checks(Warehouse.over(spark, data_dir)))
 
 
 def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def arr_daily_with_rate_fallback(spark: SparkSession, data_dir: str) -> DataFram
 def arr_definition_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why counting by effective dates, by contract dates and by status gives three ARR figures."""
     warehouse = Warehouse.over(spark, data_dir)
-    return in_doubles(arr.definition_reconciliation(warehouse.effective_terms, warehouse.clean_fx_rates, warehouse.as_of))
+    fx = warehouse.clean_fx_rates
+    return in_doubles(arr.definition_reconciliation(warehouse.effective_terms, fx, warehouse.as_of))
 
 
 def arr_movements(spark: SparkSession, data_dir: str) -> DataFrame:

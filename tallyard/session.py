@@ -1,16 +1,10 @@
-"""Spark session settings, and running independent Spark jobs at the same time."""
+"""Starting a Spark session."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from typing import Any, TypeVar
+from collections.abc import Mapping
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 # No result depends on these settings: they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,21 +34,3 @@ def build_session(
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent actions together, so that small jobs fill the gaps of large ones.
-
-    Returns their results in order. A failure is raised once all of them have ended.
-    """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
-
-
-def for_each(
-    spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
-) -> dict[Item, Result]:
-    """Run `action` on all items concurrently, and map each item to its result."""
-    items = list(items)
-    return dict(zip(items, concurrently(spark, *(partial(action, item) for item in items))))

@@ -3,17 +3,16 @@
 Columns bind by header name. A file is loaded whole or not at all, and never holds up another.
 """
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tallyard.concurrency import computed_once
 from tallyard.functions.csv_text import ends_in_quotes, split_fields, split_records
 from tallyard.functions.dates import utc_day
 from tallyard.functions.logic import is_true, translate
 from tallyard.functions.parsing import parse_cell, parse_day, parse_decimal
-from tallyard.operators.frames import stacked
+from tallyard.operators.frames import spread_if_compact, stacked
 from tallyard.scratch import materialize
 from tallyard.sources.csv_records import records_of_lines
 from tallyard.sources.schemas import CSV_SOURCES
@@ -22,6 +21,8 @@ from tallyard.sources.text_files import read_lines
 # How the name of an exported file starts, and the source that it then belongs to.
 FILE_PREFIXES = {"crm_opportunity_stage_history": "crm_stage_history"} | {name: name for name in CSV_SOURCES}
 
+LARGE_FILE_BYTES = 1024 * 1024
+
 _FILE_COLUMNS = ["file_name", "source_name", "exported_on"]
 # Cell n holds the text for the nth column of the record's source.
 _CELLS = [f"cell_{n}" for n in range(max(map(len, CSV_SOURCES.values())))]
@@ -37,9 +38,11 @@ class CsvExports:
     @classmethod
     def from_documents(cls, files: DataFrame) -> "CsvExports":
         """Files that are rows of `file_name`, `source_name`, `exported_on` and `content`."""
-        split = files.select(*_FILE_COLUMNS, split_records(F.col("content")).alias("records"))
-        bound = _bind_header(split, F.get("records", 0))
-        return cls(files, bound.select("*", F.posexplode_outer("records").alias("record_no", "text")))
+        is_large = F.octet_length("content") > LARGE_FILE_BYTES
+        ordinary = _records_of_documents(spread_if_compact(files.where(~is_large)))
+        # One task has to cut a large file into records, but all tasks then share the work on them.
+        large = _records_of_documents(files.where(is_large)).hint("rebalance", "file_name", "record_no")
+        return cls(files, ordinary.unionByName(large))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "CsvExports":
@@ -56,11 +59,12 @@ class CsvExports:
             F.coalesce(dated, utc_day(F.max("modified_at"))).alias("exported_on"),
         )
         records = materialize(records_of_lines(lines))
-        headers = materialize(_bind_header(files.join(records.where("record_no = 0"), "file_name", "left"), F.col("text")))
+        first_records = files.join(records.where("record_no = 0"), "file_name", "left")
+        headers = materialize(_bind_header(first_records, F.col("text")))
         data = records.where("record_no > 0").join(headers.drop("record_no", "text"), "file_name")
         return cls(lines.drop("modified_at"), stacked([headers, data]))
 
-    @cached_property
+    @computed_once
     def files(self) -> DataFrame:
         """One row per file: whether it is `loaded`, or for what `reason` not, and its `row_count`."""
         reason = (
@@ -89,7 +93,7 @@ class CsvExports:
             .select("file_name", "record_no", "exported_on", *typed)
         )
 
-    @cached_property
+    @computed_once
     def _cells(self) -> DataFrame:
         """Every record's text by column, and what is wrong with it. The header is record 0."""
         text = F.col("text")
@@ -103,6 +107,12 @@ class CsvExports:
         return materialize(cells.withColumn("bad_number", (F.col("record_no") > 0) & _has_bad_number()))
 
 
+def _records_of_documents(files: DataFrame) -> DataFrame:
+    split = files.select(*_FILE_COLUMNS, split_records(F.col("content")).alias("records"))
+    bound = _bind_header(split, F.get("records", 0))
+    return bound.select("*", F.posexplode_outer("records").alias("record_no", "text")).drop("records")
+
+
 def _bind_header(files: DataFrame, header_text: Column) -> DataFrame:
     """Add the header's `width`, the `positions` in it of the source's columns, and `bad_header`."""
     known = translate(F.col("source_name"), {name: schema.names for name, schema in CSV_SOURCES.items()})

@@ -38,17 +38,19 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
             (continues | (F.col("ends_inside") & ends_in_quotes(F.col("text")))).alias("is_partial"),
         )
     )
-    mended = pieces.where("is_partial").groupBy("file_name", "record_no").agg(_joined(F.col("text"), "chunk").alias("text"))
+    partial = pieces.where("is_partial")
+    mended = partial.groupBy("file_name", "record_no").agg(_joined(F.col("text"), "chunk").alias("text"))
     return pieces.where("NOT is_partial").select(mended.columns).unionByName(mended)
 
 
 def _chunk_states(chunks: DataFrame) -> DataFrame:
     """Whether each chunk starts and ends inside a quoted field, and how many records precede it."""
-    cases = chunks.select("file_name", "chunk", _pieces(F.lit(False)).alias("fresh"), _pieces(F.lit(True)).alias("resumed"))
+    cases = chunks.withColumns({"fresh": _pieces(F.lit(False)), "resumed": _pieces(F.lit(True))})
     outcomes = cases.select(
         "file_name",
         "chunk",
-        *(is_true(ends_in_quotes(F.try_element_at(case, F.lit(-1)))).alias(f"{case}_open") for case in ("fresh", "resumed")),
+        _last_is_open("fresh").alias("fresh_open"),
+        _last_is_open("resumed").alias("resumed_open"),
         F.size("fresh").alias("fresh_records"),
         (F.size("resumed") - 1).alias("resumed_records"),
     )
@@ -77,5 +79,9 @@ def _pieces(starts_inside: Column) -> Column:
     return split_records(F.concat(F.when(starts_inside, '"').otherwise(""), "content"))
 
 
+def _last_is_open(pieces: str) -> Column:
+    return is_true(ends_in_quotes(F.try_element_at(pieces, F.lit(-1))))
+
+
 def _joined(text: Column, order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("part"))))["part"], "")

@@ -4,13 +4,13 @@ A walk starts at one request, and goes on to a page's cursor or a failed call's
 the responses on that path count, and only if the path comes to a proper end.
 """
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
+from tallyard.concurrency import computed_once
 from tallyard.functions.parsing import json_number, json_value, parse_day, parse_json_object
+from tallyard.operators.frames import spread_if_compact
 from tallyard.scratch import materialize
 from tallyard.sources.schemas import HEALTH_RECORD, TEXT, schema_of
 from tallyard.sources.text_files import read_documents
@@ -53,7 +53,7 @@ class HealthPull:
             )
         )
 
-    @cached_property
+    @computed_once
     def requests(self) -> DataFrame:
         """Every request made, by `step`, with its walk's `outcome`: complete, broken or loop."""
         replies = F.col("replies")
@@ -71,7 +71,7 @@ class HealthPull:
         envelope = F.struct("is_page", "status", "row_count", "detail", "next_request")
         reply = replies[F.col("request")]
         return materialize(
-            self._without_crowds(materialize(_read_replies(self.delivered)))
+            self._without_crowds(materialize(_read_replies(spread_if_compact(self.delivered))))
             .groupBy("walk_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("request", envelope))).alias("replies"))
             .withColumn(
@@ -104,7 +104,7 @@ class HealthPull:
         spoiled = self._records.where("NOT is_sound").select("walk_id", F.lit("bad_record").alias("reason"))
         return unfinished.select("walk_id", F.col("outcome").alias("reason")).unionByName(spoiled.distinct())
 
-    @cached_property
+    @computed_once
     def _records(self) -> DataFrame:
         """The records of the complete walks. One `is_sound` if it has all keys and both numbers."""
         # A walk's window holds `max_requests` rows at most.
@@ -118,7 +118,8 @@ class HealthPull:
         fields["health_score"] = json_number(result["health_score"], "double")
         fields["open_tickets"] = json_number(result["open_tickets"], "int")
         return materialize(
-            self.delivered.join(pages, ["walk_id", "request"])
+            spread_if_compact(self.delivered)
+            .join(pages, ["walk_id", "request"])
             .withColumn("body", parse_json_object(F.col("body"), _BODY))
             .withColumn("source_page", json_value(F.col("body.page"), "int"))
             .select("*", F.posexplode(json_value(F.col("body.results"), _RESULTS)).alias("index", "result"))

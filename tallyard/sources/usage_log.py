@@ -1,11 +1,11 @@
 """Loading product events from JSON Lines files."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.concurrency import computed_once
 from tallyard.functions.parsing import parse_instant, parse_json_object
+from tallyard.operators.frames import spread_if_compact
 from tallyard.scratch import materialize
 from tallyard.sources.schemas import EVENT, TEXT, schema_of
 from tallyard.sources.text_files import read_lines
@@ -52,7 +52,7 @@ class UsageLog:
         """The `.jsonl` and `.jsonl.gz` files below a folder, as arriving in name order."""
         return cls(read_lines(spark, folder, "*.{jsonl,jsonl.gz}"))
 
-    @cached_property
+    @computed_once
     def files(self) -> DataFrame:
         """One row per file, with its number of `lines` and of `bad_lines`."""
         return materialize(
@@ -73,6 +73,6 @@ class UsageLog:
         bad = self._judged.where(F.col("status") != LANDED)
         return bad.select("file_name", "line_id", "status", "line_text")
 
-    @cached_property
+    @computed_once
     def _judged(self) -> DataFrame:
-        return materialize(judge_lines(self.delivered))
+        return materialize(judge_lines(spread_if_compact(self.delivered)))

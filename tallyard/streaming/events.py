@@ -1,6 +1,6 @@
 """From the at-least-once event bus to curated events, and on to running usage counts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +64,9 @@ class RunningCounts:
     are counted by their distinct ids, which makes a repeated input harmless.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, keys: StructType, distincts: Mapping[str, str]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, keys: StructType, distincts: Mapping[str, str]
+    ) -> None:
         self._keys = keys.names
         self._counted = {"event_count": "event_id", **distincts}
         schema = StructType([*keys, *schema_of(**dict.fromkeys(self._counted, COUNT))])

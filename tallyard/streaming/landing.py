@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
+from tallyard.concurrency import concurrently
 from tallyard.operators.frames import stacked
-from tallyard.session import concurrently
 from tallyard.sources.schemas import EVENT, TEXT, schema_of
 from tallyard.sources.tables import Table
 from tallyard.sources.usage_log import LANDED, judge_lines

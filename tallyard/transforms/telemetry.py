@@ -61,6 +61,7 @@ def capture_loss_by_slice(events: DataFrame, accounts: DataFrame, windows: Outag
     )
     sliced = under_slices(counts, {name: or_unknown(blank_as_null(name)) for name in ("event_name", "region")})
     # Every kind of slice covers all events, so its observed days are those of the whole product.
+    # That makes three rows, whatever the input.
     observed = sliced.select("slice_kind", "event_date").distinct().groupBy("slice_kind").agg(*_days_in(spans))
     expected, missing, divisor = _shortfall()
     return (
@@ -85,10 +86,11 @@ def completeness_monitor(events: DataFrame, as_of: date, baseline_days: int = 28
     to match the baseline's.
     """
     # One pass counts per day and name, and per day and account; what is stored has no accounts left.
+    groupings = [("event_date", "event_name"), ("event_date", "account_id")]
     counts = materialize(
         past_events(events)
         .dropna(subset="event_date")
-        .groupingSets([("event_date", "event_name"), ("event_date", "account_id")], "event_date", "event_name", "account_id")
+        .groupingSets(groupings, "event_date", "event_name", "account_id")
         .agg((F.grouping("account_id") == 1).alias("by_name"), F.count("*").alias("events"))
         .groupBy("event_date", "event_name")
         .agg(

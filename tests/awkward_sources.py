@@ -191,12 +191,14 @@ def awkward_sources(seed: int) -> dict[str, list[dict]]:
         line, file_no = json.dumps(fields), number % 5
         damaged = ["", "[]", line[:-9], line + line, line.replace("session_id", "session")]
         is_damaged = file_no == 0 and random.random() < 0.4
-        return {"line_id": number, "file_name": f"usage-{file_no}.jsonl", "line_text": random.choice(damaged) if is_damaged else line}
+        line = random.choice(damaged) if is_damaged else line
+        return {"line_id": number, "file_name": f"usage-{file_no}.jsonl", "line_text": line}
 
     def response(walk: int, number: int) -> dict:
         onward = f"cursor_0{random.randint(1, 6)}"
         results = [snapshot() | {"snapshot_id": link("C", 400)} for _ in range(random.randint(0, 3))]
-        page = json.dumps({"page": number, "next_cursor": random.choice([onward, onward, None, ""]), "results": results})
+        cursor = random.choice([onward, onward, None, ""])
+        page = json.dumps({"page": number, "next_cursor": cursor, "results": results})
         failure = json.dumps({"error": "busy", "status": random.choice([429, 200]), "retry_url": f"{onward}.json"})
         damaged = [page[:-3], page.replace("55.5", "null"), page.replace("csm_user", "csm"), '{"error": "gone"}']
         body = random.choices([page, failure, random.choice(damaged)], [7, 2, 1])[0]

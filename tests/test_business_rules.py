@@ -5,30 +5,13 @@ from pytest import approx
 from tallyard import Calendar, OutageWindows, Warehouse
 from tallyard.forecast.bookings import BookingsForecast
 from tallyard.transforms import families, retention, segments, telemetry
+from tests.rows import account, deal, move, term
 from tests.support import by_key, day, frame, sources, values
 
 TODAY = "2026-06-30"
 USD_TODAY = [(TODAY, "USD", 1)]
 
 
-def account(account_id: str = "A", **fields) -> dict:
-    return {"account_id": account_id, "account_name": "Acme", "domain": "acme.example", "is_deleted": False} | fields
-
-
-def term(subscription_id: str, account_id: str, arr, start="2025-01-01", end="2026-12-01", **fields) -> dict:
-    dates = {"term_start_date": start, "term_end_date": end}
-    return {"subscription_id": subscription_id, "account_id": account_id, "arr": arr, "currency": "USD"} | dates | fields
-
-
-def deal(opportunity_id: str, **fields) -> dict:
-    usual = {"account_id": "A", "opportunity_type": "New Business", "amount": 100, "currency": "USD"}
-    return {"opportunity_id": opportunity_id, "created_date": "2026-05-01", "is_closed": False} | usual | fields
-
-
-def move(history_id: str, opportunity_id: str, stage: str, at: str) -> dict:
-    return {"history_id": history_id, "opportunity_id": opportunity_id, "to_stage": stage, "changed_at": at}
-
-
 def test_reporting_excludes_more_accounts_than_the_forecast(spark):
     accounts = [
         account("plain"),
@@ -74,7 +57,8 @@ def test_the_bridge_and_what_a_family_hides(spark):
     subscriptions = [term(f"{name} 1", name, before, end="2026-05-01") for name, (before, _) in changes.items()]
     subscriptions += [term(f"{name} 2", name, after, start="2026-05-01") for name, (_, after) in changes.items()]
     accounts = [account("grows"), account("leaves", parent_account_id="grows")]
-    warehouse = Warehouse(sources(spark, billing_subscriptions=subscriptions, fx_rates_daily=USD_TODAY, crm_accounts=accounts))
+    tables = sources(spark, billing_subscriptions=subscriptions, fx_rates_daily=USD_TODAY, crm_accounts=accounts)
+    warehouse = Warehouse(tables)
 
     quarter, _ = values(warehouse.retention_metrics)
     assert quarter[3:] == (400, 390, 80, 50, 40, 100, -10, 0.65, 0.775, 4, 4)
@@ -124,7 +108,8 @@ def test_a_close_is_valued_at_the_last_rate_known_by_then(spark):
     expected = {"2026-06-25": None, "2026-06-26": 110, "2026-06-28": 110, "2026-08-01": 120, None: None}
     deals = [deal(str(closed), currency="EUR", close_date=closed) for closed in expected]
     rates = [("2026-06-26", "EUR", 1.1), ("2026-06-29", "EUR", 1.2)]
-    fact = Warehouse(sources(spark, crm_accounts=[account()], crm_opportunities=deals, fx_rates_daily=rates)).enrich_opportunities
+    tables = sources(spark, crm_accounts=[account()], crm_opportunities=deals, fx_rates_daily=rates)
+    fact = Warehouse(tables).enrich_opportunities
     assert by_key(fact, "opportunity_id", "amount_usd_at_close", "amount_usd_asof") == {
         str(closed): (usd, None) for closed, usd in expected.items()
     }

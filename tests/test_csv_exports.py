@@ -87,7 +87,8 @@ def test_the_load_agrees_with_the_csv_module(spark, tmp_path, request, data):
     for source in CSV_SOURCES:
         stored = Table(spark, f"{tmp_path}/{source}").read().toArrow().to_pylist()
         assert_same_rows(map(dict.values, stored), map(dict.values, exported_records(files, source)))
-    assert_same_rows(ingestion.load_opportunity_exports(spark, folder), map(dict.values, exported_records(files, DEALS)))
+    deals = ingestion.load_opportunity_exports(spark, folder)
+    assert_same_rows(deals, map(dict.values, exported_records(files, DEALS)))
 
 
 def test_files_that_many_tasks_read_give_the_same_records(spark, tmp_path, monkeypatch, configure):

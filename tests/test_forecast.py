@@ -18,6 +18,7 @@ from tallyard.plans.forecast import run_bookings_forecast
 from tallyard.sources.landed import LandedSources
 from tallyard.sources.tables import Table
 from tests.plain_python import newton_weights, ranking_figures
+from tests.rows import account, deal
 from tests.support import assert_same_rows, by_key, day, frame, sources, values
 
 
@@ -75,7 +76,8 @@ def test_the_solver_for_wide_models_finds_the_same_minimum(forecast, monkeypatch
 
 
 def test_constant_and_absent_features_do_no_harm_but_one_sided_labels_do(spark):
-    train = frame(spark, "won boolean, same double, none double, kind string", [(n < 1, 0.1, None, None) for n in range(4)])
+    rows = [(n == 0, 0.1, None, None) for n in range(4)]
+    train = frame(spark, "won boolean, same double, none double, kind string", rows)
     model = LogisticModel.fit(train, "won", ["same", "none"], ["kind"])
     assert values(model.score(train, "p"), "p") == [approx((0.25,))] * 4
     with pytest.raises(OneSidedLabels, match="true in 0 of 3"):
@@ -106,8 +108,8 @@ def test_each_rolling_backtest_uses_earlier_snapshots_only(forecast, panel):
 
 
 def test_a_quarter_without_a_model_keeps_its_row(spark):
-    lost = {"opportunity_id": "O", "account_id": "A", "opportunity_type": "Expansion", "amount": 5, "created_date": "2025-09-01"}
-    rows = BookingsForecast(sources(spark, crm_accounts=[{"account_id": "A"}], crm_opportunities=[lost])).rolling_backtest()
+    never_won = deal("O", created_date="2025-09-01")
+    rows = BookingsForecast(sources(spark, crm_accounts=[account()], crm_opportunities=[never_won])).rolling_backtest()
     assert [row[1:] for row in values(rows)] == [
         (*sizes, 0, None, None, None, None, 0.0, None) for sizes in [(0, 0), (0, 0), (0, 1), (1, 1), (2, 1)]
     ]
@@ -147,11 +149,9 @@ def interval_of(spark, deals, **options):
 
 def test_the_quantiles_of_a_few_deals_are_possible_totals(spark):
     deals = [(0.3, 1000.0), (0.6, 70.0), (0.15, 5.0), (1.0, 10.0), (0.0, 20.0), (0.5, None)]
-    outcomes = sorted(
-        (sum(amount or 0 for won, (_, amount) in zip(wins, deals) if won), np.prod([p if won else 1 - p for won, (p, _) in zip(wins, deals)]))
-        for wins in product([False, True], repeat=len(deals))
-    )
-    totals, chances = np.array(outcomes).T
+    p, amounts = np.nan_to_num(np.array(deals, dtype=float)).T
+    outcomes = map(np.array, product([False, True], repeat=len(deals)))
+    totals, chances = np.array(sorted((won @ amounts, np.where(won, p, 1 - p).prod()) for won in outcomes)).T
     found = interval_of(spark, deals)
     assert (found.deals, found.expected_usd) == (6, approx(totals @ chances))
     assert found.stddev_usd == approx(np.sqrt((totals - found.expected_usd) ** 2 @ chances))
@@ -185,7 +185,11 @@ def test_churn_and_expansion_beat_chance_on_the_holdout(spark, small_data):
 
 def test_churn_features_know_nothing_of_later_days(spark, tiny_data):
     tables, cut = dict(LandedSources(spark, tiny_data)), "2026-03-31"
-    known_by = {"billing_subscriptions": "term_start_date", "cs_health_snapshots": "snapshot_month", "fx_rates_daily": "rate_date"}
+    known_by = {
+        "billing_subscriptions": "term_start_date",
+        "cs_health_snapshots": "snapshot_month",
+        "fx_rates_daily": "rate_date",
+    }
     earlier = tables | {name: tables[name].where(F.col(column) <= cut) for name, column in known_by.items()}
     earlier["product_usage_events"] = tables["product_usage_events"].where("event_ts < '2026-04-01T00:00:00Z'")
     with_hindsight, without = (

@@ -26,8 +26,8 @@ def chain(prefix: str, length: int, end: str | None) -> dict:
     [
         pytest.param({}, id="no nodes"),
         pytest.param({"a": "a", "b": "c", "c": "b", "d": "b"}, id="only cycles"),
-        pytest.param(chain("a", 17, None) | chain("c", 5, "c4"), id="one node longer than two passes reach"),
-        pytest.param(chain("d", 16, "gone") | chain("c", 40, "c2"), id="dangling at the edge of two passes"),
+        pytest.param(chain("a", 26, None) | chain("c", 5, "c4"), id="one node longer than two passes reach"),
+        pytest.param(chain("d", 25, "gone") | chain("c", 40, "c2"), id="dangling at the edge of two passes"),
         pytest.param(chain("a", 300, None) | {f"leaf{n}": "a0" for n in range(150)}, id="deep, with a hub"),
     ],
 )

@@ -37,5 +37,7 @@ def test_billions_of_pairs_are_counted_without_forming_them(spark):
 
 
 def test_a_large_group_of_touching_intervals_is_not_compared_pairwise(spark):
-    queue = spark.range(60_000).selectExpr("'hot' AS key", "id", "DATE '1970-01-01' + int(id) AS start", "start + 1 AS end")
+    queue = spark.range(60_000).selectExpr(
+        "'hot' AS key", "id", "DATE '1970-01-01' + int(id) AS start", "start + 1 AS end"
+    )
     assert intervals.overlapping_pairs(queue, ["key"]).count() == 0

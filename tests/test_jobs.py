@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 
 from tallyard import cli
+from tallyard.operators.frames import in_doubles
 from tallyard.plans import refresh
 from tallyard.plans.build import StoredWarehouse
 from tallyard.plans.dashboard import VIEWS
 from tallyard.plans.exports import REPORT_KEYS
-from tallyard.operators.frames import in_doubles
 from tallyard.queries import jobs
 from tallyard.sources.schemas import CSV_SOURCES, EVENT, LANDED_SOURCES, SCHEMAS
 from tests.plain_python import exported_records, record_key, trimmed
@@ -66,7 +66,8 @@ def merged_by_hand(folder: str) -> dict[str, list[dict]]:
         rows = [*tables[source], *exported_records(tables["csv_export_files"], source)]
         latest = {record_key(source, row): {name: trimmed(row[name]) for name in schema.names} for row in rows}
         tables[source] = [row for key, row in latest.items() if key]
-    for source, load in {"product_usage_events": "load_usage_log", "cs_health_snapshots": "load_health_responses"}.items():
+    loads = {"product_usage_events": "load_usage_log", "cs_health_snapshots": "load_health_responses"}
+    for source, load in loads.items():
         landed = sorted(tables[source], key=lambda row: row["ingestion_row_id"])
         delivered = sorted(sql_records(load, folder), key=lambda row: list(row.values())[:2])
         tables[source] = [
@@ -108,7 +109,8 @@ def test_reports_read_back_in_their_order(spark, awkward_data, configure):
 
     def ordered(report: str, order) -> list[str]:
         key = REPORT_KEYS[report]
-        rows = sorted(sql_records(report, awkward_data), key=lambda row: (order(row), row[key[-1]] is not None, row[key[-1]]))
+        by_key = sorted(sql_records(report, awkward_data), key=lambda row: (row[key[-1]] is not None, row[key[-1]]))
+        rows = sorted(by_key, key=order)
         return ["|".join(str(row[name] or "") for name in key) for row in rows]
 
     assert keys("headline_metrics") == ["2026-06-30"]

@@ -23,7 +23,8 @@ def plan(capsys):
 
 def test_copies_of_an_event_are_dropped_before_its_only_shuffle(spark, tiny_data, plan):
     text = plan(QUERIES["clean_usage_events"](spark, tiny_data))
-    assert re.findall(r"row_number\(\), 1, (\w+)|\) (Exchange)", text) == [("Partial", ""), ("", "Exchange"), ("Final", "")]
+    steps = re.findall(r"(?:row_number\(\), 1,|\)) (Partial|Exchange|Final)", text)
+    assert steps == ["Partial", "Exchange", "Final"]
 
 
 def test_scans_read_only_the_columns_and_days_that_are_needed(spark, tiny_data, plan):
@@ -56,7 +57,8 @@ def test_a_target_that_a_third_of_all_rows_link_to_is_split(spark, plan, configu
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 1L, null) AS parent", "sha1(string(id)) AS name")
+    ids = spark.range(90_000, numPartitions=8)
+    rows = ids.selectExpr("id", "if(id % 3 = 0, 1L, null) AS parent", "sha1(string(id)) AS name")
     linked = with_linked_value(rows, "parent", rows, "id", "name", "parent_name")
     assert linked.toArrow()["parent_name"].null_count == 60_000
     assert "skew=true" in plan(linked)

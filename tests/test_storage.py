@@ -46,10 +46,11 @@ def test_a_table_that_was_never_written_says_so(spark, tmp_path):
 
 def test_values_survive_a_csv_report(spark, tmp_path):
     texts = [*NAMES, None, "", " padded ", '"', '""', "#hash", "\r", "\\", 'ends\\"', "x" * 50_000]
+    amounts = [0, "123456789012.12345678", None]
     rows = frame(
         spark,
         "text string, n int, usd decimal(34,8), ratio double, day date",
-        [(text, n, [0, "123456789012.12345678", None][n % 3], 1 / (n + 3), "2026-06-30") for n, text in enumerate(texts)],
+        [(text, n, amounts[n % 3], 1 / (n + 3), "2026-06-30") for n, text in enumerate(texts)],
     )
     write_csv_report(rows, str(tmp_path), ["n"])
     assert values(read_csv_report(spark, str(tmp_path), rows.schema)) == values(rows)

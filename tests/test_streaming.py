@@ -8,8 +8,8 @@ from tallyard.sources.schemas import SCHEMAS
 from tallyard.sources.tables import Table
 from tallyard.streaming import events, landing
 from tallyard.streaming.runtime import UpsertSink, append_once
+from tests.rows import line
 from tests.support import day, frame, values
-from tests.test_usage_log import line
 
 
 @pytest.fixture

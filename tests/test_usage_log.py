@@ -4,15 +4,11 @@ import gzip
 import json
 
 from tallyard.plans.loads import load_usage_log
-from tallyard.sources.schemas import EVENT
 from tallyard.sources.usage_log import UsageLog, judge_lines
+from tests.rows import line
 from tests.support import frame, instant, values
 
 
-def line(**fields) -> str:
-    return json.dumps(dict.fromkeys(EVENT.names) | fields)
-
-
 def judged(spark, texts, column: str) -> list:
     lines = frame(spark, "usage_log_lines", [(n, "file", text) for n, text in enumerate(texts)])
     return [value for _, value in values(judge_lines(lines), "line_id", column)]
