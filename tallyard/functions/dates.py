@@ -28,6 +28,11 @@ def is_after_day(instant: str, day: date) -> Column:
     return F.col(instant) >= utc_midnight(F.date_add(F.lit(day), 1))
 
 
+def is_within_days(instant: str, first: date, last: date) -> Column:
+    """Whether the instant falls on one of the UTC days from `first` to `last`."""
+    return (F.col(instant) >= utc_midnight(F.lit(first))) & ~is_after_day(instant, last)
+
+
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """The whole 24-hour days between two instants."""
     micros = F.unix_micros(end) - F.unix_micros(start)

@@ -99,7 +99,7 @@ def _count_around(inverted: DataFrame, proper: DataFrame, keys: list[str]) -> Da
     higher bits agree. Grouping by that bit and the higher ones settles the earlier date, and a
     running sum settles the later one.
     """
-    outer = proper.join(inverted, keys, "left_semi")
+    outer = proper.join(inverted.select(*keys).distinct(), keys, "left_semi")
     is_outer = F.col("start") < F.col("end")
     earlier_day = F.unix_date(F.least("start", "end")) + date(1970, 1, 1).toordinal()
     reaching_further = (

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.scratch import materialize
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first whole row of each key in the given order.
@@ -47,8 +49,9 @@ def unseen_rows(
     Only the target's keys are read, and they are narrowed to the arriving ones first, so a small
     delivery is matched against a huge target without shuffling that target.
     """
-    known = target.select(*keys).join(arrivals.select(*keys), list(keys), "left_semi")
-    return first_per_key(arrivals, keys, order).join(known, list(keys), "left_anti")
+    firsts = materialize(first_per_key(arrivals, keys, order))
+    known = target.select(*keys).join(firsts, list(keys), "left_semi")
+    return firsts.join(known, list(keys), "left_anti")
 
 
 def upsert(
@@ -59,7 +62,7 @@ def upsert(
     Target rows carry their version too, so changes can be applied twice or in any order. Only the
     rows that a change contests are sorted.
     """
-    changed_keys = changes.select(*keys)
+    changed_keys = changes.select(*keys).distinct()
     contested = target.join(changed_keys, list(keys), "left_semi").unionByName(changes)
     untouched = target.join(changed_keys, list(keys), "left_anti")
     return untouched.unionByName(last_per_key(contested, keys, version)).select(*target.columns)

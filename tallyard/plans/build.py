@@ -78,6 +78,11 @@ class StoredWarehouse(Warehouse):
         """Taken from the stored headline, so that the assertions judge what was published."""
         return self.headline_metrics.select("active_arr_usd", "active_customer_accounts")
 
+    @model
+    def event_ids(self) -> DataFrame:
+        """Taken from the stored events, which saves a second shuffle of all deliveries."""
+        return self.clean_usage_events.select("event_id")
+
     def table(self, name: str) -> Table:
         """Where a model is stored."""
         return Table(self.spark, f"{self.folder}/{LAYERS[name]}/{name}")
@@ -173,9 +178,11 @@ def land_files(spark: SparkSession, input_folder: str, raw_folder: str) -> dict[
         lambda: loads.load_usage_log(spark, usage, raw_folder),
         lambda: loads.load_health_pull(spark, pull, raw_folder),
     )
-    return records | snapshots | {
-        "product_usage_events": events["product_usage_events"].withColumnRenamed("line_id", ARRIVAL_ORDER),
-        "cs_health_snapshots": with_rank(snapshots["cs_health_snapshots"], ["walk_id", "arrival_no"], ARRIVAL_ORDER),
+    loaded = records | events | snapshots
+    Table(spark, f"{raw_folder}/ingestion_log").replace(stacked(loaded[name] for name in loads.LOGS))
+    return loaded | {
+        "product_usage_events": loaded["product_usage_events"].withColumnRenamed("line_id", ARRIVAL_ORDER),
+        "cs_health_snapshots": with_rank(loaded["cs_health_snapshots"], ["walk_id", "arrival_no"], ARRIVAL_ORDER),
     }
 
 

@@ -7,8 +7,8 @@ from tallyard.forecast.bookings import BookingsForecast
 from tallyard.operators.frames import stacked
 from tallyard.periods import OutageWindows
 from tallyard.plans.build import StoredWarehouse, control_totals
-from tallyard.plans.forecast import run_bookings_forecast
-from tallyard.plans.study import run_engagement_study
+from tallyard.plans.forecast import read_forecast_summary, run_bookings_forecast
+from tallyard.plans.study import read_study_summary, run_engagement_study
 from tallyard.sources.tables import Table
 
 # Each view's datasets, with the column whose sum is the dataset's control total.
@@ -27,33 +27,43 @@ VIEWS = {
         "parent_child_arr": "child_arr_usd",
     },
 }
-_SUMMARIES = ("engagement_study", "bookings_forecast")
+_SUMMARY_READERS = {"engagement_study": read_study_summary, "bookings_forecast": read_forecast_summary}
+_FROM_MARTS = sorted({name for datasets in VIEWS.values() for name in datasets} - _SUMMARY_READERS.keys())
 
 
 def publish_dashboard(warehouse: StoredWarehouse, windows: OutageWindows = OutageWindows()) -> DataFrame:
     """Build the marts that the dashboard shows, run the study and the forecast, then publish.
 
-    The study reads the marts as they are stored; the forecast needs none and runs alongside.
-    Nothing is published unless all three succeed. Each dataset becomes a table below
-    `<folder>/dashboard` and a SQL view of its name. Returns their control totals per view.
+    The forecast reads no mart, so it runs alongside the first two steps. Nothing is published
+    unless all three succeed. Returns what `publish_datasets` does.
     """
     spark, folder = warehouse.spark, warehouse.folder
-    names = {name for datasets in VIEWS.values() for name in datasets}
     forecast = BookingsForecast(warehouse.sources, warehouse.calendar, warehouse.internal_domains)
-    marts, *summaries = concurrently(
-        spark,
-        lambda: warehouse.obtain(names.difference(_SUMMARIES)),
-        lambda: run_engagement_study(spark, warehouse, f"{folder}/engagement_study", windows),
-        lambda: run_bookings_forecast(spark, forecast, f"{folder}/bookings_forecast"),
-    )
-    frames = marts | dict(zip(_SUMMARIES, summaries, strict=True))
+
+    def marts_then_study() -> None:
+        warehouse.obtain(_FROM_MARTS)
+        run_engagement_study(spark, warehouse, f"{folder}/engagement_study", windows)
+
+    concurrently(spark, marts_then_study, lambda: run_bookings_forecast(spark, forecast, f"{folder}/bookings_forecast"))
+    return publish_datasets(warehouse)
+
+
+def publish_datasets(warehouse: StoredWarehouse) -> DataFrame:
+    """Publish from the stored marts and the two stored summaries.
+
+    Each dataset becomes a table below `<folder>/dashboard` and a SQL view of its name. Returns the
+    control totals of each view's datasets, measured on those tables.
+    """
+    spark, folder = warehouse.spark, warehouse.folder
+    summaries = {name: read(spark, f"{folder}/{name}") for name, read in _SUMMARY_READERS.items()}
+    frames = warehouse.obtain(_FROM_MARTS) | summaries
 
     def publish(name: str) -> DataFrame:
         rows = Table(spark, f"{folder}/dashboard/{name}").replace(frames[name])
         rows.createOrReplaceTempView(name)
         return rows
 
-    published = for_each(spark, names, publish)
+    published = for_each(spark, frames, publish)
     return stacked(
         control_totals(published[name], usd_column, view_name=view, dataset=name)
         for view, datasets in VIEWS.items()

@@ -4,16 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.concurrency import concurrently
 from tallyard.forecast.bookings import BookingsForecast
-from tallyard.sources.reports import write_csv_report, write_json_summary
+from tallyard.sources.reports import read_json_summary, write_csv_report, write_json_summary
+from tallyard.sources.schemas import COUNT, NUMBER, TEXT, schema_of
 from tallyard.sources.tables import Table
 
+SUMMARY = schema_of(
+    forecast_quarter=TEXT,
+    holdout=TEXT,
+    open_usd=NUMBER,
+    expected_usd=NUMBER,
+    p10_usd=NUMBER,
+    p50_usd=NUMBER,
+    p90_usd=NUMBER,
+    holdout_auc=NUMBER,
+    holdout_average_precision=NUMBER,
+    holdout_brier=NUMBER,
+    holdout_expected_usd=NUMBER,
+    holdout_actual_usd=NUMBER,
+    holdout_error_pct=NUMBER,
+    training_rows=COUNT,
+    holdout_rows=COUNT,
+    scored_opportunities=COUNT,
+)
+
 
 def run_bookings_forecast(spark: SparkSession, forecast: BookingsForecast, folder: str) -> DataFrame:
     """Write the model, the ranked scores and a JSON summary; return the summary as stored."""
-    *_, summary = concurrently(
+    concurrently(
         spark,
         lambda: forecast.model.save(Table(spark, f"{folder}/win_model")),
         lambda: write_csv_report(forecast.ranked_scores(), f"{folder}/score_open_deals", ["score_rank"]),
         lambda: write_json_summary(forecast.summary(), f"{folder}/summary"),
     )
-    return summary
+    return read_forecast_summary(spark, folder)
+
+
+def read_forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary of the last forecast that was written below `folder`."""
+    return read_json_summary(spark, f"{folder}/summary", SUMMARY)

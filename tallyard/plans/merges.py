@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.concurrency import concurrently
-from tallyard.operators.keyed import unseen_rows, upsert, version_history
+from tallyard.operators.keyed import last_per_key, unseen_rows, upsert, version_history
+from tallyard.scratch import materialize
 from tallyard.sources.schemas import LANDED_SOURCES
 from tallyard.sources.tables import Table
 from tallyard.transforms.merging import EXPORT_ORDER, apply_exports, before_any_export, mergeable
@@ -53,7 +54,7 @@ class CurrentDeals:
     def apply(self, records: DataFrame) -> None:
         """Replace each deal by its latest record, or add it. The old table stays until that is done."""
         target = self._table.read()
-        records = mergeable(records, _DEALS)
+        records = materialize(last_per_key(mergeable(records, _DEALS), ["opportunity_id"], EXPORT_ORDER))
         originals = (
             target.where("origin <> 'new'")
             .join(records, "opportunity_id", "left_semi")
@@ -92,10 +93,11 @@ class DealVersions:
 
     def apply(self, records: DataFrame) -> None:
         """Close the versions that the records end, and add those that they start."""
-        changes = self._observed(records)
+        changes = materialize(self._observed(records))
+        named = changes.select("opportunity_id").distinct()
         merged = upsert(self._observations.read(), changes, ["opportunity_id", "exported_on"], EXPORT_ORDER[1:])
-        touched = self._observations.replace(merged).join(changes, "opportunity_id", "left_semi")
-        untouched = self.read().join(changes, "opportunity_id", "left_anti")
+        touched = self._observations.replace(merged).join(named, "opportunity_id", "left_semi")
+        untouched = self.read().join(named, "opportunity_id", "left_anti")
         self._versions.replace(untouched.unionByName(self._versioned(touched)))
 
     def read(self) -> DataFrame:

@@ -6,9 +6,23 @@ from tallyard.concurrency import concurrently
 from tallyard.periods import OutageWindows
 from tallyard.plans.warehouse import Warehouse
 from tallyard.scratch import materialize
-from tallyard.sources.reports import write_csv_report, write_json_summary
+from tallyard.sources.reports import read_json_summary, write_csv_report, write_json_summary
+from tallyard.sources.schemas import COUNT, NUMBER, schema_of
 from tallyard.transforms.telemetry import engagement_summary
 
+SUMMARY = schema_of(
+    pre_daily_events=NUMBER,
+    incident_daily_events=NUMBER,
+    post_daily_events=NUMBER,
+    capture_loss_pct=NUMBER,
+    missing_events=COUNT,
+    jan_feb_daily_events=NUMBER,
+    apr_jun_daily_events=NUMBER,
+    apr_jun_vs_jan_feb_pct=NUMBER,
+    targeted_accounts=COUNT,
+    targeted_arr_usd=NUMBER,
+)
+
 
 def run_engagement_study(
     spark: SparkSession, warehouse: Warehouse, folder: str, windows: OutageWindows = OutageWindows()
@@ -20,10 +34,15 @@ def run_engagement_study(
         lambda: warehouse.reengagement_shortlist,
         lambda: write_csv_report(warehouse.health_monthly, f"{folder}/health_monthly", ["snapshot_month"]),
     )
-    *_, summary = concurrently(
+    concurrently(
         spark,
         lambda: write_csv_report(daily, f"{folder}/engagement_daily", ["event_date"]),
         lambda: write_csv_report(shortlist, f"{folder}/reengagement_shortlist", ["list_rank"]),
         lambda: write_json_summary(engagement_summary(daily, shortlist, windows), f"{folder}/summary"),
     )
-    return summary
+    return read_study_summary(spark, folder)
+
+
+def read_study_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary of the last study that was written below `folder`."""
+    return read_json_summary(spark, f"{folder}/summary", SUMMARY)

@@ -96,6 +96,11 @@ class Warehouse:
     def clean_usage_events(self) -> DataFrame:
         return staging.clean_usage_events(self.sources["product_usage_events"], self.as_of)
 
+    @model
+    def event_ids(self) -> DataFrame:
+        """Each event's id once, which is cheaper to find than its first delivery."""
+        return self.sources["product_usage_events"].select("event_id").distinct()
+
     @model
     def clean_health_snapshots(self) -> DataFrame:
         return staging.clean_health_snapshots(self.sources["cs_health_snapshots"])
@@ -231,6 +236,7 @@ class Warehouse:
             history=self.clean_stage_history,
             subscriptions=self.clean_subscriptions,
             snapshots=self.clean_health_snapshots,
+            event_ids=self.event_ids,
             raw_events=self.sources["product_usage_events"],
             raw_snapshots=self.sources["cs_health_snapshots"],
             requests=self.health_request_log,

@@ -40,7 +40,7 @@ def report_exports(spark: SparkSession, data_dir: str, output_dir: str | None =
 def engagement_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Size the telemetry outage, the lasting change in usage, and the accounts really at risk."""
     warehouse = Warehouse.over(spark, data_dir, reuse=["clean_usage_events"])
-    return in_doubles(run_engagement_study(spark, warehouse, output_dir or scratch_folder(spark, "study")))
+    return run_engagement_study(spark, warehouse, output_dir or scratch_folder(spark, "study"))
 
 
 def bookings_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The streaming jobs, each fed a stored source in several batches and restarted between them."""
+"""The streaming jobs, each fed a stored source in several batches and restarted between them.
+
+Given the `output_dir` of a run that was stopped, a query resumes that run.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,53 +16,50 @@ from tallyard.streaming.landing import UsageLanding
 from tallyard.transforms.staging import ARRIVAL_ORDER
 
 
-def stream_land_usage_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_usage_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land event lines continuously, setting bad ones aside; returns every line with its status."""
-    landing = UsageLanding(spark, scratch_folder(spark, "stream"))
-    lines = LandedSources(spark, data_dir)["usage_log_lines"]
-    for arrived in backfill(lines, F.col("line_id")):
-        landing.start(arrived).awaitTermination()
+    folder = output_dir or scratch_folder(spark, "stream")
+    landing = UsageLanding(spark, folder)
+    backfill(LandedSources(spark, data_dir)["usage_log_lines"], F.col("line_id"), folder, landing.start)
     return landing.read()
 
 
-def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the event bus into a table with each past event once."""
-    curated = CuratedEvents(spark, scratch_folder(spark, "stream"), REPORTING_DATE)
-    _feed_events(spark, data_dir, curated)
-    return curated.read()
+    return _curate_events(spark, data_dir, output_dir or scratch_folder(spark, "stream")).read()
 
 
-def stream_engagement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_engagement_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the daily engagement figures current from the event bus."""
-    return _count_events(spark, data_dir, RunningCounts.per_day(spark, scratch_folder(spark, "stream")))
+    folder = output_dir or scratch_folder(spark, "stream")
+    return _count_events(spark, data_dir, folder, RunningCounts.per_day(spark, folder))
 
 
-def stream_usage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_usage_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each account's monthly usage current from the event bus, old months included."""
-    return _count_events(spark, data_dir, RunningCounts.per_account_month(spark, scratch_folder(spark, "stream")))
+    folder = output_dir or scratch_folder(spark, "stream")
+    return _count_events(spark, data_dir, folder, RunningCounts.per_account_month(spark, folder))
 
 
-def stream_deal_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deal_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track each deal's stage and first close from transitions that arrive in no particular order."""
-    stages = DealStages(spark, scratch_folder(spark, "stream"), REPORTING_DATE)
-    transitions = LandedSources(spark, data_dir)["crm_stage_history"]
-    for arrived in backfill(transitions, F.hash("history_id")):
-        stages.start(arrived).awaitTermination()
+    folder = output_dir or scratch_folder(spark, "stream")
+    stages = DealStages(spark, folder, REPORTING_DATE)
+    backfill(LandedSources(spark, data_dir)["crm_stage_history"], F.hash("history_id"), folder, stages.start)
     return stages.read()
 
 
-def _feed_events(spark: SparkSession, data_dir: str, curated: CuratedEvents) -> None:
-    deliveries = LandedSources(spark, data_dir)["product_usage_events"]
-    for arrived in backfill(deliveries, F.col(ARRIVAL_ORDER)):
-        curated.start(arrived).awaitTermination()
+def _curate_events(spark: SparkSession, data_dir: str, folder: str, *counts: RunningCounts) -> CuratedEvents:
+    curated = CuratedEvents(spark, folder, REPORTING_DATE, counts)
+    backfill(LandedSources(spark, data_dir)["product_usage_events"], F.col(ARRIVAL_ORDER), folder, curated.start)
+    return curated
 
 
-def _count_events(spark: SparkSession, data_dir: str, counts: RunningCounts) -> DataFrame:
-    """The counts follow the curated table while it is being filled."""
-    curated = CuratedEvents(spark, scratch_folder(spark, "stream"), REPORTING_DATE)
-    counting = counts.start(curated.read_stream(), {"processingTime": "250 milliseconds"})
+def _count_events(spark: SparkSession, data_dir: str, folder: str, counts: RunningCounts) -> DataFrame:
+    """The counts are updated while the curated table is still being filled."""
+    counting = counts.start({"processingTime": "250 milliseconds"})
     try:
-        _feed_events(spark, data_dir, curated)
+        _curate_events(spark, data_dir, folder, counts)
         counting.processAllAvailable()
     finally:
         counting.stop()

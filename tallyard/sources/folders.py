@@ -2,12 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+# No path contains this, because Hadoop collapses repeated slashes.
+_SEPARATOR = "////"
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self.hadoop_path = self._jvm.org.apache.hadoop.fs.Path(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute_path(self) -> str:
@@ -18,7 +22,10 @@ class Folder:
         """The names of the folder's entries; none if it does not exist."""
         if not self.file_system.exists(self.hadoop_path):
             return []
-        return [entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path)]
+        # Joined in the JVM: a stream's table has very many entries, and each call across is slow.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self.file_system.listStatus(self.hadoop_path))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString(_SEPARATOR)
+        return [path.rpartition("/")[2] for path in listing.split(_SEPARATOR) if path]
 
     def contains(self, relative_path: str) -> bool:
         """Whether something exists at this path below the folder."""

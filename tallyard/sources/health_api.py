@@ -94,15 +94,18 @@ class HealthPull:
     @property
     def snapshots(self) -> DataFrame:
         """The records of the sound walks, with their `arrival_no` and the page that they came on."""
-        spoiled = self._records.where("NOT is_sound")
-        return self._records.join(spoiled, "walk_id", "left_anti").drop("is_sound")
+        return self._records.join(self._spoiled_walks, "walk_id", "left_anti").drop("is_sound")
 
     @property
     def failed_walks(self) -> DataFrame:
         """The walks that load nothing, with the `reason`: broken, loop or bad_record."""
         unfinished = self.requests.where("step = 1 AND outcome <> 'complete'")
-        spoiled = self._records.where("NOT is_sound").select("walk_id", F.lit("bad_record").alias("reason"))
-        return unfinished.select("walk_id", F.col("outcome").alias("reason")).unionByName(spoiled.distinct())
+        spoiled = self._spoiled_walks.withColumn("reason", F.lit("bad_record"))
+        return unfinished.select("walk_id", F.col("outcome").alias("reason")).unionByName(spoiled)
+
+    @property
+    def _spoiled_walks(self) -> DataFrame:
+        return self._records.where("NOT is_sound").select("walk_id").distinct()
 
     @computed_once
     def _records(self) -> DataFrame:

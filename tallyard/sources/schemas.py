@@ -19,6 +19,7 @@ FLAG = BooleanType()
 DAY = DateType()
 INSTANT = TimestampType()
 COUNT = LongType()
+NUMBER = DoubleType()
 MONEY = DecimalType(18, 2)
 
 
@@ -40,7 +41,7 @@ HEALTH_RECORD = schema_of(
     snapshot_id=TEXT,
     account_id=TEXT,
     snapshot_month=DAY,
-    health_score=DoubleType(),
+    health_score=NUMBER,
     csm_user_id=TEXT,
     renewal_risk=TEXT,
     open_tickets=IntegerType(),

@@ -13,7 +13,7 @@ Nothing is ever deleted. `superseded_folders` lists what a retention policy may
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,20 +42,22 @@ class Table:
     that it applies, by which a restarted job can tell that the write has already happened.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self._format = file_format
+        self._partition_by = list(partition_by) or None
         self._folder = Folder(spark, path)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table, and return them as stored. They may be read from it."""
-        self._write(rows, "all", label)
-        return self.read(rows.schema)
+        return self._write(rows, "all", label)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add `rows` to the table."""
-        self._write(rows, "add", label)
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add `rows` to the table, and return them as stored."""
+        return self._write(rows, "add", label)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -63,15 +65,18 @@ class Table:
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        labelled = (write for write in self._newest_first() if write["label"] == label)
-        return any(self._is_finished(write) for write in labelled)
+        return bool(self._labelled_folders(label))
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as it is now; later writes do not affect the frame."""
         folders = self.current_folders()
         if not folders:
             raise FileNotFoundError(f"No finished write under {self.path}")
-        return self.spark.read.load(folders, self._format.name, schema, **self._format.read_options)
+        return self._load(folders, schema)
+
+    def read_labelled(self, label: str, schema: StructType) -> DataFrame:
+        """The rows that were written under a label which the table holds."""
+        return self._load(self._labelled_folders(label), schema)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """Like `read`, with no rows before the first write."""
@@ -98,11 +103,19 @@ class Table:
         folders = [f"{self.path}/{write.string}" for write in reversed(self._newest_first())]
         return folders[: folders.index(current[0])] if current else []
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         number = 1 + max((int(write["number"]) for write in self._newest_first()), default=0)
-        name = f"{number:06d}-{kind}-{label}" if label else f"{number:06d}-{kind}"
+        folder = f"{self.path}/{number:06d}-{kind}" + (f"-{label}" if label else "")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{name}", self._format.name, **self._format.write_options)
+        writer.save(folder, self._format.name, partitionBy=self._partition_by, **self._format.write_options)
+        return self._load([folder], rows.schema)
+
+    def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
+        return self.spark.read.load(folders, self._format.name, schema, **self._format.read_options)
+
+    def _labelled_folders(self, label: str) -> list[str]:
+        labelled = (write for write in self._newest_first() if write["label"] == label)
+        return [f"{self.path}/{write.string}" for write in labelled if self._is_finished(write)]
 
     def _newest_first(self) -> list[re.Match]:
         writes = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))

@@ -1,30 +1,40 @@
 """Feeding a stored table to a streaming job, as when the job is first given its history."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.scratch import scratch_folder
 from tallyard.sources.folders import Folder
+from tallyard.sources.tables import Table
 
 
-def backfill(history: DataFrame, order: Column, batches: int = 3) -> Iterator[DataFrame]:
-    """Release all of `history` into a file stream, in batches of like size along a numeric `order`.
+def backfill(
+    history: DataFrame, order: Column, folder: str, catch_up: Callable[[DataFrame], StreamingQuery], batches: int = 3
+) -> None:
+    """Pass all of `history` through a job, in batches of like size along a numeric `order`.
 
-    Yields the stream after each batch. The caller lets its job catch up before it asks for the
-    next one, so that no batch overtakes another.
+    The batches are written below `folder` in one pass, and then moved into an inbox one by one.
+    `catch_up` starts the job on that inbox. It runs to its end before the next batch is released,
+    so none overtakes another. Called again on the same folder, this goes on where it stopped.
     """
     spark = history.sparkSession
-    folder = scratch_folder(spark, "backfill")
-    levels = [n / batches for n in range(1, batches + 1)]
-    *cuts, _ = history.agg(F.percentile_approx(order, levels)).first()[0] or [None]
-    batch = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-    history.withColumn("batch", F.coalesce(batch, F.lit(0))).write.parquet(f"{folder}/waiting", partitionBy="batch")
+    cut_up = Table(spark, f"{folder}/backfill", partition_by=["batch"])
+    if not cut_up.exists():
+        cut_up.append(history.withColumn("batch", _batch_number(history, order, batches)))
 
-    waiting, inbox = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/inbox")
+    waiting, inbox = Folder(spark, cut_up.current_folders()[0]), Folder(spark, f"{folder}/inbox")
     inbox.create()
     stream = spark.readStream.schema(history.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
+    if inbox.names():
+        catch_up(stream).awaitTermination()
     for name in filter(waiting.contains, (f"batch={n}" for n in range(batches))):
         waiting.move(name, inbox)
-        yield stream
+        catch_up(stream).awaitTermination()
+
+
+def _batch_number(history: DataFrame, order: Column, batches: int) -> Column:
+    levels = [n / batches for n in range(1, batches + 1)]
+    *cuts, _ = history.agg(F.percentile_approx(order, levels)).first()[0] or [None]
+    return sum((F.when(order > cut, 1).otherwise(0) for cut in cuts), F.lit(0))

@@ -1,13 +1,14 @@
 """From the at-least-once event bus to curated events, and on to running usage counts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
+from tallyard.functions.logic import sum_or_zero
 from tallyard.operators.frames import stacked
 from tallyard.sources.schemas import COUNT, DAY, EVENT, TEXT, schema_of
 from tallyard.sources.tables import Table
@@ -16,18 +17,80 @@ from tallyard.transforms.staging import ARRIVAL_ORDER, tidy_usage_events
 from tallyard.transforms.usage import DAILY_DISTINCTS, MONTHLY_DISTINCTS, with_event_periods
 
 
+class RunningCounts:
+    """Events and exact distinct counts per group, corrected however late an event comes.
+
+    Each batch of new events is first reduced to its sightings, one per group and distinct value, so
+    that a busy account sends one row on and not millions. The query remembers each sighting as a
+    state entry of its own, which never grows, and adds the first one to its group's count.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, keys: StructType, distincts: Mapping[str, str]
+    ) -> None:
+        self._keys = keys.names
+        self._distincts = distincts
+        self._measures = ["event_count", *distincts]
+        self._sighting = StructType([*keys, *schema_of(measure=IntegerType(), value=TEXT, weight=COUNT)])
+        self._sightings = Table(spark, f"{folder}/sightings/{name}")
+        counts = StructType([*keys, *schema_of(**dict.fromkeys(self._measures, COUNT))])
+        self._sink = UpsertSink(Table(spark, f"{folder}/{name}"), counts, self._keys)
+        self._checkpoint = f"{folder}/checkpoints/{name}"
+
+    @classmethod
+    def per_day(cls, spark: SparkSession, folder: str) -> "RunningCounts":
+        """Events, accounts, users and sessions per day."""
+        return cls(spark, folder, "engagement_daily", schema_of(event_date=DAY), DAILY_DISTINCTS)
+
+    @classmethod
+    def per_account_month(cls, spark: SparkSession, folder: str) -> "RunningCounts":
+        """Events, users and sessions per account and month."""
+        keys = schema_of(account_id=TEXT, usage_month=DAY)
+        return cls(spark, folder, "usage_account_monthly", keys, MONTHLY_DISTINCTS)
+
+    def note(self, new_events: DataFrame, batch_id: int) -> None:
+        """Queue a batch of events, none of which was in an earlier batch, for counting.
+
+        Its events enter as one sighting of the batch itself, weighted by their number.
+        """
+        sighted = F.posexplode(F.array(F.lit(str(batch_id)), *self._distincts.values()))
+        sightings = (
+            with_event_periods(new_events)
+            .select(*self._keys, sighted.alias("measure", "value"))
+            .dropna(subset="value")
+            .groupBy(*self._keys, "measure", "value")
+            .agg(F.when(F.col("measure") == 0, F.count("*")).otherwise(1).alias("weight"))
+        )
+        append_once(self._sightings, sightings, batch_id)
+
+    def start(self, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Start, or resume, counting what is queued."""
+        totals = [
+            sum_or_zero(F.when(F.col("measure") == n, F.col("weight"))).alias(name)
+            for n, name in enumerate(self._measures)
+        ]
+        firsts = self._sightings.read_stream(self._sighting).dropDuplicates([*self._keys, "measure", "value"])
+        return start_query(firsts.groupBy(*self._keys).agg(*totals), self._sink.write, self._checkpoint, trigger)
+
+    def read(self) -> DataFrame:
+        """The current counts of every group."""
+        return self._sink.read()
+
+
 class CuratedEvents:
     """An append-only table with the first delivery of each event, unless that lies in the future.
 
     `dropDuplicates` would keep an arbitrary one of the copies in a batch, and copies can differ.
     Instead the state counts each event's deliveries: an event is new when all of them are in the
-    present batch. The state holds an id and a number, and no batch reads the table.
+    present batch. The state holds an id and a number, and no batch reads the earlier events.
+    Each batch's new events are also handed to the `counts`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: date) -> None:
+    def __init__(self, spark: SparkSession, folder: str, as_of: date, counts: Sequence[RunningCounts] = ()) -> None:
         self._table = Table(spark, f"{folder}/curated_events")
         self._checkpoint = f"{folder}/checkpoints/curated_events"
         self._as_of = as_of
+        self._counts = counts
 
     def start(self, deliveries: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start, or resume, on a stream of raw deliveries whose batches follow the arrival order."""
@@ -38,10 +101,6 @@ class CuratedEvents:
         """The curated events so far."""
         return self._table.read_or_empty(EVENT)
 
-    def read_stream(self) -> DataFrame:
-        """The curated events as they are added."""
-        return self._table.read_stream(EVENT)
-
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         first_copies = (
             batch.groupBy("event_id")
@@ -53,49 +112,6 @@ class CuratedEvents:
             .select("event_id", "first.*")
         )
         events = tidy_usage_events(first_copies, self._as_of).where("NOT is_future_event")
-        append_once(self._table, events.select(EVENT.names), batch_id)
-
-
-class RunningCounts:
-    """Exact distinct counts per group of curated events, corrected however late an event comes.
-
-    Each distinct value of a group is a state entry of its own, so a busy group spreads over all
-    tasks and no entry grows. A value's first sighting then adds one to its group's count. Events
-    are counted by their distinct ids, which makes a repeated input harmless.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, name: str, keys: StructType, distincts: Mapping[str, str]
-    ) -> None:
-        self._keys = keys.names
-        self._counted = {"event_count": "event_id", **distincts}
-        schema = StructType([*keys, *schema_of(**dict.fromkeys(self._counted, COUNT))])
-        self._sink = UpsertSink(Table(spark, f"{folder}/{name}"), schema, self._keys)
-        self._checkpoint = f"{folder}/checkpoints/{name}"
-
-    @classmethod
-    def per_day(cls, spark: SparkSession, folder: str) -> "RunningCounts":
-        """Events, accounts, users and sessions per day."""
-        return cls(spark, folder, "engagement_daily", schema_of(event_date=DAY), DAILY_DISTINCTS)
-
-    @classmethod
-    def per_account_month(cls, spark: SparkSession, folder: str) -> "RunningCounts":
-        """Events, users and sessions per account and month."""
-        keys = schema_of(account_id=TEXT, usage_month=DAY)
-        return cls(spark, folder, "usage_account_monthly", keys, MONTHLY_DISTINCTS)
-
-    def start(self, events: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        """Start, or resume, on a stream of curated events."""
-        counts = (
-            with_event_periods(events)
-            .select(*self._keys, F.posexplode(F.array(*self._counted.values())).alias("measure", "value"))
-            .dropna(subset="value")
-            .dropDuplicates()
-            .groupBy(*self._keys)
-            .agg(*(F.count_if(F.col("measure") == n).alias(name) for n, name in enumerate(self._counted)))
-        )
-        return start_query(counts, self._sink.write, self._checkpoint, trigger)
-
-    def read(self) -> DataFrame:
-        """The current counts of every group."""
-        return self._sink.read()
+        stored = append_once(self._table, events.select(EVENT.names), batch_id)
+        for counts in self._counts:
+            counts.note(stored, batch_id)

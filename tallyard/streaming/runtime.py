@@ -32,20 +32,26 @@ _CHANGING_SETTINGS = Lock()
 def start_query(
     updates: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Start a query that hands each batch's new or changed rows to `write_batch`."""
+    """Start a query that hands each batch's new or changed rows to `write_batch`.
+
+    Its first start fixes the number of state partitions for good: the session's shuffle partitions
+    if they are set, and otherwise one per core.
+    """
+    spark = updates.sparkSession
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
-    with _CHANGING_SETTINGS, _unless_configured(updates.sparkSession, _STATE_SETTINGS):
+    with _CHANGING_SETTINGS, _unless_configured(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows, unless they were appended before the stop that causes this replay."""
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append a batch's rows unless this is a replay and they are there; return them as stored."""
     label = f"batch{batch_id}"
-    if table.holds(label):
-        # Spark commits a batch's state only when its rows are computed.
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.append(rows, label)
+    if not table.holds(label):
+        return table.append(rows, label)
+    # Spark commits a batch's state only when its rows are computed.
+    rows.write.format("noop").mode("append").save()
+    return table.read_labelled(label, rows.schema)
 
 
 class UpsertSink:

@@ -6,10 +6,13 @@ so a day of total silence is left to the completeness monitor.
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions.dates import is_within_days
 from tallyard.functions.logic import each_of, is_true, sum_or_zero
 from tallyard.functions.money import usd_total_or_zero
 from tallyard.functions.text import blank_as_null, or_unknown
@@ -38,7 +41,7 @@ def engagement_summary(daily: DataFrame, shortlist: DataFrame, windows: OutageWi
         mean("incident"),
         mean("post"),
         F.bround(F.try_divide(100.0 * missing, expected), 1).alias("capture_loss_pct"),
-        F.bround(missing / divisor).cast("long").alias("missing_events"),
+        F.when(F.col("incident_days") > 0, F.bround(missing / divisor)).cast("long").alias("missing_events"),
         mean("jan_feb"),
         mean("apr_jun"),
         F.bround(F.try_divide(100.0 * (after - before), before), 1).alias("apr_jun_vs_jan_feb_pct"),
@@ -49,7 +52,7 @@ def engagement_summary(daily: DataFrame, shortlist: DataFrame, windows: OutageWi
 def capture_loss_by_slice(events: DataFrame, accounts: DataFrame, windows: OutageWindows) -> DataFrame:
     """The size of the outage overall, per event name and per region. Lost telemetry hits all alike."""
     spans = _around_outage(windows)
-    in_a_window = F.greatest(*(F.col("event_date").between(*span) for span in spans.values()))
+    in_a_window = reduce(or_, (is_within_days("event_ts", *span) for span in spans.values()))
     counts = materialize(
         past_events(events)
         .where(in_a_window)
@@ -162,11 +165,10 @@ def _daily_mean(window: str) -> Column:
 def _shortfall() -> tuple[Column, Column, Column]:
     """The expected and the missing incident events as whole numbers over a common divisor.
 
-    One final division each keeps halves exact for rounding. All are null if a window is empty.
+    One final division each keeps halves exact for rounding. Without a day before or a day after the
+    incident, all are null.
     """
-    pre_days, incident_days, post_days = (
-        F.nullif(F.col(f"{window}_days"), F.lit(0)) for window in ("pre", "incident", "post")
-    )
+    pre_days, post_days = (F.nullif(F.col(f"{window}_days"), F.lit(0)) for window in ("pre", "post"))
     divisor = 2 * pre_days * post_days
-    expected = (F.col("pre_events") * post_days + F.col("post_events") * pre_days) * incident_days
+    expected = (F.col("pre_events") * post_days + F.col("post_events") * pre_days) * F.col("incident_days")
     return expected, expected - F.col("incident_events") * divisor, divisor

@@ -4,12 +4,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyard.periods import REPORTING_DATE
+from tallyard.queries.catalog import sql_statement
+from tallyard.queries.streams import stream_deal_stage
 from tallyard.sources.schemas import SCHEMAS
 from tallyard.sources.tables import Table
 from tallyard.streaming import events, landing
 from tallyard.streaming.runtime import UpsertSink, append_once
 from tests.rows import line
-from tests.support import day, frame, values
+from tests.support import assert_same_rows, day, frame, run_sql, values
 
 
 @pytest.fixture
@@ -33,18 +35,19 @@ def test_a_stop_after_the_write_doubles_nothing_and_forgets_nothing(spark, tmp_p
         append_once(*arguments)
         raise SystemError("stopped before the batch was committed")
 
-    curated = events.CuratedEvents(spark, str(tmp_path), REPORTING_DATE)
     counts = events.RunningCounts.per_account_month(spark, str(tmp_path))
+    curated = events.CuratedEvents(spark, str(tmp_path), REPORTING_DATE, [counts])
     stream = bus((2, "a", "second", "2026-06-01"), (1, "a", "Ann", "2025-01-05"), (3, "future", "x", "2031-01-01"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(events, "append_once", append_then_stop)
         curated.start(stream).awaitTermination()
-    counts.start(curated.read_stream()).awaitTermination()
+    curated.start(stream).awaitTermination()
+    counts.start().awaitTermination()
     assert values(counts.read()) == [("A", day("2025-01-01"), 1, 1, 0)]
 
     stream = bus((4, "a", "third", "2026-06-01"), (5, "future", "x", "2026-06-01"), (6, "late", " ANN", "2025-01-01"))
     curated.start(stream).awaitTermination()
-    counts.start(curated.read_stream()).awaitTermination()
+    counts.start().awaitTermination()
     assert values(curated.read(), "event_id", "user_email") == [("a", "ann"), ("late", "ann")]
     assert values(counts.read()) == [("A", day("2025-01-01"), 2, 1, 0)]
 
@@ -65,6 +68,21 @@ def test_a_stop_between_the_two_outputs_is_made_good(spark, tmp_path, deliver, m
     assert values(job.quarantine.read(), "line_text") == [("{cut",)]
 
 
+def test_a_stopped_backfill_goes_on_with_its_remaining_batches(spark, awkward_data, tmp_path, monkeypatch):
+    write = UpsertSink.write
+
+    def stop_in_second_batch(sink, changed, batch_id):
+        write(sink, changed, batch_id)
+        if batch_id == 1:
+            raise SystemError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(UpsertSink, "write", stop_in_second_batch)
+        stream_deal_stage(spark, awkward_data, str(tmp_path))
+    _, expected = run_sql(sql_statement("stream_deal_stage"), awkward_data)
+    assert_same_rows(stream_deal_stage(spark, awkward_data, str(tmp_path)), expected)
+
+
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
     batches = [[("a", 1), (None, 1)], [("a", 2)], [(None, 3), ("b", 3)]]
     frames = [frame(spark, "key string, total long", rows) for rows in batches]
