@@ -72,6 +72,12 @@ def dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_dashboard(warehouse).show(truncate=False)
 
 
+def derive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compute one more model from a built warehouse, as of its date; store it and show the first rows."""
+    rows = getattr(StoredWarehouse.open(spark, options.warehouse), options.model)
+    Table(spark, options.output).replace(rows).show()
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one named query, store its result, and show the first rows."""
     Table(spark, options.output).replace(named_queries()[options.name](spark, options.sources)).show()
@@ -107,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     known = {
         "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+        "model": {"choices": StoredWarehouse.derivable(), "metavar": "model", "help": "one of: %(choices)s"},
         "sources": {"help": "folder of the sources"},
         "deliveries": {"help": "folder of the new deliveries"},
         "warehouse": {"help": "output folder of an earlier build"},
@@ -124,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         study: ["warehouse", "output", *windows],
         forecast: ["sources", "output", *settings],
         dashboard: ["sources", "output", *settings],
+        derive: ["model", "warehouse", "output"],
         query: ["name", "sources", "output"],
     }
     parser = argparse.ArgumentParser(prog="tallyard", description="Revenue and funnel analytics on Spark.")

@@ -78,7 +78,8 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     a list makes it notice what follows, such as a second object on the same line.
     """
     listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STANDARD_JSON)
-    return F.when(F.size(listed) == 2, F.get(listed, 0))
+    # Passed to a function, the list is parsed once although it is used twice.
+    return F.transform(F.array(listed), lambda items: F.when(F.size(items) == 2, F.get(items, 0)))[0]
 
 
 def json_value(variant: Column, sql_type: str) -> Column:

@@ -21,7 +21,7 @@ def follow_links(rows: DataFrame, node: str, link: str, keep_path: bool = False)
     the `path` from the node to `last`. The outcome is 'ended' at a node without a link, 'dangling'
     at a link to no node, and otherwise 'cycle', for which the other columns are null.
     """
-    start = rows.select(
+    current = rows.select(
         F.col(node).alias("node"),
         F.col(node).alias("last"),
         F.col(link).alias("link"),
@@ -29,22 +29,20 @@ def follow_links(rows: DataFrame, node: str, link: str, keep_path: bool = False)
         F.col(link).isNull().alias("done"),
         *([F.array(node).alias("path")] if keep_path else []),
     )
-    settled, pending = [start.where("done")], start.where("NOT done")
     # A dangling link counts as one more node: the one that turned out to be missing.
     chain_length = F.col("hops") + 1 + F.col("link").isNotNull().cast("int")
-    reach = 1
+    settled, reach = [], 1
     while True:
-        known = stacked([*settled, pending])
+        known, pending = stacked([*settled, current]), current.where("NOT done")
+        settled.append(current.where("done"))
         for _ in range(_JUMPS_PER_PASS):
             pending = _jump(pending, known)
         reach *= _JUMPS_PER_PASS + 1
-        advanced, counts = materialize_measuring(
+        current, counts = materialize_measuring(
             pending,
             pending=F.count_if(~F.col("done")),
             longest_possible=F.count_if(F.col("done") & (chain_length == reach)),
         )
-        settled.append(advanced.where("done"))
-        pending = advanced.where("NOT done")
         # A longer chain would contain one of exactly this length. Without one, only cycles remain.
         if not counts["pending"] or not counts["longest_possible"]:
             break
@@ -52,7 +50,7 @@ def follow_links(rows: DataFrame, node: str, link: str, keep_path: bool = False)
     done = F.col("done")
     outcome = F.when(~done, "cycle").when(F.col("link").isNull(), "ended").otherwise("dangling")
     results = ["last", "hops", *(["path"] if keep_path else [])]
-    return stacked([*settled[:-1], advanced]).select(
+    return stacked([*settled, current]).select(
         "node", outcome.alias("outcome"), *(F.when(done, F.col(name)).alias(name) for name in results)
     )
 

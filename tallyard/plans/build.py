@@ -73,6 +73,12 @@ class StoredWarehouse(Warehouse):
         as_of = cls(spark, folder).headline_metrics.first()["as_of_date"]
         return cls(spark, folder, calendar=Calendar(as_of))
 
+    @staticmethod
+    def derivable() -> list[str]:
+        """The models that a built warehouse offers without its sources."""
+        models = {name for name, member in vars(Warehouse).items() if isinstance(member, property)}
+        return sorted(models - {"duplicate_delivery_rate", "health_request_log"})
+
     @model
     def reported_arr(self) -> DataFrame:
         """Taken from the stored headline, so that the assertions judge what was published."""

@@ -6,7 +6,7 @@ from functools import partial, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.concurrency import computed_once
-from tallyard.periods import Calendar, month_start
+from tallyard.periods import Calendar, Span, month_start
 from tallyard.scratch import materialize
 from tallyard.sources.health_api import HealthPull
 from tallyard.sources.ingestion_log import request_log
@@ -16,11 +16,14 @@ from tallyard.transforms import (
     arr,
     audit,
     deals,
+    escalations,
     families,
     funnel,
     health,
     retention,
+    segments,
     staging,
+    telemetry,
     terms,
     usage,
 )
@@ -149,6 +152,30 @@ class Warehouse:
     def retention_metrics(self) -> DataFrame:
         return retention.retention_metrics(self.arr_movements, self.calendar.retention_periods)
 
+    @model
+    def amendment_chains(self) -> DataFrame:
+        return terms.amendment_chains(self.clean_subscriptions)
+
+    @model
+    def arr_by_slice(self) -> DataFrame:
+        return arr.arr_by_slice(self.priced_active_terms, self.clean_accounts)
+
+    @model
+    def arr_daily_with_rate_fallback(self) -> DataFrame:
+        return arr.arr_daily(self.effective_terms, self.clean_fx_rates, Span(self.calendar.year_ago, self.as_of))
+
+    @model
+    def arr_definition_reconciliation(self) -> DataFrame:
+        return arr.definition_reconciliation(self.effective_terms, self.clean_fx_rates, self.as_of)
+
+    @model
+    def arr_bridge_monthly(self) -> DataFrame:
+        return retention.monthly_bridge(self.effective_terms, self.clean_fx_rates, self.calendar.month_ends)
+
+    @model
+    def family_retention(self) -> DataFrame:
+        return retention.family_retention(self.arr_movements, self.account_hierarchy)
+
     # Deals
 
     @model
@@ -168,6 +195,27 @@ class Warehouse:
     def headline_metrics(self) -> DataFrame:
         return funnel.headline_metrics(self.account_arr, self.enrich_opportunities, self.calendar)
 
+    @model
+    def won_bookings_quarterly(self) -> DataFrame:
+        return funnel.won_bookings_quarterly(self.enrich_opportunities, self.as_of)
+
+    @model
+    def win_rate_by_slice(self) -> DataFrame:
+        return funnel.win_rate_by_slice(self.enrich_opportunities, self.clean_accounts, self.calendar.trailing_year)
+
+    @model
+    def sales_cycle(self) -> DataFrame:
+        return funnel.sales_cycle(self.deal_timelines, self.clean_accounts, self.as_of)
+
+    @model
+    def stage_conversion(self) -> DataFrame:
+        history = self.clean_stage_history
+        return funnel.stage_conversion(history, self.clean_opportunities, self.clean_accounts, self.as_of)
+
+    @model
+    def rep_scorecard(self) -> DataFrame:
+        return funnel.rep_scorecard(self.enrich_opportunities, self.clean_users, self.calendar)
+
     # Usage and health
 
     @model
@@ -191,6 +239,22 @@ class Warehouse:
     def latest_health(self) -> DataFrame:
         return health.latest_health(self.clean_health_snapshots, month_start(self.as_of))
 
+    @model
+    def health_coverage_gaps(self) -> DataFrame:
+        return health.coverage_gaps(self.clean_health_snapshots, self.account_arr, self.calendar.last_twelve_months)
+
+    @model
+    def completeness_monitor(self) -> DataFrame:
+        return telemetry.completeness_monitor(self.clean_usage_events, self.as_of)
+
+    @model
+    def daily_sketches(self) -> DataFrame:
+        return usage.daily_sketches(self.clean_usage_events)
+
+    @model
+    def approx_engagement_daily(self) -> DataFrame:
+        return usage.estimated_daily(self.daily_sketches)
+
     # Accounts
 
     @model
@@ -226,8 +290,57 @@ class Warehouse:
     def reengagement_shortlist(self) -> DataFrame:
         return account_review.reengagement_shortlist(self.account_signals)
 
+    @model
+    def risk_versus_usage(self) -> DataFrame:
+        return account_review.risk_versus_usage(self.account_signals)
+
+    @model
+    def account_segments(self) -> DataFrame:
+        return segments.account_segments(self.account_signals)
+
+    @model
+    def segment_profiles(self) -> DataFrame:
+        return segments.segment_profiles(self.account_segments)
+
+    @model
+    def top_parent_child_pairs(self) -> DataFrame:
+        return families.top_parent_child_pairs(self.parent_child_arr)
+
+    @model
+    def subtree_arr(self) -> DataFrame:
+        return families.subtree_arr(self.account_lineage, self.account_arr)
+
+    @model
+    def shared_domain_groups(self) -> DataFrame:
+        return families.shared_domain_groups(self.clean_accounts, self.account_arr)
+
+    @model
+    def account_identity_clusters(self) -> DataFrame:
+        return families.identity_clusters(self.clean_accounts, self.internal_domains)
+
     # Quality
 
+    @model
+    def overlapping_terms(self) -> DataFrame:
+        return terms.overlapping_terms(self.effective_terms)
+
+    @model
+    def overlap_counts(self) -> DataFrame:
+        return terms.overlap_counts(self.effective_terms)
+
+    @model
+    def deal_quarantine(self) -> DataFrame:
+        return escalations.deal_quarantine(self.deal_timelines, self.clean_accounts)
+
+    @model
+    def billing_escalations(self) -> DataFrame:
+        fx = self.clean_fx_rates
+        return escalations.billing_escalations(self.effective_terms, self.clean_accounts, fx, self.as_of)
+
+    @model
+    def duplicate_delivery_rate(self) -> DataFrame:
+        return escalations.duplicate_delivery_rate(self.sources["product_usage_events"])
+
     @model
     def data_quality_audit(self) -> DataFrame:
         return audit.data_quality_audit(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators.frames import in_doubles
 from tallyard.plans.warehouse import Warehouse
-from tallyard.transforms import account_review, families, segments
 
 
 def account_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +28,17 @@ def reengagement_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_versus_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paying accounts and their ARR by renewal risk and usage trend."""
-    return in_doubles(account_review.risk_versus_usage(Warehouse.over(spark, data_dir).account_signals))
+    return in_doubles(Warehouse.over(spark, data_dir).risk_versus_usage)
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paying account's segment by value, usage and health, with the action to take."""
-    return in_doubles(segments.account_segments(Warehouse.over(spark, data_dir).account_signals))
+    return in_doubles(Warehouse.over(spark, data_dir).account_segments)
 
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, ARR, usage and health of each account segment."""
-    segmented = segments.account_segments(Warehouse.over(spark, data_dir).account_signals)
-    return in_doubles(segments.segment_profiles(segmented))
+    return in_doubles(Warehouse.over(spark, data_dir).segment_profiles)
 
 
 def parent_child_arr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,21 +48,19 @@ def parent_child_arr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_parent_child_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten parent-child links with the most combined ARR."""
-    return in_doubles(families.top_parent_child_pairs(Warehouse.over(spark, data_dir).parent_child_arr))
+    return in_doubles(Warehouse.over(spark, data_dir).top_parent_child_pairs)
 
 
 def subtree_arr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's ARR together with that of everything below it."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return in_doubles(families.subtree_arr(warehouse.account_lineage, warehouse.account_arr))
+    return in_doubles(Warehouse.over(spark, data_dir).subtree_arr)
 
 
 def shared_domain_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domains that several account records share, with the ARR involved."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return in_doubles(families.shared_domain_groups(warehouse.clean_accounts, warehouse.account_arr))
+    return in_doubles(Warehouse.over(spark, data_dir).shared_domain_groups)
 
 
 def account_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of account records that domains and parent links tie together."""
-    return families.identity_clusters(Warehouse.over(spark, data_dir).clean_accounts)
+    return Warehouse.over(spark, data_dir).account_identity_clusters

@@ -4,21 +4,20 @@ import inspect
 import re
 from collections.abc import Callable
 from functools import cache
-from importlib import import_module
-from pathlib import Path
+from importlib import import_module, resources
+from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-_FOLDER = Path(__file__).parent
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query packages, by name."""
-    packages = [import_module(f"{__package__}.{path.parent.name}") for path in sorted(_FOLDER.glob("*/__init__.py"))]
     return {
         name: function
-        for package in packages
+        for package in _packages()
         for name, function in inspect.getmembers(package, inspect.isfunction)
         if function.__module__ == package.__name__ and not name.startswith("_")
     }
@@ -45,4 +44,10 @@ def _with_needs(name: str) -> list[str]:
 
 @cache
 def _sql_files() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.glob("*/*.sql")}
+    files = [file for package in _packages() for file in resources.files(package).iterdir()]
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files if file.name.endswith(".sql")}
+
+
+def _packages() -> list[ModuleType]:
+    modules = iter_modules(import_module(__package__).__path__, f"{__package__}.")
+    return [import_module(module.name) for module in modules if module.ispkg]

@@ -6,7 +6,7 @@ from tallyard.periods import OutageWindows
 from tallyard.plans.warehouse import Warehouse
 from tallyard.scratch import scratch_folder
 from tallyard.sources.tables import Table
-from tallyard.transforms import health, telemetry, usage
+from tallyard.transforms import telemetry, usage
 
 
 def usage_account_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,16 +26,21 @@ def engagement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_engagement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily engagement from sketches, which shuffles one sketch a day instead of every value."""
-    return usage.estimated_daily(usage.daily_sketches(Warehouse.over(spark, data_dir).clean_usage_events))
+    return Warehouse.over(spark, data_dir).approx_engagement_daily
 
 
 def approx_active_users_by_period(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Weekly, monthly and quarterly active users and accounts, from stored daily sketches alone."""
-    sketches = usage.daily_sketches(Warehouse.over(spark, data_dir).clean_usage_events)
+    sketches = Warehouse.over(spark, data_dir).daily_sketches
     table = Table(spark, output_dir or scratch_folder(spark, "daily-sketches"))
     return usage.estimated_by_period(table.replace(sketches.drop("sessions")))
 
 
+def engagement_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and observed days of each window that the engagement study compares."""
+    return telemetry.window_stats(Warehouse.over(spark, data_dir).engagement_daily, vars(OutageWindows()))
+
+
 def capture_loss_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of events that the outage lost, overall, per event name and per region."""
     warehouse = Warehouse.over(spark, data_dir)
@@ -44,8 +49,7 @@ def capture_loss_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's events, accounts and event mix against the four weeks before, with an alert."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return telemetry.completeness_monitor(warehouse.clean_usage_events, warehouse.as_of)
+    return Warehouse.over(spark, data_dir).completeness_monitor
 
 
 def health_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +64,4 @@ def latest_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of the last twelve in which a scored or paying account has no health score."""
-    warehouse = Warehouse.over(spark, data_dir)
-    months = warehouse.calendar.last_twelve_months
-    return health.coverage_gaps(warehouse.clean_health_snapshots, warehouse.account_arr, months)
+    return Warehouse.over(spark, data_dir).health_coverage_gaps

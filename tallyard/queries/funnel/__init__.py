@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.forecast.panel import open_deal_snapshots
 from tallyard.operators.frames import in_doubles
 from tallyard.plans.warehouse import Warehouse
 from tallyard.transforms import funnel
@@ -35,6 +36,14 @@ def open_deals_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_doubles(Warehouse.over(spark, data_dir).open_deals_by_stage)
 
 
+def open_deal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals on which the headline and the forecast disagree: open in one only, or in another stage."""
+    warehouse = Warehouse.over(spark, data_dir)
+    raw = [warehouse.sources[name] for name in ("crm_opportunities", "crm_accounts", "crm_stage_history")]
+    forecast_deals = open_deal_snapshots(*raw, [warehouse.as_of])
+    return funnel.open_deal_reconciliation(warehouse.enrich_opportunities, forecast_deals, warehouse.as_of)
+
+
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARR, customers, new business won, win rate and open deals, in one row for the board."""
     return in_doubles(Warehouse.over(spark, data_dir).headline_metrics)
@@ -42,15 +51,12 @@ def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def won_bookings_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was won in each quarter, per deal type, at the rate of each close."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return in_doubles(funnel.won_bookings_quarterly(warehouse.enrich_opportunities, warehouse.as_of))
+    return in_doubles(Warehouse.over(spark, data_dir).won_bookings_quarterly)
 
 
 def win_rate_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's New Business win rate, overall and by region, segment and lead source."""
-    warehouse = Warehouse.over(spark, data_dir)
-    year = warehouse.calendar.trailing_year
-    return in_doubles(funnel.win_rate_by_slice(warehouse.enrich_opportunities, warehouse.clean_accounts, year))
+    return in_doubles(Warehouse.over(spark, data_dir).win_rate_by_slice)
 
 
 def bookings_coverage(
@@ -63,19 +69,14 @@ def bookings_coverage(
 
 def sales_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days deals take to be decided, by type, segment and outcome."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return funnel.sales_cycle(warehouse.deal_timelines, warehouse.clean_accounts, warehouse.as_of)
+    return Warehouse.over(spark, data_dir).sales_cycle
 
 
 def stage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where deals go from each stage, and how long they stay in it."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return funnel.stage_conversion(
-        warehouse.clean_stage_history, warehouse.clean_opportunities, warehouse.clean_accounts, warehouse.as_of
-    )
+    return Warehouse.over(spark, data_dir).stage_conversion
 
 
 def rep_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal owner's share of the headline sales figures."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return in_doubles(funnel.rep_scorecard(warehouse.enrich_opportunities, warehouse.clean_users, warehouse.calendar))
+    return in_doubles(Warehouse.over(spark, data_dir).rep_scorecard)

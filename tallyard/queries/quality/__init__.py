@@ -8,7 +8,6 @@ from tallyard.plans import assertions
 from tallyard.plans.warehouse import Warehouse
 from tallyard.scratch import scratch_folder
 from tallyard.sources.tables import Table
-from tallyard.transforms import escalations, terms
 
 
 def data_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,29 +38,25 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of terms that bill one account for one product at the same time."""
-    return terms.overlapping_terms(Warehouse.over(spark, data_dir).effective_terms)
+    return Warehouse.over(spark, data_dir).overlapping_terms
 
 
 def overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of overlapping pairs per account and product, even where they are too many to list."""
-    return terms.overlap_counts(Warehouse.over(spark, data_dir).effective_terms)
+    return Warehouse.over(spark, data_dir).overlap_counts
 
 
 def deal_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a table of the deals whose amount, dates or account are in doubt, with each reason."""
-    warehouse = Warehouse.over(spark, data_dir)
     table = Table(spark, output_dir or scratch_folder(spark, "deal-quarantine"))
-    return table.replace(escalations.deal_quarantine(warehouse.deal_timelines, warehouse.clean_accounts))
+    return table.replace(Warehouse.over(spark, data_dir).deal_quarantine)
 
 
 def billing_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that finance should review, with each reason."""
-    warehouse = Warehouse.over(spark, data_dir, reuse=["effective_terms"])
-    return escalations.billing_escalations(
-        warehouse.effective_terms, warehouse.clean_accounts, warehouse.clean_fx_rates, warehouse.as_of
-    )
+    return Warehouse.over(spark, data_dir, reuse=["effective_terms"]).billing_escalations
 
 
 def duplicate_delivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's event deliveries are repeats, and how many repeats disagree."""
-    return escalations.duplicate_delivery_rate(Warehouse.over(spark, data_dir).sources["product_usage_events"])
+    return Warehouse.over(spark, data_dir).duplicate_delivery_rate

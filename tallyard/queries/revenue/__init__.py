@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators.frames import in_doubles
-from tallyard.periods import Span
 from tallyard.plans.warehouse import Warehouse
-from tallyard.transforms import arr, retention, terms
 
 
 def effective_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +13,7 @@ def effective_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amendment_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term that stands last behind each subscription, and the chains that dangle or loop."""
-    return terms.amendment_chains(Warehouse.over(spark, data_dir).clean_subscriptions)
+    return Warehouse.over(spark, data_dir).amendment_chains
 
 
 def account_arr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,22 +33,17 @@ def arr_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arr_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARR by region, segment and product, with every subtotal."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return in_doubles(arr.arr_by_slice(warehouse.priced_active_terms, warehouse.clean_accounts))
+    return in_doubles(Warehouse.over(spark, data_dir).arr_by_slice)
 
 
 def arr_daily_with_rate_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARR per currency on every day of the last year, at the latest known rate and with its age."""
-    warehouse = Warehouse.over(spark, data_dir)
-    days = Span(warehouse.calendar.year_ago, warehouse.as_of)
-    return in_doubles(arr.arr_daily(warehouse.effective_terms, warehouse.clean_fx_rates, days))
+    return in_doubles(Warehouse.over(spark, data_dir).arr_daily_with_rate_fallback)
 
 
 def arr_definition_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why counting by effective dates, by contract dates and by status gives three ARR figures."""
-    warehouse = Warehouse.over(spark, data_dir)
-    fx = warehouse.clean_fx_rates
-    return in_doubles(arr.definition_reconciliation(warehouse.effective_terms, fx, warehouse.as_of))
+    return in_doubles(Warehouse.over(spark, data_dir).arr_definition_reconciliation)
 
 
 def arr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +58,9 @@ def retention_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def family_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention by corporate family, and how much loss the growth of siblings hides."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return in_doubles(retention.family_retention(warehouse.arr_movements, warehouse.account_hierarchy))
+    return in_doubles(Warehouse.over(spark, data_dir).family_retention)
 
 
 def arr_bridge_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve monthly ARR bridges that show reactivations and currency effects apart."""
-    warehouse = Warehouse.over(spark, data_dir)
-    month_ends = warehouse.calendar.month_ends
-    return in_doubles(retention.monthly_bridge(warehouse.effective_terms, warehouse.clean_fx_rates, month_ends))
+    return in_doubles(Warehouse.over(spark, data_dir).arr_bridge_monthly)

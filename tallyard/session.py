@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # No result depends on these settings: they only make the jobs faster.
@@ -27,10 +27,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings; `settings` and spark-submit override them."""
-    conf = SparkConf().setIfMissing("spark.app.name", "tallyard")
+    chosen = {**({"spark.master": master} if master else {}), **(settings or {})}
+    # What spark-submit was given becomes visible only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    conf = SparkConf().setAll(list(chosen.items()))
     for key, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()

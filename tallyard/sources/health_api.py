@@ -183,7 +183,7 @@ def _read_replies(responses: DataFrame) -> DataFrame:
             "request",
             "is_page",
             by_kind(F.coalesce(body["status"], F.lit("error")), F.lit(OK_STATUS)).alias("status"),
-            by_kind(json_value(body["error"], "string"), F.format_string("page=%d", "page")).alias("detail"),
+            by_kind(json_value(body["error"], "string"), F.concat(F.lit("page="), "page")).alias("detail"),
             by_kind(
                 if_given(body["retry_url"]), F.concat(if_given(body["next_cursor"]), F.lit(".json"))
             ).alias("next_request"),

@@ -108,6 +108,32 @@ def open_deals_by_stage(deals: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def open_deal_reconciliation(deals: DataFrame, forecast_deals: DataFrame, as_of: date) -> DataFrame:
+    """The growth deals that reporting and the forecast see differently on one day.
+
+    The two have their own rules for what is open, so their totals per stage never quite agree.
+    """
+    reported = deals.where(is_open(as_of)).select("opportunity_id", F.struct("stage_asof").alias("reported"))
+    forecast = forecast_deals.select(
+        F.trim("opportunity_id").alias("opportunity_id"), F.trim("stage_asof").alias("forecast_stage")
+    )
+    difference = (
+        F.when(F.isnull("reported"), "forecast_only")
+        .when(F.isnull("forecast_stage"), "reporting_only")
+        .when(~F.col("reported.stage_asof").eqNullSafe(F.col("forecast_stage")), "other_stage")
+    )
+    return (
+        reported.join(forecast, "opportunity_id", "full")
+        .select(
+            "opportunity_id",
+            difference.alias("difference"),
+            F.col("reported.stage_asof").alias("reported_stage"),
+            "forecast_stage",
+        )
+        .dropna(subset="difference")
+    )
+
+
 def won_bookings_quarterly(deals: DataFrame, as_of: date) -> DataFrame:
     """Won deals and their USD value at closing, per quarter and deal type."""
     return (

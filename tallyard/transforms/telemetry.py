@@ -22,6 +22,22 @@ from tallyard.scratch import materialize
 from tallyard.transforms.usage import past_events
 
 
+def window_stats(daily: DataFrame, windows: Mapping[str, Span]) -> DataFrame:
+    """One row per named window: its events, its observed days, and the events per observed day."""
+    rows = [
+        F.struct(
+            F.lit(name).alias("window_name"),
+            F.lit(first).alias("first_day"),
+            F.lit(last).alias("last_day"),
+            F.col(f"{name}_events").alias("event_count"),
+            F.col(f"{name}_days").alias("observed_days"),
+            _daily_mean(name).alias("daily_events"),
+        )
+        for name, (first, last) in windows.items()
+    ]
+    return daily.agg(*_events_in(windows), *_days_in(windows)).select(F.inline(F.array(*rows)))
+
+
 def engagement_summary(daily: DataFrame, shortlist: DataFrame, windows: OutageWindows) -> DataFrame:
     """One row: the size of the outage, the lasting change in usage, and the accounts at risk."""
     spans = {**_around_outage(windows), "jan_feb": windows.baseline, "apr_jun": windows.recent}

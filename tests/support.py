@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -45,7 +46,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
 
 def sources(spark: SparkSession, **rows: Iterable[dict | tuple]) -> dict[str, DataFrame]:
     """All sources; those that are not named are empty."""
-    return {name: frame(spark, name, rows.get(name, [])) for name in SCHEMAS}
+    return {name: frame(spark, name, rows[name]) if name in rows else _empty(spark, name) for name in SCHEMAS}
+
+
+@cache
+def _empty(spark: SparkSession, source: str) -> DataFrame:
+    return frame(spark, source, [])
 
 
 def write_sources(folder: Path, **rows: Iterable[dict | tuple]) -> str:

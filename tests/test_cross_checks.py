@@ -8,7 +8,13 @@ from tallyard.queries.catalog import cross_check_sql, named_queries, sql_stateme
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = named_queries()
-STATEMENTS = cross_check_sql() | {"data_quality_audit": sql_statement("audit_counts")}
+# For queries with free text, a statement gives the other columns only.
+IN_PART = {
+    "data_quality_audit": "audit_counts",
+    "account_segments": "segment_members",
+    "segment_profiles": "segment_totals",
+}
+STATEMENTS = cross_check_sql() | {name: sql_statement(file) for name, file in IN_PART.items()}
 
 
 @pytest.fixture(scope="module", params=["realistic", "awkward"])
@@ -34,5 +40,5 @@ def results(spark, folder, request):
 def test_query_matches_its_sql(results, folder, name):
     stated_columns, expected = run_sql(STATEMENTS[name], folder)
     columns, rows = results[name].result()
-    assert columns == stated_columns or name == "data_quality_audit"
+    assert columns == stated_columns or name in IN_PART
     assert_same_rows([[row[column] for column in stated_columns] for row in rows], expected)
