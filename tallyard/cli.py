@@ -54,9 +54,8 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def study(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the engagement study on a built warehouse."""
-    windows = OutageWindows(**{name: Span(*getattr(options, name)) for name in vars(OutageWindows())})
     warehouse = StoredWarehouse.open(spark, options.warehouse)
-    run_engagement_study(spark, warehouse, options.output, windows).show(vertical=True)
+    run_engagement_study(spark, warehouse, options.output, _windows(options)).show(vertical=True)
 
 
 def forecast(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,7 +68,7 @@ def dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the marts, run the study and the forecast, and publish the dashboard's datasets."""
     settings = {"calendar": Calendar(options.as_of), "internal_domains": options.internal_domains}
     warehouse = StoredWarehouse(spark, options.output, _sources(spark, options), **settings)
-    publish_dashboard(warehouse).show(truncate=False)
+    publish_dashboard(warehouse, _windows(options)).show(truncate=False)
 
 
 def derive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,6 +104,10 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, D
     return LandedSources(spark, options.sources)
 
 
+def _windows(options: argparse.Namespace) -> OutageWindows:
+    return OutageWindows(**{name: Span(*getattr(options, name)) for name in vars(OutageWindows())})
+
+
 def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     windows = {
@@ -130,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         check: ["warehouse"],
         study: ["warehouse", "output", *windows],
         forecast: ["sources", "output", *settings],
-        dashboard: ["sources", "output", *settings],
+        dashboard: ["sources", "output", *settings, *windows],
         derive: ["model", "warehouse", "output"],
         query: ["name", "sources", "output"],
     }

@@ -6,6 +6,7 @@ from itertools import islice
 from math import log
 from statistics import fmean
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ class LogisticModel:
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's probability. Missing values are filled, and unknown levels weigh nothing."""
         prepared = features.with_slots(features.with_standard_scores(rows, self.scales), self.levels)
-        level_weights = F.lit(list(self.weights[len(self.scales) :])).cast("array<double>")
+        level_weights = F.lit(np.array(self.weights[len(self.scales) :], dtype=float))
         effects = [F.col(f"z_{feature}") * weight for feature, weight in zip(self.scales, self.weights)]
         effects += [F.get(level_weights, f"{feature}_slot") for feature in self.levels]
         logit = sum((F.coalesce(effect, F.lit(0.0)) for effect in effects), F.lit(self.intercept))

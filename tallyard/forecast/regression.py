@@ -21,7 +21,7 @@ def fit_logistic(examples: DataFrame, rows: int, width: int, penalty: float) ->
     least squares gets there in under ten passes; L-BFGS needs over a hundred, but takes any width.
     """
     if width <= WIDEST_FOR_LEAST_SQUARES:
-        return _by_reweighted_least_squares(materialize(examples), width, penalty)
+        return _by_reweighted_least_squares(materialize(examples), rows, width, penalty)
     # This solver averages the loss over the rows, so the penalty is divided by their number too.
     regression = LogisticRegression(regParam=penalty / rows, standardization=False, maxIter=2_000, tol=1e-10)
     fitted = regression.fit(examples)
@@ -29,7 +29,7 @@ def fit_logistic(examples: DataFrame, rows: int, width: int, penalty: float) ->
     return [fitted.intercept + constant, *weights]
 
 
-def _by_reweighted_least_squares(examples: DataFrame, width: int, penalty: float) -> list[float]:
+def _by_reweighted_least_squares(examples: DataFrame, rows: int, width: int, penalty: float) -> list[float]:
     """State the penalty as prior rows (Greenland and Mansournia, 2015).
 
     The solver's own `regParam` is relative to row weights that change from pass to pass. Instead,
@@ -44,8 +44,10 @@ def _by_reweighted_least_squares(examples: DataFrame, width: int, penalty: float
         F.lit(0.5).alias("label"),
         F.lit(4 * penalty / _PRIOR_OFFSET**2).alias("copies"),
     )
+    # Rounding noise in the sums grows with the rows, and the solver must not chase it.
+    tolerance = max(1e-5, rows * 1e-14)
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="copies", fitIntercept=False, maxIter=50, tol=1e-5
+        family="binomial", weightCol="copies", fitIntercept=False, maxIter=50, tol=tolerance
     )
     fitted = regression.fit(examples.withColumn("copies", F.lit(1.0)).unionByName(priors))
     return fitted.coefficients.toArray().tolist()

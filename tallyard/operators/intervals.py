@@ -46,8 +46,9 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.pmod(F.xxhash64("id"), F.col("salts")).alias("salt"),
         F.struct("start", "id", "end").alias("later"),
     )
+    # Shuffled even when one side is small: the pairs can far outnumber the intervals.
     return (
-        covering.join(starting, [*keys, "bucket", "salt"])
+        covering.join(starting.hint("merge"), [*keys, "bucket", "salt"])
         .where("earlier < later AND later.start < earlier.end AND earlier.start < later.end")
         .select(
             *keys,

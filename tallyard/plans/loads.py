@@ -20,6 +20,7 @@ from tallyard.sources.schemas import CSV_SOURCES
 from tallyard.sources.tables import Table
 from tallyard.sources.usage_log import UsageLog
 
+Delivery = CsvExports | UsageLog | HealthPull
 Loaded = dict[str, DataFrame]
 
 # The log table of each load, in the order of the fields of `Deliveries`.

@@ -5,6 +5,7 @@
 
 A delivery is known by a fingerprint of its content, and every write that applies it carries that
 as its label. A run that is repeated, or resumed after a stop, skips whatever is already there.
+Give each night only its new files: mixed with older ones, they make a delivery not seen before.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -41,7 +42,7 @@ def refresh_warehouse(
 ) -> Build:
     """Apply the deliveries and rebuild. `landed` is read only to start a raw table that is missing."""
 
-    def apply(load: Callable[..., loads.Loaded], delivery) -> tuple[str, loads.Loaded]:
+    def apply(load: Callable[..., loads.Loaded], delivery: loads.Delivery) -> tuple[str, loads.Loaded]:
         label = fingerprint(delivery.delivered)
         loaded = load(spark, delivery, f"{folder}/deliveries/{label}", resume=True)
 

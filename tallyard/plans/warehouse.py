@@ -5,7 +5,7 @@ from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.concurrency import computed_once
+from tallyard.concurrency import computed_once, for_each
 from tallyard.periods import Calendar, Span, month_start
 from tallyard.scratch import materialize
 from tallyard.sources.health_api import HealthPull
@@ -66,6 +66,10 @@ class Warehouse:
         """The warehouse of a folder of landed Parquet sources."""
         return Warehouse(LandedSources(spark, folder), **options)
 
+    def obtain(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """Several models at once. Each is begun as soon as the models that it reads are there."""
+        return for_each(SparkSession.active(), names, lambda name: getattr(self, name))
+
     def _obtain(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
         return materialize(define()) if name in self._reuse else define()
 
@@ -184,8 +188,9 @@ class Warehouse:
 
     @model
     def enrich_opportunities(self) -> DataFrame:
-        known = deals.with_account_flags(self.deal_timelines, self.clean_accounts)
-        return deals.with_usd_amounts(known, self.clean_fx_rates, self.as_of)
+        return deals.enrich_opportunities(
+            self.clean_opportunities, self.clean_accounts, self.clean_stage_history, self.clean_fx_rates, self.as_of
+        )
 
     @model
     def open_deals_by_stage(self) -> DataFrame:
@@ -275,9 +280,8 @@ class Warehouse:
 
     @model
     def account_360(self) -> DataFrame:
-        return account_review.account_360(
-            self.account_dimension, self.account_arr, self.usage_run_rate, self.latest_health, self.as_of
-        )
+        inputs = self.obtain(["account_dimension", "account_arr", "usage_run_rate", "latest_health"])
+        return account_review.account_360(*inputs.values(), self.as_of)
 
     @model
     def account_signals(self) -> DataFrame:

@@ -18,7 +18,8 @@ def account_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARR, contract timing, usage change, health and family of each paying account."""
-    return in_doubles(Warehouse.over(spark, data_dir).account_360)
+    # Storing the usage lets Spark work through the events while the hierarchy is being walked.
+    return in_doubles(Warehouse.over(spark, data_dir, reuse=["usage_run_rate"]).account_360)
 
 
 def reengagement_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 def report_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export five marts as ordered CSV; returns the key of each record as it reads back."""
     folder = output_dir or scratch_folder(spark, "reports")
-    warehouse = Warehouse.over(spark, data_dir, reuse=["effective_terms", "enrich_opportunities"])
+    warehouse = Warehouse.over(spark, data_dir, reuse=["effective_terms", "enrich_opportunities", "usage_run_rate"])
     export_reports(spark, warehouse, folder)
     return exported_records(spark, warehouse, folder)
 

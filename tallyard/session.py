@@ -19,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # A warehouse build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, compiling a query asks across the network for every class that it names.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -64,17 +64,19 @@ def deal_timelines(deals: DataFrame, history: DataFrame, as_of: date) -> DataFra
     )
 
 
-def with_account_flags(timelines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The deals of known accounts, with the flags that decide whether they are reported."""
+def enrich_opportunities(
+    deals: DataFrame, accounts: DataFrame, history: DataFrame, fx: DataFrame, as_of: date
+) -> DataFrame:
+    """The deals of known accounts, with the accounts' flags, their timelines and their USD amounts.
+
+    The accounts are joined first. The history join then spreads the deals by their own ids, so the
+    rows of a huge account do not stay together.
+    """
     flags = accounts.select(
-        "account_id",
-        "is_commercial_account",
-        "is_internal_test",
-        F.col("is_deleted").alias("account_is_deleted"),
+        "account_id", "is_commercial_account", "is_internal_test", F.col("is_deleted").alias("account_is_deleted")
     )
-    from_history = [*CLOSE_COLUMNS, *STAGE_COLUMNS]
-    own = timelines.drop("history_rows", *from_history).columns
-    return timelines.join(flags, "account_id").select(*own, *flags.columns[1:], *from_history)
+    known = deals.join(flags, "account_id").select(*deals.columns, *flags.columns[1:])
+    return with_usd_amounts(deal_timelines(known, history, as_of).drop("history_rows"), fx, as_of)
 
 
 def with_usd_amounts(deals: DataFrame, fx: DataFrame, as_of: date) -> DataFrame:
