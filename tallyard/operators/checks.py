@@ -73,9 +73,13 @@ def report(checks: Iterable[DataFrame]) -> DataFrame:
     return stacked(checks).withColumn("passed", F.col("violations") == 0)
 
 
+def failures(check_report: DataFrame) -> dict[str, int]:
+    """The violations of each failed check, in name order."""
+    return dict(sorted(check_report.where("NOT passed").select("check_name", "violations").collect()))
+
+
 def require_passed(check_report: DataFrame) -> None:
     """Raise `ChecksFailed`, naming every failed check of the report, if there is one."""
-    failures = sorted(check_report.where("NOT passed").select("check_name", "violations").collect())
-    if failures:
-        lines = [f"  {name}: expected 0, actual {violations}" for name, violations in failures]
-        raise ChecksFailed("\n".join([f"{len(failures)} check(s) failed:", *lines]))
+    lines = [f"  {name}: expected 0, actual {violations}" for name, violations in failures(check_report).items()]
+    if lines:
+        raise ChecksFailed("\n".join([f"{len(lines)} check(s) failed:", *lines]))

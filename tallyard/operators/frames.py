@@ -36,15 +36,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES else rows
 
 
-def spread_if_compact(rows: DataFrame) -> DataFrame:
+def spread_if_compact(rows: DataFrame, read_from: DataFrame | None = None) -> DataFrame:
     """Deal rows that are costly to parse out to all cores, if their files would keep few busy.
 
     Spark cuts files by size, and text compresses so well that a few megabytes are much work. An
     input with enough for every core is left as it is, and so is one that is not worth a shuffle.
+    If a join hides the size of the rows, give the frame that they were `read_from`.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_compact = _TRIVIAL_BYTES < _estimated_bytes(rows) < cores * _ENOUGH_BYTES_PER_CORE
-    return rows.repartition(cores) if is_compact else rows
+    size = _estimated_bytes(rows if read_from is None else read_from)
+    return rows.repartition(cores) if _TRIVIAL_BYTES < size < cores * _ENOUGH_BYTES_PER_CORE else rows
 
 
 def under_slices(rows: DataFrame, slices: Mapping[str, Column]) -> DataFrame:

@@ -15,7 +15,7 @@ _JUMPS_PER_PASS = 4
 
 
 def follow_links(rows: DataFrame, node: str, link: str, keep_path: bool = False) -> DataFrame:
-    """Follow each node's single link as far as it leads, by pointer jumping.
+    """Follow the link of each node, which has one row, as far as it leads, by pointer jumping.
 
     Returns `node`, `outcome`, `last` (the last existing node reached), `hops` and, if asked for,
     the `path` from the node to `last`. The outcome is 'ended' at a node without a link, 'dangling'

@@ -6,7 +6,7 @@
 """
 
 from collections.abc import Callable, Collection, Mapping
-from datetime import UTC, date, datetime
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyard.concurrency import concurrently
 from tallyard.functions.money import USD, usd_total
+from tallyard.operators.checks import failures
 from tallyard.operators.frames import stacked
 from tallyard.operators.ordering import with_rank
 from tallyard.periods import REPORTING_DATE, Calendar
@@ -153,22 +154,32 @@ def build_warehouse(
 
 
 def rebuild(warehouse: StoredWarehouse) -> Build:
-    """Write all tables and reports, run the assertions on what was stored, and record the verdict."""
+    """Write all tables and reports, run the assertions on what was stored, and record the verdict.
+
+    Until then the status is 'unfinished', so a stopped run is not taken for the one before it.
+    """
     spark, folder = warehouse.spark, warehouse.folder
+    _record_status(warehouse, "unfinished")
     *_, assertions = concurrently(
         spark,
-        warehouse.register_views,
+        lambda: warehouse.obtain(LAYERS),
         lambda: export_reports(spark, warehouse, f"{folder}/reports"),
         lambda: Table(spark, f"{folder}/quality/assertion_report").replace(assertion_report(warehouse)),
     )
-    verdict = assertions.agg(
+    warehouse.register_views()
+    failed = list(failures(assertions))
+    _record_status(warehouse, "failed" if failed else "passed", failed)
+    return Build(warehouse, assertions, passed=not failed)
+
+
+def _record_status(warehouse: StoredWarehouse, status: str, failed_checks: Collection[str] = ()) -> None:
+    record = warehouse.spark.range(1, numPartitions=1).select(
         F.lit(warehouse.as_of).alias("as_of_date"),
-        F.lit(datetime.now(UTC)).alias("finished_at_utc"),
-        F.when(F.bool_and("passed"), "passed").otherwise("failed").alias("status"),
-        F.sort_array(F.collect_list(F.when(~F.col("passed"), F.col("check_name")))).alias("failed_checks"),
+        F.current_timestamp().alias("recorded_at"),
+        F.lit(status).alias("status"),
+        F.lit(list(failed_checks)).cast("array<string>").alias("failed_checks"),
     )
-    status = write_json_summary(verdict, f"{folder}/quality/run_status").first()["status"]
-    return Build(warehouse, assertions, status == "passed")
+    write_json_summary(record, f"{warehouse.folder}/quality/run_status")
 
 
 def land_files(spark: SparkSession, input_folder: str, raw_folder: str) -> dict[str, DataFrame]:

@@ -6,12 +6,13 @@ name. With `resume`, a load whose tables are all there is read instead of done a
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.concurrency import for_each
+from tallyard.concurrency import concurrently, for_each
 from tallyard.sources.csv_exports import CsvExports
 from tallyard.sources.health_api import HealthPull
 from tallyard.sources.ingestion_log import csv_log, request_log, usage_file_log
@@ -47,11 +48,8 @@ class Deliveries(NamedTuple):
     @classmethod
     def from_files(cls, spark: SparkSession, folder: str) -> "Deliveries":
         """The CSV files, JSON Lines files and stored API responses below a folder."""
-        return cls(
-            CsvExports.from_folder(spark, folder),
-            UsageLog.from_folder(spark, folder),
-            HealthPull.from_folder(spark, folder),
-        )
+        readers = [partial(kind.from_folder, spark, folder) for kind in (CsvExports, UsageLog, HealthPull)]
+        return cls(*concurrently(spark, *readers))
 
 
 def load_csv_exports(spark: SparkSession, exports: CsvExports, folder: str, resume: bool = False) -> Loaded:

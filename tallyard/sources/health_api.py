@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, VariantType
 from tallyard.concurrency import computed_once
 from tallyard.functions.parsing import json_number, json_value, parse_day, parse_json_object
 from tallyard.operators.frames import spread_if_compact
-from tallyard.scratch import materialize
+from tallyard.scratch import materialize, materialize_measuring
 from tallyard.sources.schemas import HEALTH_RECORD, TEXT, schema_of
 from tallyard.sources.text_files import read_documents
 
@@ -149,11 +149,13 @@ class HealthPull:
         crowded = materialize(crowded.select("walk_id"))
         request = ["walk_id", "request"]
         links = replies.join(crowded, "walk_id").select(*request, "next_request").dropna()
-        reached = crowded.withColumn("request", F.lit(FIRST_REQUEST))
+        reached, size = crowded.withColumn("request", F.lit(FIRST_REQUEST)), None
         for _ in range(self._max_requests.bit_length()):
-            links = materialize(links)
+            links, size_before = materialize(links), size
             further = reached.join(links, request).select("walk_id", "next_request").toDF(*request)
-            reached = materialize(reached.unionByName(further).distinct())
+            reached, size = materialize_measuring(reached.unionByName(further).distinct(), rows=F.count("*"))
+            if size == size_before:
+                break
             onward = links.toDF("walk_id", "next_request", "beyond")
             links = links.join(onward, ["walk_id", "next_request"]).select(
                 *request, F.col("beyond").alias("next_request")

@@ -36,9 +36,9 @@ def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataF
     return Table(spark, path, CSV).read(schema)
 
 
-def write_json_summary(summary: DataFrame, path: str) -> DataFrame:
-    """Replace a one-record JSON summary, nulls included, and return it as stored."""
-    return Table(summary.sparkSession, path, JSON).replace(summary)
+def write_json_summary(summary: DataFrame, path: str) -> None:
+    """Replace a one-record JSON summary, nulls included."""
+    Table(summary.sparkSession, path, JSON).replace(summary)
 
 
 def read_json_summary(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.operators.frames import spread_if_compact
 from tallyard.operators.ordering import with_position
 from tallyard.sources.folders import Folder
 
@@ -21,7 +22,7 @@ def read_lines(spark: SparkSession, folder: str, glob: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     numbered = with_position(blocks, ["file_name", "block_start"], "line_id")
-    return numbered.select("line_id", "file_name", "modified_at", "line_text")
+    return spread_if_compact(numbered.select("line_id", "file_name", "modified_at", "line_text"), read_from=lines)
 
 
 def read_documents(spark: SparkSession, folder: str, glob: str) -> DataFrame:

@@ -16,7 +16,9 @@ _PATH_SEPARATOR = " > "
 
 def account_lineage(accounts: DataFrame) -> DataFrame:
     """Each account that a root reaches, with the `lineage` of ids from that root down to it."""
-    chains = follow_links(accounts, "account_id", "parent_account_id", keep_path=True)
+    # Raw files can repeat an id. The assertions report that; here it would multiply at every jump.
+    parents = materialize(accounts.groupBy("account_id").agg(F.min("parent_account_id").alias("parent_id")))
+    chains = follow_links(parents, "account_id", "parent_id", keep_path=True)
     return chains.where("outcome = 'ended'").select(
         F.col("node").alias("account_id"),
         F.col("last").alias("root_account_id"),

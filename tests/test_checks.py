@@ -3,6 +3,7 @@ import pytest
 from tallyard import Warehouse
 from tallyard.operators.checks import ChecksFailed, report, require_passed
 from tallyard.plans.assertions import key_checks
+from tests.rows import account
 from tests.support import by_key, frame, sources
 
 
@@ -20,6 +21,12 @@ def test_blank_and_repeated_keys_are_violations(spark):
     }
 
 
+def test_a_repeated_account_does_not_multiply_in_the_hierarchy(spark):
+    accounts = [account("root"), account("child", parent_account_id="root")] * 30
+    hierarchy = Warehouse(sources(spark, crm_accounts=accounts)).account_hierarchy
+    assert by_key(hierarchy, "account_id", "hierarchy_depth") == {"root": 0, "child": 1}
+
+
 def test_the_gate_names_every_failure_at_once(spark):
     checks = report([frame(spark, "check_name string, violations long", [("one", 2), ("two", 0), ("three", 5)])])
     with pytest.raises(ChecksFailed) as failure:

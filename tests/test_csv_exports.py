@@ -7,7 +7,7 @@ import pytest
 
 from tallyard.queries import ingestion
 from tallyard.sources import csv_records
-from tallyard.sources.csv_exports import CsvExports
+from tallyard.sources.csv_exports import LARGE_FILE_BYTES, CsvExports
 from tallyard.sources.schemas import CSV_SOURCES
 from tallyard.sources.tables import Table
 from tests.plain_python import exported_records, read_csv_file
@@ -69,6 +69,14 @@ def test_fields_bind_by_name_and_are_typed_strictly(spark):
     }
 
 
+def test_a_large_file_keeps_its_order_while_its_records_are_dealt_out(spark):
+    ids = [f"O{n:030}" for n in range(LARGE_FILE_BYTES // 30)]
+    exports = deal_files(spark, {"large": "\n".join(["opportunity_id", *ids]), "small": "amount\n1"})
+    large = exports.records(DEALS).where("file_name = 'large'")
+    assert values(large, "record_no", "opportunity_id") == list(enumerate(ids, 1))
+    assert by_key(exports.files, "file_name", "row_count") == {"large": len(ids), "small": 1}
+
+
 def test_a_huge_field_is_kept_whole(spark):
     name = 'say "x",\n' * 100_000
     quoted = name.replace('"', '""')
