@@ -68,6 +68,7 @@ class RetentionOutlook:
 
     def scores(self) -> DataFrame:
         """Today's paying accounts with both probabilities, their main signals, and the holdout AUCs."""
+        # The backtest has one row per outcome.
         auc = {row["outcome"]: row["auc"] for row in self.backtest().collect()}
         return self._scored(self._today).select(
             "account_id",

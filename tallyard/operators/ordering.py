@@ -56,6 +56,7 @@ def with_running_totals(
     keys = [*within, "_range"]
     ranged = _in_ranges(rows, [*within, *order])
     inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # This window holds one row per shuffle partition, however large the input is.
     earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = ranged.groupBy(*keys).agg(
         *(

@@ -55,7 +55,11 @@ class HealthPull:
 
     @computed_once
     def requests(self) -> DataFrame:
-        """Every request made, by `step`, with its walk's `outcome`: complete, broken or loop."""
+        """Every request made, by `step`, with its walk's `outcome`: complete, broken or loop.
+
+        A walk's links, a bounded number and without their records, are gathered into one map.
+        Following them then takes a single shuffle rather than a join for each of a hundred steps.
+        """
         replies = F.col("replies")
 
         def go_on(visited: Column, _: Column) -> Column:

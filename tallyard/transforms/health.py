@@ -36,7 +36,10 @@ def latest_health(snapshots: DataFrame, month: date) -> DataFrame:
 
 
 def coverage_gaps(snapshots: DataFrame, arr_per_account: DataFrame, months: Sequence[date]) -> DataFrame:
-    """The scored or paying accounts that lack a score for some of the `months`."""
+    """The scored or paying accounts that lack a score for some of the `months`.
+
+    An account's aggregate is the set of those months that it has, however often it was scored.
+    """
     month = F.trunc("snapshot_month", "month")
     scores = snapshots.select("account_id", F.when(month.isin(*months), month).alias("month"))
     payers = arr_per_account.select("account_id", F.lit(True).alias("pays"))

@@ -13,10 +13,13 @@ from tallyard.plans import refresh
 from tallyard.plans.build import StoredWarehouse
 from tallyard.plans.dashboard import VIEWS
 from tallyard.plans.exports import REPORT_KEYS
+from tallyard.plans.loads import Deliveries
 from tallyard.queries import jobs
 from tallyard.sources.schemas import CSV_SOURCES, EVENT, LANDED_SOURCES, SCHEMAS
+from tallyard.sources.tables import Table
 from tests.plain_python import exported_records, record_key, trimmed
-from tests.support import assert_same_rows, read_source, sql_records, values, write_sources
+from tests.rows import account, line
+from tests.support import assert_same_rows, read_source, sources, sql_records, values, write_sources
 
 
 def stated(name: str, folder: str) -> list:
@@ -98,6 +101,27 @@ def test_a_refresh_resumes_without_redoing_or_doubling_anything(spark, awkward_d
     assert_same_rows(built.data_quality_audit.select("issue", "affected_rows"), stated("audit_counts", merged))
 
 
+def test_each_night_of_raw_files_is_applied_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "rebuild", lambda warehouse: warehouse)
+    landed = sources(
+        spark,
+        crm_accounts=[account("A", region="AMER")],
+        product_usage_events=[{"ingestion_row_id": 40, "event_id": "landed"}],
+    )
+    for night, region in {"2026-07-01": "EMEA", "2026-07-02": "APAC"}.items():
+        (tmp_path / night).mkdir()
+        (tmp_path / night / f"crm_accounts-{night}.csv").write_text(f"account_id,region\n A,{region}\n,{region}\n")
+        (tmp_path / night / "usage.jsonl").write_text(line(event_id=region))
+
+    for night in ("2026-07-02", "2026-07-01", "2026-07-02"):
+        deliveries = Deliveries.from_files(spark, f"{tmp_path}/{night}")
+        merged = refresh.refresh_warehouse(spark, landed, deliveries, f"{tmp_path}/out").sources
+    assert values(merged["crm_accounts"], "account_id", "region") == [("A", "APAC")]
+    events = values(merged["product_usage_events"], "ingestion_row_id", "event_id")
+    assert events == [(40, "landed"), (41, "APAC"), (42, "EMEA")]
+    assert Table(spark, f"{tmp_path}/out/raw/ingestion_log").read().count() == 4
+
+
 def test_reports_read_back_in_their_order(spark, awkward_data, configure):
     configure({"spark.sql.files.maxRecordsPerFile": "40"})
     records = values(jobs.report_exports(spark, awkward_data))
