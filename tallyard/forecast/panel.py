@@ -15,7 +15,7 @@ from tallyard.functions.dates import elapsed_days, utc_day, utc_midnight
 from tallyard.functions.logic import is_true
 from tallyard.functions.money import in_usd
 from tallyard.transforms.currency import latest_rates, with_rate
-from tallyard.transforms.deals import last_move
+from tallyard.transforms.deals import last_move, look_up_accounts
 from tallyard.transforms.staging import is_internal_account
 from tallyard.vocabulary import CLOSED_STAGES, FIRST_STAGE, GROWTH_TYPES, INTERNAL_DOMAINS
 
@@ -53,7 +53,7 @@ def open_deal_snapshots(
     move = F.col("moves")[F.col("snapshot_no")]
     return (
         deals.where(F.col("opportunity_type").isin(*GROWTH_TYPES) & (F.col("amount") > 0))
-        .join(customers.select("account_id", "region", "segment"), "account_id")
+        .transform(look_up_accounts, customers.select("account_id", "region", "segment"), "inner")
         .join(timelines, "opportunity_id", "left")
         .select("*", F.posexplode(F.lit(list(snapshots))).alias("snapshot_no", "snapshot_date"))
         .where("created_date <= snapshot_date")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.logic import sum_or_zero
 from tallyard.functions.text import is_blank
 from tallyard.operators.frames import stacked
+from tallyard.operators.lookups import look_up
 
 
 class ChecksFailed(AssertionError):
@@ -51,7 +52,7 @@ class ForeignKey:
 
     def orphans(self) -> DataFrame:
         """The child rows that break the rule: `check_name`, `row_id` and `missing_key`."""
-        return self._unmatched(self.child).select(
+        return look_up(self._children, self._parent_keys, self.column, "left_anti", self.child_key).select(
             F.lit(self.name).alias("check_name"),
             F.col(self.child_key).alias("row_id"),
             F.col(self.column).alias("missing_key"),
@@ -59,13 +60,17 @@ class ForeignKey:
 
     def check(self) -> DataFrame:
         """Count the orphans. Children are counted per key first, so each key is looked up once."""
-        per_key = self.child.groupBy(self.column).agg(F.count("*").alias("children"))
-        return tally(self._unmatched(per_key), {self.name: sum_or_zero("children")})
+        per_key = self._children.groupBy(self.column).agg(F.count("*").alias("children"))
+        unmatched = per_key.join(self._parent_keys, self.column, "left_anti")
+        return tally(unmatched, {self.name: sum_or_zero("children")})
 
-    def _unmatched(self, rows: DataFrame) -> DataFrame:
-        linked = rows.dropna(subset=self.column) if self.optional else rows
-        parents = self.parent.select(F.col(self.parent_key).alias(self.column))
-        return linked.join(parents, self.column, "left_anti")
+    @property
+    def _children(self) -> DataFrame:
+        return self.child.dropna(subset=self.column) if self.optional else self.child
+
+    @property
+    def _parent_keys(self) -> DataFrame:
+        return self.parent.select(F.col(self.parent_key).alias(self.column))
 
 
 def report(checks: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# Estimates are of compressed bytes, and a hash table in memory is some twenty times as large.
+BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 _TRIVIAL_BYTES = 256 * 1024
 _ENOUGH_BYTES_PER_CORE = 16 * 1024 * 1024
 _SOURCE_DECIMAL_DIGITS = 18
@@ -28,12 +29,17 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the plan's size estimate is within the limit for a broadcast."""
+    return _estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark `rows` for broadcast only if the plan's size estimate is within the limit.
+    """Mark `rows` for broadcast only if they are small.
 
-    Beyond it the join shuffles, and adaptive execution splits its hot keys.
+    Otherwise the join shuffles, and adaptive execution splits its hot keys.
     """
-    return F.broadcast(rows) if _estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def spread_if_compact(rows: DataFrame, read_from: DataFrame | None = None) -> DataFrame:

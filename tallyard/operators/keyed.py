@@ -1,4 +1,4 @@
-"""One row per key: deduplication, lookups, insert-only merges, upserts and version histories."""
+"""One row per key: deduplication, insert-only merges, upserts and version histories."""
 
 from collections.abc import Sequence
 
@@ -28,19 +28,6 @@ def duplicate_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def with_linked_value(
-    rows: DataFrame, link: str, targets: DataFrame, key: str, value: str, name: str
-) -> DataFrame:
-    """Add the `value` of the target whose `key` each row's `link` names, or null without one.
-
-    The rows have a `key` of their own. Those without a link, often most, look that up instead, so
-    they spread over the join rather than meet under a null.
-    """
-    values = targets.select(F.col(key).alias("_target"), F.col(value).alias("_value"))
-    joined = rows.join(values, F.coalesce(link, key) == F.col("_target"), "left")
-    return joined.select(*rows.columns, F.when(F.col(link).isNotNull(), F.col("_value")).alias(name))
-
-
 def unseen_rows(
     target: DataFrame, arrivals: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -82,6 +82,8 @@ def fingerprint(rows: DataFrame) -> str:
 
 
 def _upsert(table: Table, source: str, landed: Mapping[str, DataFrame], records: DataFrame, label: str) -> DataFrame:
+    if table.exists() and records.isEmpty():
+        return table.read()
     target = table.read() if table.exists() else before_any_export(landed[source], source)
     return table.replace(apply_exports(target, records, source), label)
 

@@ -13,6 +13,7 @@ from tallyard.functions.dates import utc_day
 from tallyard.functions.logic import is_true, translate
 from tallyard.functions.parsing import parse_cell, parse_day, parse_decimal
 from tallyard.operators.frames import spread_if_compact, stacked
+from tallyard.operators.lookups import look_up
 from tallyard.scratch import materialize
 from tallyard.sources.csv_records import records_of_lines
 from tallyard.sources.schemas import CSV_SOURCES
@@ -61,7 +62,8 @@ class CsvExports:
         records = materialize(records_of_lines(lines))
         first_records = files.join(records.where("record_no = 0"), "file_name", "left")
         headers = materialize(_bind_header(first_records, F.col("text")))
-        data = records.where("record_no > 0").join(headers.drop("record_no", "text"), "file_name")
+        bindings = headers.drop("record_no", "text")
+        data = look_up(records.where("record_no > 0"), bindings, "file_name", "inner", row_id="record_no")
         return cls(lines.drop("modified_at"), stacked([headers, data]))
 
     @computed_once
@@ -89,7 +91,7 @@ class CsvExports:
         ]
         return (
             self._cells.where((F.col("source_name") == source) & (F.col("record_no") > 0))
-            .join(refused, "file_name", "left_anti")
+            .transform(look_up, refused, "file_name", "left_anti", row_id="record_no")
             .select("file_name", "record_no", "exported_on", *typed)
         )
 

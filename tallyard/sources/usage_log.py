@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyard.concurrency import computed_once
 from tallyard.functions.parsing import parse_instant, parse_json_object
 from tallyard.operators.frames import spread_if_compact
+from tallyard.operators.lookups import look_up
 from tallyard.scratch import materialize
 from tallyard.sources.schemas import EVENT, TEXT, schema_of
 from tallyard.sources.text_files import read_lines
@@ -64,8 +65,9 @@ class UsageLog:
     @property
     def events(self) -> DataFrame:
         """The events of the sound files with `line_id` and `file_name`, repeats included."""
-        refused = self.files.where("bad_lines > 0")
-        return self._judged.join(refused, "file_name", "left_anti").select("line_id", "file_name", *EVENT.names)
+        refused = self.files.where("bad_lines > 0").select("file_name")
+        sound = look_up(self._judged, refused, "file_name", "left_anti", row_id="line_id")
+        return sound.select("line_id", "file_name", *EVENT.names)
 
     @property
     def bad_lines(self) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyard.functions.logic import sum_or_zero, translate
 from tallyard.operators.checks import tally
 from tallyard.operators.frames import side_by_side, stacked
 from tallyard.operators.keyed import duplicate_groups
+from tallyard.transforms.deals import look_up_accounts
 from tallyard.transforms.terms import SUCCESSOR, future_active_successors
 
 SEVERITY_RANKS = {"HIGH": 4, "MEDIUM": 3, "LOW": 2}
@@ -71,7 +72,7 @@ def data_quality_audit(
         ),
         tally(duplicate_groups(accounts, ["domain"]), {"shared_domains": sum_or_zero("copies")}),
         tally(
-            deals.join(accounts.select("account_id", "billing_currency"), "account_id"),
+            look_up_accounts(deals, accounts.select("account_id", "billing_currency"), "inner"),
             {"currency_mismatch": F.count_if(F.col("currency") != F.col("billing_currency"))},
         ),
         tally(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import is_after_day, utc_day
 from tallyard.functions.money import in_usd
+from tallyard.operators.lookups import look_up
 from tallyard.transforms.currency import with_rate_as_of, with_spot_rate
 from tallyard.vocabulary import CLOSED_STAGES, FIRST_STAGE
 
@@ -64,18 +65,19 @@ def deal_timelines(deals: DataFrame, history: DataFrame, as_of: date) -> DataFra
     )
 
 
+def look_up_accounts(deals: DataFrame, accounts: DataFrame, how: str) -> DataFrame:
+    """Join deals to some columns of their accounts, of which one may own a large share of them."""
+    return look_up(deals, accounts, "account_id", how, row_id="opportunity_id")
+
+
 def enrich_opportunities(
     deals: DataFrame, accounts: DataFrame, history: DataFrame, fx: DataFrame, as_of: date
 ) -> DataFrame:
-    """The deals of known accounts, with the accounts' flags, their timelines and their USD amounts.
-
-    The accounts are joined first. The history join then spreads the deals by their own ids, so the
-    rows of a huge account do not stay together.
-    """
+    """The deals of known accounts, with the accounts' flags, their timelines and their USD amounts."""
     flags = accounts.select(
         "account_id", "is_commercial_account", "is_internal_test", F.col("is_deleted").alias("account_is_deleted")
     )
-    known = deals.join(flags, "account_id").select(*deals.columns, *flags.columns[1:])
+    known = look_up_accounts(deals, flags, "inner").select(*deals.columns, *flags.columns[1:])
     return with_usd_amounts(deal_timelines(known, history, as_of).drop("history_rows"), fx, as_of)
 
 

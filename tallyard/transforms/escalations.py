@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import utc_day
 from tallyard.functions.logic import is_true, sum_or_zero
 from tallyard.operators.frames import stacked
+from tallyard.operators.lookups import look_up
 from tallyard.sources.schemas import EVENT
 from tallyard.transforms.currency import with_spot_rate
+from tallyard.transforms.deals import look_up_accounts
 from tallyard.transforms.merging import has_key, trimmed_key
 from tallyard.transforms.staging import ARRIVAL_ORDER
 from tallyard.transforms.terms import active_terms, future_active_successors
@@ -30,7 +32,7 @@ def deal_quarantine(timelines: DataFrame, accounts: DataFrame) -> DataFrame:
         "unknown_account": F.isnull("is_known"),
         "currency_mismatch": F.col("currency") != F.col("billing_currency"),
     }
-    return timelines.join(billing, "account_id", "left").select(
+    return look_up_accounts(timelines, billing, "left").select(
         "opportunity_id", _each_reason(reasons), "account_id", amount, "currency", "close_date", resolved
     )
 
@@ -43,9 +45,10 @@ def billing_escalations(terms: DataFrame, accounts: DataFrame, fx: DataFrame, as
         "noncommercial_account": ~is_true("is_commercial_account"),
         "no_rate": F.isnull("rate_to_usd"),
     }
+    flags = accounts.select("account_id", "is_commercial_account")
     active = (
         with_spot_rate(active_terms(terms, as_of), fx, as_of, "left")
-        .join(accounts.select("account_id", "is_commercial_account"), "account_id", "left")
+        .transform(look_up, flags, "account_id", "left", row_id="subscription_id")
         .select("subscription_id", _each_reason(reasons), *details)
     )
     upcoming = future_active_successors(terms, as_of).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.money import or_zero, usd_total
 from tallyard.operators.graphs import connected_components, follow_links
-from tallyard.operators.keyed import with_linked_value
+from tallyard.operators.lookups import look_up, with_linked_value
 from tallyard.scratch import materialize
 from tallyard.vocabulary import INTERNAL_DOMAINS, PLACEHOLDER_DOMAIN
 
@@ -49,7 +49,8 @@ def parent_child_arr(accounts: DataFrame, arr_per_account: DataFrame) -> DataFra
         F.col("account_name").alias("parent_name"),
         F.col("own_arr_usd").alias("parent_arr_usd"),
     )
-    return valued.join(parents, F.col("parent_account_id") == F.col("parent_id")).select(
+    children = valued.withColumnRenamed("parent_account_id", "parent_id").dropna(subset="parent_id")
+    return look_up(children, parents, "parent_id", "inner", row_id="account_id").select(
         F.col("account_id").alias("child_id"),
         F.col("account_name").alias("child_name"),
         *parents.columns,
@@ -122,17 +123,15 @@ def identity_clusters(accounts: DataFrame, internal_domains: Collection[str] = I
     node = F.when(is_telling, F.concat(F.lit("domain "), "domain")).otherwise(F.concat(F.lit("id "), "account_id"))
     members = accounts.select("account_id", "parent_account_id", node.alias("node"))
     parents = members.select(F.col("account_id").alias("parent_account_id"), F.col("node").alias("b"))
-    edges = members.join(parents, "parent_account_id").select(F.col("node").alias("a"), "b")
+    linked = look_up(members.dropna(), parents, "parent_account_id", "inner", row_id="account_id")
+    edges = linked.select(F.col("node").alias("a"), "b")
 
-    labelled = materialize(
-        members.join(connected_components(edges), "node", "left").select(
-            "account_id", F.coalesce("component", "node").alias("component")
-        )
-    )
+    placed = look_up(members, materialize(connected_components(edges)), "node", "left", row_id="account_id")
+    labelled = materialize(placed.select("account_id", F.coalesce("component", "node").alias("component")))
     clusters = materialize(
         labelled.groupBy("component").agg(F.min("account_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
     )
-    return labelled.join(clusters, "component").drop("component")
+    return look_up(labelled, clusters, "component", "inner", row_id="account_id").drop("component")
 
 
 def _with_own_arr(accounts: DataFrame, arr_per_account: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ from tallyard.functions.logic import translate
 from tallyard.functions.money import usd_total, usd_total_or_zero
 from tallyard.functions.text import blank_as_null, or_unknown
 from tallyard.operators.frames import side_by_side, under_slices
-from tallyard.operators.keyed import with_linked_value
+from tallyard.operators.lookups import look_up, with_linked_value
 from tallyard.operators.ordering import with_successor
 from tallyard.periods import Calendar, Span
 from tallyard.transforms.arr import active_arr
+from tallyard.transforms.deals import look_up_accounts
 from tallyard.vocabulary import EXPANSION, GROWTH_TYPES, NEW_BUSINESS, OPEN_STAGES, RENEWAL
 
 _OTHER_STAGE_ORDER = 99
@@ -150,7 +151,8 @@ def won_bookings_quarterly(deals: DataFrame, as_of: date) -> DataFrame:
 
 def win_rate_by_slice(deals: DataFrame, accounts: DataFrame, days: Span) -> DataFrame:
     """The New Business win rate by count and by amount: overall, and by three attributes."""
-    decisions = deals.where(is_decision(days)).join(accounts.select("account_id", "region", "segment"), "account_id")
+    attributes = accounts.select("account_id", "region", "segment")
+    decisions = look_up_accounts(deals, attributes, "inner").where(is_decision(days))
     slices = {name: or_unknown(blank_as_null(name)) for name in ("region", "segment", "lead_source")}
     won, amount = F.col("is_won"), F.col("amount_usd_at_close")
     decided_usd, won_usd = usd_total_or_zero(amount), usd_total_or_zero(F.when(won, amount))
@@ -195,9 +197,9 @@ def sales_cycle(timelines: DataFrame, accounts: DataFrame, as_of: date) -> DataF
     segments = accounts.where("is_commercial_account").select("account_id", "segment")
     quantiles = F.percentile("days", [0.5, 0.9])
     return (
-        timelines.withColumn("days", F.datediff("resolved_close_date", "created_date"))
+        look_up_accounts(timelines, segments, "inner")
+        .withColumn("days", F.datediff("resolved_close_date", "created_date"))
         .where(F.col("is_closed") & (F.col("resolved_close_date") <= as_of) & (F.col("days") >= 0))
-        .join(segments, "account_id")
         .withColumn("outcome", F.when(F.col("is_won"), "won").otherwise("lost"))
         .groupBy("opportunity_type", "segment", "outcome")
         .agg(
@@ -211,10 +213,11 @@ def sales_cycle(timelines: DataFrame, accounts: DataFrame, as_of: date) -> DataF
 
 def stage_conversion(history: DataFrame, deals: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
     """Where deals go from each stage and how long they stay; `next_stage` is null if still there."""
-    commercial = deals.join(accounts.where("is_commercial_account"), "account_id", "left_semi")
+    customers = accounts.where("is_commercial_account").select("account_id")
+    commercial = look_up_accounts(deals, customers, "left_semi").select("opportunity_id")
     visits = (
-        history.where(F.col("to_stage").isNotNull() & ~is_after_day("changed_at", as_of))
-        .join(commercial, "opportunity_id", "left_semi")
+        look_up(history, commercial, "opportunity_id", "left_semi", row_id="history_id")
+        .where(F.col("to_stage").isNotNull() & ~is_after_day("changed_at", as_of))
         .select(
             "opportunity_id",
             "history_id",

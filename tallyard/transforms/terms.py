@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.logic import each_of
 from tallyard.operators.graphs import follow_links
 from tallyard.operators.intervals import count_overlaps, overlapping_pairs
-from tallyard.operators.keyed import with_linked_value
+from tallyard.operators.lookups import with_linked_value
 from tallyard.vocabulary import ACTIVE_STATUS
 
 SUCCESSOR = "replaced_by_subscription_id"

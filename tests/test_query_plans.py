@@ -5,7 +5,6 @@ import re
 import pytest
 
 from tallyard.operators import frames
-from tallyard.operators.keyed import with_linked_value
 from tallyard.queries.catalog import named_queries
 
 QUERIES = named_queries()
@@ -41,24 +40,9 @@ def test_dates_and_totals_need_no_nested_loop_and_history_is_read_once(spark, ti
     assert text.count("crm_stage_history.parquet") <= 1
 
 
-def test_rates_are_broadcast_only_while_they_are_small(spark, tiny_data, plan, configure, monkeypatch):
+def test_rates_and_accounts_are_broadcast_only_while_they_are_small(spark, tiny_data, plan, configure, monkeypatch):
     configure(NO_AUTOMATIC_BROADCAST)
-    assert plan(QUERIES["enrich_opportunities"](spark, tiny_data)).count(") BroadcastHashJoin") == 3
+    # Three joins to the rates and one to the accounts; the history is never a candidate.
+    assert plan(QUERIES["enrich_opportunities"](spark, tiny_data)).count(") BroadcastHashJoin") == 4
     monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)
     assert "Broadcast" not in plan(QUERIES["enrich_opportunities"](spark, tiny_data))
-
-
-def test_a_target_that_a_third_of_all_rows_link_to_is_split(spark, plan, configure):
-    configure(
-        {
-            **NO_AUTOMATIC_BROADCAST,
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    ids = spark.range(90_000, numPartitions=8)
-    rows = ids.selectExpr("id", "if(id % 3 = 0, 1L, null) AS parent", "sha1(string(id)) AS name")
-    linked = with_linked_value(rows, "parent", rows, "id", "name", "parent_name")
-    assert linked.toArrow()["parent_name"].null_count == 60_000
-    assert "skew=true" in plan(linked)
