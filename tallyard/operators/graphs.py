@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.frames import stacked
+from tallyard.operators.lookups import look_up
 from tallyard.scratch import materialize, materialize_measuring
 
 # Four jumps over the same table cover five times the distance, and share one shuffle of it.
@@ -91,13 +92,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = materialize(both_ways.groupBy("a").agg(lower_neighbour.alias("b")))
         roots = follow_links(hooks, "a", "b").select("node", F.col("last").alias("component"))
         contractions.append(roots)
-        edges, remaining = _between_distinct_nodes(_relabel(_relabel(edges, "a", roots), "b", roots))
+        contracted = edges.withColumn("edge_id", F.xxhash64("a", "b"))
+        for end in ("a", "b"):
+            contracted = _relabel(contracted, end, roots, row_id="edge_id")
+        edges, remaining = _between_distinct_nodes(contracted)
 
     if not contractions:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     labels = contractions.pop()
     while contractions:
-        labels = _relabel(contractions.pop(), "component", labels)
+        labels = _relabel(contractions.pop(), "component", labels, row_id="node")
     return labels
 
 
@@ -107,7 +111,8 @@ def _between_distinct_nodes(edges: DataFrame) -> tuple[DataFrame, int]:
     return stored, counts["edges"]
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, row_id: str) -> DataFrame:
+    """Replace the nodes in a column by their `component`, where `labels` has one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = rows.join(renamed, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(*rows.columns)
+    found = look_up(rows, renamed, column, "left", row_id)
+    return found.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
