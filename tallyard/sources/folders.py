@@ -35,8 +35,12 @@ class Folder:
         """Make the folder if it is missing."""
         self.file_system.mkdirs(self.hadoop_path)
 
-    def move(self, name: str, destination: "Folder") -> None:
+    def move(self, name: str, destination: "Folder", new_name: str | None = None) -> None:
         """Move one entry into another folder of the same file system."""
         source = self.hadoop_path.suffix(f"/{name}")
-        if not self.file_system.rename(source, destination.hadoop_path.suffix(f"/{name}")):
+        if not self.file_system.rename(source, destination.hadoop_path.suffix(f"/{new_name or name}")):
             raise OSError(f"Could not move {source} into {destination.hadoop_path}")
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give one entry another name."""
+        self.move(name, self, new_name)
