@@ -27,7 +27,7 @@ PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 _LARGEST_RANK_FILE_BYTES = 32 * 1024 * 1024
-_MEMO_BYTES = 64 * 1024 * 1024
+_MEMO_BYTES = 48 * 1024 * 1024
 _BYTES_PER_MEMO_ENTRY = 140
 # U+3000 is the last white space character of Unicode.
 _MAY_END_WHITE_SPACE = np.isin(range(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
@@ -77,13 +77,16 @@ def _broadcast_once(context: SparkContext, path: str, _modified_at: float) -> "B
 
 
 def chunks_of(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
-    """Cut texts where white space follows something else; gives the chunks and each text's offset among them.
+    """Cut texts where two bytes alone show that a word ends; gives the chunks and each text's offset among them.
 
-    No pre-token reaches or looks across such a place, so a chunk encodes alone as it does in its text.
+    That is where white space follows something else, or an ASCII letter is followed by any other
+    ASCII. No pre-token reaches or looks across such a place, so a chunk encodes alone as in its text.
     """
     data, text_offsets = joined_bytes(texts)
     spaces = np.flatnonzero(is_white_space(data))
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[spaces[~_MAY_END_WHITE_SPACE[data[spaces - 1]]]] = True
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
@@ -96,6 +99,7 @@ class Tokenizer:
     def __init__(self, encoder: BacktrackingEncoder) -> None:
         self._encoder = encoder
         self._memo: dict[bytes, bytes] = {}
+        self._older_memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -127,17 +131,23 @@ class Tokenizer:
         return pa.array(list(packed), pa.large_binary()).take(encoded.indices)
 
     def _packed_ids(self, chunk: bytes) -> bytes:
+        """The memo has two generations, so that only what has gone unused for a whole one is forgotten."""
         packed = self._memo.get(chunk)
         if packed is None:
-            ids = array("i")
-            for pre_token in PRE_TOKEN.findall(chunk.decode(errors="surrogateescape")):
-                ids.fromlist(self._encoder.encode(pre_token.encode(errors="surrogateescape")))
+            packed = self._older_memo.pop(chunk, None) or self._encoded_anew(chunk)
             if self._memo_bytes > _MEMO_BYTES:
-                self._memo, self._memo_bytes = {}, 0
-            packed = self._memo[chunk] = ids.tobytes()
+                self._older_memo, self._memo, self._memo_bytes = self._memo, {}, 0
+            self._memo[chunk] = packed
             self._memo_bytes += _BYTES_PER_MEMO_ENTRY + len(chunk) + len(packed)
         return packed
 
+    def _encoded_anew(self, chunk: bytes) -> bytes:
+        if not chunk.removeprefix(b" ").isalpha():
+            pre_tokens = PRE_TOKEN.findall(chunk.decode(errors="surrogateescape"))
+            if len(pre_tokens) > 1:
+                return b"".join([self._packed_ids(one.encode(errors="surrogateescape")) for one in pre_tokens])
+        return array("i", self._encoder.encode(chunk)).tobytes()
+
     @cached_property
     def _tokens(self) -> pa.LargeBinaryArray:
         by_id = {rank: token.encode("latin-1") for token, rank in self._encoder.ranks.items()}
