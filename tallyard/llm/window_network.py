@@ -12,7 +12,7 @@ import numpy as np
 
 from tallyard.llm.arrays import run_bounds
 
-_EMBEDDING, _HIDDEN = 16, 32
+_EMBEDDING, _HIDDEN = 8, 16
 _LEARNING_RATE, _MOMENTUM_DECAY, _VARIANCE_DECAY = 0.01, 0.9, 0.99
 
 
