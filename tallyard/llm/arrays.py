@@ -1,5 +1,7 @@
 """NumPy idioms for runs, ranges and sliding windows."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -55,11 +57,12 @@ def counts_between(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one 64-bit hash of integers."""
-    mixed = values.astype(np.uint64) + _STEP
+    mixed = values.astype(np.uint64, copy=False) + _STEP
     for shift, multiplier in ((30, _FIRST_MIX), (27, _SECOND_MIX)):
         mixed ^= mixed >> shift
         mixed *= multiplier
-    return mixed ^ (mixed >> 31)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -72,8 +75,8 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return combined
 
 
-def equal_windows(ids: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """Label the windows of `width` ids at `starts`, so that exactly the equal ones share a label.
+def equal_windows(items: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Label the windows of `width` columns of `items` at `starts`, so that exactly the equal ones share a label.
 
     A sort by hash brings equal windows together, and each is then compared with the first of its
     run. Those that only collide go round again. A label is the number of one of its windows.
@@ -81,14 +84,18 @@ def equal_windows(ids: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray
     labels = np.arange(len(starts))
     if not len(starts):
         return labels
-    windows = sliding_window_view(ids, width)
-    keys = window_hashes(scrambled(ids), width)[starts]
-    pending = np.argsort(keys)
+    item_hashes = reduce(lambda hashes, row: scrambled(hashes + row), items, np.uint64(0))
+    # With a window's number in the low bits of its hash, a plain sort does for a much slower argsort.
+    number_bits = len(starts).bit_length()
+    pending = window_hashes(item_hashes, width)[starts] >> number_bits << number_bits | labels.view(np.uint64)
+    pending.sort()
     while len(pending):
-        opens = opens_run(keys[pending])
-        followers = pending[~opens]
-        heads = pending[opens][np.cumsum(opens)[~opens] - 1]
-        same = (windows[starts[followers]] == windows[starts[heads]]).all(axis=1)
+        repeats = np.flatnonzero(~opens_run(pending >> number_bits))
+        run_starts = np.maximum.accumulate((repeats - 1) * opens_run(repeats - np.arange(len(repeats))))
+        followers, heads = (pending[places].view(np.int64) & ((1 << number_bits) - 1) for places in (repeats, run_starts))
+        same = np.ones(len(repeats), bool)
+        for windows in sliding_window_view(items, width, axis=1):
+            same &= (windows[starts[followers]] == windows[starts[heads]]).all(axis=1)
         labels[followers[same]] = heads[same]
-        pending = followers[~same]
+        pending = pending[repeats[~same]]
     return labels

@@ -74,11 +74,11 @@ class MaskedLanguageModel:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All texts as one sequence of ids with edges between them, and the place and text of each word."""
         words = _words(texts)
-        known = pc.index_in(pa.array(words.vocabulary_hashes().view(np.int64)), pa.array(self.word_hashes))
+        known = pc.index_in(pa.array(words.hashes().view(np.int64)), pa.array(self.word_hashes))
         owners = words.owners()
         places = np.arange(len(owners)) + self.context * (owners + 1)
         sequence = np.full(len(owners) + self.context * (len(texts) + 1), len(self.counts))
-        sequence[places] = (known.fill_null(-1).to_numpy() + 1)[words.ids]
+        sequence[places] = known.fill_null(-1).to_numpy() + 1
         return sequence, places, owners
 
 
@@ -105,8 +105,7 @@ def _words(texts: pa.Array) -> Words:
 def _unigram_model(texts: DataFrame, vocabulary_size: int, context: int, seed: int) -> MaskedLanguageModel:
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in bounded(batches):
-            words = _words(batch["text"])
-            yield words.vocabulary_hashes().view(np.int64), np.bincount(words.ids)
+            yield np.unique(_words(batch["text"]).hashes().view(np.int64), return_counts=True)
 
     counted = map_batches(texts, count, "word long, uses long")
     all_words = store(counted.groupBy("word").agg(F.sum("uses").alias("uses")))

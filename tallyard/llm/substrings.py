@@ -157,7 +157,7 @@ def _repeats_in_bucket(packets: Batches, window: int, most_bytes: int) -> Iterat
 
     words = Words(pieces["text"])
     starts, owners = words.windows(window)
-    repeated = _follows_another(equal_windows(words.ids, starts, window), pieces["doc_id"].to_numpy()[owners])
+    repeated = _follows_another(equal_windows(words.keys(), starts, window), pieces["doc_id"].to_numpy()[owners])
     owners, starts, ends = _merged(owners[repeated], starts[repeated], starts[repeated] + window)
     in_document = pieces["start"].to_numpy()[owners] + starts - words.offsets[owners]
     yield pieces["doc_id"].take(owners), pieces["variant"].take(owners), in_document, ends - starts, [None] * len(ends)

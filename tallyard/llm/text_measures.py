@@ -34,8 +34,11 @@ def n_symbols(texts: pa.Array) -> np.ndarray:
 def n_letter_words(texts: pa.Array) -> np.ndarray:
     """Words with a letter of any script."""
     words = Words(texts)
-    has_letter = pc.match_substring_regex(words.vocabulary.view(pa.large_string()), r"\pL")
-    return counts_between(has_letter.to_numpy(zero_copy_only=False)[words.ids], words.offsets)
+    first_bytes = words.data[words.starts] | 0x20
+    has_letter = (first_bytes >= ord("a")) & (first_bytes <= ord("z"))
+    others = np.flatnonzero(~has_letter)
+    has_letter[others] = pc.match_substring_regex(words.spelled(others).view(pa.large_string()), r"\pL")
+    return counts_between(has_letter, words.offsets)
 
 
 def n_lines(texts: pa.Array) -> np.ndarray:
@@ -52,10 +55,9 @@ def n_repeat_words(texts: pa.Array) -> np.ndarray:
     """Words inside a three-word phrase that the text has more than once, its first use included."""
     words = Words(texts)
     starts, _ = words.windows(_PHRASE_WORDS)
-    ids_by_text = words.owners() * len(words.vocabulary) + words.ids
-    phrases = equal_windows(ids_by_text, starts, _PHRASE_WORDS)
+    phrases = equal_windows(np.vstack([words.keys(), words.owners().view(np.uint64)]), starts, _PHRASE_WORDS)
     repeated = starts[np.bincount(phrases)[phrases] > 1]
-    covered = np.zeros(len(ids_by_text), bool)
+    covered = np.zeros(len(words.starts), bool)
     for shift in range(_PHRASE_WORDS):
         covered[repeated + shift] = True
     return counts_between(covered, words.offsets)

@@ -1,16 +1,16 @@
 """Words: the longest runs of characters other than ASCII white space."""
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyard.llm.arrays import ranges
+from tallyard.llm.arrays import ranges, scrambled
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
+_LONGEST_SHORT_WORD = 15
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def word_count(text: Column | str) -> Column:
@@ -20,8 +20,10 @@ def word_count(text: Column | str) -> Column:
 
 def single_spaced(text: Column | str) -> Column:
     """The words of a text joined by one space; empty for null."""
-    irregular = f"[{_WHITE_SPACE}]{{2,}}|[\\x09-\\x0D]"
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), irregular, " "))
+    spaced = F.coalesce(text, F.lit(""))
+    for other in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    return F.concat_ws(" ", F.array_remove(F.split(spaced, " "), ""))
 
 
 def as_bytes(texts: pa.Array) -> pa.LargeBinaryArray:
@@ -65,23 +67,37 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.text_offsets)
         self.counts = np.diff(self.offsets)
 
-    @property
-    def ids(self) -> np.ndarray:
-        """Each word's place in `vocabulary`."""
-        return self._encoded.indices.to_numpy()
-
-    @property
-    def vocabulary(self) -> pa.LargeBinaryArray:
-        """The distinct words of this batch."""
-        return self._encoded.dictionary
-
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, which is the same in every batch."""
-        return np.fromiter(map(xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
+    def keys(self) -> np.ndarray:
+        """Two rows of integers, in which exactly the equal words of this batch have equal columns.
+
+        A short word is its own bytes and length. A long one is a hash and its place among the long ones.
+        """
+        lengths = self.ends - self.starts
+        padded = np.concatenate([self.data, np.zeros(16, np.uint8)])
+        eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+        keys = np.empty((2, len(lengths)), np.uint64)
+        keys[0] = eight_bytes_from[self.starts] & _LOW_BYTES.take(lengths, mode="clip")
+        keys[1] = lengths << 56
+        longer = np.flatnonzero(lengths > 8)
+        keys[1, longer] |= eight_bytes_from[self.starts[longer] + 8] & _LOW_BYTES.take(lengths[longer] - 8, mode="clip")
+
+        long = longer[lengths[longer] > _LONGEST_SHORT_WORD]
+        encoded = self.spelled(long).dictionary_encode()
+        keys[1, long] = places = encoded.indices.to_numpy()
+        keys[0, long] = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_numpy(False)), np.uint64)[places]
+        return keys
 
     def hashes(self) -> np.ndarray:
-        """The hash of each word."""
-        return self.vocabulary_hashes()[self.ids]
+        """A 64-bit hash of each word, which is the same in every batch."""
+        first, second = self.keys()
+        second[second < 1 << 56] = 0
+        return scrambled(scrambled(first) + second)
+
+    def spelled(self, chosen: np.ndarray) -> pa.LargeBinaryArray:
+        """The bytes of some words, given in ascending order."""
+        cuts = np.full(2 * len(chosen) + 1, len(self.data))
+        cuts[:-1:2], cuts[1::2] = self.starts[chosen], self.ends[chosen]
+        return cut_at(self.data, cuts).take(np.arange(0, len(cuts) - 1, 2))
 
     def owners(self) -> np.ndarray:
         """The text that each word is in."""
@@ -91,9 +107,3 @@ class Words:
         """The first word and the text of every `width` consecutive words that lie in one text."""
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
-
-    @cached_property
-    def _encoded(self) -> pa.DictionaryArray:
-        cuts = np.full(2 * len(self.starts) + 1, len(self.data))
-        cuts[:-1:2], cuts[1::2] = self.starts, self.ends
-        return cut_at(self.data, cuts).take(np.arange(0, len(cuts) - 1, 2)).dictionary_encode()
