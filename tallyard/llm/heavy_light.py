@@ -39,13 +39,28 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def cheapest_boundary(prefix_rows: DataFrame) -> int:
-    """The size from which sets should be heavy, so that subsets made plus list entries met are fewest."""
-    classes = prefix_rows.groupBy(F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING)).agg(
-        F.max("size").alias("largest"),
-        F.sum(F.col("slack") + 1.0).alias("subsets"),
-        F.sum(F.when(F.col("slack") >= 0, F.col("count")).otherwise(0.0)).alias("entries"),
+    """The size from which sets should be heavy, so that all sets together meet the fewest list entries.
+
+    For a heavy set those are known. For a light one, each subset is taken to be shared as widely as
+    its most common one. That tells sets of common shingles, which subsets keep apart, from near
+    copies, which share their subsets too and gain nothing from them.
+    """
+    slack = F.col("slack")
+    per_set = prefix_rows.groupBy("set_id", "size").agg(
+        F.sum(slack + 1.0).alias("subsets"),
+        F.sum(F.when(slack >= 0, F.col("count")).otherwise(0.0)).alias("if_heavy"),
+        F.bit_xor(F.when(slack <= 0, F.col("shingle"))).alias("last_subset"),
+    )
+    size_class = F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING).alias("size_class")
+    totals = [F.max("size").alias("largest"), *(F.sum(name).alias(name) for name in ("subsets", "if_heavy"))]
+    sharers = F.sum(F.count("*")).over(Window.partitionBy("last_subset")).alias("sharers")
+    classes = (
+        per_set.groupBy("last_subset", size_class)
+        .agg(*totals, sharers)
+        .groupBy("size_class")
+        .agg(F.max("largest"), F.sum(F.col("subsets") * F.col("sharers") - F.col("if_heavy")))
     )
-    costs = sorted(classes.select("largest", F.col("subsets") - F.col("entries")).collect())
+    costs = sorted(classes.drop("size_class").collect())
     extra_if_light = accumulate((extra for _, extra in costs), initial=0)
     return min(zip(extra_if_light, [0, *(largest + 1 for largest, _ in costs)]))[1]
 
