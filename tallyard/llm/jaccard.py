@@ -133,9 +133,12 @@ class JaccardJoin:
         seats = self._contracted(seats, _tiles_in_a_chain(seats))
         seats = self._contracted(seats, self._tiles_of_candidates(_with_cores(seats)))
         members = store(seats.join(self._sets.drop("shingles"), "set_id"))
-        components = store(members.groupBy("node").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("count")))
-        labels = look_up(members, components, "node", "inner", row_id="set_id", key_counts=components)
-        return self._rows_with(store(labels.select("set_key", "component_id")), "component_id")
+        smallest_id = F.min("doc_id").alias("component_id")
+        components = store(members.groupBy("node").agg(smallest_id, F.count("*").alias("count")))
+        linked = look_up(members, components, "node", "inner", row_id="set_id", key_counts=components)
+        copied = self._classes.where("count > 1").select("set_key", F.col("representative_id").alias("doc_id"))
+        labels = copied.union(linked.select("set_key", "component_id")).groupBy("set_key").agg(smallest_id)
+        return self._rows_with(store(labels), "component_id")
 
     def _rows_with(self, per_set: DataFrame, label: str) -> DataFrame:
         """Give each input row its set's label, or else its own id."""
