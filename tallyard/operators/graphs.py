@@ -1,14 +1,16 @@
-"""Chains and connected components, in a logarithmic number of passes.
+"""Chains, subtree sums and connected components, in a logarithmic number of passes.
 
-Every pass joins stored tables, which keeps the lineage short and lets adaptive execution split the
-key of a node that a large share of the graph points to.
+Every pass joins stored tables, which keeps the lineage short. A node that a large share of the graph
+points to is salted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.frames import stacked
-from tallyard.operators.lookups import look_up
+from tallyard.operators.lookups import look_up, with_linked_value
 from tallyard.scratch import materialize, materialize_measuring
 
 # Four jumps over the same table cover five times the distance, and share one shuffle of it.
@@ -36,8 +38,9 @@ def follow_links(rows: DataFrame, node: str, link: str, keep_path: bool = False)
     while True:
         known, pending = stacked([*settled, current]), current.where("NOT done")
         settled.append(current.where("done"))
+        ahead = known.select(F.col("node").alias("target"), F.struct(*known.columns).alias("ahead"))
         for _ in range(_JUMPS_PER_PASS):
-            pending = _jump(pending, known)
+            pending = _jump(pending, ahead)
         reach *= _JUMPS_PER_PASS + 1
         current, counts = materialize_measuring(
             pending,
@@ -56,13 +59,13 @@ def follow_links(rows: DataFrame, node: str, link: str, keep_path: bool = False)
     )
 
 
-def _jump(chains: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each unfinished chain by the known chain that starts where it stops."""
-    ahead = known.select(F.col("node").alias("ahead_of"), F.struct(*known.columns).alias("ahead"))
+def _jump(chains: DataFrame, ahead: DataFrame) -> DataFrame:
+    """Extend each unfinished chain by the known chain, `ahead`, that starts at its `target`."""
     done = F.col("done")
     # Finished chains look themselves up, so that they do not all meet under a null key.
-    joined = chains.join(ahead, F.when(done, F.col("node")).otherwise(F.col("link")) == F.col("ahead_of"), "left")
-    stops = done | F.col("ahead_of").isNull()
+    aimed = chains.withColumn("target", F.when(done, F.col("node")).otherwise(F.col("link")))
+    joined = look_up(aimed, ahead, "target", "left", row_id="node")
+    stops = done | F.col("ahead").isNull()
     extended = {
         "last": F.col("ahead.last"),
         "link": F.col("ahead.link"),
@@ -77,6 +80,24 @@ def _jump(chains: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def subtree_sums(nodes: DataFrame, node: str, parent: str, measures: Sequence[str]) -> DataFrame:
+    """For each `node` of a forest, which has no cycles, the `measures` summed over it and all below it.
+
+    A node starts with its own values and its parent. In each pass it adds the sums of the nodes
+    that point to it, and then points twice as far up, so the depth covered doubles. No pair of an
+    ancestor and a descendant is ever formed.
+    """
+    kinds = {name: nodes.schema[name].dataType for name in measures}
+    sums, counts = materialize_measuring(nodes.select(node, parent, *measures), pointing=F.count(parent))
+    while counts["pointing"]:
+        passed_up = sums.dropna(subset=parent).select(F.col(parent).alias(node), *measures)
+        further = with_linked_value(sums, parent, sums, node, parent, "_further").drop(parent)
+        totals = [F.sum(name).cast(kind).alias(name) for name, kind in kinds.items()]
+        added = stacked([further, passed_up]).groupBy(node).agg(F.max("_further").alias(parent), *totals)
+        sums, counts = materialize_measuring(added, pointing=F.count(parent))
+    return sums.drop(parent)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges `(a, b)` with its `component`, the lowest node in it.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import each_of
+from tallyard.operators.lookups import look_up
 from tallyard.scratch import materialize
 
 _BUCKET_DAYS = 64
@@ -28,10 +29,12 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     large group are also salted, which spreads its pairs over many tasks.
     """
     keys = list(keys)
-    intervals = materialize(intervals.select(*keys, "id", "start", "end").dropna())
-    groups = intervals.groupBy(*keys).agg(F.count("*").alias("size"), F.max("start").alias("last_start"))
-    salts = F.least(F.ceil(F.col("size") / _INTERVALS_PER_SALT), F.lit(_MAX_SALTS))
-    sized = intervals.join(materialize(groups.where("size > 1")), keys).withColumn("salts", salts)
+    # Should two groups share a hash, they only get more salts and buckets than they need.
+    intervals = materialize(intervals.select(*keys, "id", "start", "end").dropna()).withColumn("group", F.xxhash64(*keys))
+    groups = intervals.groupBy("group").agg(F.count("*").alias("count"), F.max("start").alias("last_start"))
+    groups = materialize(groups.where("count > 1"))
+    salts = F.least(F.ceil(F.col("count") / _INTERVALS_PER_SALT), F.lit(_MAX_SALTS))
+    sized = look_up(intervals, groups, "group", "inner", row_id="id", key_counts=groups).withColumn("salts", salts)
 
     last_covered = F.least(F.date_sub("end", 1), F.col("last_start"))
     covering = (

@@ -15,31 +15,32 @@ def look_up(
 ) -> DataFrame:
     """An inner, left, semi or anti join on `key` that leaves no task with a hot key's rows.
 
-    A small table is broadcast. Otherwise the most frequent keys, null among them, are found in one
-    pass over that column. Their rows are salted by `row_id`, and their table rows repeated for
-    every salt. All other keys join as usual, and adaptive execution splits what skew is left.
-
-    Where `rows` are costly to compute, `key_counts` saves that pass: any frame with the `key` and
-    a `count` that is roughly its number of rows. It changes only the plan, never the result.
+    A small table is broadcast, and any other goes through `salted_join`.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(rows.groupBy(key).count() if key_counts is None else key_counts, key)
-    return salted_join(rows, table, key, how, row_id, hot)
+    return salted_join(rows, table, key, how, row_id, key_counts)
 
 
-def hot_keys(key_counts: DataFrame, key: str) -> list:
-    """The few keys, of a frame with the `key` and its `count`, that could overload a task."""
-    frequent = key_counts.where(F.col("count") >= _FEWEST_ROWS_OF_A_HOT_KEY)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).select(key).take(_HOT_KEYS)]
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, row_id: str, key_counts: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join in which the rows of the most frequent keys, null among them, are salted by `row_id`.
 
+    The table's rows for those keys are repeated for every salt. All other keys join as usual, and
+    adaptive execution splits what skew is left.
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, row_id: str, hot: list) -> DataFrame:
-    """The shuffle join of `look_up`, for `hot` keys that are already known."""
-    if not hot:
+    Finding the keys takes a pass over `rows`. `key_counts` saves it: any frame with the `key` and a
+    `count` that is roughly its number of rows. It changes only the plan, never the result.
+    """
+    counts = rows.groupBy(key).count() if key_counts is None else key_counts
+    frequent = counts.where(F.col("count") >= _FEWEST_ROWS_OF_A_HOT_KEY).orderBy(F.desc("count"))
+    hot_keys = [row[key] for row in frequent.select(key).take(_HOT_KEYS)]
+    if not hot_keys:
         return rows.join(table, key, how)
+
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(hot) | F.isnull(key), 4 * partitions).otherwise(1)
+    salts = F.when(F.col(key).isin(hot_keys) | F.isnull(key), 4 * partitions).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts).cast("int"))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -20,7 +20,7 @@ _KEY_CHECKS = {
     "clean_opportunities": ("opportunity_id", "opportunities_key_not_null", "opportunities_unique_key"),
     "clean_subscriptions": ("subscription_id", "subscriptions_key_not_null", "subscriptions_unique_key"),
     "clean_stage_history": ("history_id", "history_key_not_null", "stage_history_unique_key"),
-    "clean_usage_events": ("event_id", "usage_event_key_not_null", "usage_deduped_event_key"),
+    "event_keys": ("event_id", "usage_event_key_not_null", "usage_deduped_event_key"),
     "clean_health_snapshots": ("snapshot_id", "cs_snapshot_key_not_null", "cs_deduped_snapshot_key"),
 }
 
@@ -53,7 +53,7 @@ def foreign_keys(warehouse: Warehouse) -> list[ForeignKey]:
     deals = (warehouse.clean_opportunities, "opportunity_id")
     history = (warehouse.clean_stage_history, "history_id")
     subscriptions = (warehouse.clean_subscriptions, "subscription_id")
-    events = (warehouse.clean_usage_events, "event_id")
+    events = (warehouse.event_keys, "event_id")
     snapshots = (warehouse.clean_health_snapshots, "snapshot_id")
     return [
         ForeignKey("opportunity_account_fk", *deals, "account_id", *accounts),
@@ -71,7 +71,7 @@ def business_checks(warehouse: Warehouse) -> list[DataFrame]:
     terms, as_of = warehouse.effective_terms, warehouse.as_of
     won, closed, stage = F.col("is_won"), F.col("is_closed"), F.col("stage_name")
     unflagged_future = is_after_day("event_ts", as_of) & ~F.col("is_future_event")
-    unplaced = warehouse.clean_accounts.join(warehouse.account_hierarchy, "account_id", "left_anti")
+    unplaced = warehouse.clean_accounts.join(warehouse.account_roots, "account_id", "left_anti")
     billed = active_terms(terms, as_of).agg(F.count_distinct("account_id").alias("billed_accounts"))
     return [
         tally(
@@ -84,7 +84,7 @@ def business_checks(warehouse: Warehouse) -> list[DataFrame]:
             },
         ),
         tally(overlap_counts(terms), {"no_effective_subscription_overlap": sum_or_zero("pairs")}),
-        tally(warehouse.clean_usage_events, {"curated_usage_respects_asof": F.count_if(unflagged_future)}),
+        tally(warehouse.event_keys, {"curated_usage_respects_asof": F.count_if(unflagged_future)}),
         tally(warehouse.arr_account_monthly, {"arr_snapshot_nonnegative": F.count_if(F.col("arr_usd") < 0)}),
         tally(unplaced, {"hierarchy_resolves_every_account": F.count("*")}),
         tally(

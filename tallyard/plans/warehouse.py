@@ -104,9 +104,14 @@ class Warehouse:
         return staging.clean_usage_events(self.sources["product_usage_events"], self.as_of)
 
     @model
-    def event_ids(self) -> DataFrame:
-        """Each event's id once, which is cheaper to find than its first delivery."""
-        return self.sources["product_usage_events"].select("event_id").distinct()
+    def event_keys(self) -> DataFrame:
+        """The columns of the events that checks read."""
+        return self.clean_usage_events.select("event_id", "account_id", "event_ts", "is_future_event")
+
+    @model
+    def event_activity(self) -> DataFrame:
+        """The columns of the events that usage figures read."""
+        return self.clean_usage_events.drop("event_id", "event_name")
 
     @model
     def clean_health_snapshots(self) -> DataFrame:
@@ -178,7 +183,7 @@ class Warehouse:
 
     @model
     def family_retention(self) -> DataFrame:
-        return retention.family_retention(self.arr_movements, self.account_hierarchy)
+        return retention.family_retention(self.arr_movements, self.account_roots)
 
     # Deals
 
@@ -225,7 +230,7 @@ class Warehouse:
 
     @model
     def usage_account_monthly(self) -> DataFrame:
-        return usage.usage_account_monthly(self.clean_usage_events)
+        return usage.usage_account_monthly(self.event_activity)
 
     @model
     def usage_run_rate(self) -> DataFrame:
@@ -234,7 +239,7 @@ class Warehouse:
 
     @model
     def engagement_daily(self) -> DataFrame:
-        return usage.engagement_daily(self.clean_usage_events)
+        return usage.engagement_daily(self.event_activity)
 
     @model
     def health_monthly(self) -> DataFrame:
@@ -263,12 +268,18 @@ class Warehouse:
     # Accounts
 
     @model
-    def account_lineage(self) -> DataFrame:
-        return families.account_lineage(self.clean_accounts)
+    def account_hierarchy(self) -> DataFrame:
+        return families.account_hierarchy(self.clean_accounts)
+
+    @model
+    def account_roots(self) -> DataFrame:
+        """The hierarchy without its paths."""
+        return families.account_hierarchy(self.clean_accounts, with_paths=False)
 
     @model
-    def account_hierarchy(self) -> DataFrame:
-        return families.account_hierarchy(self.account_lineage)
+    def account_families(self) -> DataFrame:
+        """The account dimension without its paths."""
+        return families.account_dimension(self.clean_accounts, self.account_roots)
 
     @model
     def account_dimension(self) -> DataFrame:
@@ -280,7 +291,7 @@ class Warehouse:
 
     @model
     def account_360(self) -> DataFrame:
-        inputs = self.obtain(["account_dimension", "account_arr", "usage_run_rate", "latest_health"])
+        inputs = self.obtain(["account_families", "account_arr", "usage_run_rate", "latest_health"])
         return account_review.account_360(*inputs.values(), self.as_of)
 
     @model
@@ -312,7 +323,7 @@ class Warehouse:
 
     @model
     def subtree_arr(self) -> DataFrame:
-        return families.subtree_arr(self.account_lineage, self.account_arr)
+        return families.subtree_arr(self.clean_accounts, self.account_roots, self.account_arr)
 
     @model
     def shared_domain_groups(self) -> DataFrame:
@@ -353,7 +364,6 @@ class Warehouse:
             history=self.clean_stage_history,
             subscriptions=self.clean_subscriptions,
             snapshots=self.clean_health_snapshots,
-            event_ids=self.event_ids,
             raw_events=self.sources["product_usage_events"],
             raw_snapshots=self.sources["cs_health_snapshots"],
             requests=self.health_request_log,

@@ -18,7 +18,7 @@ def data_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def assertion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of all 32 assertions."""
-    return assertions.assertion_report(Warehouse.over(spark, data_dir, reuse=["effective_terms"]))
+    return assertions.assertion_report(Warehouse.over(spark, data_dir, reuse=["effective_terms", "event_keys"]))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row that breaks a foreign key, with the key that it names in vain."""
-    return stacked(link.orphans() for link in assertions.foreign_keys(Warehouse.over(spark, data_dir)))
+    warehouse = Warehouse.over(spark, data_dir, reuse=["event_keys", "clean_health_snapshots"])
+    return stacked(link.orphans() for link in assertions.foreign_keys(warehouse))
 
 
 def overlapping_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import is_after_day
 from tallyard.functions.logic import sum_or_zero, translate
 from tallyard.operators.checks import tally
-from tallyard.operators.frames import side_by_side, stacked
+from tallyard.operators.frames import stacked
 from tallyard.operators.keyed import duplicate_groups
 from tallyard.transforms.deals import look_up_accounts
 from tallyard.transforms.terms import SUCCESSOR, future_active_successors
@@ -53,7 +53,6 @@ def data_quality_audit(
     history: DataFrame,
     subscriptions: DataFrame,
     snapshots: DataFrame,
-    event_ids: DataFrame,
     raw_events: DataFrame,
     raw_snapshots: DataFrame,
     requests: DataFrame,
@@ -61,7 +60,8 @@ def data_quality_audit(
 ) -> DataFrame:
     """One row per issue, zero counts included. Each count reads only the columns that it needs."""
     rows = F.count("*")
-    deliveries = side_by_side(raw_events.agg(rows.alias("deliveries")), event_ids.agg(rows.alias("events")))
+    any_is_future = F.bool_or(is_after_day("event_ts", as_of) & F.isnotnull("event_id"))
+    events = raw_events.groupBy("event_id").agg((rows - 1).alias("repeats"), any_is_future.alias("is_future"))
     counts = [
         tally(
             accounts,
@@ -89,8 +89,7 @@ def data_quality_audit(
         tally(history, {"future_transitions": F.count_if(is_after_day("changed_at", as_of))}),
         tally(subscriptions, {"amended_terms": F.count(SUCCESSOR)}),
         tally(future_active_successors(subscriptions, as_of), {"future_active_successors": rows}),
-        tally(deliveries, {"duplicate_events": F.sum(F.col("deliveries") - F.col("events"))}),
-        tally(raw_events.where(is_after_day("event_ts", as_of)), {"future_events": F.count_distinct("event_id")}),
+        tally(events, {"duplicate_events": sum_or_zero("repeats"), "future_events": F.count_if("is_future")}),
         tally(duplicate_groups(raw_snapshots, ["snapshot_id"]), {"duplicate_snapshots": rows}),
         tally(
             snapshots.groupBy("account_id").agg(F.count_distinct("snapshot_month").alias("months")),

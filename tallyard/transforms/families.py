@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.money import or_zero, usd_total
-from tallyard.operators.graphs import connected_components, follow_links
+from tallyard.operators.graphs import connected_components, follow_links, subtree_sums
 from tallyard.operators.lookups import look_up, with_linked_value
 from tallyard.scratch import materialize
 from tallyard.vocabulary import INTERNAL_DOMAINS, PLACEHOLDER_DOMAIN
@@ -14,24 +14,20 @@ from tallyard.vocabulary import INTERNAL_DOMAINS, PLACEHOLDER_DOMAIN
 _PATH_SEPARATOR = " > "
 
 
-def account_lineage(accounts: DataFrame) -> DataFrame:
-    """Each account that a root reaches, with the `lineage` of ids from that root down to it."""
-    # Raw files can repeat an id. The assertions report that; here it would multiply at every jump.
-    parents = materialize(accounts.groupBy("account_id").agg(F.min("parent_account_id").alias("parent_id")))
-    chains = follow_links(parents, "account_id", "parent_id", keep_path=True)
+def account_hierarchy(accounts: DataFrame, with_paths: bool = True) -> DataFrame:
+    """Each account that a root reaches, with that root and its depth.
+
+    The path from the root takes space in proportion to the depth, so ask for it only to show it.
+    """
+    chains = follow_links(materialize(_parents(accounts)), "account_id", "parent_id", keep_path=with_paths)
     return chains.where("outcome = 'ended'").select(
         F.col("node").alias("account_id"),
         F.col("last").alias("root_account_id"),
         F.col("hops").cast("int").alias("hierarchy_depth"),
-        F.reverse("path").alias("lineage"),
+        *([F.array_join(F.reverse("path"), _PATH_SEPARATOR).alias("hierarchy_path")] if with_paths else []),
     )
 
 
-def account_hierarchy(lineage: DataFrame) -> DataFrame:
-    """The lineage with its path as readable text."""
-    return lineage.withColumn("hierarchy_path", F.array_join("lineage", _PATH_SEPARATOR)).drop("lineage")
-
-
 def account_dimension(accounts: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Every account with its place in the hierarchy, if it has one, and its parent's and root's names."""
     dimension = accounts.join(hierarchy, "account_id", "left")
@@ -78,24 +74,13 @@ def top_parent_child_pairs(links: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def subtree_arr(lineage: DataFrame, arr_per_account: DataFrame) -> DataFrame:
-    """Each account's ARR with that of all its descendants.
-
-    Every account reports to each of its ancestors directly, so one aggregation serves all depths.
-    """
-    own = F.col("own_arr_usd")
-    return (
-        _with_own_arr(lineage, arr_per_account)
-        .withColumnRenamed("account_id", "member_id")
-        .withColumn("account_id", F.explode("lineage"))
-        .groupBy("account_id", "root_account_id")
-        .agg(
-            usd_total(F.when(F.col("member_id") == F.col("account_id"), own)).alias("own_arr_usd"),
-            usd_total(own).alias("subtree_arr_usd"),
-            F.count("*").alias("subtree_accounts"),
-            F.count_if(own > 0).alias("paying_accounts"),
-        )
-    )
+def subtree_arr(accounts: DataFrame, hierarchy: DataFrame, arr_per_account: DataFrame) -> DataFrame:
+    """The ARR of each account in the hierarchy, with that of all its descendants."""
+    placed = hierarchy.select("account_id", "root_account_id").join(_parents(accounts), "account_id")
+    valued, own = materialize(_with_own_arr(placed, arr_per_account)), F.col("own_arr_usd")
+    measures = {"subtree_arr_usd": own, "subtree_accounts": F.lit(1).cast("long"), "paying_accounts": (own > 0).cast("long")}
+    sums = subtree_sums(valued.withColumns(measures), "account_id", "parent_id", list(measures))
+    return valued.drop("parent_id").join(sums, "account_id")
 
 
 def shared_domain_groups(accounts: DataFrame, arr_per_account: DataFrame) -> DataFrame:
@@ -134,6 +119,11 @@ def identity_clusters(accounts: DataFrame, internal_domains: Collection[str] = I
     return look_up(labelled, clusters, "component", "inner", row_id="account_id").drop("component")
 
 
+def _parents(accounts: DataFrame) -> DataFrame:
+    """Raw files can repeat an id. The assertions report that; in a walk it would multiply at every jump."""
+    return accounts.groupBy("account_id").agg(F.min("parent_account_id").alias("parent_id"))
+
+
 def _with_own_arr(accounts: DataFrame, arr_per_account: DataFrame) -> DataFrame:
     joined = accounts.join(arr_per_account.select("account_id", "arr_usd"), "account_id", "left")
     return joined.select(*accounts.columns, or_zero("arr_usd").alias("own_arr_usd"))

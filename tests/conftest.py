@@ -3,8 +3,10 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyard import build_session
+from tallyard.operators import frames
 from tests.awkward_sources import awkward_sources
 from tests.support import write_sources
 
@@ -16,6 +18,7 @@ def spark(tmp_path_factory):
     time.tzset()
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -32,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,3 +71,27 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def plain_shuffles(configure, monkeypatch):
+    """Every join is a shuffle join, and Spark itself does nothing against hot keys."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """The frames that are written from now on, to working tables or to outputs."""
+    found = []
+
+    def noting(write):
+        def note_and_write(writer, *arguments, **options):
+            found.append(writer._df)
+            return write(writer, *arguments, **options)
+
+        return note_and_write
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return found

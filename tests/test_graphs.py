@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from tallyard.operators.graphs import connected_components, follow_links
+from tallyard.operators.graphs import connected_components, follow_links, subtree_sums
 from tests.support import by_key, frame
 
 
@@ -36,6 +36,19 @@ def test_links_are_followed_to_their_end(spark, links):
     assert by_key(found, "node", "outcome", "last", "hops", "path") == {node: walk(links, node) for node in links}
 
 
+def test_subtree_sums_reach_every_ancestor_once(spark):
+    random = Random(4)
+    parents = chain("deep", 40, None) | {"alone": None}
+    for number in range(200):
+        parents[f"n{number}"] = random.choice([name for name in parents if name != "alone"])
+    expected = dict.fromkeys(parents, 0)
+    for value, node in enumerate(parents):
+        for ancestor in walk(parents, node)[-1]:
+            expected[ancestor] += value
+    rows = frame(spark, "value long, id string, up string", [(value, *link) for value, link in enumerate(parents.items())])
+    assert by_key(subtree_sums(rows, "id", "up", ["value"]), "id", "value") == expected
+
+
 def test_components_are_labelled_by_their_lowest_node(spark):
     random = Random(3)
     path = random.sample(range(60), 60)

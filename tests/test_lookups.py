@@ -3,16 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.operators import frames
+from tallyard.operators import graphs, intervals
 from tallyard.operators.lookups import look_up, with_linked_value
 from tests.support import assert_same_rows
 
 
 @pytest.fixture
-def rows(spark, configure, monkeypatch):
-    """A third of the rows name key 1 and a third none. Spark itself does nothing against that."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)
+def rows(spark, plain_shuffles):
+    """A third of the rows name key 1 and a third none."""
     return spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key")
 
 
@@ -21,6 +19,21 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture
+def lookup_shares(monkeypatch, plain_shuffles) -> list[float]:
+    """The largest task's share in each lookup that the graph and interval operators make."""
+    shares = []
+
+    def measured(*arguments, **options):
+        found = look_up(*arguments, **options)
+        shares.append(largest_task_share(found))
+        return found
+
+    for module in (graphs, intervals):
+        monkeypatch.setattr(module, "look_up", measured)
+    return shares
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_hot_keys_are_spread_and_the_result_is_that_of_a_plain_join(spark, rows, how):
     table = spark.range(1, 9_000, 2).selectExpr("id AS key", "string(id) AS name")
@@ -34,3 +47,17 @@ def test_a_target_that_a_third_of_all_rows_link_to_is_split(rows):
     linked = with_linked_value(named, "key", named, "id", "name", "linked_name")
     assert_same_rows(linked, named.withColumn("linked_name", F.col("key") * 10))
     assert largest_task_share(linked) < 0.25
+
+
+def test_every_jump_from_a_parent_of_half_of_all_nodes_is_split(spark, lookup_shares):
+    nodes = spark.range(9_000).selectExpr("id", "CASE WHEN id IN (1, 2, 3) THEN id - 1 WHEN id % 2 = 1 THEN 3 END AS up")
+    assert graphs.follow_links(nodes, "id", "up").where("last = 0 AND hops = 4").count() == 4_498
+    assert len(lookup_shares) == 4 and max(lookup_shares) < 0.25
+
+
+def test_a_group_with_half_of_all_intervals_is_split_while_it_is_sized(spark, lookup_shares):
+    days = spark.range(9_000).selectExpr(
+        "id", "IF(id % 2 = 0, -1, id DIV 4) AS key", "date_from_unix_date(id) AS start", "date_from_unix_date(id + 1) AS end"
+    )
+    assert intervals.overlapping_pairs(days, ["key"]).isEmpty()
+    assert max(lookup_shares) < 0.25

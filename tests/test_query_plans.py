@@ -46,3 +46,16 @@ def test_rates_and_accounts_are_broadcast_only_while_they_are_small(spark, tiny_
     assert plan(QUERIES["enrich_opportunities"](spark, tiny_data)).count(") BroadcastHashJoin") == 4
     monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)
     assert "Broadcast" not in plan(QUERIES["enrich_opportunities"](spark, tiny_data))
+
+
+@pytest.mark.parametrize("name", ["assertion_report", "orphan_rows", "data_quality_audit"])
+def test_checks_scan_the_raw_events_once_even_without_broadcasts(spark, tiny_data, plan, plain_shuffles, written, name):
+    result = QUERIES[name](spark, tiny_data)
+    assert sum(plan(rows).count("product_usage_events.parquet") for rows in written) == 1
+    assert "product_usage_events.parquet" not in plan(result)
+
+
+@pytest.mark.parametrize("name", ["family_retention", "check_business_rules", "subtree_arr", "account_360"])
+def test_paths_are_not_stored_where_they_are_not_shown(spark, tiny_data, written, name):
+    QUERIES[name](spark, tiny_data)
+    assert written and not any("array" in kind for rows in written for _, kind in rows.dtypes)
