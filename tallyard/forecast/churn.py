@@ -25,7 +25,6 @@ from tallyard.transforms.retention import arr_on, terms_at_boundaries
 from tallyard.transforms.terms import is_active_on
 
 HORIZON_MONTHS = 3
-TRAINING_MONTHS = 6
 
 NUMERIC = (
     "log_arr",
@@ -43,19 +42,23 @@ OUTCOMES = ("churn", "expansion")
 
 
 class RetentionOutlook:
-    """A churn model and an expansion model over one panel of paying accounts."""
+    """A churn model and an expansion model over one panel of paying accounts.
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    The models learn from every paying account at each of `training_months` month-ends, the latest
+    ones whose outcome was known by the holdout. More months give more, but older, examples.
+    """
+
+    def __init__(self, warehouse: Warehouse, training_months: int = 6) -> None:
         self._warehouse = warehouse
+        self._training_months = training_months
         self._today = warehouse.as_of
-        last_whole_month = 0 if self._today == month_end(self._today) else -1
-        self._holdout = month_end(self._today, last_whole_month - HORIZON_MONTHS)
+        self._holdout = month_end(warehouse.calendar.last_month_end, -HORIZON_MONTHS)
 
     @computed_once
     def panel(self) -> DataFrame:
         """One row per snapshot and account with positive ARR: its features and both outcomes."""
         warehouse, keys = self._warehouse, ["account_id", "snapshot_date"]
-        training = [month_end(self._holdout, -HORIZON_MONTHS - back) for back in range(TRAINING_MONTHS)]
+        training = [month_end(self._holdout, -HORIZON_MONTHS - back) for back in range(self._training_months)]
         days = [*reversed(training), self._holdout, self._today]
         return materialize(
             contract_features(warehouse.effective_terms, warehouse.clean_fx_rates, days)

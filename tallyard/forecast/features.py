@@ -5,15 +5,16 @@ from functools import partial
 from math import sqrt
 from typing import NamedTuple
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyard.concurrency import concurrently
+from tallyard.functions.logic import translate
+from tallyard.operators.lookups import look_up
+from tallyard.operators.ordering import with_rank
 from tallyard.operators.quantiles import exact_quantile
-
-# A linear model holds one weight per level in memory, so there is a limit to what it can encode.
-MAX_LEVELS = 1_000_000
+from tallyard.scratch import materialize, materialize_measuring
 
 
 class Scale(NamedTuple):
@@ -25,10 +26,14 @@ class Scale(NamedTuple):
 
 
 class Levels(NamedTuple):
-    """The known `values` of a categorical feature in code point order; nulls become `fill`."""
+    """The known values of categorical features, however many, and their `counts` by feature.
+
+    `table` has a row of `feature`, `level`, `slot` and `is_fill` for each. Slots count from 0, by
+    feature and then by code point. Nulls become the level that `is_fill`.
+    """
 
-    fill: str | None
-    values: Sequence[str]
+    table: DataFrame
+    counts: Mapping[str, int]
 
 
 def learn_scales(train: DataFrame, features: Sequence[str]) -> dict[str, Scale | None]:
@@ -67,16 +72,20 @@ def _filled_scale(observed: Row, median: float) -> Scale:
     return Scale(median, observed.mean + share * gap, sqrt(variance) or 1.0)
 
 
-def learn_levels(train: DataFrame, features: Sequence[str]) -> dict[str, Levels]:
-    """Each feature's distinct values, and the most frequent of them; ties go to the lowest."""
-    counted = train.unpivot([], list(features), "feature", "level").dropna().groupBy("feature", "level").count()
-    counts: dict[str, dict[str, int]] = {name: {} for name in features}
-    found = counted.take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(features)} have over {MAX_LEVELS} levels; one is no category.")
-    for feature, level, rows in sorted(found):
-        counts[feature][level] = rows
-    return {name: Levels(max(rows, key=rows.get, default=None), list(rows)) for name, rows in counts.items()}
+def learn_levels(train: DataFrame, features: Sequence[str]) -> Levels:
+    """Each feature's distinct values, of which the most frequent fills nulls; ties go to the lowest."""
+    feature, level = F.col("feature"), F.col("level")
+    counted = train.unpivot([], list(features), "feature", "level").dropna().groupBy(feature, level).count()
+    most_frequent_first = F.struct(-F.col("count"), level)
+    counted, found = materialize_measuring(
+        counted,
+        **{f"{name} count": F.count_if(feature == name) for name in features},
+        **{f"{name} fill": F.min(F.when(feature == name, most_frequent_first))["level"] for name in features},
+    )
+    numbered = with_rank(counted, [F.array_position(F.lit(list(features)), feature), level], "slot")
+    is_fill = level == translate(feature, {name: found[f"{name} fill"] for name in features})
+    table = numbered.select(feature, level, (F.col("slot") - 1).cast("int").alias("slot"), is_fill.alias("is_fill"))
+    return Levels(materialize(table), {name: found[f"{name} count"] for name in features})
 
 
 def with_standard_scores(rows: DataFrame, scales: Mapping[str, Scale | None]) -> DataFrame:
@@ -91,46 +100,39 @@ def with_standard_scores(rows: DataFrame, scales: Mapping[str, Scale | None]) ->
     )
 
 
-def with_slots(rows: DataFrame, levels: Mapping[str, Levels]) -> DataFrame:
-    """Add `<feature>_slot`, the number of the row's level among all levels; null if it is unknown."""
-    slots, first_slot = {}, 0
-    for name, (_, values) in levels.items():
-        index = F.col(f"{name}_index") if values else F.lit(None)
-        slots[f"{name}_slot"] = F.when(index < len(values), index + first_slot).cast("int")
-        first_slot += len(values)
-    return _with_indexes(rows, levels).withColumns(slots).select(*rows.columns, *slots)
+def with_level_values(rows: DataFrame, levels: Levels, column: str) -> DataFrame:
+    """Add `<feature>_<column>`: that column of the row's level in the table; null for an unknown level."""
+    feature = F.col("feature")
+    # The feature's bare name is the term of a null.
+    terms = F.array_compact(F.array(level_term(feature, F.col("level")), F.when(F.col("is_fill"), feature)))
+    values = levels.table.select(F.explode(terms).alias("_term"), column)
+    found = rows.withColumn("_row", F.xxhash64(*rows.columns))
+    for name in levels.counts:
+        term = level_term(F.lit(name), F.col(name))
+        named = values.withColumnRenamed(column, f"{name}_{column}")
+        uses = rows.groupBy(term.alias("_term")).count()
+        found = look_up(found.withColumn("_term", term), named, "_term", "left", row_id="_row", key_counts=uses)
+    return found.drop("_row", "_term")
 
 
-def with_feature_vector(rows: DataFrame, scales: Mapping[str, Scale | None], levels: Mapping[str, Levels]) -> DataFrame:
-    """Add the sparse vector `features`: the constant 1, the standard scores, then one indicator per slot."""
+def with_feature_vector(train: DataFrame, scales: Mapping[str, Scale | None], levels: Levels) -> DataFrame:
+    """Add the sparse vector `features` to the training rows: the standard scores, then one indicator per slot."""
     scores = [f"z_{name}" for name in scales]
-    prepared = _with_indexes(with_standard_scores(rows, scales).fillna(0.0, scores), levels)
-    indexes = [f"{name}_index" for name in levels if levels[name].values]
-    indicators = [f"{index}_indicators" for index in indexes]
+    indexes, first_slot = {}, 0
+    for name, count in levels.counts.items():
+        if count:
+            # One index more than there are levels, because the encoder needs two and drops the last.
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+            indexes[f"{name}_index"] = (F.col(f"{name}_slot") - first_slot).alias(f"{name}_index", metadata=nominal)
+        first_slot += count
+    prepared = with_level_values(with_standard_scores(train, scales).fillna(0.0, scores), levels, "slot")
+    prepared, indicators = prepared.select("*", *indexes.values()), [f"{index}_indicators" for index in indexes]
     if indexes:
-        # The encoder drops the last index, which is the one for unknown values.
-        encoder = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True)
-        prepared = encoder.fit(prepared).transform(prepared)
-    assembler = VectorAssembler(inputCols=["constant", *scores, *indicators], outputCol="features")
-    return assembler.transform(prepared.withColumn("constant", F.lit(1.0))).select(*rows.columns, "features")
-
-
-def count_slots(levels: Mapping[str, Levels]) -> int:
-    """The number of indicators that all levels need together."""
-    return sum(len(feature.values) for feature in levels.values())
+        prepared = OneHotEncoder(inputCols=list(indexes), outputCols=indicators).fit(prepared).transform(prepared)
+    assembler = VectorAssembler(inputCols=[*scores, *indicators], outputCol="features")
+    return assembler.transform(prepared).select(*train.columns, "features")
 
 
-def level_term(feature: str, level: str) -> str:
+def level_term(feature: Column, level: Column) -> Column:
     """The name of a level's indicator, such as 'region=EMEA'."""
-    return f"{feature}={level}"
-
-
-def _with_indexes(rows: DataFrame, levels: Mapping[str, Levels]) -> DataFrame:
-    """Look each value up by its term: MLlib does not accept empty text as the name of a level."""
-    for name, (fill, values) in levels.items():
-        if values:
-            term = F.concat(F.lit(level_term(name, "")), F.coalesce(name, F.lit(fill)))
-            terms = [level_term(name, value) for value in values]
-            indexer = StringIndexerModel.from_labels(terms, f"{name}_term", f"{name}_index", "keep")
-            rows = indexer.transform(rows.withColumn(f"{name}_term", term))
-    return rows
+    return F.concat_ws("=", feature, level)

@@ -1,102 +1,58 @@
 """The range of a total to which each deal adds its amount, or nothing, independently.
 
-Playing out every deal in every trial costs trials times deals. That is needed only for the large
-deals, whose single outcomes shape the total. Once they carry enough uncertainty between them, all
-the smaller ones together act as one normal amount with their exact mean and variance, and the cost
-of the trials stops growing with the number of deals.
+Every deal is drawn in every trial. A task adds up its own deals per trial before the shuffle, so
+the work is linear in the deals and each task sends on one row per trial.
 """
 
-from math import tau
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import sum_or_zero
 from tallyard.operators.frames import side_by_side
-from tallyard.operators.ordering import with_running_totals
-from tallyard.scratch import materialize
 
 LEVELS = {"p10_usd": 0.1, "p50_usd": 0.5, "p90_usd": 0.9}
+TRIALS = 50_000
 
-# A prime of the form 3k + 2, so that cubing shuffles the trial numbers without repeating one.
-TRIALS = 50_021
+_DEALS_PER_TASK = 50_000
 
-# Deals are played out, largest first, until their p(1 - p) add up to this. The total's deviation is
-# then over 30 times any remaining amount, so the shape of the rest is lost in it.
-PLAYED_OUT_VARIANCE = 1_000.0
 
-
-def bookings_interval(
-    scored: DataFrame, probability: str, seed: int = 42, played_out_variance: float = PLAYED_OUT_VARIANCE
-) -> DataFrame:
+def bookings_interval(scored: DataFrame, probability: str, seed: int = 42) -> DataFrame:
     """One row: the `deals`, the exact mean and deviation of their total, and three quantiles.
 
-    Every draw is a hash of the seed and the deal or trial, so neither the order of the rows nor a
+    Every draw is a hash of the seed, the deal and the trial, so neither the order of the rows nor a
     retried task changes it.
     """
-    p, amount = F.col("p"), F.col("amount_usd")
-    deals = scored.fillna(0.0, "amount_usd").select("opportunity_id", F.col(probability).alias("p"), amount)
-    deals = deals.withColumn("doubt", p * (1 - p))
-    if deals.agg(sum_or_zero("doubt")).first()[0] <= played_out_variance:
-        is_large = F.lit(True)
-    else:
-        deals = materialize(with_running_totals(deals, [amount.desc(), "opportunity_id"], {"so_far": "doubt"}))
-        is_large = F.col("so_far") <= played_out_variance
-
-    mean = sum_or_zero(p * amount).alias("expected_usd")
-    deviation = F.sqrt(sum_or_zero(F.col("doubt") * amount * amount)).alias("stddev_usd")
-    the_rest = (
-        deals.where(~is_large)
-        .agg(mean, deviation)
-        .withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(TRIALS - 1))))
-        .select("trial", (F.col("expected_usd") + F.col("stddev_usd") * _normal(seed, "trial")).alias("amount_usd"))
+    spark, p, amount = scored.sparkSession, F.col("p"), F.col("amount_usd")
+    deals = scored.fillna(0.0, "amount_usd").select(
+        F.xxhash64(F.lit(seed), "opportunity_id").alias("deal"), F.col(probability).alias("p"), amount
     )
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(deals.count() / _DEALS_PER_TASK))
+    # The top 53 bits of a hash are a draw from [0, 1).
+    draw = F.shiftrightunsigned(F.xxhash64("deal", "trial"), 11) * 2.0**-53
+    wins = (
+        deals.repartition(tasks, "deal")
+        .sortWithinPartitions("deal")
+        .withColumn("trial", F.explode(F.sequence(F.lit(0), F.when(p > 0, TRIALS - 1))))
+        .where(draw < p)
+    )
+    # A trial in which nothing is won has a total too.
+    nothing = spark.range(TRIALS, numPartitions=1).select(F.col("id").cast("int"), F.lit(0.0))
     quantiles = (
-        _wins(deals.where(is_large), seed)
-        .unionByName(the_rest)
+        wins.select("trial", amount)
+        .union(nothing)
         .groupBy("trial")
         .agg(F.sum(amount).alias("total"))
         # One number per trial, however many deals there are.
         .agg(F.sort_array(F.collect_list("total")).alias("totals"))
         .select(*(F.col("totals")[int(level * TRIALS)].alias(name) for name, level in LEVELS.items()))
     )
-    exact = deals.agg(F.count("*").alias("deals"), mean, deviation, sum_or_zero(amount).alias("open_usd"))
-    possible = {name: F.least(F.greatest(name, F.lit(0.0)), "open_usd") for name in LEVELS}
-    return side_by_side(exact, quantiles).withColumns(possible)
-
-
-def _wins(deals: DataFrame, seed: int) -> DataFrame:
-    """One row per deal and `trial` that it wins, by Latin hypercube sampling.
-
-    A deal wins its share `p` of the trials: the first ones in a random order of its own. That is
-    no less exact than a draw for every trial, and the trials that it loses cost nothing.
-    """
-
-    def below(limit: int, purpose: str) -> Column:
-        return F.floor(limit * _uniform(seed, purpose, "opportunity_id"))
-
-    turn = F.col("turn")
-    return (
-        deals.repartition(deals.sparkSession.sparkContext.defaultParallelism, "opportunity_id")
-        .select(
-            "amount_usd",
-            F.floor(F.col("p") * TRIALS + _uniform(seed, "rounding", "opportunity_id")).alias("wins"),
-            below(TRIALS, "start").alias("start"),
-            (below(TRIALS - 1, "stride") + 1).alias("stride"),
-            below(TRIALS, "shift").alias("shift"),
-        )
-        .where("wins > 0")
-        .withColumn("turn", F.explode(F.sequence("start", F.col("start") + F.col("wins") - 1)))
-        .withColumn("trial", (turn * turn * turn % TRIALS * F.col("stride") + F.col("shift")) % TRIALS)
-        .select("trial", "amount_usd")
+    exact = deals.agg(
+        F.count("*").alias("deals"),
+        sum_or_zero(p * amount).alias("expected_usd"),
+        F.sqrt(sum_or_zero(p * (1 - p) * amount * amount)).alias("stddev_usd"),
+        sum_or_zero(amount).alias("open_usd"),
     )
-
-
-def _uniform(seed: int, purpose: str, key: str) -> Column:
-    """A draw from [0, 1) for each value of the `key` column: the top 53 bits of a hash."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed} {purpose}"), key), 11) * 2.0**-53
-
-
-def _normal(seed: int, key: str) -> Column:
-    """A standard normal draw, by the Box-Muller transform."""
-    return F.sqrt(-2 * F.log1p(-_uniform(seed, "radius", key))) * F.cos(tau * _uniform(seed, "angle", key))
+    # Sums taken in different orders can differ in their last digit.
+    return side_by_side(exact, quantiles).withColumns({name: F.least(name, "open_usd") for name in LEVELS})

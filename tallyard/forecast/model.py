@@ -2,9 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
 from math import log
-from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +13,8 @@ from tallyard.concurrency import concurrently
 from tallyard.forecast import features
 from tallyard.forecast.features import Levels, Scale
 from tallyard.forecast.regression import fit_logistic
+from tallyard.operators.frames import stacked
+from tallyard.scratch import materialize
 from tallyard.sources.tables import Table
 
 # Beyond this logit a double could no longer tell the probability from 0 or 1.
@@ -22,16 +22,15 @@ _MAX_LOGIT = 36.0
 
 _STORED_TERM = pa.schema(
     {
-        "position": pa.int32(),
         "term": pa.string(),
         "coefficient": pa.float64(),
-        "training_rows": pa.int64(),
         "feature": pa.string(),
         "fill": pa.float64(),
         "mean": pa.float64(),
         "deviation": pa.float64(),
         "level": pa.string(),
-        "fill_level": pa.string(),
+        "slot": pa.int32(),
+        "is_fill": pa.bool_(),
     }
 )
 
@@ -42,12 +41,12 @@ class OneSidedLabels(ValueError):
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted model. `weights` holds those of the numeric features, then one per level."""
+    """A fitted model. `weights` are those of the numeric features; the table of `levels` has each one's `coefficient`."""
 
     scales: Mapping[str, Scale | None]
-    levels: Mapping[str, Levels]
+    weights: Mapping[str, float]
+    levels: Levels | None
     intercept: float
-    weights: Sequence[float]
     training_rows: int
 
     @classmethod
@@ -66,59 +65,55 @@ class LogisticModel:
 
         vectors = features.with_feature_vector(train, scales, levels)
         examples = vectors.select("features", F.col(label).cast("double").alias("label"))
-        found = iter(fit_logistic(examples, rows, 1 + len(scales) + features.count_slots(levels), penalty))
+        intercept, found = fit_logistic(examples, rows, penalty)
+        numeric_weights, level_weights = np.split(found, [len(scales)])
 
         # A constant can move between the intercept and all levels of a feature without changing any
         # training row's probability, and a solver hardly notices. The penalty is lowest when the
         # levels average 0, which also decides how a row with an unknown level is scored.
-        intercept, weights = next(found), list(islice(found, len(scales)))
-        for feature in levels.values():
-            block = list(islice(found, len(feature.values)))
-            shift = fmean(block) if block else 0.0
-            intercept += shift
-            weights += [weight - shift for weight in block]
-        return cls(scales, levels, intercept, weights, rows)
+        for block in filter(len, np.split(level_weights, np.cumsum(list(levels.counts.values())))):
+            intercept += float(block.mean())
+            block -= block.mean()
+        by_slot = pa.table({"slot": np.arange(len(level_weights), dtype=np.int32), "coefficient": level_weights})
+        weighted = materialize(levels.table.join(train.sparkSession.createDataFrame(by_slot), "slot"))
+        return cls(scales, dict(zip(scales, numeric_weights.tolist())), Levels(weighted, levels.counts), intercept, rows)
 
     @classmethod
     def base_rate(cls, train: DataFrame, label: str) -> "LogisticModel":
         """A model without features: the label's frequency, with one more case of each outcome."""
         rows, positives = train.agg(F.count("*"), F.count_if(label)).first()
-        return cls({}, {}, log((positives + 1) / (rows - positives + 1)), [], rows)
+        return cls({}, {}, None, log((positives + 1) / (rows - positives + 1)), rows)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's probability. Missing values are filled, and unknown levels weigh nothing."""
-        prepared = features.with_slots(features.with_standard_scores(rows, self.scales), self.levels)
-        level_weights = F.lit(np.array(self.weights[len(self.scales) :], dtype=float))
-        effects = [F.col(f"z_{feature}") * weight for feature, weight in zip(self.scales, self.weights)]
-        effects += [F.get(level_weights, f"{feature}_slot") for feature in self.levels]
+        prepared = features.with_standard_scores(rows, self.scales)
+        effects = [F.col(f"z_{feature}") * weight for feature, weight in self.weights.items()]
+        if self.levels:
+            prepared = features.with_level_values(prepared, self.levels, "coefficient")
+            effects += [F.col(f"{feature}_coefficient") for feature in self.levels.counts]
         logit = sum((F.coalesce(effect, F.lit(0.0)) for effect in effects), F.lit(self.intercept))
         bounded = F.greatest(F.least(logit, F.lit(_MAX_LOGIT)), F.lit(-_MAX_LOGIT))
         return prepared.select(*rows.columns, (1 / (1 + F.exp(-bounded))).alias(name))
 
     def save(self, table: Table) -> DataFrame:
         """Store one row per term, with all that is needed to score; return the rows as stored."""
-        terms = [{"term": "intercept"}]
-        terms += [
-            {"term": name, "feature": name, **(scale._asdict() if scale else {})} for name, scale in self.scales.items()
+        numeric = [
+            {"term": name, "coefficient": self.weights[name], "feature": name, **(scale._asdict() if scale else {})}
+            for name, scale in self.scales.items()
         ]
-        terms += [
-            {"term": features.level_term(name, level), "feature": name, "level": level, "fill_level": fill}
-            for name, (fill, values) in self.levels.items()
-            for level in values
-        ]
-        for position, (term, weight) in enumerate(zip(terms, [self.intercept, *self.weights], strict=True)):
-            term.update(position=position, coefficient=weight, training_rows=self.training_rows)
-        return table.replace(table.spark.createDataFrame(pa.Table.from_pylist(terms, _STORED_TERM)))
+        fixed = pa.Table.from_pylist([{"term": "intercept", "coefficient": self.intercept}, *numeric], _STORED_TERM)
+        terms = [table.spark.createDataFrame(fixed).coalesce(1)]
+        if self.levels:
+            terms.append(self.levels.table.withColumn("term", features.level_term(F.col("feature"), F.col("level"))))
+        return table.replace(stacked(terms).withColumn("training_rows", F.lit(self.training_rows).cast("long")))
 
     @classmethod
     def load(cls, table: Table) -> "LogisticModel":
-        """The model that `save` stored."""
-        intercept, *terms = sorted(table.read().collect())
-        scales, levels = {}, {}
-        for term in terms:
-            if term.level is not None:
-                levels.setdefault(term.feature, Levels(term.fill_level, [])).values.append(term.level)
-            else:
-                scales[term.feature] = None if term.mean is None else Scale(term.fill, term.mean, term.deviation)
-        weights = [term.coefficient for term in terms]
-        return cls(scales, levels, intercept.coefficient, weights, intercept.training_rows)
+        """The model that `save` stored. Its levels stay in the table."""
+        stored = table.read()
+        intercept, *numeric = stored.where("level IS NULL").orderBy("feature").collect()
+        scales = {row.feature: None if row.mean is None else Scale(row.fill, row.mean, row.deviation) for row in numeric}
+        levels = stored.where("level IS NOT NULL").select("feature", "level", "slot", "is_fill", "coefficient")
+        counts = levels.groupBy("feature").agg(F.count("*"), F.min("slot").alias("first")).orderBy("first").drop("first")
+        weights = {row.feature: row.coefficient for row in numeric}
+        return cls(scales, weights, Levels(levels, dict(counts.collect())), intercept.coefficient, intercept.training_rows)

@@ -1,53 +1,25 @@
-"""Fitting L2-penalized logistic regression with MLlib, in as few passes over the rows as it allows."""
+"""Fitting L2-penalized logistic regression with MLlib's L-BFGS, which takes any number of terms."""
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyard.scratch import materialize
+MAX_ITERATIONS = 2_000
+_TOLERANCE = 1e-14
 
-# Reweighted least squares keeps a matrix with the square of the width in every task.
-WIDEST_FOR_LEAST_SQUARES = 1_024
-_PRIOR_OFFSET = 1e-4
 
+class NotConverged(RuntimeError):
+    """The solver ran out of iterations, so its weights are not those of the model asked for."""
 
-def fit_logistic(examples: DataFrame, rows: int, width: int, penalty: float) -> list[float]:
-    """The `width` weights for `rows` examples of `features` and `label`.
 
-    The first feature is the constant 1, so the first weight is the intercept. The weights minimize
-    the summed log loss plus `penalty` times half the sum of the squares of the others. Reweighted
-    least squares gets there in under ten passes; L-BFGS needs over a hundred, but takes any width.
-    """
-    if width <= WIDEST_FOR_LEAST_SQUARES:
-        return _by_reweighted_least_squares(materialize(examples), rows, width, penalty)
-    # This solver averages the loss over the rows, so the penalty is divided by their number too.
-    regression = LogisticRegression(regParam=penalty / rows, standardization=False, maxIter=2_000, tol=1e-10)
-    fitted = regression.fit(examples)
-    constant, *weights = fitted.coefficients.toArray().tolist()
-    return [fitted.intercept + constant, *weights]
-
-
-def _by_reweighted_least_squares(examples: DataFrame, rows: int, width: int, penalty: float) -> list[float]:
-    """State the penalty as prior rows (Greenland and Mansournia, 2015).
+def fit_logistic(examples: DataFrame, rows: int, penalty: float) -> tuple[float, np.ndarray]:
+    """The intercept and the weights for `rows` examples of `features` and `label`.
 
-    The solver's own `regParam` is relative to row weights that change from pass to pass. Instead,
-    each weight w gets one row that is half won and has only that feature, at a tiny value x. Its
-    loss is (x w)^2 / 8 plus a constant, so 4 penalty / x^2 copies of it add the wanted term.
+    They minimize the summed log loss plus `penalty` times half the sum of the squared weights.
     """
-    only_one = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)), lambda n: F.when(n == F.col("id"), _PRIOR_OFFSET).otherwise(0.0)
-    )
-    priors = examples.sparkSession.range(1, width, numPartitions=1).select(
-        array_to_vector(only_one).alias("features"),
-        F.lit(0.5).alias("label"),
-        F.lit(4 * penalty / _PRIOR_OFFSET**2).alias("copies"),
-    )
-    # Rounding noise in the sums grows with the rows, and the solver must not chase it.
-    tolerance = max(1e-5, rows * 1e-14)
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="copies", fitIntercept=False, maxIter=50, tol=tolerance
-    )
-    fitted = regression.fit(examples.withColumn("copies", F.lit(1.0)).unionByName(priors))
-    return fitted.coefficients.toArray().tolist()
+    # The solver averages the loss over the rows, so the penalty is divided by their number too.
+    solver = LogisticRegression(regParam=penalty / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=_TOLERANCE)
+    fitted = solver.fit(examples)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"The logistic regression did not converge in {MAX_ITERATIONS} iterations.")
+    return fitted.intercept, np.array(fitted.coefficients.toArray())

@@ -87,21 +87,26 @@ class Calendar:
         """The first days of the twelve months up to the reporting month."""
         return [month_start(self.as_of, shift) for shift in range(-11, 1)]
 
+    @property
+    def last_month_end(self) -> date:
+        """The end of the last month that is complete on the reporting date."""
+        return month_end(self.as_of + ONE_DAY, -1)
+
     @property
     def recent_months(self) -> list[date]:
-        """The three months whose usage is judged."""
-        return self.last_twelve_months[-3:]
+        """The last three complete months, whose usage is judged."""
+        return [month_start(self.last_month_end, shift) for shift in (-2, -1, 0)]
 
     @property
     def baseline_months(self) -> list[date]:
         """The two months that recent usage is compared with; one month lies between."""
-        return self.last_twelve_months[-6:-4]
+        return [month_start(self.last_month_end, shift) for shift in (-5, -4)]
 
     @property
     def forecast_snapshots(self) -> list[date]:
-        """The eight quarter-ends before the current quarter, then the reporting date."""
-        quarter = self.quarter_to_date.first
-        return [month_end(quarter, -1 - 3 * back) for back in range(7, -1, -1)] + [self.as_of]
+        """The last eight quarter-ends that a complete quarter has followed, then the reporting date."""
+        unfinished_quarter = Calendar(self.as_of + ONE_DAY).quarter_to_date.first
+        return [month_end(unfinished_quarter, -4 - 3 * back) for back in range(7, -1, -1)] + [self.as_of]
 
 
 @dataclass(frozen=True)

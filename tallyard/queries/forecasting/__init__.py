@@ -37,8 +37,8 @@ def encode_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hot position of each categorical feature, by the levels of the training snapshots."""
     forecast = _forecast(spark, data_dir)
     levels = features.learn_levels(forecast.split("train"), CATEGORICAL)
-    width = features.count_slots(levels)
-    encoded = features.with_slots(forecast.panel, levels)
+    width = sum(levels.counts.values())
+    encoded = features.with_level_values(forecast.panel, levels, "slot")
     return encoded.select(*_PANEL_KEY, *(f"{name}_slot" for name in CATEGORICAL), F.lit(width).alias("width"))
 
 

@@ -18,7 +18,7 @@ from tallyard.plans.forecast import run_bookings_forecast
 from tallyard.sources.landed import LandedSources
 from tallyard.sources.tables import Table
 from tests.plain_python import newton_weights, ranking_figures
-from tests.rows import account, deal
+from tests.rows import account, deal, term
 from tests.support import assert_same_rows, by_key, day, frame, sources, values
 
 
@@ -68,11 +68,21 @@ def test_the_stored_model_is_the_minimum_and_scores_unknown_values(spark, awkwar
     assert scored.p.to_numpy() == approx(probabilities, rel=1e-6)
 
 
-def test_the_solver_for_wide_models_finds_the_same_minimum(forecast, monkeypatch):
-    narrow = forecast.model
-    monkeypatch.setattr(regression, "WIDEST_FOR_LEAST_SQUARES", 0)
-    wide = LogisticModel.fit(forecast.split("train"), LABEL, NUMERIC, CATEGORICAL)
-    assert [wide.intercept, *wide.weights] == approx([narrow.intercept, *narrow.weights], abs=1e-3)
+def test_a_model_with_thousands_of_levels_is_the_minimum_too(spark, plain_shuffles):
+    random = np.random.default_rng(1)
+    kinds = random.integers(0, 1_500, 6_000)
+    won = random.random(len(kinds)) < np.where(kinds % 2, 0.8, 0.3)
+    train = frame(spark, "kind string, won boolean", zip(map("{:04}".format, kinds), won.tolist()))
+    model = LogisticModel.fit(train, "won", [], ["kind"])
+    design = np.column_stack([np.ones(len(kinds)), kinds[:, None] == np.unique(kinds)])
+    found = [model.intercept, *(weight for _, weight in values(model.levels.table, "slot", "coefficient"))]
+    assert found == approx(newton_weights(design, won.astype(float)), abs=1e-4)
+
+
+def test_a_fit_that_does_not_converge_says_so(forecast, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_ITERATIONS", 2)
+    with pytest.raises(regression.NotConverged):
+        LogisticModel.fit(forecast.split("train"), LABEL, NUMERIC, CATEGORICAL)
 
 
 def test_constant_and_absent_features_do_no_harm_but_one_sided_labels_do(spark):
@@ -160,14 +170,15 @@ def test_the_quantiles_of_a_few_deals_are_possible_totals(spark):
         assert lowest <= found[name] <= highest
 
 
-def test_pooling_the_small_deals_keeps_the_quantiles_within_a_percent(spark):
+def test_the_quantiles_of_many_uncertain_deals_are_within_a_percent(spark):
     random = np.random.default_rng(1)
-    p, amounts = random.beta(1, 4, 1500), random.lognormal(10, 1.5, 1500)
-    totals = np.concatenate([(random.random((10_000, len(p))) < p) @ amounts for _ in range(10)])
+    p, amounts = random.beta(4, 4, 5_000), random.lognormal(10, 1.5, 5_000)
+    assert (p * (1 - p)).sum() > 1_000
+    totals = np.concatenate([(random.random((1_000, len(p))) < p) @ amounts for _ in range(100)])
     deals = list(zip(p.tolist(), amounts.tolist()))
-    found = interval_of(spark, deals, played_out_variance=20)
+    found = interval_of(spark, deals)
     assert [(totals <= found[name]).mean() for name in LEVELS] == approx(list(LEVELS.values()), abs=0.01)
-    assert interval_of(spark, deals, played_out_variance=20, direction=-1) == approx(tuple(found), rel=1e-12)
+    assert interval_of(spark, deals, direction=-1) == approx(tuple(found), rel=1e-12)
 
 
 def test_without_deals_the_interval_is_zero(spark):
@@ -183,6 +194,29 @@ def test_churn_and_expansion_beat_chance_on_the_holdout(spark, small_data):
     assert scores.holdout_churn_auc[0] > 0.8 and scores.holdout_expansion_auc[0] > 0.6
 
 
+def test_churn_labels_and_backtest_figures_of_a_few_accounts(spark):
+    subscriptions = [
+        term("1", "leaves", 100, end="2026-05-01"),
+        term("2", "grows", 100),
+        term("3", "grows", 50, start="2026-06-30"),
+        term("4", "shrinks", 100, end="2026-06-30"),
+        term("5", "shrinks", 60),
+        term("6", "leaves later", 100, end="2026-07-01"),
+        term("7", "joins", 100, start="2026-04-01"),
+    ]
+    tables = sources(spark, billing_subscriptions=subscriptions, fx_rates_daily=[("2025-01-01", "USD", 1)])
+    outlook = churn.RetentionOutlook(Warehouse(tables), training_months=2)
+    assert by_key(outlook.panel.where("snapshot_date = '2026-03-31'"), "account_id", "churn", "expansion") == {
+        "leaves": (True, False),
+        "grows": (False, True),
+        "shrinks": (False, False),
+        "leaves later": (False, False),
+    }
+    # Nothing happened in the 8 training rows, so each account gets the smoothed rate 1 / (8 + 2).
+    figures = by_key(outlook.backtest(), "outcome", "accounts", "observed", "expected", "auc", "brier")
+    assert figures == dict.fromkeys(churn.OUTCOMES, approx((4, 1, 0.4, 0.5, 0.21)))
+
+
 def test_churn_features_know_nothing_of_later_days(spark, tiny_data):
     tables, cut = dict(LandedSources(spark, tiny_data)), "2026-03-31"
     known_by = {

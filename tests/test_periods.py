@@ -23,7 +23,12 @@ def test_a_reporting_date_in_the_middle_of_a_quarter():
     calendar = Calendar(day("2026-02-15"))
     assert calendar.retention_periods[0] == ("Q1 2026", *days("2025-12-31", "2026-02-15"))
     assert calendar.year_ago == day("2025-02-15")
-    assert calendar.forecast_snapshots[-2:] == days("2025-12-31", "2026-02-15")
+    assert calendar.forecast_snapshots[-2:] == days("2025-09-30", "2026-02-15")
+
+
+def test_the_holdout_moves_on_only_when_its_quarter_has_ended():
+    holdouts = {"2026-06-29": "2025-12-31", "2026-06-30": "2026-03-31", "2026-07-01": "2026-03-31", "2026-09-30": "2026-06-30"}
+    assert {as_of: str(Calendar(day(as_of)).forecast_snapshots[-2]) for as_of in holdouts} == holdouts
 
 
 def test_month_ends_stay_month_ends_around_leap_years():
