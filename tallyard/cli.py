@@ -11,11 +11,12 @@ from tallyard.forecast.bookings import BookingsForecast
 from tallyard.operators.checks import ChecksFailed, require_passed
 from tallyard.periods import REPORTING_DATE, Calendar, OutageWindows, Span
 from tallyard.plans.assertions import assertion_report
-from tallyard.plans.build import StoredWarehouse, build_warehouse, land_files
+from tallyard.plans.build import Build, build_warehouse, land_files
 from tallyard.plans.dashboard import publish_dashboard
 from tallyard.plans.forecast import run_bookings_forecast
 from tallyard.plans.loads import Deliveries
 from tallyard.plans.refresh import refresh_warehouse
+from tallyard.plans.stored import StoredWarehouse
 from tallyard.plans.study import run_engagement_study
 from tallyard.queries.catalog import named_queries
 from tallyard.scratch import materialize, release_scratch
@@ -32,8 +33,7 @@ def build(spark: SparkSession, options: argparse.Namespace) -> None:
     result = build_warehouse(
         spark, options.sources, options.output, options.as_of, options.from_files, options.internal_domains
     )
-    result.warehouse.inventory().show(_ROWS_SHOWN, truncate=False)
-    require_passed(result.assertions)
+    _deliver(result, options)
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -41,8 +41,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     read = Deliveries.from_files if options.from_files else Deliveries.from_tables
     landed, deliveries = LandedSources(spark, options.sources), read(spark, options.deliveries)
     result = refresh_warehouse(spark, landed, deliveries, options.output, options.as_of, options.internal_domains)
-    result.warehouse.inventory().show(_ROWS_SHOWN, truncate=False)
-    require_passed(result.assertions)
+    _deliver(result, options)
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -68,7 +67,7 @@ def dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the marts, run the study and the forecast, and publish the dashboard's datasets."""
     settings = {"calendar": Calendar(options.as_of), "internal_domains": options.internal_domains}
     warehouse = StoredWarehouse(spark, options.output, _sources(spark, options), **settings)
-    publish_dashboard(warehouse, _windows(options)).show(truncate=False)
+    publish_dashboard(warehouse, _windows(options), options.database).show(truncate=False)
 
 
 def derive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,6 +97,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
+def _deliver(result: Build, options: argparse.Namespace) -> None:
+    if options.database:
+        result.warehouse.register_views(options.database)
+    result.warehouse.inventory().show(_ROWS_SHOWN, truncate=False)
+    require_passed(result.assertions)
+
+
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, DataFrame]:
     if options.from_files:
         return land_files(spark, options.sources, f"{options.output}/loaded")
@@ -118,22 +124,23 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
         "model": {"choices": StoredWarehouse.derivable(), "metavar": "model", "help": "one of: %(choices)s"},
         "sources": {"help": "folder of the sources"},
-        "deliveries": {"help": "folder of the new deliveries"},
+        "deliveries": {"help": "folder of the deliveries; those applied before are skipped"},
         "warehouse": {"help": "output folder of an earlier build"},
         "output": {"help": "folder to write to"},
         "--from-files": {"action": "store_true", "help": "read CSV, JSON Lines and API files, not Parquet"},
         "--as-of": {**day, "default": REPORTING_DATE, "help": "reporting date (default: %(default)s)"},
         "--internal-domains": {"nargs": "+", "default": INTERNAL_DOMAINS, "help": "domains of non-customers"},
+        "--database": {"help": "database of the catalog in which to publish the tables as views"},
         **windows,
     }
     settings = ["--from-files", "--as-of", "--internal-domains"]
     jobs = {
-        build: ["sources", "output", *settings],
-        refresh: ["sources", "deliveries", "output", *settings],
+        build: ["sources", "output", *settings, "--database"],
+        refresh: ["sources", "deliveries", "output", *settings, "--database"],
         check: ["warehouse"],
         study: ["warehouse", "output", *windows],
         forecast: ["sources", "output", *settings],
-        dashboard: ["sources", "output", *settings, *windows],
+        dashboard: ["sources", "output", *settings, "--database", *windows],
         derive: ["model", "warehouse", "output"],
         query: ["name", "sources", "output"],
     }

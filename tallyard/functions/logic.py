@@ -25,3 +25,9 @@ def each_of(values: Iterable[Any]) -> Column:
 def translate(key: Column, values: Mapping[Any, Any]) -> Column:
     """The value that a few constants give to `key`, or null when it is none of them."""
     return F.coalesce(*(F.when(key == k, F.lit(v)) for k, v in values.items()), F.lit(None))
+
+
+def content_hash(*columns: str) -> Column:
+    """An aggregate: a short digest of these columns' rows that does not depend on their order."""
+    row_hashes = F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))
+    return F.sha2(F.concat_ws(" ", F.lit(list(columns)), F.count("*"), row_hashes), 256).substr(1, 20).alias("content_hash")

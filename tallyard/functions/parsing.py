@@ -23,6 +23,11 @@ _FRACTION = r"\.\d+"
 _ZONE = r"Z|[+-]\d{2}:\d{2}"
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?"
 
+# The spellings of JSON's numbers and strings.
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+_SEAL = "_seal"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -75,11 +80,29 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     """The fields of the text if all of it is one standard JSON object, otherwise null.
 
     `from_json` stops reading at the first closing brace. Parsing the text as the first element of
-    a list makes it notice what follows, such as a second object on the same line.
+    a list makes it notice what follows, such as a second object on the same line. The list ends
+    with the text's own digest, so a text cannot pass by closing the list itself.
+    """
+    digest = F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), digest, F.lit('"}]'))
+    listed = F.from_json(sealed, ArrayType(StructType([*schema]).add(_SEAL, "string")), _STANDARD_JSON)
+
+    def unsealed(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & (F.get(items, 1)[_SEAL] == digest), F.get(items, 0).dropFields(_SEAL))
+
+    # Passed to a function, the list is parsed once although it is used several times.
+    return F.transform(F.array(listed), unsealed)[0]
+
+
+def with_numbers_quoted(text: Column) -> Column:
+    """JSON text in which the numbers that are values of keys read as the strings that they were written as.
+
+    Asked for a string, Spark would print a fraction anew, as a double: 1.10 as 1.1 and 1e3 as 1000.0.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STANDARD_JSON)
-    # Passed to a function, the list is parsed once although it is used twice.
-    return F.transform(F.array(listed), lambda items: F.when(F.size(items) == 2, F.get(items, 0)))[0]
+    value = rf"{_JSON_NUMBER}(?=\s*+[,}}])"
+    up_to_next = rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+{value}))*+:\s*+)({value})'
+    may_need_it = text.rlike(r'"\s*+:\s*+(?:-0|-?\d++[.eE])')
+    return F.when(may_need_it, F.regexp_replace(text, up_to_next, '$1"$2"')).otherwise(text)
 
 
 def json_value(variant: Column, sql_type: str) -> Column:

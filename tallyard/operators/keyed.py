@@ -28,17 +28,15 @@ def duplicate_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def unseen_rows(
-    target: DataFrame, arrivals: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def unseen_rows(target: DataFrame, arrivals: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """What an insert-only merge adds: the first arrival of each key that `target` lacks.
 
-    Only the target's keys are read, and they are narrowed to the arriving ones first, so a small
-    delivery is matched against a huge target without shuffling that target.
+    Only the target's keys are read, once, and they are narrowed to the arriving ones first, so a
+    small delivery is matched against a huge target without shuffling that target.
     """
-    firsts = materialize(first_per_key(arrivals, keys, order))
-    known = target.select(*keys).join(firsts, list(keys), "left_semi")
-    return firsts.join(known, list(keys), "left_anti")
+    arriving = materialize(arrivals.select(*keys).distinct())
+    known = materialize(target.select(*keys).join(arriving, list(keys), "left_semi"))
+    return first_per_key(arrivals, keys, order).join(known, list(keys), "left_anti")
 
 
 def upsert(
@@ -46,13 +44,14 @@ def upsert(
 ) -> DataFrame:
     """`target` after `changes`: for each key, the row with the highest `version` wins.
 
-    Target rows carry their version too, so changes can be applied twice or in any order. Only the
-    rows that a change contests are sorted.
+    Target rows carry their version too, so changes can be applied twice or in any order. A change
+    wins a tie. Only the rows that a change contests are sorted.
     """
     changed_keys = changes.select(*keys).distinct()
-    contested = target.join(changed_keys, list(keys), "left_semi").unionByName(changes)
-    untouched = target.join(changed_keys, list(keys), "left_anti")
-    return untouched.unionByName(last_per_key(contested, keys, version)).select(*target.columns)
+    held = target.join(changed_keys, list(keys), "left_semi").withColumn("_is_change", F.lit(False))
+    contested = held.unionByName(changes.withColumn("_is_change", F.lit(True)))
+    winners = last_per_key(contested, keys, [*version, "_is_change"]).drop("_is_change")
+    return target.join(changed_keys, list(keys), "left_anti").unionByName(winners).select(*target.columns)
 
 
 def version_history(observations: DataFrame, key: str, day: str, tracked: Sequence[str]) -> DataFrame:

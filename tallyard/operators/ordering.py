@@ -28,10 +28,11 @@ def with_position(
     """Number rows from 1 in the order in which they are read, anew for each value of `within`.
 
     The `piece` columns name and order the runs of rows that one task reads in sequence, such as
-    the blocks of files. The rows are not sorted: only one summary row per piece is.
+    the blocks of files. The rows are not sorted: only one summary row per piece is. Rows that have
+    been through `with_reading_order` may have been shuffled since, and whole pieces dropped.
     """
     keys = [*within, *piece]
-    rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    rows = materialize(rows if "_serial" in rows.columns else with_reading_order(rows))
     pieces = rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
     through_piece = F.sum("rows").over(Window.partitionBy(*within).orderBy(*piece))
     shifts = materialize(pieces.select(*keys, (through_piece - F.col("last")).alias("_shift")))
@@ -42,6 +43,11 @@ def with_position(
     )
 
 
+def with_reading_order(rows: DataFrame) -> DataFrame:
+    """Note the order in which rows are read, for a later `with_position`."""
+    return rows.withColumn("_serial", F.monotonically_increasing_id())
+
+
 def with_running_totals(
     rows: DataFrame,
     order: Sequence[Column | str],

@@ -3,9 +3,10 @@
     <folder>/staging, intermediate, mart    Parquet tables
     <folder>/reports                        ordered CSV reports
     <folder>/quality                        the assertion report and the run's status
+    <folder>/finished_build                 the folders of each table of the last build that ended
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.concurrency import concurrently
-from tallyard.functions.money import USD, usd_total
 from tallyard.operators.checks import failures
 from tallyard.operators.frames import stacked
 from tallyard.operators.ordering import with_rank
@@ -21,112 +21,13 @@ from tallyard.periods import REPORTING_DATE, Calendar
 from tallyard.plans import loads
 from tallyard.plans.assertions import assertion_report
 from tallyard.plans.exports import export_reports
-from tallyard.plans.warehouse import Warehouse, model
+from tallyard.plans.stored import LAYERS, StoredWarehouse
 from tallyard.sources.landed import LandedSources
 from tallyard.sources.reports import write_json_summary
 from tallyard.sources.tables import Table
 from tallyard.transforms.staging import ARRIVAL_ORDER
 from tallyard.vocabulary import INTERNAL_DOMAINS
 
-# Each stored model, and its layer.
-LAYERS = {
-    "clean_accounts": "staging",
-    "clean_users": "staging",
-    "clean_opportunities": "staging",
-    "clean_stage_history": "staging",
-    "clean_subscriptions": "staging",
-    "clean_fx_rates": "staging",
-    "clean_usage_events": "staging",
-    "clean_health_snapshots": "staging",
-    "effective_terms": "intermediate",
-    "enrich_opportunities": "intermediate",
-    "account_hierarchy": "intermediate",
-    "account_dimension": "mart",
-    "usage_account_monthly": "mart",
-    "arr_account_monthly": "mart",
-    "retention_metrics": "mart",
-    "headline_metrics": "mart",
-    "open_deals_by_stage": "mart",
-    "account_360": "mart",
-    "data_quality_audit": "mart",
-}
-_CONTROL_COLUMNS = ("arr_usd", "amount_usd_asof")
-
-
-class StoredWarehouse(Warehouse):
-    """A warehouse whose main models are tables below a folder.
-
-    Given sources, it rebuilds each table when that is first asked for, so later models read the
-    stored rows. Without sources it reads the tables of the last build.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, sources: Mapping[str, DataFrame] | None = None, **options
-    ) -> None:
-        super().__init__({} if sources is None else sources, **options)
-        self.spark = spark
-        self.folder = folder
-        self._rebuilds = sources is not None
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "StoredWarehouse":
-        """A built warehouse, with the reporting date that it was built for."""
-        as_of = cls(spark, folder).headline_metrics.first()["as_of_date"]
-        return cls(spark, folder, calendar=Calendar(as_of))
-
-    @staticmethod
-    def derivable() -> list[str]:
-        """The models that a built warehouse offers without its sources."""
-        models = {name for name, member in vars(Warehouse).items() if isinstance(member, property)}
-        return sorted(models - {"duplicate_delivery_rate", "health_request_log"})
-
-    @model
-    def reported_arr(self) -> DataFrame:
-        """Taken from the stored headline, so that the assertions judge what was published."""
-        return self.headline_metrics.select("active_arr_usd", "active_customer_accounts")
-
-    @model
-    def event_ids(self) -> DataFrame:
-        """Taken from the stored events, which saves a second shuffle of all deliveries."""
-        return self.clean_usage_events.select("event_id")
-
-    def table(self, name: str) -> Table:
-        """Where a model is stored."""
-        return Table(self.spark, f"{self.folder}/{LAYERS[name]}/{name}")
-
-    def mart_views(self) -> dict[str, DataFrame]:
-        """The marts that hold the rows of a lower layer, and so are not stored a second time."""
-        return {
-            "user_dimension": self.clean_users,
-            "term_fact": self.effective_terms,
-            "deal_fact": self.enrich_opportunities,
-            "health_fact": self.clean_health_snapshots.drop("source_page", "source_request"),
-        }
-
-    def register_views(self) -> None:
-        """Offer every table to SQL as `<layer>_<name>`, such as `mart_account_360`."""
-        for name, rows in self.obtain(LAYERS).items():
-            rows.createOrReplaceTempView(f"{LAYERS[name]}_{name}")
-        for name, rows in self.mart_views().items():
-            rows.createOrReplaceTempView(f"mart_{name}")
-
-    def inventory(self) -> DataFrame:
-        """One row per stored table, with its row count and the total of its USD column."""
-        return stacked(
-            control_totals(
-                rows,
-                next((column for column in _CONTROL_COLUMNS if column in rows.columns), None),
-                table_name=name,
-                layer=LAYERS[name],
-            )
-            for name, rows in self.obtain(LAYERS).items()
-        )
-
-    def _obtain(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
-        if name not in LAYERS:
-            return super()._obtain(name, define)
-        return self.table(name).replace(define()) if self._rebuilds else self.table(name).read()
-
 
 class Build(NamedTuple):
     """A finished build. Its tables are delivered whether or not it `passed` its assertions."""
@@ -166,8 +67,7 @@ def rebuild(warehouse: StoredWarehouse) -> Build:
         lambda: export_reports(spark, warehouse, f"{folder}/reports"),
         lambda: Table(spark, f"{folder}/quality/assertion_report").replace(assertion_report(warehouse)),
     )
-    warehouse.register_views()
-    failed = list(failures(assertions))
+    failed, *_ = concurrently(spark, lambda: failures(assertions), warehouse.record_as_finished, warehouse.register_views)
     _record_status(warehouse, "failed" if failed else "passed", failed)
     return Build(warehouse, assertions, passed=not failed)
 
@@ -197,13 +97,3 @@ def land_files(spark: SparkSession, input_folder: str, raw_folder: str) -> dict[
         "product_usage_events": loaded["product_usage_events"].withColumnRenamed("line_id", ARRIVAL_ORDER),
         "cs_health_snapshots": with_rank(loaded["cs_health_snapshots"], ["walk_id", "arrival_no"], ARRIVAL_ORDER),
     }
-
-
-def control_totals(rows: DataFrame, usd_column: str | None, **labels: str) -> DataFrame:
-    """One row: the `labels`, then `row_count` and `usd_total`, by which a copy can be reconciled."""
-    total = usd_total(usd_column) if usd_column else F.lit(None).cast(USD)
-    return rows.agg(
-        *(F.lit(value).alias(name) for name, value in labels.items()),
-        F.count("*").alias("row_count"),
-        total.alias("usd_total"),
-    )

@@ -6,9 +6,10 @@ from tallyard.concurrency import concurrently, for_each
 from tallyard.forecast.bookings import BookingsForecast
 from tallyard.operators.frames import stacked
 from tallyard.periods import OutageWindows
-from tallyard.plans.build import StoredWarehouse, control_totals
 from tallyard.plans.forecast import read_forecast_summary, run_bookings_forecast
+from tallyard.plans.stored import StoredWarehouse, control_totals
 from tallyard.plans.study import read_study_summary, run_engagement_study
+from tallyard.sources.sql_catalog import Database
 from tallyard.sources.tables import Table
 
 # Each view's datasets, with the column whose sum is the dataset's control total.
@@ -31,7 +32,9 @@ _SUMMARY_READERS = {"engagement_study": read_study_summary, "bookings_forecast":
 _FROM_MARTS = sorted({name for datasets in VIEWS.values() for name in datasets} - _SUMMARY_READERS.keys())
 
 
-def publish_dashboard(warehouse: StoredWarehouse, windows: OutageWindows = OutageWindows()) -> DataFrame:
+def publish_dashboard(
+    warehouse: StoredWarehouse, windows: OutageWindows = OutageWindows(), database: str | None = None
+) -> DataFrame:
     """Build the marts that the dashboard shows, run the study and the forecast, then publish.
 
     The forecast reads no mart, so it runs alongside the first two steps. Nothing is published
@@ -45,22 +48,27 @@ def publish_dashboard(warehouse: StoredWarehouse, windows: OutageWindows = Outag
         run_engagement_study(spark, warehouse, f"{folder}/engagement_study", windows)
 
     concurrently(spark, marts_then_study, lambda: run_bookings_forecast(spark, forecast, f"{folder}/bookings_forecast"))
-    return publish_datasets(warehouse)
+    return publish_datasets(warehouse, database)
 
 
-def publish_datasets(warehouse: StoredWarehouse) -> DataFrame:
+def publish_datasets(warehouse: StoredWarehouse, database: str | None = None) -> DataFrame:
     """Publish from the stored marts and the two stored summaries.
 
-    Each dataset becomes a table below `<folder>/dashboard` and a SQL view of its name. Returns the
-    control totals of each view's datasets, measured on those tables.
+    Each dataset becomes a table below `<folder>/dashboard` and a SQL view of its name, in this
+    session and in the `database`, if one is given. Returns the control totals of each view's
+    datasets, measured on those tables.
     """
     spark, folder = warehouse.spark, warehouse.folder
     summaries = {name: read(spark, f"{folder}/{name}") for name, read in _SUMMARY_READERS.items()}
     frames = warehouse.obtain(_FROM_MARTS) | summaries
+    lasting = Database(spark, database) if database else None
 
     def publish(name: str) -> DataFrame:
-        rows = Table(spark, f"{folder}/dashboard/{name}").replace(frames[name])
+        table = Table(spark, f"{folder}/dashboard/{name}")
+        rows = table.replace(frames[name])
         rows.createOrReplaceTempView(name)
+        if lasting:
+            lasting.publish(name, table.current_folders(), rows.schema)
         return rows
 
     published = for_each(spark, frames, publish)

@@ -1,10 +1,9 @@
 """The load jobs: from delivered text to typed raw tables, with a log and a list of refusals.
 
 Each job writes its tables below one folder, replacing those of an earlier run, and returns them by
-name. With `resume`, a load whose tables are all there is read instead of done again.
+name.
 """
 
-from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
@@ -52,33 +51,42 @@ class Deliveries(NamedTuple):
         return cls(*concurrently(spark, *readers))
 
 
-def load_csv_exports(spark: SparkSession, exports: CsvExports, folder: str, resume: bool = False) -> Loaded:
-    """Write one raw table per CSV source, and `csv_file_log`."""
+def load_csv_exports(spark: SparkSession, exports: CsvExports, folder: str) -> Loaded:
+    """Write the `csv_tables`."""
+    return _store(spark, folder, csv_tables(exports))
 
-    def frames() -> list[DataFrame]:
-        return [*map(exports.records, CSV_SOURCES), stamped(csv_log(exports))]
 
-    return _store(spark, folder, [*CSV_SOURCES, "csv_file_log"], frames, resume)
+def load_usage_log(spark: SparkSession, usage: UsageLog, folder: str) -> Loaded:
+    """Write the `usage_tables`."""
+    return _store(spark, folder, usage_tables(usage))
 
 
-def load_usage_log(spark: SparkSession, usage: UsageLog, folder: str, resume: bool = False) -> Loaded:
-    """Write `product_usage_events`, `refused_usage_lines` and `usage_file_log`."""
+def load_health_pull(spark: SparkSession, pull: HealthPull, folder: str) -> Loaded:
+    """Write the `health_tables`."""
+    return _store(spark, folder, health_tables(pull))
 
-    def frames() -> list[DataFrame]:
-        return [usage.events, usage.bad_lines, stamped(usage_file_log(usage))]
 
-    names = ["product_usage_events", "refused_usage_lines", "usage_file_log"]
-    return _store(spark, folder, names, frames, resume)
+def csv_tables(exports: CsvExports) -> Loaded:
+    """The records of each CSV source, and `csv_file_log`."""
+    return {source: exports.records(source) for source in CSV_SOURCES} | {"csv_file_log": stamped(csv_log(exports))}
 
 
-def load_health_pull(spark: SparkSession, pull: HealthPull, folder: str, resume: bool = False) -> Loaded:
-    """Write `cs_health_snapshots`, `failed_health_walks` and `health_request_log`."""
+def usage_tables(usage: UsageLog) -> Loaded:
+    """The events of the sound files, the lines for which others are refused, and the log."""
+    return {
+        "product_usage_events": usage.events,
+        "refused_usage_lines": usage.bad_lines,
+        "usage_file_log": stamped(usage_file_log(usage)),
+    }
 
-    def frames() -> list[DataFrame]:
-        return [pull.snapshots, pull.failed_walks, stamped(request_log(pull))]
 
-    names = ["cs_health_snapshots", "failed_health_walks", "health_request_log"]
-    return _store(spark, folder, names, frames, resume)
+def health_tables(pull: HealthPull) -> Loaded:
+    """The snapshots of the sound walks, the walks that failed, and the log."""
+    return {
+        "cs_health_snapshots": pull.snapshots,
+        "failed_health_walks": pull.failed_walks,
+        "health_request_log": stamped(request_log(pull)),
+    }
 
 
 def stamped(log: DataFrame) -> DataFrame:
@@ -86,11 +94,5 @@ def stamped(log: DataFrame) -> DataFrame:
     return log.withColumn("ingested_at_utc", F.lit(datetime.now(UTC)))
 
 
-def _store(
-    spark: SparkSession, folder: str, names: Sequence[str], frames: Callable[[], list[DataFrame]], resume: bool
-) -> Loaded:
-    tables = {name: Table(spark, f"{folder}/{name}") for name in names}
-    if resume and all(table.exists() for table in tables.values()):
-        return for_each(spark, names, lambda name: tables[name].read())
-    rows = dict(zip(names, frames(), strict=True))
-    return for_each(spark, names, lambda name: tables[name].replace(rows[name]))
+def _store(spark: SparkSession, folder: str, tables: Loaded) -> Loaded:
+    return for_each(spark, tables, lambda name: Table(spark, f"{folder}/{name}").replace(tables[name]))

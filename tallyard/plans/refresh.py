@@ -1,34 +1,50 @@
-"""The nightly run: load what was delivered, merge it into the raw tables, rebuild the warehouse.
+"""The nightly run: load what is new in an inbox, merge it into the raw tables, update the warehouse.
 
-    <folder>/deliveries/<fingerprint>    each delivery as it was loaded
-    <folder>/raw                         the sources with all deliveries so far, and the log
+    <folder>/ledger/<kind>          one row for each file or walk applied, and for those last begun
+    <folder>/deliveries/<label>     the log and the refusals of what one night found new
+    <folder>/raw                    the sources with all deliveries so far, and the whole log
 
-A delivery is known by a fingerprint of its content, and every write that applies it carries that
-as its label. A run that is repeated, or resumed after a stop, skips whatever is already there.
-Give each night only its new files: mixed with older ones, they make a delivery not seen before.
+Only what the ledger lacks is parsed, so the inbox may keep its old files. A night's new files are
+first written down under a label, and every write that applies them carries it. A run that follows a
+stop can therefore tell how far that got, whatever has arrived in the meantime.
 """
 
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.concurrency import concurrently, for_each
+from tallyard.concurrency import for_each
+from tallyard.functions.logic import content_hash
 from tallyard.operators.ordering import with_rank
 from tallyard.periods import REPORTING_DATE, Calendar
 from tallyard.plans import loads
-from tallyard.plans.build import Build, StoredWarehouse, rebuild
-from tallyard.sources.schemas import LANDED_SOURCES
+from tallyard.plans.build import Build, rebuild
+from tallyard.plans.stored import StoredWarehouse
+from tallyard.scratch import materialize_measuring
+from tallyard.sources.ingestion_log import HEALTH_API
+from tallyard.sources.schemas import CSV_SOURCES, LANDED_SOURCES
 from tallyard.sources.tables import Table
 from tallyard.transforms.merging import apply_exports, before_any_export, mergeable, trimmed_key
 from tallyard.transforms.staging import ARRIVAL_ORDER
 from tallyard.vocabulary import INTERNAL_DOMAINS
 
-# The sources that keep every delivery of a record, and the order in which new records arrived.
-_APPENDED_IN_ORDER = {
-    "product_usage_events": ["line_id"],
-    "cs_health_snapshots": ["walk_id", "arrival_no"],
+
+class _Kind(NamedTuple):
+    """A kind of delivery: how it becomes tables, which of those is its log, and which are sources."""
+
+    tables_of: Callable[..., loads.Loaded]
+    log: str
+    sources: Collection[str]
+
+
+# By the fields of `Deliveries`.
+_KINDS = {
+    "exports": _Kind(loads.csv_tables, "csv_file_log", CSV_SOURCES),
+    "usage": _Kind(loads.usage_tables, "usage_file_log", ["product_usage_events"]),
+    "pull": _Kind(loads.health_tables, "health_request_log", ["cs_health_snapshots"]),
 }
 
 
@@ -40,45 +56,74 @@ def refresh_warehouse(
     as_of: date = REPORTING_DATE,
     internal_domains: Collection[str] = INTERNAL_DOMAINS,
 ) -> Build:
-    """Apply the deliveries and rebuild. `landed` is read only to start a raw table that is missing."""
-
-    def apply(load: Callable[..., loads.Loaded], delivery: loads.Delivery) -> tuple[str, loads.Loaded]:
-        label = fingerprint(delivery.delivered)
-        loaded = load(spark, delivery, f"{folder}/deliveries/{label}", resume=True)
+    """Apply the new deliveries and update all layers. `landed` is read only to start a missing raw table."""
+    sources = apply_deliveries(spark, landed, deliveries, folder)
+    options = {"calendar": Calendar(as_of), "internal_domains": internal_domains}
+    return rebuild(StoredWarehouse(spark, folder, sources, events_only_grow=True, **options))
+
+
+def apply_deliveries(
+    spark: SparkSession, landed: Mapping[str, DataFrame], deliveries: loads.Deliveries, folder: str
+) -> dict[str, DataFrame]:
+    """Merge each file and walk that is not yet applied into the raw tables, and return those as sources."""
+    intakes = {name: _Intake(spark, folder, name) for name in _KINDS}
+    log = Table(spark, f"{folder}/raw/ingestion_log")
+    for intake in intakes.values():
+        intake.settle(log)
+    merged = for_each(spark, intakes, lambda name: intakes[name].apply(getattr(deliveries, name), landed))
+    for intake in intakes.values():
+        intake.settle(log)
+    requests = log.read().where(F.col("source_name") == HEALTH_API)
+    return {name: rows for tables in merged.values() for name, rows in tables.items()} | {"health_request_log": requests}
+
+
+class _Intake:
+    """The way of one kind of delivery into its raw tables."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
+        self._spark, self._folder, self._kind = spark, folder, _KINDS[name]
+        self._ledger = Table(spark, f"{folder}/ledger/{name}/applied")
+        self._intent = Table(spark, f"{folder}/ledger/{name}/begun")
+        self._raw = {source: Table(spark, f"{folder}/raw/{source}") for source in self._kind.sources}
+
+    def apply(self, delivery: loads.Delivery, landed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Merge what the ledger lacks, enter it there, and return the raw tables."""
+        units = delivery.units()
+        if self._ledger.exists():
+            units = units.join(self._ledger.read(units.schema), units.columns, "left_anti")
+        units, found = materialize_measuring(units, count=F.count("*"), label=content_hash(*units.columns))
+        if not found["count"] and self._ledger.exists():
+            return for_each(self._spark, self._raw, lambda source: self._raw[source].read())
+
+        label, tables = found["label"], self._kind.tables_of(delivery.only(units))
+        if self._intent.last_label() != label:
+            notes = tables.keys() - self._raw.keys()
+            for_each(self._spark, notes, lambda name: self._note(label, name).replace(tables[name]))
+            self._intent.replace(units, label)
 
         def merge(source: str) -> DataFrame:
-            table = Table(spark, f"{folder}/raw/{source}")
-            if table.holds(label):
-                return table.read()
-            step = _append if source in _APPENDED_IN_ORDER else _upsert
-            return step(table, source, landed, loaded[source], label)
-
-        return label, loaded | for_each(spark, loaded.keys() & LANDED_SOURCES.keys(), merge)
-
-    applied = concurrently(
-        spark,
-        lambda: apply(loads.load_csv_exports, deliveries.exports),
-        lambda: apply(loads.load_usage_log, deliveries.usage),
-        lambda: apply(loads.load_health_pull, deliveries.pull),
-    )
+            table, step = self._raw[source], _upsert if source in CSV_SOURCES else _append
+            return table.read() if table.holds(label) else step(table, source, landed, tables[source], label)
 
-    def extend_log() -> None:
-        log = Table(spark, f"{folder}/raw/ingestion_log")
-        for (label, tables), name in zip(applied, loads.LOGS, strict=True):
-            if not log.holds(label):
-                log.append(tables[name], label)
+        merged = for_each(self._spark, self._raw, merge)
+        self._ledger.append(units, label)
+        return merged
 
-    sources = {name: rows for _, tables in applied for name, rows in tables.items()}
-    warehouse = StoredWarehouse(spark, folder, sources, calendar=Calendar(as_of), internal_domains=internal_domains)
-    _, build = concurrently(spark, extend_log, lambda: rebuild(warehouse))
-    return build
+    def settle(self, log: Table) -> None:
+        """Complete the ledger and the log for the last delivery that was begun, if it was merged.
 
+        Upserts that were stopped half-way need no such care: applying them again changes nothing.
+        """
+        label = self._intent.last_label()
+        if not label or log.holds(label):
+            return
+        if not self._ledger.holds(label) and all(table.holds(label) for table in self._raw.values()):
+            self._ledger.append(self._intent.read(), label)
+        if self._ledger.holds(label):
+            log.append(self._note(label, self._kind.log).read(), label)
 
-def fingerprint(rows: DataFrame) -> str:
-    """A short digest of a frame's columns and rows that does not depend on the order of the rows."""
-    row_hashes = F.sum(F.xxhash64(*rows.columns).cast("decimal(28,0)"))
-    digest = F.sha2(F.concat_ws(" ", F.lit(rows.columns), F.count("*"), row_hashes), 256)
-    return rows.agg(digest).first()[0][:20]
+    def _note(self, label: str, name: str) -> Table:
+        return Table(self._spark, f"{self._folder}/deliveries/{label}/{name}")
 
 
 def _upsert(table: Table, source: str, landed: Mapping[str, DataFrame], records: DataFrame, label: str) -> DataFrame:
@@ -89,10 +134,14 @@ def _upsert(table: Table, source: str, landed: Mapping[str, DataFrame], records:
 
 
 def _append(table: Table, source: str, landed: Mapping[str, DataFrame], records: DataFrame, label: str) -> DataFrame:
+    """Arrival order may have gaps, so events keep their line numbers, shifted past all earlier arrivals."""
     schema = LANDED_SOURCES[source]
     if not table.exists():
         table.replace(landed[source].withColumns(trimmed_key(source)))
+    records = mergeable(records, source)
+    if "line_id" not in records.columns:
+        records = with_rank(records, ["walk_id", "arrival_no"], "line_id")
     last_arrival = table.read(schema).agg(F.max(ARRIVAL_ORDER)).first()[0] or 0
-    numbered = with_rank(mergeable(records, source), _APPENDED_IN_ORDER[source], ARRIVAL_ORDER)
-    table.append(numbered.withColumn(ARRIVAL_ORDER, F.col(ARRIVAL_ORDER) + last_arrival).select(schema.names), label)
+    shift = last_arrival + 1 - (records.agg(F.min("line_id")).first()[0] or 0)
+    table.append(records.withColumn(ARRIVAL_ORDER, F.col("line_id") + shift).select(schema.names), label)
     return table.read(schema)

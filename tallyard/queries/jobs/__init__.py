@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.forecast.bookings import BookingsForecast
 from tallyard.operators.frames import in_doubles
-from tallyard.plans.build import StoredWarehouse, build_warehouse
+from tallyard.plans.build import build_warehouse
 from tallyard.plans.dashboard import publish_dashboard
 from tallyard.plans.exports import export_reports, exported_records
 from tallyard.plans.forecast import run_bookings_forecast
 from tallyard.plans.loads import Deliveries
 from tallyard.plans.refresh import refresh_warehouse
+from tallyard.plans.stored import StoredWarehouse
 from tallyard.plans.study import run_engagement_study
 from tallyard.plans.warehouse import Warehouse
 from tallyard.scratch import scratch_folder
@@ -39,7 +40,7 @@ def report_exports(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def engagement_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Size the telemetry outage, the lasting change in usage, and the accounts really at risk."""
-    warehouse = Warehouse.over(spark, data_dir, reuse=["clean_usage_events"])
+    warehouse = Warehouse.over(spark, data_dir, reuse=["event_activity"])
     return run_engagement_study(spark, warehouse, output_dir or scratch_folder(spark, "study"))
 
 

@@ -10,14 +10,14 @@ from pyspark.sql.types import DecimalType
 from tallyard.concurrency import computed_once
 from tallyard.functions.csv_text import ends_in_quotes, split_fields, split_records
 from tallyard.functions.dates import utc_day
-from tallyard.functions.logic import is_true, translate
+from tallyard.functions.logic import content_hash, is_true, translate
 from tallyard.functions.parsing import parse_cell, parse_day, parse_decimal
-from tallyard.operators.frames import spread_if_compact, stacked
+from tallyard.operators.frames import broadcast_if_small, spread_if_compact, stacked
 from tallyard.operators.lookups import look_up
 from tallyard.scratch import materialize
 from tallyard.sources.csv_records import records_of_lines
 from tallyard.sources.schemas import CSV_SOURCES
-from tallyard.sources.text_files import read_lines
+from tallyard.sources.text_files import TextFiles, with_line_ids
 
 # How the name of an exported file starts, and the source that it then belongs to.
 FILE_PREFIXES = {"crm_opportunity_stage_history": "crm_stage_history"} | {name: name for name in CSV_SOURCES}
@@ -32,39 +32,50 @@ _CELLS = [f"cell_{n}" for n in range(max(map(len, CSV_SOURCES.values())))]
 class CsvExports:
     """A delivery of CSV files, parsed once. Make one with `from_documents` or `from_folder`."""
 
-    def __init__(self, delivered: DataFrame, records: DataFrame) -> None:
-        self.delivered = delivered
-        self._records = records
+    def __init__(self, documents: DataFrame, large_files: DataFrame | None = None) -> None:
+        """Take the files that are read whole, and the lines of any others, each with the file's `edition`."""
+        self._documents, self._large_files = documents, large_files
 
     @classmethod
     def from_documents(cls, files: DataFrame) -> "CsvExports":
         """Files that are rows of `file_name`, `source_name`, `exported_on` and `content`."""
-        is_large = F.octet_length("content") > LARGE_FILE_BYTES
-        ordinary = _records_of_documents(spread_if_compact(files.where(~is_large)))
-        # One task has to cut a large file into records, but all tasks then share the work on them.
-        large = _records_of_documents(files.where(is_large)).hint("rebalance", "file_name", "record_no")
-        return cls(files, ordinary.unionByName(large))
+        return cls(files.withColumn("edition", F.col("exported_on").cast("string")))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "CsvExports":
         """The UTF-8 `.csv` files below a folder, of any size.
 
         A file's name starts with its source. It counts as exported on the YYYY-MM-DD in its path,
-        or else on the day it was last changed.
+        or else at the time it was last changed.
         """
-        lines = read_lines(spark, folder, "*.csv")
+        files = TextFiles(spark, folder, "*.csv")
         prefix = F.regexp_extract("file_name", f"(?:^|/)({'|'.join(FILE_PREFIXES)})[^/]*$", 1)
         dated = parse_day(F.regexp_extract("file_name", r"\d{4}-\d{2}-\d{2}", 0))
-        files = lines.groupBy("file_name").agg(
-            translate(prefix, FILE_PREFIXES).alias("source_name"),
-            F.coalesce(dated, utc_day(F.max("modified_at"))).alias("exported_on"),
+        described = {
+            "source_name": translate(prefix, FILE_PREFIXES),
+            "exported_on": F.coalesce(dated, utc_day(F.col("modified_at"))),
+            "edition": F.coalesce(dated.cast("string"), F.unix_millis("modified_at").cast("string")),
+        }
+        large = files.lines(larger_than=LARGE_FILE_BYTES).withColumns(described)
+        return cls(files.documents(up_to=LARGE_FILE_BYTES).withColumns(described), None if large.isEmpty() else large)
+
+    def units(self) -> DataFrame:
+        """One row per file, by which it is known again: `file_name`, `edition` and `content_hash`.
+
+        The edition makes a later export a new one even if it says the same as an earlier one.
+        """
+        texts = [self._documents]
+        if self._large_files is not None:
+            texts.append(self._large_files.withColumnRenamed("line_text", "content"))
+        return stacked(texts).fillna("", "edition").groupBy("file_name", "edition").agg(content_hash("content"))
+
+    def only(self, units: DataFrame) -> "CsvExports":
+        """The delivery of only some of the `units`."""
+        names, large = units.select("file_name"), self._large_files
+        return CsvExports(
+            self._documents.join(broadcast_if_small(names), "file_name", "left_semi"),
+            None if large is None else look_up(large, names, "file_name", "left_semi", row_id="line_text"),
         )
-        records = materialize(records_of_lines(lines))
-        first_records = files.join(records.where("record_no = 0"), "file_name", "left")
-        headers = materialize(_bind_header(first_records, F.col("text")))
-        bindings = headers.drop("record_no", "text")
-        data = look_up(records.where("record_no > 0"), bindings, "file_name", "inner", row_id="record_no")
-        return cls(lines.drop("modified_at"), stacked([headers, data]))
 
     @computed_once
     def files(self) -> DataFrame:
@@ -95,11 +106,20 @@ class CsvExports:
             .select("file_name", "record_no", "exported_on", *typed)
         )
 
+    def _records(self) -> DataFrame:
+        is_large = F.octet_length("content") > LARGE_FILE_BYTES
+        records = [
+            _records_of_documents(spread_if_compact(self._documents.where(~is_large))),
+            # One task has to cut a large document into records, but all tasks then share the work on them.
+            _records_of_documents(self._documents.where(is_large)).hint("rebalance", "file_name", "record_no"),
+        ]
+        return stacked(records if self._large_files is None else [*records, _records_of_large_files(self._large_files)])
+
     @computed_once
     def _cells(self) -> DataFrame:
         """Every record's text by column, and what is wrong with it. The header is record 0."""
         text = F.col("text")
-        cells = self._records.withColumn("fields", split_fields(text)).select(
+        cells = self._records().withColumn("fields", split_fields(text)).select(
             *_FILE_COLUMNS,
             F.coalesce("record_no", F.lit(0)).cast("long").alias("record_no"),
             "bad_header",
@@ -115,6 +135,15 @@ def _records_of_documents(files: DataFrame) -> DataFrame:
     return bound.select("*", F.posexplode_outer("records").alias("record_no", "text")).drop("records")
 
 
+def _records_of_large_files(lines: DataFrame) -> DataFrame:
+    lines = with_line_ids(lines)
+    records = materialize(records_of_lines(lines))
+    first_records = lines.select(_FILE_COLUMNS).distinct().join(records.where("record_no = 0"), "file_name", "left")
+    headers = materialize(_bind_header(first_records, F.col("text")))
+    bindings = headers.drop("record_no", "text")
+    return stacked([headers, look_up(records.where("record_no > 0"), bindings, "file_name", "inner", row_id="record_no")])
+
+
 def _bind_header(files: DataFrame, header_text: Column) -> DataFrame:
     """Add the header's `width`, the `positions` in it of the source's columns, and `bad_header`."""
     known = translate(F.col("source_name"), {name: schema.names for name, schema in CSV_SOURCES.items()})

@@ -18,11 +18,15 @@ class Folder:
         """The folder's path from the root of its file system, without scheme or host."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The folder's whole address, which holds from any working directory."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.file_system.exists(self.hadoop_path):
             return []
-        # Joined in the JVM: a stream's table has very many entries, and each call across is slow.
+        # Joined in the JVM: each call across is slow.
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self.file_system.listStatus(self.hadoop_path))
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString(_SEPARATOR)
         return [path.rpartition("/")[2] for path in listing.split(_SEPARATOR) if path]
@@ -35,6 +39,22 @@ class Folder:
         """Make the folder if it is missing."""
         self.file_system.mkdirs(self.hadoop_path)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file."""
+        stream = self.file_system.create(self.hadoop_path.suffix(f"/{name}"), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
+        stream = self.file_system.open(self.hadoop_path.suffix(f"/{name}"))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def move(self, name: str, destination: "Folder", new_name: str | None = None) -> None:
         """Move one entry into another folder of the same file system."""
         source = self.hadoop_path.suffix(f"/{name}")

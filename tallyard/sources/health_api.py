@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from tallyard.concurrency import computed_once
+from tallyard.functions.logic import content_hash
 from tallyard.functions.parsing import json_number, json_value, parse_day, parse_json_object
 from tallyard.operators.frames import spread_if_compact
+from tallyard.operators.lookups import look_up
 from tallyard.scratch import materialize, materialize_measuring
 from tallyard.sources.schemas import HEALTH_RECORD, TEXT, schema_of
-from tallyard.sources.text_files import read_documents
+from tallyard.sources.text_files import TextFiles
 
 FIRST_REQUEST = "cursor_01.json"
 MAX_REQUESTS = 100
@@ -24,8 +26,8 @@ _RESPONSES_PER_TASK = 1_000
 
 # One schema covers pages and error bodies. A variant field tells a JSON null from an absent key.
 _ANY = VariantType()
-_BODY = schema_of(page=_ANY, next_cursor=TEXT, results=_ANY, error=_ANY, status=TEXT, retry_url=TEXT)
-_RESULTS = ArrayType(schema_of(**dict.fromkeys(HEALTH_RECORD.names, _ANY))).simpleString()
+_BODY = schema_of(page=_ANY, next_cursor=TEXT, results=ArrayType(TEXT), error=_ANY, status=TEXT, retry_url=TEXT)
+_PAGE = schema_of(page=_ANY, results=ArrayType(schema_of(**dict.fromkeys(HEALTH_RECORD.names, _ANY))))
 
 
 class HealthPull:
@@ -33,7 +35,7 @@ class HealthPull:
 
     def __init__(self, responses: DataFrame, max_requests: int = MAX_REQUESTS) -> None:
         """Take one row of `walk_id`, `request` and `body` per stored response."""
-        self.delivered = responses
+        self._responses = responses
         self._max_requests = max_requests
 
     @classmethod
@@ -46,13 +48,22 @@ class HealthPull:
         subfolder = F.regexp_extract("file_name", "(?s)^(.*)/", 1)
         number = F.when(subfolder.rlike(r"\A[1-9]\d*\z"), subfolder.try_cast("long"))
         return cls(
-            read_documents(spark, folder, "*.json").select(
+            TextFiles(spark, folder, "*.json").documents().select(
                 F.when(subfolder == "", 0).otherwise(F.coalesce(number, F.xxhash64(subfolder))).alias("walk_id"),
                 F.substring_index("file_name", "/", -1).alias("request"),
                 F.col("content").alias("body"),
             )
         )
 
+    def units(self) -> DataFrame:
+        """One row per walk, by which it is known again: `walk_id` and `content_hash`."""
+        return self._responses.groupBy("walk_id").agg(content_hash("request", "body"))
+
+    def only(self, units: DataFrame) -> "HealthPull":
+        """The pull of only some of the `units`."""
+        chosen = look_up(self._responses, units.select("walk_id"), "walk_id", "left_semi", row_id="request")
+        return HealthPull(chosen, self._max_requests)
+
     @computed_once
     def requests(self) -> DataFrame:
         """Every request made, by `step`, with its walk's `outcome`: complete, broken or loop.
@@ -75,7 +86,7 @@ class HealthPull:
         envelope = F.struct("is_page", "status", "row_count", "detail", "next_request")
         reply = replies[F.col("request")]
         return materialize(
-            self._without_crowds(materialize(_read_replies(spread_if_compact(self.delivered))))
+            self._without_crowds(materialize(_read_replies(spread_if_compact(self._responses))))
             .groupBy("walk_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("request", envelope))).alias("replies"))
             .withColumn(
@@ -125,11 +136,12 @@ class HealthPull:
         fields["health_score"] = json_number(result["health_score"], "double")
         fields["open_tickets"] = json_number(result["open_tickets"], "int")
         return materialize(
-            spread_if_compact(self.delivered)
+            spread_if_compact(self._responses)
             .join(pages, ["walk_id", "request"])
-            .withColumn("body", parse_json_object(F.col("body"), _BODY))
+            .withColumn("body", parse_json_object(F.col("body"), _PAGE))
             .withColumn("source_page", json_value(F.col("body.page"), "int"))
-            .select("*", F.posexplode(json_value(F.col("body.results"), _RESULTS)).alias("index", "result"))
+            # A list with something that is no object may be read as null, and then gives one record without keys.
+            .select("*", F.posexplode_outer("body.results").alias("index", "result"))
             .select(
                 "walk_id",
                 (F.col("earlier_records") + F.col("index") + 1).alias("arrival_no"),
@@ -182,7 +194,7 @@ def _read_replies(responses: DataFrame) -> DataFrame:
     return (
         responses.withColumn("body", parse_json_object(body, _BODY))
         .withColumn("page", json_number(body["page"], "int"))
-        .withColumn("results", F.array_size(json_value(body["results"], "array<variant>")))
+        .withColumn("results", F.array_size(body["results"]))
         .withColumn("is_page", ~is_failure & F.isnotnull("page") & F.isnotnull("results"))
         .select(
             "walk_id",

@@ -8,6 +8,7 @@ once Spark has put its `_SUCCESS` marker there:
     account_360/000002-all/         the table's rows ...
     account_360/000003-add-night7/  ... plus these
     account_360/000004-all/         no marker yet, so ignored
+    account_360/_CURRENT            the current subfolders, one on each line, for any other reader
 
 Nothing is ever deleted. `superseded_folders` lists what a retention policy may expire.
 """
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from tallyard.sources.folders import Folder
 
 _WRITE_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>all|add)(?:-(?P<label>.+))?")
+CURRENT = "_CURRENT"
 
 
 class FileFormat(NamedTuple):
@@ -32,7 +34,8 @@ class FileFormat(NamedTuple):
     read_options: Mapping[str, str]
 
 
-PARQUET = FileFormat("parquet", {}, {})
+# The option lets one scan read several folders that are each partitioned.
+PARQUET = FileFormat("parquet", {}, {"ignoreInvalidPartitionPaths": "true"})
 
 
 class Table:
@@ -65,28 +68,22 @@ class Table:
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(self._labelled_folders(label))
+        return any(write["label"] == label and self._is_finished(write) for write in self._newest_first())
+
+    def last_label(self) -> str | None:
+        """The label of the last write that has finished, if there is one and it has any."""
+        return next((write["label"] for write in self._newest_first() if self._is_finished(write)), None)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as it is now; later writes do not affect the frame."""
         folders = self.current_folders()
         if not folders:
             raise FileNotFoundError(f"No finished write under {self.path}")
-        return self._load(folders, schema)
-
-    def read_labelled(self, label: str, schema: StructType) -> DataFrame:
-        """The rows that were written under a label which the table holds."""
-        return self._load(self._labelled_folders(label), schema)
-
-    def read_or_empty(self, schema: StructType) -> DataFrame:
-        """Like `read`, with no rows before the first write."""
-        return self.read(schema) if self.exists() else self.spark.createDataFrame([], schema)
+        return self.read_folders(folders, schema)
 
-    def read_stream(self, schema: StructType) -> DataFrame:
-        """The rows of an append-only table as they are added, each at least once."""
-        self._folder.create()
-        options = {**self._format.read_options, "recursiveFileLookup": "true"}
-        return self.spark.readStream.load(self.path, self._format.name, schema, **options)
+    def read_folders(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The table as it was when these were its `current_folders`."""
+        return self.spark.read.load(list(folders), self._format.name, schema, **self._format.read_options)
 
     def current_folders(self) -> list[str]:
         """The subfolders that hold the table's rows, oldest first."""
@@ -108,14 +105,9 @@ class Table:
         folder = f"{self.path}/{number:06d}-{kind}" + (f"-{label}" if label else "")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self._format.name, partitionBy=self._partition_by, **self._format.write_options)
-        return self._load([folder], rows.schema)
-
-    def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
-        return self.spark.read.load(folders, self._format.name, schema, **self._format.read_options)
-
-    def _labelled_folders(self, label: str) -> list[str]:
-        labelled = (write for write in self._newest_first() if write["label"] == label)
-        return [f"{self.path}/{write.string}" for write in labelled if self._is_finished(write)]
+        current = [folder] if kind == "all" else self.current_folders()
+        self._folder.write_text(CURRENT, "".join(f"{path.rpartition('/')[2]}\n" for path in current))
+        return self.read_folders([folder], rows.schema)
 
     def _newest_first(self) -> list[re.Match]:
         writes = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))

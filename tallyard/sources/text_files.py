@@ -1,38 +1,59 @@
 """Reading folders of text files so that every line knows its file and its place."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.frames import spread_if_compact
-from tallyard.operators.ordering import with_position
+from tallyard.operators.frames import stacked
+from tallyard.operators.ordering import with_position, with_reading_order
 from tallyard.sources.folders import Folder
 
 
-def read_lines(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    """`line_id`, `file_name`, `modified_at` and `line_text` of the files below a folder.
-
-    Lines end at LF, and `line_id` counts them from 1 through the files in name order. Large plain
-    files are read by many tasks; a gzip file can only be read by one.
-    """
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=glob, recursiveFileLookup=True)
-    blocks = lines.select(
-        _path_below(spark, folder).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("line_text"),
-    )
-    numbered = with_position(blocks, ["file_name", "block_start"], "line_id")
-    return spread_if_compact(numbered.select("line_id", "file_name", "modified_at", "line_text"), read_from=lines)
-
-
-def read_documents(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    """`file_name` and whole `content` of the small files below a folder."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
-    return files.select(_path_below(spark, folder).alias("file_name"), F.col("value").alias("content"))
-
-
-def _path_below(spark: SparkSession, folder: str) -> Column:
-    """The path of a row's file relative to the folder. Spark gives it as a whole, encoded URI."""
-    encoded = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(Folder(spark, folder).absolute_path().rstrip("/")) + 2))
+class TextFiles:
+    """The UTF-8 files below a folder whose names match a glob. A `file_name` is the path below the folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, glob: str) -> None:
+        self._spark = spark
+        self._options = {"path": folder, "pathGlobFilter": glob, "recursiveFileLookup": True}
+        self._root = Folder(spark, folder).absolute_path().rstrip("/")
+        self._whole = spark.read.load(format="binaryFile", **self._options)
+
+    def names(self) -> DataFrame:
+        """The `file_name` of every file. It comes from Spark's listing, because scans skip empty files."""
+        listed = self._spark.createDataFrame(pa.table({"path": pa.array(self._whole.inputFiles(), pa.string())}))
+        return listed.select(self._file_name("path"))
+
+    def documents(self, up_to: int | None = None) -> DataFrame:
+        """`file_name`, `modified_at` and whole `content` of all files, or of those of `up_to` so many bytes."""
+        name = self._file_name("_metadata.file_path")
+        chosen = self._whole if up_to is None else self._whole.where(F.col("length") <= up_to)
+        without_byte_order_mark = F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
+        filled = chosen.select(name, F.col("modificationTime").alias("modified_at"), without_byte_order_mark.alias("content"))
+        empty = self.names().join(self._whole.select(name), "file_name", "left_anti")
+        return stacked([filled, empty.withColumn("content", F.lit(""))])
+
+    def lines(self, larger_than: int = 0) -> DataFrame:
+        """`file_name`, `modified_at` and `line_text` of the files of more than so many bytes, for `with_line_ids`.
+
+        Lines end at LF. Large plain files are read by many tasks; a gzip file can only be read by one.
+        """
+        lines = self._spark.read.load(format="text", lineSep="\n", **self._options)
+        return with_reading_order(
+            lines.where(F.col("_metadata.file_size") > larger_than).select(
+                self._file_name("_metadata.file_path"),
+                F.col("_metadata.file_block_start").alias("block_start"),
+                F.col("_metadata.file_modification_time").alias("modified_at"),
+                F.col("value").alias("line_text"),
+            )
+        )
+
+    def _file_name(self, uri: str) -> Column:
+        """Spark gives paths as whole, encoded URIs."""
+        encoded = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.lit(len(self._root) + 2)).alias("file_name")
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Store the lines of whole files, parsed or not, and count them from 1 through the files in name order."""
+    return with_position(lines, ["file_name", "block_start"], "line_id").drop("block_start")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.concurrency import computed_once
-from tallyard.functions.parsing import parse_instant, parse_json_object
-from tallyard.operators.frames import spread_if_compact
+from tallyard.functions.logic import content_hash
+from tallyard.functions.parsing import parse_instant, parse_json_object, with_numbers_quoted
+from tallyard.operators.frames import spread_if_compact, stacked
 from tallyard.operators.lookups import look_up
 from tallyard.scratch import materialize
 from tallyard.sources.schemas import EVENT, TEXT, schema_of
-from tallyard.sources.text_files import read_lines
+from tallyard.sources.text_files import TextFiles, with_line_ids
 
 LANDED = "landed"
 _EVENT_AS_TEXT = schema_of(**dict.fromkeys(EVENT.names, TEXT))
@@ -29,11 +30,10 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     landed = F.col("status") == LANDED
     fields = {name: event[name] for name in EVENT.names} | {"event_ts": parse_instant(event["event_ts"])}
     return (
-        lines.withColumn("event", parse_json_object(text, _EVENT_AS_TEXT))
+        lines.withColumn("event", parse_json_object(with_numbers_quoted(text), _EVENT_AS_TEXT))
         .withColumn("status", status)
         .select(
-            "line_id",
-            "file_name",
+            *lines.drop("line_text").columns,
             "status",
             *(F.when(landed, value).alias(name) for name, value in fields.items()),
             F.when(~landed, text).alias("line_text"),
@@ -44,22 +44,34 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 class UsageLog:
     """A delivery of event files, parsed once. One bad line refuses its whole file."""
 
-    def __init__(self, lines: DataFrame) -> None:
-        """Take rows of `line_id`, the arrival order, with `file_name` and `line_text`."""
-        self.delivered = lines.select("line_id", "file_name", "line_text")
+    def __init__(self, lines: DataFrame, names: DataFrame | None = None, chosen: DataFrame | None = None) -> None:
+        """Take rows of `line_id`, the arrival order, with `file_name` and `line_text`.
+
+        `names` lists all files, since an empty one has no line. If some are `chosen`, only those are read.
+        """
+        self._lines, self._names, self._chosen = lines, names, chosen
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "UsageLog":
         """The `.jsonl` and `.jsonl.gz` files below a folder, as arriving in name order."""
-        return cls(read_lines(spark, folder, "*.{jsonl,jsonl.gz}"))
+        files = TextFiles(spark, folder, "*.{jsonl,jsonl.gz}")
+        return cls(files.lines(), files.names())
+
+    def units(self) -> DataFrame:
+        """One row per file, by which it is known again: `file_name` and `content_hash`."""
+        return self._with_empty_files(self._lines).groupBy("file_name").agg(content_hash("line_text"))
+
+    def only(self, units: DataFrame) -> "UsageLog":
+        """The delivery of only some of the `units`."""
+        names = units.select("file_name")
+        return UsageLog(self._lines, names, chosen=names)
 
     @computed_once
     def files(self) -> DataFrame:
         """One row per file, with its number of `lines` and of `bad_lines`."""
+        by_file = self._with_empty_files(self._judged).groupBy("file_name")
         return materialize(
-            self._judged.groupBy("file_name").agg(
-                F.count("*").alias("lines"), F.count_if(F.col("status") != LANDED).alias("bad_lines")
-            )
+            by_file.agg(F.count("status").alias("lines"), F.count_if(F.col("status") != LANDED).alias("bad_lines"))
         )
 
     @property
@@ -77,4 +89,12 @@ class UsageLog:
 
     @computed_once
     def _judged(self) -> DataFrame:
-        return materialize(judge_lines(spread_if_compact(self.delivered)))
+        """The only copy of the lines that is made. Those of a folder get their `line_id` from it."""
+        lines = self._lines
+        if self._chosen is not None:
+            lines = look_up(lines, self._chosen, "file_name", "left_semi", row_id="line_text")
+        judged = judge_lines(spread_if_compact(lines, read_from=self._lines))
+        return materialize(judged) if "line_id" in judged.columns else with_line_ids(judged)
+
+    def _with_empty_files(self, lines: DataFrame) -> DataFrame:
+        return lines if self._names is None else stacked([lines, self._names])

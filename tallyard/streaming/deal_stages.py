@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.dates import is_after_day
 from tallyard.sources.schemas import COUNT, INSTANT, TEXT, schema_of
-from tallyard.sources.tables import Table
 from tallyard.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, UpsertSink, start_query
 from tallyard.transforms.deals import first_close, last_move
 from tallyard.transforms.staging import clean_stage_history
@@ -30,7 +29,7 @@ class DealStages:
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date) -> None:
-        self._sink = UpsertSink(Table(spark, f"{folder}/deal_stages"), _DEAL_STAGE, ["opportunity_id"])
+        self._sink = UpsertSink(spark, f"{folder}/deal_stages", _DEAL_STAGE, ["opportunity_id"])
         self._checkpoint = f"{folder}/checkpoints/deal_stages"
         self._as_of = as_of
 

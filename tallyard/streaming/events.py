@@ -10,9 +10,9 @@ from pyspark.sql.types import IntegerType, StructType
 
 from tallyard.functions.logic import sum_or_zero
 from tallyard.operators.frames import stacked
+from tallyard.sources.folders import Folder
 from tallyard.sources.schemas import COUNT, DAY, EVENT, TEXT, schema_of
-from tallyard.sources.tables import Table
-from tallyard.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, UpsertSink, append_once, start_query
+from tallyard.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, UpsertSink, append_once, read_or_empty, start_query
 from tallyard.transforms.staging import ARRIVAL_ORDER, tidy_usage_events
 from tallyard.transforms.usage import DAILY_DISTINCTS, MONTHLY_DISTINCTS, with_event_periods
 
@@ -22,7 +22,8 @@ class RunningCounts:
 
     Each batch of new events is first reduced to its sightings, one per group and distinct value, so
     that a busy account sends one row on and not millions. The query remembers each sighting as a
-    state entry of its own, which never grows, and adds the first one to its group's count.
+    state entry of its own, which never grows, and adds the first one to its group's count. A batch
+    may therefore be queued twice. Counted files move on to an archive, so the queue stays short.
     """
 
     def __init__(
@@ -32,9 +33,10 @@ class RunningCounts:
         self._distincts = distincts
         self._measures = ["event_count", *distincts]
         self._sighting = StructType([*keys, *schema_of(measure=IntegerType(), value=TEXT, weight=COUNT)])
-        self._sightings = Table(spark, f"{folder}/sightings/{name}")
+        self._spark = spark
+        self._queue, self._archive = (f"{folder}/sightings/{name}/{part}" for part in ("queued", "counted"))
         counts = StructType([*keys, *schema_of(**dict.fromkeys(self._measures, COUNT))])
-        self._sink = UpsertSink(Table(spark, f"{folder}/{name}"), counts, self._keys)
+        self._sink = UpsertSink(spark, f"{folder}/{name}", counts, self._keys)
         self._checkpoint = f"{folder}/checkpoints/{name}"
 
     @classmethod
@@ -61,7 +63,7 @@ class RunningCounts:
             .groupBy(*self._keys, "measure", "value")
             .agg(F.when(F.col("measure") == 0, F.count("*")).otherwise(1).alias("weight"))
         )
-        append_once(self._sightings, sightings, batch_id)
+        sightings.write.parquet(self._queue, mode="append")
 
     def start(self, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start, or resume, counting what is queued."""
@@ -69,7 +71,9 @@ class RunningCounts:
             sum_or_zero(F.when(F.col("measure") == n, F.col("weight"))).alias(name)
             for n, name in enumerate(self._measures)
         ]
-        firsts = self._sightings.read_stream(self._sighting).dropDuplicates([*self._keys, "measure", "value"])
+        Folder(self._spark, self._queue).create()
+        reader = self._spark.readStream.options(cleanSource="archive", sourceArchiveDir=self._archive)
+        firsts = reader.schema(self._sighting).parquet(self._queue).dropDuplicates([*self._keys, "measure", "value"])
         return start_query(firsts.groupBy(*self._keys).agg(*totals), self._sink.write, self._checkpoint, trigger)
 
     def read(self) -> DataFrame:
@@ -87,7 +91,7 @@ class CuratedEvents:
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date, counts: Sequence[RunningCounts] = ()) -> None:
-        self._table = Table(spark, f"{folder}/curated_events")
+        self._spark, self._folder = spark, f"{folder}/curated_events"
         self._checkpoint = f"{folder}/checkpoints/curated_events"
         self._as_of = as_of
         self._counts = counts
@@ -99,7 +103,7 @@ class CuratedEvents:
 
     def read(self) -> DataFrame:
         """The curated events so far."""
-        return self._table.read_or_empty(EVENT)
+        return read_or_empty(self._spark, self._folder, EVENT)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         first_copies = (
@@ -112,6 +116,6 @@ class CuratedEvents:
             .select("event_id", "first.*")
         )
         events = tidy_usage_events(first_copies, self._as_of).where("NOT is_future_event")
-        stored = append_once(self._table, events.select(EVENT.names), batch_id)
+        stored = append_once(self._folder, events.select(EVENT.names), batch_id)
         for counts in self._counts:
             counts.note(stored, batch_id)

@@ -5,48 +5,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
-from tallyard.concurrency import concurrently
-from tallyard.operators.frames import stacked
 from tallyard.sources.schemas import EVENT, TEXT, schema_of
-from tallyard.sources.tables import Table
 from tallyard.sources.usage_log import LANDED, judge_lines
-from tallyard.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, append_once, start_query
+from tallyard.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, read_or_empty
 
 _LINE = schema_of(line_id=LongType(), file_name=TEXT)
-_GOOD_LINE = StructType([*_LINE, *EVENT])
-_BAD_LINE = StructType([*_LINE, *schema_of(status=TEXT, line_text=TEXT)])
+_STORED_LINE = StructType([*_LINE, *EVENT, *schema_of(status=TEXT, line_text=TEXT, output=TEXT)])
+_RAW_EVENTS, _QUARANTINE = "raw_events", "quarantine"
 
 
 class UsageLanding:
-    """Appends good lines to the raw `events` table and bad ones to a `quarantine`.
+    """Appends good lines to the raw `events` and bad ones to a `quarantine`.
 
-    A stream has no end of file to wait for, so each line is judged alone.
+    A stream has no end of file to wait for, so each line is judged alone. The two outputs are the
+    partitions of one Spark file sink, which commits a batch to both or to neither.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.events = Table(spark, f"{folder}/raw_events")
-        self.quarantine = Table(spark, f"{folder}/quarantine")
-        self._checkpoint = f"{folder}/checkpoints/raw_events"
+        self._spark, self._folder = spark, f"{folder}/usage_lines"
+        self._checkpoint = f"{folder}/checkpoints/usage_lines"
 
     def start(self, lines: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start, or resume, on a stream of `line_id`, `file_name` and `line_text`."""
-        return start_query(judge_lines(lines), self._write, self._checkpoint, trigger)
+        output = F.when(F.col("status") == LANDED, _RAW_EVENTS).otherwise(_QUARANTINE)
+        writer = judge_lines(lines).withColumn("output", output).writeStream.trigger(**trigger)
+        return writer.start(self._folder, "parquet", partitionBy="output", checkpointLocation=self._checkpoint)
+
+    def events(self) -> DataFrame:
+        """The raw events so far, repeats included."""
+        return self._stored().where(F.col("output") == _RAW_EVENTS).select(*_LINE.names, *EVENT.names)
+
+    def quarantine(self) -> DataFrame:
+        """The bad lines so far, with their text and, as `status`, the reason."""
+        return self._stored().where(F.col("output") == _QUARANTINE).select(*_LINE.names, "status", "line_text")
 
     def read(self) -> DataFrame:
         """Every line taken so far with its `status`; only landed lines have event columns."""
-        good = self.events.read_or_empty(_GOOD_LINE).withColumn("status", F.lit(LANDED))
-        return stacked([good, self.quarantine.read_or_empty(_BAD_LINE)]).select(*_LINE.names, "status", *EVENT.names)
-
-    def _write(self, judged: DataFrame, batch_id: int) -> None:
-        landed = F.col("status") == LANDED
-        judged.persist()
-        good = judged.where(landed).select(_GOOD_LINE.names)
-        bad = judged.where(~landed).select(_BAD_LINE.names)
-        try:
-            concurrently(
-                judged.sparkSession,
-                lambda: append_once(self.events, good, batch_id),
-                lambda: append_once(self.quarantine, bad, batch_id),
-            )
-        finally:
-            judged.unpersist()
+        return self._stored().select(*_LINE.names, "status", *EVENT.names)
+
+    def _stored(self) -> DataFrame:
+        return read_or_empty(self._spark, self._folder, _STORED_LINE)

@@ -1,5 +1,6 @@
 """Starting streaming queries, and sinks that take each micro-batch exactly once."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyard.operators.keyed import last_per_key
-from tallyard.sources.tables import Table
+from tallyard.sources.folders import Folder
 
 Trigger = Mapping[str, Any]
 
@@ -44,41 +45,68 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Append a batch's rows unless this is a replay and they are there; return them as stored."""
-    label = f"batch{batch_id}"
-    if not table.holds(label):
-        return table.append(rows, label)
-    # Spark commits a batch's state only when its rows are computed.
-    rows.write.format("noop").mode("append").save()
-    return table.read_labelled(label, rows.schema)
+def append_once(folder: str, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Make the rows the partition `batch_id=<n>` of a Parquet folder, unless a replay finds it there.
+
+    The partition appears whole, by a rename, and nothing is listed. Returns the rows as stored.
+    """
+    spark, partition = rows.sparkSession, f"batch_id={batch_id}"
+    table = Folder(spark, folder)
+    if table.contains(partition):
+        # Spark commits a batch's state only when its rows are computed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        hidden = f"_writing-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{folder}/{hidden}")
+        table.rename(hidden, partition)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/{partition}")
+
+
+def read_or_empty(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Some columns of a Parquet folder that a stream writes to; no rows before its first batch."""
+    if not Folder(spark, folder).names():
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).select(schema.names)
 
 
 class UpsertSink:
-    """A table with one current row per key, to which a stream sends the rows that changed.
+    """A Parquet folder with one current row per key, to which a stream sends the rows that changed.
 
     A batch appends its rows, so it costs what it touches; reading takes each key's latest. Every
-    `compact_every` batches the table is rewritten without the outdated rows.
+    `compact_every` batches a new generation starts with the current rows, and only it is read.
     """
 
-    def __init__(self, table: Table, schema: StructType, keys: Sequence[str], compact_every: int = 50) -> None:
-        self._table = table
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_every: int = 50
+    ) -> None:
+        self._spark, self._folder = spark, folder
         self._schema = StructType([*schema, StructField("batch_id", LongType())])
         self._keys = keys
         self._compact_every = compact_every
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again changes nothing."""
-        append_once(self._table, changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._table.replace(self._latest())
+        generation, place = divmod(batch_id, self._compact_every)
+        if generation and not place:
+            earlier = self._rows_of(generation - 1)
+            changed = self._latest(changed.withColumn("batch_id", F.lit(batch_id)).unionByName(earlier))
+        append_once(self._path(generation), changed, batch_id)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest().drop("batch_id")
+        folder = Folder(self._spark, self._folder)
+        newest = max((int(name.removeprefix("generation=")) for name in folder.names()), default=0)
+        has_begun = folder.contains(f"generation={newest}/batch_id={newest * self._compact_every}")
+        return self._latest(self._rows_of(newest if has_begun else newest - 1))
+
+    def _path(self, generation: int) -> str:
+        return f"{self._folder}/generation={generation}"
+
+    def _rows_of(self, generation: int) -> DataFrame:
+        return read_or_empty(self._spark, self._path(generation), self._schema)
 
-    def _latest(self) -> DataFrame:
-        return last_per_key(self._table.read_or_empty(self._schema), self._keys, ["batch_id"])
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self._keys, ["batch_id"]).drop("batch_id")
 
 
 @contextmanager

@@ -81,6 +81,11 @@ def sql_records(name: str, folder: str) -> list[dict]:
     return [dict(zip(columns, row)) for row in rows]
 
 
+def stated(name: str, folder: str) -> list:
+    """Like `sql_records`, without the names of the columns."""
+    return [row.values() for row in sql_records(name, folder)]
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as sorted tuples."""
     return sorted((tuple(row) for row in rows.select(*(columns or ["*"])).collect()), key=_sort_key)

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from tallyard.queries import ingestion
-from tallyard.sources import csv_records
+from tallyard.sources import csv_exports, csv_records
 from tallyard.sources.csv_exports import LARGE_FILE_BYTES, CsvExports
 from tallyard.sources.schemas import CSV_SOURCES
 from tallyard.sources.tables import Table
@@ -99,7 +99,9 @@ def test_the_load_agrees_with_the_csv_module(spark, tmp_path, request, data):
     assert_same_rows(deals, map(dict.values, exported_records(files, DEALS)))
 
 
-def test_files_that_many_tasks_read_give_the_same_records(spark, tmp_path, monkeypatch, configure):
+@pytest.mark.parametrize("large_from", [0, 700])
+def test_files_that_many_tasks_read_give_the_same_records(spark, tmp_path, monkeypatch, configure, large_from):
+    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", large_from)
     monkeypatch.setattr(csv_records, "LINES_PER_CHUNK", 2)
     configure({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"})
     random = Random(2)
@@ -112,10 +114,11 @@ def test_files_that_many_tasks_read_give_the_same_records(spark, tmp_path, monke
     contents = {f"2026-07-0{n}/{DEALS} +{n}%.csv": content(20 * n) for n in range(1, 5)}
     contents[f"2026-07-05/{DEALS}.csv"] = content(3) + 'x,"never closed\n' + "a,b\n" * 9
     contents[f"2026-07-06/{DEALS}.csv"] = "\n\n"
+    contents[f"2026-07-07/{DEALS} +empty%.csv"] = ""
     folder = tmp_path / "in box"
     for name, text in contents.items():
         (folder / name).parent.mkdir(parents=True)
-        (folder / name).write_bytes(text.encode())
+        (folder / name).write_bytes(text.encode("utf-8-sig" if "+1" in name else "utf-8"))
 
     exports = CsvExports.from_folder(spark, str(folder))
     assert by_key(exports.files, "file_name", "reason", "row_count") == {

@@ -42,6 +42,8 @@ def test_a_folder_is_walked_by_cursors_and_retries(spark, tmp_path):
         "a.json": page(2, "", [record("C2", snapshot_month="2026-06-01")]),
         "stale.json": page(9, None, [record("C9")]),
         "7/cursor_01.json": page(1, "a", [record("C7")]),
+        "8/cursor_01.json": "",
+        "9/cursor_01.json": page(1) + ",null] junk",
     }
     for name, body in responses.items():
         (tmp_path / "api" / name).parent.mkdir(exist_ok=True)
@@ -60,8 +62,10 @@ def test_a_folder_is_walked_by_cursors_and_retries(spark, tmp_path):
         (0, 3, "200", 1, "page=2"),
         (7, 1, "200", 1, "page=1"),
         (7, 2, "unreadable", 0, None),
+        (8, 1, "unreadable", 0, None),
+        (9, 1, "unreadable", 0, None),
     ]
-    assert values(loaded["failed_health_walks"]) == [(7, "broken")]
+    assert values(loaded["failed_health_walks"]) == [(7, "broken"), (8, "broken"), (9, "broken")]
 
 
 def test_every_way_in_which_a_walk_ends(spark):
@@ -76,7 +80,11 @@ def test_every_way_in_which_a_walk_ends(spark):
         (page("1"), (1, "unreadable", "broken")),
         (page(1, results="[]"), (1, "unreadable", "broken")),
         (page(1, results=None), (1, "unreadable", "broken")),
+        (page(1, results={"a": 1}), (1, "unreadable", "broken")),
+        ('{"results": {"a": [1]}, "error": "odd", "status": 500}', (1, "500", "broken")),
         (page(1)[:-1], (1, "unreadable", "broken")),
+        (page(1) + ",null] junk", (1, "unreadable", "broken")),
+        (f"{page(1)},{page(2)}]", (1, "unreadable", "broken")),
     ]
     assert endings(pull(spark, *(walk for walk, _ in cases))) == [ending for _, ending in cases]
 
@@ -89,6 +97,12 @@ def test_one_bad_record_spoils_its_walk_only(spark):
     assert by_key(health.failed_walks, "walk_id", "reason") == dict.fromkeys(range(1, 7), "bad_record")
 
 
+def test_a_repeated_key_that_is_not_read_does_no_harm(spark):
+    health = pull(spark, page(1, results=[record(x=1, y=2), record("C2")]).replace('"y"', '"x"'))
+    assert values(health.requests, "status", "row_count", "outcome") == [("200", 2, "complete")]
+    assert values(health.snapshots, "snapshot_id") == [("C1",), ("C2",)]
+
+
 def test_walks_buried_in_stale_responses_end_the_same_way(spark):
     stale = {f"old{n}.json": page(n, "cursor_01") for n in range(1500)}
     walks = [pages(100) | stale, pages(200) | stale, stale, pages(2)]

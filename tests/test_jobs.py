@@ -5,25 +5,14 @@ import gzip
 import json
 from pathlib import Path
 
-import pytest
-
 from tallyard import cli
 from tallyard.operators.frames import in_doubles
-from tallyard.plans import refresh
-from tallyard.plans.build import StoredWarehouse
 from tallyard.plans.dashboard import VIEWS
 from tallyard.plans.exports import REPORT_KEYS
-from tallyard.plans.loads import Deliveries
+from tallyard.plans.stored import StoredWarehouse
 from tallyard.queries import jobs
-from tallyard.sources.schemas import CSV_SOURCES, EVENT, LANDED_SOURCES, SCHEMAS
-from tallyard.sources.tables import Table
-from tests.plain_python import exported_records, record_key, trimmed
-from tests.rows import account, line
-from tests.support import assert_same_rows, read_source, sources, sql_records, values, write_sources
-
-
-def stated(name: str, folder: str) -> list:
-    return [row.values() for row in sql_records(name, folder)]
+from tallyard.sources.schemas import CSV_SOURCES, EVENT
+from tests.support import assert_same_rows, read_source, sql_records, stated, values
 
 
 def write_raw_files(tables: str, folder: Path) -> None:
@@ -48,10 +37,11 @@ def test_a_build_from_raw_files_delivers_its_tables_and_reports_its_failures(spa
     output = tmp_path / "out"
     failed = sorted(row["check_name"] for row in sql_records("assertion_report", tiny_data) if not row["passed"])
 
-    assert cli.main(["build", f"{tmp_path}/in", str(output), "--from-files"], spark) == 1
+    assert cli.main(["build", f"{tmp_path}/in", str(output), "--from-files", "--database", "revenue"], spark) == 1
     complaint = capsys.readouterr().err
     assert failed and all(name in complaint for name in failed)
-    status = json.loads(next(output.glob("quality/run_status/*/*.json")).read_text())
+    current = (output / "quality/run_status/_CURRENT").read_text().strip()
+    (status,) = (json.loads(file.read_text()) for file in output.glob(f"quality/run_status/{current}/*.json"))
     assert (status["status"], status["failed_checks"]) == ("failed", failed)
     assert {path.name for path in (output / "reports").iterdir()} == set(REPORT_KEYS)
 
@@ -59,69 +49,14 @@ def test_a_build_from_raw_files_delivers_its_tables_and_reports_its_failures(spa
     assert_same_rows(in_doubles(built.inventory()), stated("warehouse_build", tiny_data))
     assert_same_rows(in_doubles(built.account_360), stated("account_360", tiny_data))
     assert_same_rows(spark.sql("SELECT * FROM mart_term_fact"), stated("effective_terms", tiny_data))
+    elsewhere = spark.newSession()
+    assert_same_rows(elsewhere.table("revenue.mart_term_fact"), stated("effective_terms", tiny_data))
+    events = elsewhere.table("revenue.staging_clean_usage_events").drop("event_month")
+    assert_same_rows(events, stated("clean_usage_events", tiny_data))
     assert cli.main(["check", str(output)], spark) == 1
     assert capsys.readouterr().err == complaint
 
 
-def merged_by_hand(folder: str) -> dict[str, list[dict]]:
-    tables = {name: read_source(folder, name) for name in SCHEMAS}
-    for source, schema in CSV_SOURCES.items():
-        rows = [*tables[source], *exported_records(tables["csv_export_files"], source)]
-        latest = {record_key(source, row): {name: trimmed(row[name]) for name in schema.names} for row in rows}
-        tables[source] = [row for key, row in latest.items() if key]
-    loads = {"product_usage_events": "load_usage_log", "cs_health_snapshots": "load_health_responses"}
-    for source, load in loads.items():
-        landed = sorted(tables[source], key=lambda row: row["ingestion_row_id"])
-        delivered = sorted(sql_records(load, folder), key=lambda row: list(row.values())[:2])
-        tables[source] = [
-            {"ingestion_row_id": n} | {name: trimmed(row[name]) for name in LANDED_SOURCES[source].names[1:]}
-            for n, row in enumerate([*landed, *delivered])
-            if record_key(source, row)
-        ]
-    return tables
-
-
-def test_a_refresh_resumes_without_redoing_or_doubling_anything(spark, awkward_data, tmp_path, monkeypatch):
-    def stop(*_):
-        raise SystemError("stopped while merging")
-
-    output = tmp_path / "out"
-    with monkeypatch.context() as patch, pytest.raises(SystemError):
-        patch.setattr(refresh, "_upsert", stop)
-        jobs.warehouse_refresh(spark, awkward_data, str(output))
-    finished = {*output.glob("deliveries/*/*/*"), *output.glob("raw/product_usage_events/*")}
-
-    inventory = jobs.warehouse_refresh(spark, awkward_data, str(output))
-    assert {*output.glob("deliveries/*/*/*"), *output.glob("raw/product_usage_events/*")} == finished
-    merged = write_sources(tmp_path / "merged", **merged_by_hand(awkward_data))
-    assert_same_rows(inventory, stated("warehouse_build", merged))
-    built = StoredWarehouse.open(spark, str(output))
-    assert_same_rows(built.clean_usage_events, stated("clean_usage_events", merged))
-    assert_same_rows(in_doubles(built.account_360), stated("account_360", merged))
-    assert_same_rows(built.data_quality_audit.select("issue", "affected_rows"), stated("audit_counts", merged))
-
-
-def test_each_night_of_raw_files_is_applied_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(refresh, "rebuild", lambda warehouse: warehouse)
-    landed = sources(
-        spark,
-        crm_accounts=[account("A", region="AMER")],
-        product_usage_events=[{"ingestion_row_id": 40, "event_id": "landed"}],
-    )
-    for night, region in {"2026-07-01": "EMEA", "2026-07-02": "APAC"}.items():
-        (tmp_path / night).mkdir()
-        (tmp_path / night / f"crm_accounts-{night}.csv").write_text(f"account_id,region\n A,{region}\n,{region}\n")
-        (tmp_path / night / "usage.jsonl").write_text(line(event_id=region))
-
-    for night in ("2026-07-02", "2026-07-01", "2026-07-02"):
-        deliveries = Deliveries.from_files(spark, f"{tmp_path}/{night}")
-        merged = refresh.refresh_warehouse(spark, landed, deliveries, f"{tmp_path}/out").sources
-    assert values(merged["crm_accounts"], "account_id", "region") == [("A", "APAC")]
-    events = values(merged["product_usage_events"], "ingestion_row_id", "event_id")
-    assert events == [(40, "landed"), (41, "APAC"), (42, "EMEA")]
-    assert Table(spark, f"{tmp_path}/out/raw/ingestion_log").read().count() == 4
-
-
 def test_reports_read_back_in_their_order(spark, awkward_data, configure):
     configure({"spark.sql.files.maxRecordsPerFile": "40"})
     records = values(jobs.report_exports(spark, awkward_data))

@@ -6,8 +6,8 @@ from pyspark.errors import StreamingQueryException
 from tallyard.periods import REPORTING_DATE
 from tallyard.queries.catalog import sql_statement
 from tallyard.queries.streams import stream_deal_stage
+from tallyard.sources.folders import Folder
 from tallyard.sources.schemas import SCHEMAS
-from tallyard.sources.tables import Table
 from tallyard.streaming import events, landing
 from tallyard.streaming.runtime import UpsertSink, append_once
 from tests.rows import line
@@ -17,11 +17,10 @@ from tests.support import assert_same_rows, day, frame, run_sql, values
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Add rows of a source to an inbox, and get the inbox as a stream."""
-    inbox = Table(spark, f"{tmp_path}/inbox")
 
     def add(source: str, *rows: tuple):
-        inbox.append(frame(spark, source, rows))
-        return inbox.read_stream(SCHEMAS[source])
+        frame(spark, source, rows).write.parquet(f"{tmp_path}/inbox", mode="append")
+        return spark.readStream.schema(SCHEMAS[source]).parquet(f"{tmp_path}/inbox")
 
     return add
 
@@ -50,22 +49,24 @@ def test_a_stop_after_the_write_doubles_nothing_and_forgets_nothing(spark, tmp_p
     counts.start().awaitTermination()
     assert values(curated.read(), "event_id", "user_email") == [("a", "ann"), ("late", "ann")]
     assert values(counts.read()) == [("A", day("2025-01-01"), 2, 1, 0)]
+    counted = spark.read.parquet(f"{tmp_path}/sightings/usage_account_monthly/counted", recursiveFileLookup=True)
+    assert values(counted.where("measure = 0"), "value") == [("0",)]
 
 
-def test_a_stop_between_the_two_outputs_is_made_good(spark, tmp_path, deliver, monkeypatch):
-    def stop(*_):
-        raise SystemError("stopped before the quarantine was written")
-
+def test_a_replayed_batch_doubles_neither_events_nor_quarantine(spark, tmp_path, deliver):
     job = landing.UsageLanding(spark, str(tmp_path))
-    # The second line is damaged on purpose.
-    stream = deliver("usage_log_lines", (1, "file", line(event_id="a")), (2, "file", "{cut"))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(job.quarantine, "append", stop)
-        job.start(stream).awaitTermination()
+    # These lines are damaged on purpose.
+    damaged = ["{cut", f"{line()},{line()}]", f"{line()},null] junk"]
+    texts = [line(event_id="@").replace('"@"', "1.10"), *damaged]
+    stream = deliver("usage_log_lines", *((n, "file", text) for n, text in enumerate(texts)))
     job.start(stream).awaitTermination()
+    # As if the job had stopped after writing the batch, but before committing it.
+    for commit in (tmp_path / "checkpoints" / "usage_lines" / "commits").iterdir():
+        commit.unlink()
+    job.start(deliver("usage_log_lines", (9, "file", line(event_id="b")))).awaitTermination()
 
-    assert values(job.read(), "line_id", "status", "event_id") == [(1, "landed", "a"), (2, "not_json", None)]
-    assert values(job.quarantine.read(), "line_text") == [("{cut",)]
+    assert values(job.events(), "line_id", "event_id") == [(0, "1.10"), (9, "b")]
+    assert values(job.quarantine()) == [(n, "file", "not_json", text) for n, text in enumerate(damaged, 1)]
 
 
 def test_a_stopped_backfill_goes_on_with_its_remaining_batches(spark, awkward_data, tmp_path, monkeypatch):
@@ -83,13 +84,18 @@ def test_a_stopped_backfill_goes_on_with_its_remaining_batches(spark, awkward_da
     assert_same_rows(stream_deal_stage(spark, awkward_data, str(tmp_path)), expected)
 
 
-def test_upserts_survive_replays_and_compaction(spark, tmp_path):
-    batches = [[("a", 1), (None, 1)], [("a", 2)], [(None, 3), ("b", 3)]]
+def test_upserts_survive_replays_and_compaction_and_list_only_one_generation(spark, tmp_path, monkeypatch):
+    batches = [[("a", 1), (None, 1)], [("a", 2)], [(None, 3), ("b", 3)], [], [("b", 4)]]
     frames = [frame(spark, "key string, total long", rows) for rows in batches]
-    table = Table(spark, str(tmp_path))
-    sink = UpsertSink(table, frames[0].schema, ["key"], compact_every=2)
-    for batch_id in (0, 1, 1, 2, 2):
-        sink.write(frames[batch_id], batch_id)
-
-    assert values(sink.read()) == [(None, 3), ("a", 2), ("b", 3)]
-    assert len(table.current_folders()) == 2
+    sink = UpsertSink(spark, str(tmp_path), frames[0].schema, ["key"], compact_every=2)
+    assert values(sink.read()) == []
+
+    listings, list_names = [], Folder.names
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "names", lambda folder: listings.append(sorted(list_names(folder))) or listings[-1])
+        for batch_id in (0, 1, 1, 2, 2, 3, 4):
+            sink.write(frames[batch_id], batch_id)
+    assert listings == [["batch_id=0", "batch_id=1"]] * 2 + [["batch_id=2", "batch_id=3"]]
+
+    (tmp_path / "generation=3" / "_writing-stopped").mkdir(parents=True)
+    assert values(sink.read()) == [(None, 3), ("a", 2), ("b", 4)]

@@ -28,6 +28,12 @@ def test_only_one_whole_object_with_all_keys_lands(spark):
         line() + line(): "not_json",
         f"{line()},{line()}": "not_json",
         line() + " trailing": "not_json",
+        f"{line()},{line()}]": "not_json",
+        f"{line()},null] junk": "not_json",
+        f'{line()},{{"_seal": null}}]': "not_json",
+        line(_seal={"any": "key is fine"}): "landed",
+        line()[:-1] + ', "x": 01.5}': "not_json",
+        line(x=1.5)[:-1] + ", 1.5: 2}": "not_json",
         line().replace('"', "'"): "not_json",
     }
     assert judged(spark, cases, "status") == list(cases.values())
@@ -52,6 +58,14 @@ def test_text_is_unescaped_but_not_cleaned(spark):
     assert judged(spark, lines, "user_email") == [" É@x ", "17", ""]
 
 
+def test_numbers_keep_the_text_that_they_were_written_in(spark):
+    numbers = ["10000000.5", "1.10", "1e3", "-0", "-2.50E-07", "12345678901234567890.123456789", "7"]
+    decoy = 'say \\"x": 1.50, '
+    lines = [line(event_id=decoy, session_id="@", extra=[1.0, {"a": 2.0}]).replace('"@"', number) for number in numbers]
+    assert judged(spark, lines, "session_id") == numbers
+    assert set(judged(spark, lines, "event_id")) == {decoy}
+
+
 def test_a_folder_loads_in_order_without_its_bad_file_and_reruns_do_not_double(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
     ids = [f"e{n}" for n in range(90)]
@@ -60,14 +74,25 @@ def test_a_folder_loads_in_order_without_its_bad_file_and_reruns_do_not_double(s
     (inbox / "1.jsonl.gz").write_bytes(gzip.compress("".join(f"{line(event_id=n)}\r\n" for n in ids[:10]).encode()))
     (inbox / "2.jsonl").write_text(f"{line(event_id='lost')}\n\n")
     (inbox / "3.jsonl").write_text("\n".join(line(event_id=n) for n in ids[10:]))
+    (inbox / "4 empty+.jsonl").touch()
+    (inbox / "5.jsonl.gz").write_bytes(gzip.compress(b""))
+    (inbox / "6.jsonl").write_text(f"{line(event_id='a')},{line(event_id='b')}]")
+    (inbox / "7.jsonl").write_text(line(event_id="@").replace('"@"', "1.10"))
 
     usage = UsageLog.from_folder(spark, str(inbox))
     for _ in range(2):
         loaded = load_usage_log(spark, usage, str(tmp_path / "raw"))
-    assert [event for _, event in values(loaded["product_usage_events"], "line_id", "event_id")] == ids
-    assert values(loaded["refused_usage_lines"]) == [("2.jsonl", 12, "not_json", "")]
+    assert [event for _, event in values(loaded["product_usage_events"], "line_id", "event_id")] == [*ids, "1.10"]
+    assert values(loaded["refused_usage_lines"]) == [
+        ("2.jsonl", 12, "not_json", ""),
+        ("6.jsonl", 93, "not_json", (inbox / "6.jsonl").read_text()),
+    ]
     assert values(loaded["usage_file_log"], "request", "status", "row_count", "detail") == [
         ("1.jsonl.gz", "200", 10, None),
         ("2.jsonl", "rejected", 0, "bad_lines=1"),
         ("3.jsonl", "200", 80, None),
+        ("4 empty+.jsonl", "200", 0, None),
+        ("5.jsonl.gz", "200", 0, None),
+        ("6.jsonl", "rejected", 0, "bad_lines=1"),
+        ("7.jsonl", "200", 1, None),
     ]
