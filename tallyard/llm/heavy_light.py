@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.tasks import store
-from tallyard.operators.lookups import look_up
+from tallyard.operators.lookups import salted_join
 
 _SIZE_CLASSES_PER_DOUBLING = 8
 
@@ -31,7 +31,7 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     counts = store(postings.groupBy("shingle").count().where("count > 1"))
-    shared = look_up(postings, counts, "shingle", "inner", row_id="set_id", key_counts=counts)
+    shared = salted_join(postings, counts, "shingle", "inner", row_id="set_id", key_counts=counts)
     from_the_end = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
     least_overlap = F.ceil(F.col("size") * percent / 100)
     ranked = shared.withColumn("remaining", F.row_number().over(from_the_end))

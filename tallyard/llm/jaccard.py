@@ -22,7 +22,7 @@ from tallyard.llm.tasks import store
 from tallyard.operators.frames import broadcast_if_small, spread_if_compact
 from tallyard.operators.graphs import connected_components
 from tallyard.operators.keyed import first_per_key
-from tallyard.operators.lookups import look_up
+from tallyard.operators.lookups import look_up, salted_join
 
 # Screening this many times the shingles that a set may have to itself proves most sets unique.
 _SCREENING_MARGIN = 1.6
@@ -118,7 +118,7 @@ class JaccardJoin:
         """The signatures that several sets have, with that `count`."""
         signatures = heavy_light.signatures(self._prefixes, self._percent, self.boundary)
         lists = store(signatures.groupBy("signature").count().where("count > 1"))
-        return store(look_up(signatures, lists, "signature", "inner", row_id="set_id", key_counts=lists))
+        return store(salted_join(signatures, lists, "signature", "inner", row_id="set_id", key_counts=lists))
 
     @cached_property
     def _homes(self) -> DataFrame:
