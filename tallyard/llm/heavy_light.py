@@ -26,39 +26,36 @@ _SIZE_CLASSES_PER_DOUBLING = 8
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The longer prefix of each row of `set_id`, `size` and `shingles`, without shingles of its own.
 
-    Each row has a `shingle`, the `count` of sets with it, how many shingles are `remaining` from it
-    on, and by how many that exceeds the least overlap, its `slack`. The last one has slack -1.
+    Each row has a `shingle`, the `following` one, how many are `remaining` from it on, and by how
+    many that exceeds the least overlap, its `slack`. The last one has slack -1.
     """
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     counts = store(postings.groupBy("shingle").count().where("count > 1"))
     shared = salted_join(postings, counts, "shingle", "inner", row_id="set_id", key_counts=counts)
     from_the_end = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
     least_overlap = F.ceil(F.col("size") * percent / 100)
-    ranked = shared.withColumn("remaining", F.row_number().over(from_the_end))
-    return store(ranked.withColumn("slack", F.col("remaining") - least_overlap).where("slack >= -1"))
+    ranked = shared.withColumns(
+        {"remaining": F.row_number().over(from_the_end), "following": F.lag("shingle").over(from_the_end)}
+    )
+    return store(ranked.withColumn("slack", F.col("remaining") - least_overlap).where("slack >= -1").drop("count"))
 
 
 def cheapest_boundary(prefix_rows: DataFrame) -> int:
     """The size from which sets should be heavy, so that all sets together meet the fewest list entries.
 
-    For a heavy set those are known. For a light one, each subset is taken to be shared as widely as
-    its most common one. That tells sets of common shingles, which subsets keep apart, from near
-    copies, which share their subsets too and gain nothing from them.
+    For a heavy set those are known. For a light one, the subsets that start with a shingle are taken
+    to be shared as widely as the one with the following shingle. That tells sets of common shingles,
+    which subsets keep apart, from near copies, which share their subsets too and gain nothing.
     """
-    slack = F.col("slack")
-    per_set = prefix_rows.groupBy("set_id", "size").agg(
-        F.sum(slack + 1.0).alias("subsets"),
-        F.sum(F.when(slack >= 0, F.col("count")).otherwise(0.0)).alias("if_heavy"),
-        F.bit_xor(F.when(slack <= 0, F.col("shingle"))).alias("last_subset"),
-    )
     size_class = F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING).alias("size_class")
-    totals = [F.max("size").alias("largest"), *(F.sum(name).alias(name) for name in ("subsets", "if_heavy"))]
-    sharers = F.sum(F.count("*")).over(Window.partitionBy("last_subset")).alias("sharers")
+    sets, subsets = F.count("*").cast("double"), F.sum(F.col("slack") + 1.0)
+    on_list, with_subset = (F.sum(sets).over(Window.partitionBy(key)) for key in (["shingle"], ["shingle", "following"]))
     classes = (
-        per_set.groupBy("last_subset", size_class)
-        .agg(*totals, sharers)
+        prefix_rows.where("slack >= 0")
+        .groupBy("shingle", "following", size_class)
+        .agg(F.max("size").alias("largest"), (subsets * with_subset - sets * on_list).alias("extra_if_light"))
         .groupBy("size_class")
-        .agg(F.max("largest"), F.sum(F.col("subsets") * F.col("sharers") - F.col("if_heavy")))
+        .agg(F.max("largest"), F.sum("extra_if_light"))
     )
     costs = sorted(classes.drop("size_class").collect())
     extra_if_light = accumulate((extra for _, extra in costs), initial=0)
