@@ -2,6 +2,9 @@
 
 Nothing is shuffled. A task cuts its texts at the ends of words, encodes each distinct word once
 with `BacktrackingEncoder`, and puts the ids of the texts together from those of their words.
+
+What counts as a letter or number follows the Unicode version of the `regex` module. A library with
+older tables may split differently around the characters that it does not know yet.
 """
 
 import os

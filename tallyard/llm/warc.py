@@ -15,9 +15,10 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.llm import byte_streams
 from tallyard.llm.tasks import Batches, Columns, bounded, map_batches, store
 from tallyard.llm.warc_format import Gap, Record, record_bytes, salvage, sha1_base32
-from tallyard.operators.frames import spread_if_compact
+from tallyard.operators.frames import spread_if_compact, stacked
 from tallyard.operators.keyed import first_per_key
 from tallyard.operators.lookups import look_up
 from tallyard.sources.folders import Folder
@@ -95,29 +96,28 @@ class SalvagedArchives:
     """The sound records and the damaged stretches of the `.warc` and `.warc.gz` files below a folder.
 
     A record must pass its gzip checksum, header syntax, length and digest. Where one does not, the
-    reader searches for the next one that does, and logs the bytes between as a gap. A gzip member
-    that inflates beyond `largest_member` bytes is a gap too.
+    reader searches for the next one that does, and logs the bytes between as a gap. A record or
+    gzip member of more than `largest_record` bytes is logged as a gap too.
 
-    The archives are scanned once, into a working table. A task holds one archive at a time, which
-    Spark limits to 2 GB. Without `keep_payloads`, payloads are checked and measured but left null.
+    Each archive streams through one task, which holds about one record at a time, into a working
+    table. Without `keep_payloads`, payloads are checked and measured but left null.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keep_payloads: bool = True, largest_member: int = 1024**3
+        self, spark: SparkSession, folder: str, keep_payloads: bool = True, largest_record: int = 1024**3
     ) -> None:
         def scan(batches: Batches) -> Iterator[Columns]:
             rows = (
-                _scan_row(path.as_py(), found, keep_payloads)
-                for batch in batches
-                for path, content in zip(batch["path"], batch["content"])
-                for found in salvage(content.as_py(), largest_member)
+                _scan_row(path, found, keep_payloads)
+                for path, pieces in byte_streams.by_file(batches)
+                for found in salvage(pieces, largest_record)
             )
             for chunk in _in_chunks((row, row["length"] + len(row.get("payload") or b"")) for row in rows):
                 yield [[row.get(name) for row in chunk] for name in _SCAN_COLUMNS]
 
-        files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
         schema = ", ".join(map(" ".join, _SCAN_COLUMNS.items()))
-        self._scanned = store(map_batches(files.select("path", "content"), scan, schema))
+        archives = stacked(byte_streams.read(spark, folder, suffix) for suffix in (".warc", ".warc.gz"))
+        self._scanned = store(map_batches(archives, scan, schema))
 
     @property
     def gaps(self) -> DataFrame:
@@ -141,8 +141,10 @@ class SalvagedArchives:
             F.col("record_id").alias("refers_to_record"), F.struct("page_id", *inherited).alias("original")
         ).join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
         originals = store(first_per_key(originals, ["refers_to_record"], ["original"]))
-        resolved = look_up(revisits, originals, "refers_to_record", "left", row_id="record_id").withColumns(
-            {name: F.coalesce(f"original.{name}", name) for name in inherited} | {"refers_to": F.col("original.page_id")}
+        resolved = (
+            look_up(revisits, originals, "refers_to_record", "left", row_id="record_id")
+            .withColumns({name: F.coalesce(f"original.{name}", name) for name in inherited})
+            .withColumn("refers_to", F.col("original.page_id"))
         )
         return responses.unionByName(resolved.drop("original"), allowMissingColumns=True)
 
@@ -185,12 +187,11 @@ def _scan_row(archive: str, found: Record | Gap, keep_payload: bool) -> dict[str
     if isinstance(found, Gap):
         return row | {"problem": found.problem}
     fields = found.fields
-    page_id = fields.get("page-id", "")
     row |= {
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
         "refers_to_record": fields.get("warc-refers-to"),
-        "page_id": int(page_id) if re.fullmatch("-?[0-9]{1,19}", page_id) and -(2**63) <= int(page_id) < 2**63 else None,
+        "page_id": _as_long(fields.get("page-id", "")),
         "url": fields.get("warc-target-uri"),
         "captured_at": fields["warc-date"],
     }
@@ -203,6 +204,10 @@ def _scan_row(archive: str, found: Record | Gap, keep_payload: bool) -> dict[str
     }
 
 
+def _as_long(text: str) -> int | None:
+    return int(text) if re.fullmatch("-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63 else None
+
+
 def _in_chunks(sized_items: Iterable[tuple[Item, int]]) -> Iterator[list[Item]]:
     chunk, filled = [], 0
     for item, size in sized_items:

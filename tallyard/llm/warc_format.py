@@ -4,13 +4,14 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 31
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_LINE_BYTES = 10
 _MEMBER_OR_VERSION_LINE = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):[ \t]*(.*)", re.ASCII)
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -38,6 +39,10 @@ class _Damage(Exception):
     """A check has failed; the argument names it."""
 
 
+class _EndOfData(_Damage):
+    """A check has failed that might pass with more bytes."""
+
+
 def sha1_base32(data: bytes) -> str:
     """The usual WARC digest, without its label."""
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -51,31 +56,75 @@ def record_bytes(fields: Mapping[str, object], block: bytes, compress: bool) ->
     return zlib.compress(record, wbits=_GZIP_FRAMING) if compress else record
 
 
-def salvage(archive: bytes, largest_member: int) -> Iterator[Record | Gap]:
-    """The records and gaps of an archive in order; together they cover every byte but empty members.
+def salvage(pieces: Iterable[bytes], largest_record: int) -> Iterator[Record | Gap]:
+    """The records and gaps of an archive that comes in pieces; they cover every byte but empty members.
 
     After a failed check the search goes on from the very next byte, since a damaged length cannot
     be trusted, to the next gzip member or version line at which all checks pass.
     """
-    place, gap = 0, None
-    while place < len(archive):
+    stream, gap = _Stream(pieces), None
+    while stream.has_more():
         try:
-            if archive.startswith(_GZIP_MAGIC, place):
-                found, end = _read_member(archive, place, largest_member)
-            else:
-                record = _read_record(archive, place)
-                found, end = [record], place + record.length
+            found, end = _read_next(stream.data, stream.place, largest_record)
         except _Damage as damage:
-            gap = gap or Gap(place, 0, str(damage))
-            candidate = _MEMBER_OR_VERSION_LINE.search(archive, place + 1)
-            place = candidate.start() if candidate else len(archive)
+            if isinstance(damage, _EndOfData) and stream.waiting <= largest_record and stream.extend():
+                continue
+            gap = gap or Gap(stream.offset, 0, str(damage))
+            stream.skip_to_candidate()
             continue
         if gap:
-            yield gap._replace(length=place - gap.offset)
-        yield from found
-        place, gap = end, None
+            yield gap._replace(length=stream.offset - gap.offset)
+        yield from (one._replace(offset=stream.offset, length=end - stream.place) for one in found)
+        stream.place, gap = end, None
     if gap:
-        yield gap._replace(length=len(archive) - gap.offset)
+        yield gap._replace(length=stream.offset - gap.offset)
+
+
+class _Stream:
+    """A `place` in a window of `data` that slides over the pieces, and grows only to hold one record."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self.data, self.place = b"", 0
+        self._pieces, self._dropped = iter(pieces), 0
+
+    @property
+    def offset(self) -> int:
+        return self._dropped + self.place
+
+    @property
+    def waiting(self) -> int:
+        return len(self.data) - self.place
+
+    def has_more(self) -> bool:
+        while self.waiting < _VERSION_LINE_BYTES and self.extend():
+            pass
+        return self.waiting > 0
+
+    def extend(self) -> bool:
+        """Drop what has been read and at least double the rest; false if there is nothing to add."""
+        added = bytearray()
+        for piece in self._pieces:
+            added += piece
+            if len(added) > self.waiting:
+                break
+        if added:
+            self._dropped, self.data, self.place = self.offset, self.data[self.place :] + added, 0
+        return bool(added)
+
+    def skip_to_candidate(self) -> None:
+        self.place += 1
+        while not (candidate := _MEMBER_OR_VERSION_LINE.search(self.data, self.place)):
+            self.place = max(self.place, len(self.data) - _VERSION_LINE_BYTES)
+            if not self.extend():
+                break
+        self.place = candidate.start() if candidate else len(self.data)
+
+
+def _read_next(data: bytes, start: int, largest: int) -> tuple[list[Record | Gap], int]:
+    if data.startswith(_GZIP_MAGIC, start):
+        return _read_member(data, start, largest)
+    record = _read_record(data, start, largest)
+    return [record], start + record.length
 
 
 def _read_member(archive: bytes, start: int, largest: int) -> tuple[list[Record | Gap], int]:
@@ -84,7 +133,7 @@ def _read_member(archive: bytes, start: int, largest: int) -> tuple[list[Record
     while not inflater.eof:
         step = archive[place : place + _INFLATE_STEP]
         if not step:
-            raise _Damage("truncated_member")
+            raise _EndOfData("truncated_member")
         try:
             content += inflater.decompress(step)
         except zlib.error as error:
@@ -95,18 +144,22 @@ def _read_member(archive: bytes, start: int, largest: int) -> tuple[list[Record
     # A compressed payload inside a damaged plain record belongs to that record's gap.
     if content and not _VERSION_LINE.search(content):
         raise _Damage("no_version_line")
-    end = place - len(inflater.unused_data)
-    return [found._replace(offset=start, length=end - start) for found in salvage(bytes(content), 0)], end
+    # Members within members must shrink, so that none can hold itself.
+    return list(salvage([content], len(content) - 1)), place - len(inflater.unused_data)
 
 
-def _read_record(data: bytes, start: int) -> Record:
+def _read_record(data: bytes, start: int, largest: int) -> Record:
     version = _VERSION_LINE.match(data, start)
     if not version:
         raise _Damage("no_version_line")
     fields, block_start = _read_fields(data, version.end())
     block_end = block_start + int(fields["content-length"])
+    if block_end - start > largest:
+        raise _Damage("oversized_record")
+    if block_end + len(_BLANK_LINE) > len(data):
+        raise _EndOfData("truncated_record")
     if not data.startswith(_BLANK_LINE, block_end):
-        raise _Damage("truncated_record" if block_end + len(_BLANK_LINE) > len(data) else "wrong_length")
+        raise _Damage("wrong_length")
     block = data[block_start:block_end]
     is_http = fields.get("content-type", "").lower().startswith("application/http")
     payload = block.partition(_BLANK_LINE)[2] if is_http else block
@@ -122,7 +175,7 @@ def _read_fields(data: bytes, place: int) -> tuple[dict[str, str], int]:
     fields, name = {}, None
     while (end := data.find(b"\r\n", place)) != place:
         if end < 0:
-            raise _Damage("bad_header")
+            raise _EndOfData("bad_header")
         line, place = data[place:end].decode(errors="replace"), end + 2
         if name and line[0] in " \t":
             fields[name] = f"{fields[name]} {line.strip()}".lstrip()

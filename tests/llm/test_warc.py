@@ -26,7 +26,7 @@ def outline(archive: bytes, largest_member: int = 10**6) -> list[str | int]:
     """Each gap's problem and each record's number."""
     return [
         found.problem if isinstance(found, Gap) else int(found.fields["warc-record-id"][10:-1])
-        for found in salvage(archive, largest_member)
+        for found in salvage([archive], largest_member)
     ]
 
 
@@ -53,7 +53,7 @@ def test_damage_is_one_gap_between_sound_records(damaged, problem, compress):
     before = record(0, compress)
     archive = before + damaged + record(2, compress)
     assert outline(archive) == [0, problem, 2]
-    assert list(salvage(archive, 10**6))[1] == Gap(len(before), len(damaged), problem)
+    assert list(salvage([archive], 10**6))[1] == Gap(len(before), len(damaged), problem)
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -61,8 +61,9 @@ def test_damage_is_one_gap_between_sound_records(damaged, problem, compress):
 def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(compress, start, lost, inserted):
     whole = b"".join(record(number, compress) for number in range(8))
     archive = whole[:start] + inserted + whole[start + lost :]
-    found = list(salvage(archive, 10**6))
-    untouched = [one for one in salvage(whole, 10**6) if one.offset >= start + lost or one.offset + one.length <= start]
+    found = list(salvage([archive], 10**6))
+    assert list(salvage((bytes([byte]) for byte in archive), 10**6)) == found
+    untouched = [one for one in salvage([whole], 10**6) if one.offset >= start + lost or one.offset + one.length <= start]
     assert {one.payload for one in untouched} <= {one.payload for one in found if isinstance(one, Record)}
     assert [one.offset for one in found] + [len(archive)] == [0] + [one.offset + one.length for one in found]
 
@@ -81,7 +82,7 @@ def test_nested_and_wholly_compressed_archives():
 
 def test_folded_fields_of_any_case_and_version_are_read():
     header = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-RECORD-ID:<a>\r\nWARC-Date: d\r\nNote: one\r\n\ttwo\r\n"
-    (found,) = salvage(header + b"Content-Length: 2\r\n\r\nhi\r\n\r\n", 0)
+    (found,) = salvage([header, b"Content-Length: 2\r\n\r\nhi\r\n\r\n"], 1_000)
     assert (found.fields["note"], found.payload) == ("one two", b"hi")
 
 
@@ -124,6 +125,22 @@ def test_a_revisit_outlives_its_response_and_small_payloads_are_never_revisits(s
     }
 
 
+def test_archives_stream_byte_for_byte_however_small_the_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    blocks = [b"\r\r\n\r\n\r\n\n\r\n\r", b"", random.Random(1).randbytes(300_000)] * 5
+    plain, packed = (b"".join(record(0, compress, block) for block in blocks) for compress in (False, True))
+    contents = {"a.warc": plain, "b.warc.gz": packed, "c.warc": packed + plain[:-2], "d.warc.gz": plain + b"\r\n\r\n"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+
+    archives = SalvagedArchives(spark, str(tmp_path))
+    found = [one for content in contents.values() for one in salvage([content], 10**6)]
+    assert_same_rows(archives.gaps.drop("archive"), [one for one in found if isinstance(one, Gap)])
+    records = [(one.offset, one.payload) for one in found if isinstance(one, Record)]
+    assert_same_rows(archives.records.select("offset", "payload"), records)
+    assert len(records) == 74
+
+
 def test_an_empty_table(spark, tmp_path):
     write_warc(frame(spark, PAGES, []), str(tmp_path / "out"), NOON)
     assert SalvagedArchives(spark, str(tmp_path / "out")).captures().collect() == []
