@@ -92,7 +92,7 @@ def equal_windows(items: np.ndarray, starts: np.ndarray, width: int) -> np.ndarr
     while len(pending):
         repeats = np.flatnonzero(~opens_run(pending >> number_bits))
         run_starts = np.maximum.accumulate((repeats - 1) * opens_run(repeats - np.arange(len(repeats))))
-        followers, heads = (pending[places].view(np.int64) & ((1 << number_bits) - 1) for places in (repeats, run_starts))
+        followers, heads = pending[[repeats, run_starts]].view(np.int64) & ((1 << number_bits) - 1)
         same = np.ones(len(repeats), bool)
         for windows in sliding_window_view(items, width, axis=1):
             same &= (windows[starts[followers]] == windows[starts[heads]]).all(axis=1)

@@ -49,7 +49,8 @@ def cheapest_boundary(prefix_rows: DataFrame) -> int:
     """
     size_class = F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING).alias("size_class")
     sets, subsets = F.count("*").cast("double"), F.sum(F.col("slack") + 1.0)
-    on_list, with_subset = (F.sum(sets).over(Window.partitionBy(key)) for key in (["shingle"], ["shingle", "following"]))
+    on_list = F.sum(sets).over(Window.partitionBy("shingle"))
+    with_subset = F.sum(sets).over(Window.partitionBy("shingle", "following"))
     classes = (
         prefix_rows.where("slack >= 0")
         .groupBy("shingle", "following", size_class)

@@ -169,7 +169,8 @@ class JaccardJoin:
             pieces_for(F.max("host_load")).alias("host_pieces"), pieces_for(F.sum("guest_load")).alias("guest_pieces")
         )
         as_host = cuts.withColumns({"family": F.col("host"), "is_host": F.lit(True)})
-        as_guest = visits.select("host", F.col("guest").alias("family"), F.lit(False).alias("is_host")).join(cuts, "host")
+        guests = visits.select("host", F.col("guest").alias("family"), F.lit(False).alias("is_host"))
+        as_guest = guests.join(cuts, "host")
         roles = look_up(members, store(as_host.unionByName(as_guest)), "family", "inner", "set_id", key_counts=loads)
 
         is_host = F.col("is_host")
@@ -190,7 +191,8 @@ def _tiles_in_a_chain(seats: DataFrame) -> DataFrame:
     cuts = store(seats.groupBy("home").agg(pieces_for(F.sum("load")).alias("pieces"), F.count("*").alias("count")))
     piece, last_tile = F.pmod(F.xxhash64("set_id"), "pieces"), F.col("pieces") - 2
     links = F.array_distinct(F.array(*(F.greatest(F.least(piece - back, last_tile), F.lit(0)) for back in (0, 1))))
-    seated = look_up(seats, cuts, "home", "inner", row_id="set_id", key_counts=cuts).withColumn("link", F.explode(links))
+    cut = look_up(seats, cuts, "home", "inner", row_id="set_id", key_counts=cuts)
+    seated = cut.withColumn("link", F.explode(links))
     return seated.withColumns({"tile": F.xxhash64("home", "link"), "is_host": F.lit(True), "is_guest": F.lit(True)})
 
 

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm import hamming_index
@@ -21,6 +21,7 @@ from tallyard.llm.tasks import Batches, Columns, grouped, map_batches, shuffle_p
 
 _CALIBRATION_QUERIES, _CALIBRATION_NEIGHBOURS = 256, 20
 _LEAST_MARGIN = 1.0
+_TASKS_PER_PARTITION = 16
 
 
 class NeighbourIndex:
@@ -79,27 +80,30 @@ class NeighbourIndex:
 
         return store(with_computed(self._of_right_length(usable), ["embedding"], encode, "code array<smallint>"))
 
-    def _top(self, queries: DataFrame, k: int, candidates: Callable[..., np.ndarray]) -> DataFrame:
-        queries = self._coded(_usable(queries).distinct())
-        tasks = shuffle_partitions(queries.sparkSession)
+    def _tiles(self, queries: DataFrame) -> DataFrame:
+        """A `tile` for each shard and block of queries, with the rows of both, dealt evenly and sorted by it."""
+        spark = queries.sparkSession
         shards = max(math.ceil(self._row_count / self._rows_per_shard), 1)
-        busy_cores = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / shards)
-        blocks = max(math.ceil(queries.count() / self._rows_per_shard), busy_cores)
-
-        def seated(rows: DataFrame, is_query: bool, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-            visiting = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-            placed = visiting.withColumns({own: F.pmod(F.xxhash64("vec_id"), own_count), "is_query": F.lit(is_query)})
-            return placed.withColumn("tile", F.col("shard").cast("long") * blocks + F.col("block")).drop(own, other)
-
-        tiles = seated(self._rows, False, "shard", shards, "block", blocks).unionByName(
-            seated(queries, True, "block", blocks, "shard", shards)
-        )
-        tasks = max(tasks, min(shards * blocks, 16 * tasks))
-        dealt = tiles.withColumn("variant", F.xxhash64("embedding")).repartitionById(
-            tasks, F.pmod("tile", tasks).cast("int")
-        )
+        blocks = math.ceil(max(queries.count() / self._rows_per_shard, spark.sparkContext.defaultParallelism / shards))
+
+        def own(count: int) -> Column:
+            return F.pmod(F.xxhash64("vec_id"), count)
+
+        def each(count: int) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+        indexed = self._rows.withColumn("shard", own(shards)).withColumn("block", each(blocks))
+        asking = queries.withColumn("block", own(blocks)).withColumn("shard", each(shards))
+        seats = indexed.withColumn("is_query", F.lit(False)).unionByName(asking.withColumn("is_query", F.lit(True)))
+        tile = F.col("shard") * blocks + F.col("block")
+        tiles = seats.withColumns({"tile": tile, "variant": F.xxhash64("embedding")}).drop("shard", "block")
+        tasks = min(shards * blocks, _TASKS_PER_PARTITION * shuffle_partitions(spark))
+        return tiles.repartitionById(tasks, F.pmod("tile", tasks).cast("int")).sortWithinPartitions("tile")
+
+    def _top(self, queries: DataFrame, k: int, candidates: Callable[..., np.ndarray]) -> DataFrame:
+        tiles = self._tiles(self._coded(_usable(queries).distinct()))
         search = partial(_search_tiles, length=self._length, k=k, candidates=candidates)
-        best = map_batches(dealt.sortWithinPartitions("tile"), search, "query_id long, variant long, vec_id long, score double")
+        best = map_batches(tiles, search, "query_id long, variant long, vec_id long, score double")
         nearest_first = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
         ranked = best.withColumn("rank", F.row_number().over(nearest_first))
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -137,7 +141,7 @@ def _search_tiles(batches: Batches, length: int, k: int, candidates: Callable[..
             best = best[np.lexsort((ids[best], -scores[best]))[:k]]
             found_ids.append(ids[best])
             found_scores.append(scores[best])
-        askers = queries.select(["vec_id", "variant"]).take(np.repeat(np.arange(len(queries)), list(map(len, found_ids))))
+        askers = queries.select(["vec_id", "variant"]).take(np.repeat(range(len(queries)), list(map(len, found_ids))))
         yield *askers.columns, np.concatenate(found_ids), np.concatenate(found_scores)
 
 

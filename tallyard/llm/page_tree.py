@@ -17,8 +17,8 @@ _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split
 _NEVER_TEXT = set("audio button canvas datalist object rp select svg template video".split())
 _PROSE = set("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary tr".split())
 _CONTAINERS = set(
-    "article aside center details dialog div dl fieldset figure footer form header main menu nav ol section table td th "
-    "ul".split()
+    "article aside center details dialog div dl fieldset figure footer form header main menu nav ol section "
+    "table td th ul".split()
 )
 # The elements that a start tag closes, and those past which it does not look for them.
 _HEADINGS = {f"h{level}" for level in range(1, 7)}

@@ -147,7 +147,8 @@ def _trained_on(texts: DataFrame, model: MaskedLanguageModel, seed: int) -> Mask
             yield part["start"][:1], [(total / words).astype(np.float32).tobytes()]
 
     pieces = map_batches(texts, train, "start int, seen long, weights array<float>")
-    averaged = map_batches(pieces.repartition("start").sortWithinPartitions("start"), average, "start int, weights binary")
+    by_piece = pieces.repartition("start").sortWithinPartitions("start")
+    averaged = map_batches(by_piece, average, "start int, weights binary")
     weights = b"".join(piece.weights for piece in sorted(averaged.collect()))
     shared.destroy()
     return replace(model, weights=np.frombuffer(weights, np.float32)) if weights else model

@@ -47,7 +47,8 @@ def stars_in_tiles(seated: DataFrame, percent: int) -> DataFrame:
 
 
 def _by_tile(seated: DataFrame) -> DataFrame:
-    return seated.select("tile", "is_host", "is_guest", "node", "shingles").repartition("tile").sortWithinPartitions("tile")
+    seats = seated.select("tile", "is_host", "is_guest", "node", "shingles")
+    return seats.repartition("tile").sortWithinPartitions("tile")
 
 
 def _similar_pairs(batches: Batches, percent: int) -> Iterator[Columns]:

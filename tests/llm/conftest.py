@@ -22,6 +22,7 @@ def tokenizer(rank_file) -> Tokenizer:
 @pytest.fixture(scope="session")
 def library_ids(rank_file):
     """The ids that the tiktoken library gives a text."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.read_bytes().splitlines())}
+    lines = map(bytes.split, rank_file.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     encoding = tiktoken.Encoding("test", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")

@@ -34,7 +34,8 @@ def tangled_corpus() -> list[tuple]:
     """Groups around the threshold, a long chain, tiny and nested sets, and a passage that many share."""
     draw, passage = random.Random(1), prose(99, 60)
     texts = [with_changed_words(prose(1, 120), draw.randrange(1, 7), seed) for seed in range(90)]
-    texts += [with_changed_words(prose(size, size), draw.randrange(4), seed) for size in (30, 70, 900) for seed in range(8)]
+    for size in (30, 70, 900):
+        texts += [with_changed_words(prose(size, size), draw.randrange(4), seed) for seed in range(8)]
     texts += [" ".join(words_of(prose(2, 300))[start : start + 44]) for start in range(0, 200, 5)]
     texts += [" ".join(words_of(prose(3, 14))[:length]) for length in range(1, 15)]
     texts += [prose(seed, draw.randrange(1, 25), vocabulary=2) for seed in range(80)]
@@ -75,7 +76,8 @@ def test_sets_are_light_where_subsets_keep_them_apart_but_not_where_they_are_nea
     near_copies = [[*range(1_000, 1_098), -number - 1, -number - 500] for number in range(400)]
 
     def boundary(sets: list[list[int]]) -> int:
-        rows = [(number, len(one), [random.Random(str(item)).getrandbits(63) for item in one]) for number, one in enumerate(sets)]
+        hashed = [[random.Random(str(item)).getrandbits(63) for item in one] for one in sets]
+        rows = [(number, len(one), one) for number, one in enumerate(hashed)]
         table = frame(spark, "set_id long, size long, shingles array<long>", rows)
         return heavy_light.cheapest_boundary(heavy_light.prefixes(table, percent=75))
 

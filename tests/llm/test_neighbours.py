@@ -41,11 +41,13 @@ def test_learned_rotations_quantise_better_than_their_random_starts(monkeypatch)
 def test_recall_against_brute_force_and_exact_scores(spark, shape):
     vectors = cloud(shape).astype(np.float32)
     table = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
-    index, queries = NeighbourIndex(table, sample_rows=1_000, shard_values=vectors.size // 2), table.where("vec_id % 20 = 0")
+    index = NeighbourIndex(table, sample_rows=1_000, shard_values=vectors.size // 2)
+    queries = table.where("vec_id % 20 = 0")
     found = values(index.search(queries))
     scores = vectors[::20].astype(float) @ vectors.astype(float).T
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 3_000, 20) for rank in range(1, 21)]
-    assert [row[3] for row in found] == pytest.approx([scores[query // 20, other] for query, _, other, _ in found], rel=1e-12)
+    exact = [scores[query // 20, other] for query, _, other, _ in found]
+    assert [row[3] for row in found] == pytest.approx(exact, rel=1e-12)
 
     scores[range(150), range(0, 3_000, 20)] = -np.inf
     true = {(20 * row, other) for row, nearest in enumerate(np.argsort(-scores)[:, :20]) for other in nearest}

@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from tallyard.scratch import materialize
-from tests.llm.corpora import ODD_TEXTS, prose, with_changed_words, with_clashing_columns, words_of
+from tests.llm.corpora import ODD_TEXTS, prose, with_changed_words, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"

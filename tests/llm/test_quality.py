@@ -4,7 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyard.llm.quality import STANDARD_RULES, Rule, RuleProfile, judge_quality, keep_passing, profile_rules, run_cascade
+from tallyard.llm.quality import (
+    STANDARD_RULES,
+    Rule,
+    RuleProfile,
+    judge_quality,
+    keep_passing,
+    profile_rules,
+    run_cascade,
+)
 from tallyard.llm.text_measures import MEASURES
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import by_key, values
@@ -45,7 +53,8 @@ def test_measures_equal_a_plain_count(texts):
 
 def test_each_rule_rejects_its_text_and_the_order_does_not_change_verdicts(spark):
     docs = documents(spark, list(enumerate([*BREAKERS.values(), *CLEAN])))
-    assert by_key(run_cascade(docs, STANDARD_RULES), "doc_id", "rejected_by") == dict(enumerate([*BREAKERS, None, None]))
+    reasons = by_key(run_cascade(docs, STANDARD_RULES), "doc_id", "rejected_by")
+    assert reasons == dict(enumerate([*BREAKERS, None, None]))
     for judged in (run_cascade(docs, STANDARD_RULES[::-1]), judge_quality(docs)):
         assert values(judged.where("kept"), "doc_id") == [(6,), (7,)]
 
@@ -57,7 +66,8 @@ def test_a_later_rule_never_sees_what_an_earlier_one_rejected(spark):
         return words < 0
 
     rules = [STANDARD_RULES[0], Rule("late", ("n_words",), only_for_long_texts)]
-    judged = run_cascade(documents(spark, [(1, "too short"), (2, CLEAN[0])], partitions=1), rules, report=["word_chars"])
+    docs = documents(spark, [(1, "too short"), (2, CLEAN[0])], partitions=1)
+    judged = run_cascade(docs, rules, report=["word_chars"])
     assert by_key(judged, "doc_id", "kept", "word_chars")[1] == (False, 8)
 
 

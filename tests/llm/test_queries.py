@@ -39,7 +39,8 @@ def test_the_mix_comes_within_half_a_document_of_each_target(spark, small_data):
 def test_token_digests_are_those_of_the_library_s_ids(spark, small_data, library_ids):
     def expected(doc_id: int, text: str, **_) -> tuple:
         ids = library_ids(text)
-        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        listed = ",".join(map(str, ids))
+        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (listed, text))
 
     docs = read_source(small_data, "documents")
     assert_same_rows(queries.bpe_round_trip(spark, small_data), [expected(**doc) for doc in docs])
@@ -56,7 +57,8 @@ def test_neighbours_reach_the_recall_of_brute_force(spark, small_data):
     rows = sorted(read_source(small_data, "embeddings"), key=lambda row: row["vec_id"])
     ids, vectors = np.array([row["vec_id"] for row in rows]), np.array([row["embedding"] for row in rows])
     scores = np.where(ids[:, None] == ids, -np.inf, vectors @ vectors.T)
-    true = {(query, other) for query, row in zip(ids, scores) if query % 20 == 0 for other in ids[np.argsort(-row)[:20]]}
+    nearest = ids[np.argsort(-scores)[:, :20]]
+    true = {(query, other) for query, others in zip(ids, nearest) if query % 20 == 0 for other in others}
     found = set(values(queries.nearest_neighbours(spark, small_data), "query_id", "vec_id"))
     assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
 
@@ -64,7 +66,8 @@ def test_neighbours_reach_the_recall_of_brute_force(spark, small_data):
 def test_the_main_text_is_the_article(spark, small_data):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<br?>", "", block)).split()) for block in blocks)
+        return "\n\n".join(filter(None, texts))
 
     texts = {page["page_id"]: article(page["html"]) for page in read_source(small_data, "pages")}
     found = by_key(queries.main_text(spark, small_data), "page_id", "text", "n_chars")

@@ -19,7 +19,8 @@ def sentence(seed: int, words: int = 25) -> str:
 def unmarked_page(number: int, blocks: list[str]) -> str:
     """A template whose names give nothing away."""
     body = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}" for block in blocks[1:])
-    return f"""<div class=k1>The Daily Example, issue {number}</div><div><a href=/>Home</a> <a href=/{number}>{sentence(-number, 4)}</a></div>
+    return f"""<div class=k1>The Daily Example, issue {number}</div>
+        <div><a href=/>Home</a> <a href=/{number}>{sentence(-number, 4)}</a></div>
         <div class=k2><div id=p{number}>{body}<div class=k3>Buy our yearbook today.</div></div>
         <div><p>About us<p>{sentence(900 + number % 2)}</div></div><div>Page {number}. All rights reserved.</div>"""
 
@@ -41,7 +42,7 @@ def test_broken_markup_is_read_as_blocks(html, blocks):
     assert [text for _, text in PageTree(html, "host").blocks] == blocks
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b>", "<a href='", "<!--", "<", "<li>", "</p>", "<p class=x>", "<a b=\"c "])
+@pytest.mark.parametrize("piece", ["<div>", "<b>", "<a href='", "<!--", "<", "<li>", "</p>", "<p id=x>", '<a b="c '])
 def test_hostile_markup_takes_linear_time(piece):
     assert PageTree("start<p>" + piece * 100_000, "host").blocks[0] == (0, "start")
 
@@ -49,11 +50,11 @@ def test_hostile_markup_takes_linear_time(piece):
 @pytest.mark.parametrize("trust_markup", [True, False])
 def test_entropy_alone_removes_a_template_with_meaningless_names(spark, trust_markup):
     articles = [
-        [sentence(number, 5), "Introduction", *(sentence(100 * number + part + 1_000) for part in range(1 + number % 4))]
+        [sentence(number, 5), "Introduction", *(sentence(10 * number + part + 1_000) for part in range(1 + number % 4))]
         for number in range(20)
     ]
     articles += [articles[0]] * 10
-    rows = [(number, f"https://NEWS.test:{number}/a", unmarked_page(number, blocks)) for number, blocks in enumerate(articles)]
+    rows = [(n, f"https://NEWS.test:{n}/a", unmarked_page(n, blocks)) for n, blocks in enumerate(articles)]
     rows.append((99, "http://alone.test/", unmarked_page(0, articles[0])))
     texts = by_key(extract_main_text(frame(spark, PAGES, rows), trust_markup=trust_markup), "page_id", "text")
     assert "All rights reserved" in texts.pop(99)
@@ -61,7 +62,7 @@ def test_entropy_alone_removes_a_template_with_meaningless_names(spark, trust_ma
 
 
 def test_importance_is_entropy_over_the_pages_of_a_host(spark):
-    rows = [(number, "http://a.test/", f"<div id=same>fixed</div><p>{sentence(number)}{'<i></i>' * number}") for number in range(3)]
+    rows = [(n, "http://a.test/", f"<div id=same>fixed</div><p>{sentence(n)}{'<i></i>' * n}") for n in range(3)]
     repeated = pytest.approx(1 - math.log(3) / math.log(4), abs=1e-5)
     found = values(site_style_tree(frame(spark, PAGES, rows * 2)), "count", "styles", "presentation", "content")
     assert found == [(3, 1, repeated, repeated), (3, 3, 1, 1)]
@@ -70,11 +71,13 @@ def test_importance_is_entropy_over_the_pages_of_a_host(spark):
 def test_markup_cleans_a_page_that_is_alone_on_its_host(spark):
     story, chatter = sentence(1), sentence(2, 300)
     layouts = [
-        f"""<header><h1>Site</h1></header><nav>Menu</nav><div>Unmarked notice</div><main><article><header><h1><a href=/>Title</a>
+        f"""<header><h1>Site</h1></header><nav>Menu</nav><div>Unmarked notice</div>
+        <main><article><header><h1><a href=/>Title</a>
         </h1></header><p>{story}</p><div class=adSlot>Buy</div><footer>Tags</footer></article>
         <section id=comments><article><p>{chatter}</article></section></main><aside>More</aside><form>Sign in</form>""",
-        f"""<form><div class="page has-sidebar"><div class=site-header>Site</div><div class=post><h1>Title</h1><p>{story}</div>
-        <div class=sidebar>More</div><div class=comment-list><div>{chatter}</div></div><p class=cookie-bar>Accept</div></form>""",
+        f"""<form><div class="page has-sidebar"><div class=site-header>Site</div>
+        <div class=post><h1>Title</h1><p>{story}</div><div class=sidebar>More</div>
+        <div class=comment-list><div>{chatter}</div></div><p class=cookie-bar>Accept</div></form>""",
         f"<table><tr><td><a href=/a>One</a> | <a href=/b>Two</a><td><h1>Title</h1>{story}</table>",
     ]
     pages = frame(spark, PAGES, [(number, f"http://{number}.test/", html) for number, html in enumerate(layouts)])
@@ -85,7 +88,8 @@ def test_odd_rows_and_clashing_columns(spark):
     long = [sentence(seed) for seed in range(20_000)]
     cases = [(1, None, None, ""), (2, "", "", ""), (None, "not a url", "<p>a", "a"), (3, None, "<p>a", "a")]
     cases += [(4, "http://a.test/", "<p>the same page", "the same page")] * 5
-    cases += [(5, "http://b.test/", "<nav>only a menu</nav>", ""), (6, "http://c.test/", "<p>".join(long), "\n\n".join(long))]
+    cases += [(5, "http://b.test/", "<nav>only a menu</nav>", "")]
+    cases += [(6, "http://c.test/", "<p>".join(long), "\n\n".join(long))]
     pages = with_clashing_columns(frame(spark, PAGES + ", text string", [(*case[:3], "old") for case in cases]))
     extracted = extract_main_text(pages)
     assert sorted(extracted.columns) == sorted(pages.columns)

@@ -37,7 +37,8 @@ def tangled_corpus() -> list[tuple]:
     texts += [long, with_changed_words(long, 40, seed=3), "la " * 900, "la " * 13, "la " * 12, *ODD_TEXTS, *ODD_TEXTS]
     draw.shuffle(texts)
     rows = list(enumerate(texts, start=-5))
-    return [*rows, *rows[:9], (None, passage), (900, prose(7, 20)), (900, f"{prose(7, 20)} {passage}"), (2**62, passage)]
+    one_id_twice = [(900, prose(7, 20)), (900, f"{prose(7, 20)} {passage}")]
+    return [*rows, *rows[:9], *one_id_twice, (None, passage), (2**62, passage)]
 
 
 @pytest.mark.parametrize(("window", "bucket_bytes"), [(13, 2**23), (13, 4_000), (2, 2**23)])

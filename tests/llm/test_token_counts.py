@@ -65,7 +65,8 @@ def test_odd_rows_and_clashing_columns(spark, library_ids):
     edits = frame(spark, EDITS, [(place, 0, 0, "new ") for place in range(len(ODD_TEXTS))])
     edited = apply_edits(count_tokens(with_clashing_columns(documents(spark, rows))), edits)
     texts = [*("new " + (text or "") for _, text in rows[:-2]), "no id", None]
-    assert_same_rows(edited.select("text", "n_tokens", "key"), [(text, len(library_ids(text)), "key") for text in texts])
+    expected = [(text, len(library_ids(text)), "key") for text in texts]
+    assert_same_rows(edited.select("text", "n_tokens", "key"), expected)
 
 
 def test_an_empty_table(spark):

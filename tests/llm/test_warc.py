@@ -63,7 +63,8 @@ def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(compre
     archive = whole[:start] + inserted + whole[start + lost :]
     found = list(salvage([archive], 10**6))
     assert list(salvage((bytes([byte]) for byte in archive), 10**6)) == found
-    untouched = [one for one in salvage([whole], 10**6) if one.offset >= start + lost or one.offset + one.length <= start]
+    sound = salvage([whole], 10**6)
+    untouched = [one for one in sound if one.offset >= start + lost or one.offset + one.length <= start]
     assert {one.payload for one in untouched} <= {one.payload for one in found if isinstance(one, Record)}
     assert [one.offset for one in found] + [len(archive)] == [0] + [one.offset + one.length for one in found]
 

@@ -21,7 +21,7 @@ def test_words_of_a_sliced_batch_stay_within_their_texts(texts):
 
 
 def test_keys_and_hashes_tell_apart_words_of_any_length_that_differ_in_one_byte():
-    spellings = sorted({"a" * before + odd + "a" * after for before in range(20) for odd in "a\0b" for after in range(20)})
+    spellings = sorted({"a" * left + odd + "a" * right for left in range(20) for odd in "a\0b" for right in range(20)})
     words = Words(pa.array([" ".join(spellings)] * 2))
     first, second = np.split(words.keys(), 2, axis=1)
     assert (first == second).all() and len(set(map(tuple, first.T))) == len(set(words.hashes())) == len(spellings)
@@ -30,7 +30,8 @@ def test_keys_and_hashes_tell_apart_words_of_any_length_that_differ_in_one_byte(
 
 def test_column_expressions_agree_on_what_a_word_is(spark):
     docs = documents(spark, list(enumerate(ODD_TEXTS)))
-    found = by_key(docs.withColumns({"count": word_count("text"), "text": single_spaced("text")}), "doc_id", "count", "text")
+    described = docs.withColumns({"count": word_count("text"), "text": single_spaced("text")})
+    found = by_key(described, "doc_id", "count", "text")
     assert found == {place: (len(words_of(text)), " ".join(words_of(text))) for place, text in enumerate(ODD_TEXTS)}
 
 
