@@ -41,7 +41,7 @@ class OneSidedLabels(ValueError):
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted model. `weights` are those of the numeric features; the table of `levels` has each one's `coefficient`."""
+    """A fitted model. `weights` are the numeric features'; the table of `levels` has each one's `coefficient`."""
 
     scales: Mapping[str, Scale | None]
     weights: Mapping[str, float]
@@ -76,7 +76,8 @@ class LogisticModel:
             block -= block.mean()
         by_slot = pa.table({"slot": np.arange(len(level_weights), dtype=np.int32), "coefficient": level_weights})
         weighted = materialize(levels.table.join(train.sparkSession.createDataFrame(by_slot), "slot"))
-        return cls(scales, dict(zip(scales, numeric_weights.tolist())), Levels(weighted, levels.counts), intercept, rows)
+        weights = dict(zip(scales, numeric_weights.tolist(), strict=True))
+        return cls(scales, weights, Levels(weighted, levels.counts), intercept, rows)
 
     @classmethod
     def base_rate(cls, train: DataFrame, label: str) -> "LogisticModel":
@@ -112,8 +113,11 @@ class LogisticModel:
         """The model that `save` stored. Its levels stay in the table."""
         stored = table.read()
         intercept, *numeric = stored.where("level IS NULL").orderBy("feature").collect()
-        scales = {row.feature: None if row.mean is None else Scale(row.fill, row.mean, row.deviation) for row in numeric}
+        scales = {
+            row.feature: None if row.mean is None else Scale(row.fill, row.mean, row.deviation) for row in numeric
+        }
         levels = stored.where("level IS NOT NULL").select("feature", "level", "slot", "is_fill", "coefficient")
-        counts = levels.groupBy("feature").agg(F.count("*"), F.min("slot").alias("first")).orderBy("first").drop("first")
+        blocks = levels.groupBy("feature").agg(F.count("*"), F.min("slot").alias("first"))
+        counts = dict(blocks.orderBy("first").drop("first").collect())
         weights = {row.feature: row.coefficient for row in numeric}
-        return cls(scales, weights, Levels(levels, dict(counts.collect())), intercept.coefficient, intercept.training_rows)
+        return cls(scales, weights, Levels(levels, counts), intercept.coefficient, intercept.training_rows)

@@ -30,4 +30,5 @@ def translate(key: Column, values: Mapping[Any, Any]) -> Column:
 def content_hash(*columns: str) -> Column:
     """An aggregate: a short digest of these columns' rows that does not depend on their order."""
     row_hashes = F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))
-    return F.sha2(F.concat_ws(" ", F.lit(list(columns)), F.count("*"), row_hashes), 256).substr(1, 20).alias("content_hash")
+    digest = F.sha2(F.concat_ws(" ", F.lit(list(columns)), F.count("*"), row_hashes), 256)
+    return digest.substr(1, 20).alias("content_hash")

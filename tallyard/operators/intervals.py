@@ -30,7 +30,7 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     # Should two groups share a hash, they only get more salts and buckets than they need.
-    intervals = materialize(intervals.select(*keys, "id", "start", "end").dropna()).withColumn("group", F.xxhash64(*keys))
+    intervals = materialize(intervals.select(*keys, "id", "start", "end", F.xxhash64(*keys).alias("group")).dropna())
     groups = intervals.groupBy("group").agg(F.count("*").alias("count"), F.max("start").alias("last_start"))
     groups = materialize(groups.where("count > 1"))
     salts = F.least(F.ceil(F.col("count") / _INTERVALS_PER_SALT), F.lit(_MAX_SALTS))

@@ -67,7 +67,9 @@ def rebuild(warehouse: StoredWarehouse) -> Build:
         lambda: export_reports(spark, warehouse, f"{folder}/reports"),
         lambda: Table(spark, f"{folder}/quality/assertion_report").replace(assertion_report(warehouse)),
     )
-    failed, *_ = concurrently(spark, lambda: failures(assertions), warehouse.record_as_finished, warehouse.register_views)
+    failed, *_ = concurrently(
+        spark, lambda: failures(assertions), warehouse.record_as_finished, warehouse.register_views
+    )
     _record_status(warehouse, "failed" if failed else "passed", failed)
     return Build(warehouse, assertions, passed=not failed)
 

@@ -74,7 +74,8 @@ def apply_deliveries(
     for intake in intakes.values():
         intake.settle(log)
     requests = log.read().where(F.col("source_name") == HEALTH_API)
-    return {name: rows for tables in merged.values() for name, rows in tables.items()} | {"health_request_log": requests}
+    sources = {name: rows for tables in merged.values() for name, rows in tables.items()}
+    return sources | {"health_request_log": requests}
 
 
 class _Intake:

@@ -28,12 +28,13 @@ class StagedEvents:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._past, self._future = (Table(spark, f"{folder}/{part}", partition_by=[MONTH]) for part in ("past", "future"))
+        self._past = Table(spark, f"{folder}/past", partition_by=[MONTH])
+        self._future = Table(spark, f"{folder}/future", partition_by=[MONTH])
 
     def replace(self, deliveries: DataFrame, as_of: date) -> None:
         """Stage all raw deliveries anew."""
         # Only an event with some copy in the future can lie there, and those are few.
-        suspects = deliveries.where(is_after_day("event_ts", as_of)).select(F.col("event_id").alias("suspect")).distinct()
+        suspects = deliveries.where(is_after_day("event_ts", as_of)).select("event_id").distinct().toDF("suspect")
         doubtful = deliveries.join(suspects, F.col("event_id").eqNullSafe(F.col("suspect")), "left_semi")
         concurrently(
             self._spark,

@@ -82,7 +82,12 @@ class StoredWarehouse(Warehouse):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, sources: Mapping[str, DataFrame], events_only_grow: bool = False, **options
+        self,
+        spark: SparkSession,
+        folder: str,
+        sources: Mapping[str, DataFrame],
+        events_only_grow: bool = False,
+        **options,
     ) -> None:
         super().__init__(sources, **options)
         self.spark = spark
@@ -178,7 +183,8 @@ class StoredWarehouse(Warehouse):
             return self.table(name).replace(define())
         before = self.table(name).read_folders(self._folders_in(self._last_build, name))
         recounted = usage.usage_account_monthly(self.events_by_month.where(is_in_months(MONTH, self._months_touched)))
-        return self.table(name).replace(before.where(~is_in_months("usage_month", self._months_touched)).union(recounted))
+        untouched = before.where(~is_in_months("usage_month", self._months_touched))
+        return self.table(name).replace(untouched.unionByName(recounted))
 
     @computed_once
     def _months_touched(self) -> list[date | None] | None:

@@ -141,7 +141,8 @@ def _records_of_large_files(lines: DataFrame) -> DataFrame:
     first_records = lines.select(_FILE_COLUMNS).distinct().join(records.where("record_no = 0"), "file_name", "left")
     headers = materialize(_bind_header(first_records, F.col("text")))
     bindings = headers.drop("record_no", "text")
-    return stacked([headers, look_up(records.where("record_no > 0"), bindings, "file_name", "inner", row_id="record_no")])
+    data = look_up(records.where("record_no > 0"), bindings, "file_name", "inner", row_id="record_no")
+    return stacked([headers, data])
 
 
 def _bind_header(files: DataFrame, header_text: Column) -> DataFrame:

@@ -28,7 +28,9 @@ class TextFiles:
         name = self._file_name("_metadata.file_path")
         chosen = self._whole if up_to is None else self._whole.where(F.col("length") <= up_to)
         without_byte_order_mark = F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
-        filled = chosen.select(name, F.col("modificationTime").alias("modified_at"), without_byte_order_mark.alias("content"))
+        filled = chosen.select(
+            name, F.col("modificationTime").alias("modified_at"), without_byte_order_mark.alias("content")
+        )
         empty = self.names().join(self._whole.select(name), "file_name", "left_anti")
         return stacked([filled, empty.withColumn("content", F.lit(""))])
 

@@ -78,7 +78,11 @@ def subtree_arr(accounts: DataFrame, hierarchy: DataFrame, arr_per_account: Data
     """The ARR of each account in the hierarchy, with that of all its descendants."""
     placed = hierarchy.select("account_id", "root_account_id").join(_parents(accounts), "account_id")
     valued, own = materialize(_with_own_arr(placed, arr_per_account)), F.col("own_arr_usd")
-    measures = {"subtree_arr_usd": own, "subtree_accounts": F.lit(1).cast("long"), "paying_accounts": (own > 0).cast("long")}
+    measures = {
+        "subtree_arr_usd": own,
+        "subtree_accounts": F.lit(1).cast("long"),
+        "paying_accounts": (own > 0).cast("long"),
+    }
     sums = subtree_sums(valued.withColumns(measures), "account_id", "parent_id", list(measures))
     return valued.drop("parent_id").join(sums, "account_id")
 

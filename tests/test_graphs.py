@@ -45,7 +45,7 @@ def test_subtree_sums_reach_every_ancestor_once(spark):
     for value, node in enumerate(parents):
         for ancestor in walk(parents, node)[-1]:
             expected[ancestor] += value
-    rows = frame(spark, "value long, id string, up string", [(value, *link) for value, link in enumerate(parents.items())])
+    rows = frame(spark, "value long, id string, up string", [(n, *link) for n, link in enumerate(parents.items())])
     assert by_key(subtree_sums(rows, "id", "up", ["value"]), "id", "value") == expected
 
 

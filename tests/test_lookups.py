@@ -50,14 +50,14 @@ def test_a_target_that_a_third_of_all_rows_link_to_is_split(rows):
 
 
 def test_every_jump_from_a_parent_of_half_of_all_nodes_is_split(spark, lookup_shares):
-    nodes = spark.range(9_000).selectExpr("id", "CASE WHEN id IN (1, 2, 3) THEN id - 1 WHEN id % 2 = 1 THEN 3 END AS up")
+    nodes = spark.range(9_000).selectExpr("id", "IF(id IN (1, 2, 3), id - 1, IF(id % 2 = 1, 3, NULL)) AS up")
     assert graphs.follow_links(nodes, "id", "up").where("last = 0 AND hops = 4").count() == 4_498
     assert len(lookup_shares) == 4 and max(lookup_shares) < 0.25
 
 
 def test_a_group_with_half_of_all_intervals_is_split_while_it_is_sized(spark, lookup_shares):
     days = spark.range(9_000).selectExpr(
-        "id", "IF(id % 2 = 0, -1, id DIV 4) AS key", "date_from_unix_date(id) AS start", "date_from_unix_date(id + 1) AS end"
+        "id", "IF(id % 2 = 0, -1, id DIV 4) AS key", "date_from_unix_date(id) AS start", "start + 1 AS end"
     )
     assert intervals.overlapping_pairs(days, ["key"]).isEmpty()
     assert max(lookup_shares) < 0.25

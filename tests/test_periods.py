@@ -27,7 +27,12 @@ def test_a_reporting_date_in_the_middle_of_a_quarter():
 
 
 def test_the_holdout_moves_on_only_when_its_quarter_has_ended():
-    holdouts = {"2026-06-29": "2025-12-31", "2026-06-30": "2026-03-31", "2026-07-01": "2026-03-31", "2026-09-30": "2026-06-30"}
+    holdouts = {
+        "2026-06-29": "2025-12-31",
+        "2026-06-30": "2026-03-31",
+        "2026-07-01": "2026-03-31",
+        "2026-09-30": "2026-06-30",
+    }
     assert {as_of: str(Calendar(day(as_of)).forecast_snapshots[-2]) for as_of in holdouts} == holdouts
 
 

@@ -15,7 +15,17 @@ from tallyard.sources.schemas import CSV_SOURCES, LANDED_SOURCES, SCHEMAS
 from tallyard.sources.tables import Table
 from tests.plain_python import exported_records, record_key, trimmed
 from tests.rows import account, line
-from tests.support import assert_same_rows, day, instant, read_source, sources, sql_records, stated, values, write_sources
+from tests.support import (
+    assert_same_rows,
+    day,
+    instant,
+    read_source,
+    sources,
+    sql_records,
+    stated,
+    values,
+    write_sources,
+)
 
 
 def merged_by_hand(folder: str) -> dict[str, list[dict]]:
@@ -58,7 +68,7 @@ def test_a_refresh_resumes_without_redoing_or_doubling_anything(spark, awkward_d
 
 @pytest.fixture
 def landed(spark):
-    times = {"january": "2026-01-05", "may": "2026-05-05", "tomorrow": "2026-07-01", "far": "2031-01-01", "timeless": None}
+    times = dict(january="2026-01-05", may="2026-05-05", tomorrow="2026-07-01", far="2031-01-01", timeless=None)
     events = [(36 + n, name, "A", "ann", None, at, None) for n, (name, at) in enumerate(times.items())]
     return sources(spark, crm_accounts=[account("A", region="AMER")], product_usage_events=events)
 
@@ -120,7 +130,8 @@ def test_a_growing_inbox_and_a_file_that_changes_back_survive_stops(spark, tmp_p
 
     arrivals = [name for _, name in values(merged["product_usage_events"], "ingestion_row_id", "event_id")]
     assert arrivals[5:] == ["night 1", "after stop 1", "night 2", "after stop 2", "night 3"]
-    assert logged(spark, tmp_path) == sorted([*(file.name for file in inbox.glob("*.jsonl")), *["crm_accounts.csv"] * 3])
+    event_files = [file.name for file in inbox.glob("*.jsonl")]
+    assert logged(spark, tmp_path) == sorted(event_files + ["crm_accounts.csv"] * 3)
 
 
 def test_a_second_night_leaves_untouched_months_alone_and_equals_a_full_build(spark, tmp_path, landed, inbox, written):
@@ -131,7 +142,7 @@ def test_a_second_night_leaves_untouched_months_alone_and_equals_a_full_build(sp
     past = tmp_path / "out/staging/clean_usage_events/past"
     refresh_as_of("2026-06-30")
     before = set(past.rglob("*.parquet"))
-    times = {"belated": "2026-05-09", "january": "2026-02-01", "far": "2026-03-01", "next week": "2026-07-08", "odd": ""}
+    times = dict(belated="2026-05-09", january="2026-02-01", far="2026-03-01", next_week="2026-07-08", unreadable="")
     lines = [line(event_id=name, account_id="A", event_ts=f"{on}T00:00:00") for name, on in times.items()]
     (inbox / "usage.jsonl").write_text("\n".join(lines * 2))
     (inbox / "crm_users.csv").write_text("user_id,full_name\nU1,Made Up\n")

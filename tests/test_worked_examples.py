@@ -29,7 +29,8 @@ def test_the_monthly_bridge_separates_reactivation_and_exchange_rates(spark):
         term("8", "leaves", 5, end="2026-06-30"),
     ]
     rates = [("2025-01-01", "USD", 1), ("2025-01-01", "EUR", 1.1), ("2026-06-20", "EUR", 1.2)]
-    bridge = values(Warehouse(sources(spark, billing_subscriptions=subscriptions, fx_rates_daily=rates)).arr_bridge_monthly)
+    tables = sources(spark, billing_subscriptions=subscriptions, fx_rates_daily=rates)
+    bridge = values(Warehouse(tables).arr_bridge_monthly)
     assert len(bridge) == 12
     assert bridge[-2:] == [
         (day("2026-05-31"), 162, 0, 0, 0, 0, 0, 162, 0),
@@ -57,7 +58,8 @@ def test_daily_arr_falls_back_on_older_rates_but_never_on_later_ones(spark):
 def test_the_monitor_alerts_below_half_of_the_last_four_weeks(spark):
     days = [day("2026-06-01") + timedelta(days=n) for n in range(28)]
     usual = [group for on in days for group in [(3, "A", "view", on), (1, "B", "edit", on)]]
-    rows = values(Warehouse(sources(spark, product_usage_events=events(*usual, (2, "A", "edit", "2026-06-29")))).completeness_monitor)
+    tables = sources(spark, product_usage_events=events(*usual, (2, "A", "edit", "2026-06-29")))
+    rows = values(Warehouse(tables).completeness_monitor)
     assert [row[1:] for row in rows[27:]] == [
         (4, 2, None, None, None, False),
         (2, 1, 0.5, 0.5, 0.75, False),
@@ -102,7 +104,8 @@ def test_stage_conversion_counts_backward_moves_and_ignores_later_ones(spark):
         move("H6", "O2", "B", "2026-07-01 00:00:00"),
         move("H7", "unknown deal", "A", "2026-06-01 00:00:00"),
     ]
-    tables = sources(spark, crm_accounts=[account()], crm_opportunities=[deal("O1"), deal("O2")], crm_stage_history=history)
+    deals = [deal("O1"), deal("O2")]
+    tables = sources(spark, crm_accounts=[account()], crm_opportunities=deals, crm_stage_history=history)
     assert {row[:2]: row[2:] for row in values(Warehouse(tables).stage_conversion)} == {
         ("A", "B"): approx((2, 1, 2 / 3, 2)),
         ("A", None): approx((1, 1, 1 / 3, None)),
@@ -113,10 +116,11 @@ def test_stage_conversion_counts_backward_moves_and_ignores_later_ones(spark):
 
 def test_a_subtree_adds_up_all_depths_and_cycles_have_none(spark):
     parents = {"root": None, "child": "root", "sibling": "root", "grandchild": "child", "x": "y", "y": "x"}
+    own_arr = {"root": 1, "grandchild": 20, "sibling": -4, "x": 9}
     tables = sources(
         spark,
         crm_accounts=[account(name, parent_account_id=parent) for name, parent in parents.items()],
-        billing_subscriptions=[term(name, name, arr) for name, arr in {"root": 1, "grandchild": 20, "sibling": -4, "x": 9}.items()],
+        billing_subscriptions=[term(name, name, arr) for name, arr in own_arr.items()],
         fx_rates_daily=[("2026-06-30", "USD", 1)],
     )
     assert values(Warehouse(tables).subtree_arr) == [
@@ -148,8 +152,10 @@ def test_each_way_in_which_reporting_and_the_forecast_disagree(spark, tmp_path):
 
 def test_each_audit_rule_counts_its_own_unit(spark):
     months = [f"2025-{month:02}-01" for month in range(1, 13)]
-    snapshots = [*((month, "full", month) for month in months), *[("again", "short", months[0])] * 3, ("none", None, None)]
-    deliveries = [("a", "2026-06-30 23:59:59"), ("a", "2026-07-01"), ("a", "2026-07-02"), ("b", "2026-08-01"), *[("c", None)] * 2]
+    snapshots = [(month, "full", month) for month in months]
+    snapshots += [("again", "short", months[0])] * 3 + [("none", None, None)]
+    deliveries = [("a", "2026-06-30 23:59:59"), ("a", "2026-07-01"), ("a", "2026-07-02"), ("b", "2026-08-01")]
+    deliveries += [("c", None)] * 2
     tables = sources(
         spark,
         crm_accounts=[
