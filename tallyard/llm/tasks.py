@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from tallyard.llm.arrays import run_bounds
+from tallyard.llm.arrays import offsets_of, run_bounds
 from tallyard.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -21,12 +21,19 @@ Columns = Sequence[Any]
 
 # Index arrays take some twenty times the bytes of the text that they describe.
 BATCH_BYTES = 4 * 1024 * 1024
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
-    """Like `mapInArrow`, for a function that yields its columns as Arrow arrays, NumPy arrays or lists."""
-    _let_local_workers_import(rows.sparkSession)
+    """Like `mapInArrow`, for a function that yields its columns as Arrow arrays, NumPy arrays or lists.
+
+    Unless the session limits the bytes of an Arrow batch itself, this does so from now on.
+    """
+    spark = rows.sparkSession
+    _let_local_workers_import(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
@@ -73,8 +80,8 @@ def bounded(batches: Batches, column: int | str = 0, limit: int = BATCH_BYTES) -
     for batch in batches:
         values = batch.column(column)
         lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-        filled = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)
-        for start, end in pairwise(run_bounds(filled // limit)):
+        before_row = offsets_of(lengths.fill_null(0).to_numpy())[:-1]
+        for start, end in pairwise(run_bounds(before_row // limit)):
             yield batch.slice(start, end - start)
 
 

@@ -46,5 +46,5 @@ def test_windows_are_told_apart_even_if_all_hashes_collide(monkeypatch):
 def test_batches_are_cut_by_size_and_regrouped_by_key():
     batch = pa.record_batch({"text": ["aaaa", None, "b" * 50, "cc", "dd"], "key": [1, 1, 1, 2, 3]})
     parts = list(bounded(iter([batch, batch.slice(0, 0)]), limit=10))
-    assert [len(part) for part in parts] == [2, 3]
+    assert [len(part) for part in parts] == [3, 2]
     assert [sum(map(len, group)) for group in grouped(iter(parts), "key")] == [3, 1, 1]
