@@ -53,7 +53,7 @@ def learn_scales(train: DataFrame, features: Sequence[str]) -> dict[str, Scale |
     ]
     observed, *medians = concurrently(
         train.sparkSession,
-        train.agg(*moments).first,
+        train.agg(F.count("*"), *moments).first,
         *(partial(exact_quantile, train, name, 0.5) for name in features),
     )
     return {

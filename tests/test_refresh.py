@@ -14,7 +14,7 @@ from tallyard.queries import jobs
 from tallyard.sources.schemas import CSV_SOURCES, LANDED_SOURCES, SCHEMAS
 from tallyard.sources.tables import Table
 from tests.plain_python import exported_records, record_key, trimmed
-from tests.rows import account, line
+from tests.rows import account, line, term
 from tests.support import (
     assert_same_rows,
     day,
@@ -70,7 +70,13 @@ def test_a_refresh_resumes_without_redoing_or_doubling_anything(spark, awkward_d
 def landed(spark):
     times = dict(january="2026-01-05", may="2026-05-05", tomorrow="2026-07-01", far="2031-01-01", timeless=None)
     events = [(36 + n, name, "A", "ann", None, at, None) for n, (name, at) in enumerate(times.items())]
-    return sources(spark, crm_accounts=[account("A", region="AMER")], product_usage_events=events)
+    return sources(
+        spark,
+        crm_accounts=[account("A", region="AMER")],
+        product_usage_events=events,
+        billing_subscriptions=[term("1", "A", 100)],
+        fx_rates_daily=[(on, "USD", 1) for on in ("2026-03-31", "2026-07-01")],
+    )
 
 
 @pytest.fixture
