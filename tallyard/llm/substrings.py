@@ -59,7 +59,9 @@ def remove_repeated_windows(
     loses words nor takes them from others. An empty table gives an empty result.
     """
     repeats = _repeated_pieces(docs, window, bucket_bytes)
-    spans = repeats.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("start", "words")).alias("removed_spans"))
+    listed = F.collect_list(F.struct("start", "words")).alias("removed_spans")
+    # Stored, because adaptive execution splits a much repeated row's key only between two plain shuffles.
+    spans = store(repeats.groupBy("doc_id", "variant").agg(listed))
     docs = docs.drop("removed_spans")
     same_row = (docs["doc_id"] == spans["doc_id"]) & (F.hash(docs["text"]) == spans["variant"])
     marked = docs.join(spans, same_row, "left").select(docs["*"], spans["removed_spans"])

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.tasks import Columns, with_computed
+from tallyard.llm.tasks import Columns, store, with_computed
 from tallyard.llm.token_tree import LEAF_SIZE, TokenTree, tree_over
 from tallyard.llm.tokens import chunks_of, shared_tokenizer
 from tallyard.operators.frames import spread_if_compact
@@ -62,9 +62,11 @@ def apply_edits(
         F.greatest(start, F.col("end").cast("long")).alias("end"),
         F.coalesce("replacement", F.lit("")).alias("replacement"),
     )
-    scripts = edits.dropna(subset=["doc_id", "start"]).groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)))
     # The edits travel under the name of a result column, so that they can clash with nothing.
-    paired = counted.drop("token_change").join(scripts.toDF("doc_id", "token_change"), "doc_id", "left")
+    listed = F.sort_array(F.collect_set(edit)).alias("token_change")
+    # Stored, because adaptive execution splits a much repeated id only between two plain shuffles.
+    scripts = store(edits.dropna(subset=["doc_id", "start"]).groupBy("doc_id").agg(listed))
+    paired = counted.drop("token_change").join(scripts, "doc_id", "left")
 
     def update(texts: pa.Array, trees: pa.ListArray, script_column: pa.ListArray) -> Columns:
         rows = []
