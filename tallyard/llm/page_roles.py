@@ -20,44 +20,70 @@ _CHROME_WORDS = set(
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _DOUBT_PER_CHROME_NAME = 0.02
+_FAVOUR_IF_DECLARED = 3
 _OUTSIDE_THE_ARTICLE = 0.4
+_BEYOND_DOUBT = 1e9
 
 
 def markup_priors(nodes: Sequence[Node]) -> list[float]:
-    """For each node: 0 in page furniture, little outside the article that the page declares, else 1.
+    """For each node: 0 in page furniture, little outside the element that holds the article, else 1.
 
-    Names such as `has-sidebar` are ignored on the elements that wrap the main text.
+    Names such as `has-sidebar` are ignored on the elements that wrap the main text. If that text is
+    declared as such or has the title, it outweighs any repetition, as among revisions of one article.
     """
-    in_article, chrome_depth = [False] * len(nodes), [0] * len(nodes)
-    for place, node in enumerate(nodes[1:], 1):
-        role = _role(node.tag, node.names)
-        in_article[place] = in_article[node.parent] or role == "article"
-        is_chrome = role == "chrome" or (role == "header" and not in_article[place])
-        chrome_depth[place] = chrome_depth[node.parent] + is_chrome
-
-    prose = [node.chars - node.link_chars for node in nodes]
-    declared = [place for place, chars in enumerate(prose) if chars and in_article[place] and not chrome_depth[place]]
-    main = max(
-        declared or range(len(nodes)),
-        key=lambda place: prose[place] * _DOUBT_PER_CHROME_NAME ** chrome_depth[place] * _may_be_main(nodes, place),
-    )
-    wrappers = set(_lineage(nodes, main))
-    in_chrome = [False] * len(nodes)
-    for place, node in enumerate(nodes[1:], 1):
-        is_chrome = chrome_depth[place] > chrome_depth[node.parent] and place not in wrappers
-        in_chrome[place] = in_chrome[node.parent] or is_chrome
-
-    inside = [place for place in range(len(nodes)) if in_article[place] and not in_chrome[place]]
-    all_prose = sum(chars for chars, is_chrome in zip(prose, in_chrome) if not is_chrome)
-    has_title = any(child.startswith("h1 ") for place in inside for child in nodes[place].style)
-    is_credible = has_title or 3 * sum(prose[place] for place in inside) > all_prose
-    outside = _OUTSIDE_THE_ARTICLE if is_credible else 1.0
-    return [0.0 if is_chrome else 1.0 if is_inside else outside for is_chrome, is_inside in zip(in_chrome, in_article)]
-
-
-def _may_be_main(nodes: Sequence[Node], place: int) -> bool:
-    """The main text may lie below a node that is named like furniture, but not directly in one."""
-    return _role(nodes[place].tag, nodes[place].names) not in ("chrome", "header")
+    roles = [_role(node.tag, node.names) for node in nodes]
+    declared = _counted_from_root(nodes, [role == "article" for role in roles])
+    is_chrome = [role == "chrome" or (role == "header" and not inside) for role, inside in zip(roles, declared)]
+    wrappers = _lineage(nodes, _main_node(nodes, is_chrome, declared))
+    for place in wrappers:
+        is_chrome[place] = False
+    in_chrome = _counted_from_root(nodes, is_chrome)
+
+    is_title = [_has_title(node) and not hidden for node, hidden in zip(nodes, in_chrome)]
+    in_article = _counted_from_root(nodes, _article_roots(nodes, wrappers, is_title))
+    priors = [
+        0.0 if hidden else 1.0 if inside or (title and near) else _OUTSIDE_THE_ARTICLE
+        for hidden, inside, title, near in zip(in_chrome, in_article, is_title, declared)
+    ]
+    if declared[wrappers[0]] or is_title[wrappers[0]]:
+        priors[wrappers[0]] = _BEYOND_DOUBT
+    return priors
+
+
+def _main_node(nodes: Sequence[Node], is_chrome: Sequence[bool], declared: Sequence[int]) -> int:
+    """The node with the most prose of its own, favouring a declared article and doubting furniture."""
+    chrome_above = _counted_from_root(nodes, is_chrome)
+    undoubted = [place for place in range(len(nodes)) if declared[place] and not chrome_above[place]]
+
+    def claim(place: int) -> float:
+        prose = 0 if is_chrome[place] else nodes[place].chars - nodes[place].link_chars
+        return prose * _DOUBT_PER_CHROME_NAME ** chrome_above[place] * (_FAVOUR_IF_DECLARED if declared[place] else 1)
+
+    return max(undoubted if any(_has_title(nodes[place]) for place in undoubted) else range(len(nodes)), key=claim)
+
+
+def _article_roots(nodes: Sequence[Node], wrappers: Sequence[int], is_title: Sequence[bool]) -> list[bool]:
+    """All `article` elements if the main text is in one; else its nearest wrapper that is `main` or has a title."""
+    if any(nodes[place].tag == "article" for place in wrappers):
+        return [node.tag == "article" for node in nodes]
+    holds_title = list(is_title)
+    for place in range(len(nodes) - 1, 0, -1):
+        holds_title[nodes[place].parent] |= holds_title[place]
+    tagged = ((place, nodes[place].tag) for place in wrappers)
+    root = next((place for place, tag in tagged if tag == "main" or (holds_title[place] and tag != "section")), 0)
+    return [place == root for place in range(len(nodes))]
+
+
+def _has_title(node: Node) -> bool:
+    return any(child.startswith("h1 ") for child in node.style)
+
+
+def _counted_from_root(nodes: Sequence[Node], flags: Sequence[bool]) -> list[int]:
+    """For each node, how many of it and its ancestors are flagged."""
+    counts = list(map(int, flags))
+    for place in range(1, len(nodes)):
+        counts[place] += counts[nodes[place].parent]
+    return counts
 
 
 def _lineage(nodes: Sequence[Node], place: int) -> list[int]:

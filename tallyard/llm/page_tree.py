@@ -45,12 +45,16 @@ _DIGITS = re.compile("[0-9]+")
 
 @dataclass(slots=True)
 class Node:
-    """A layout node. Nodes with the same `path` on one host are the same node of its style tree."""
+    """A layout node. Nodes with the same `path` on one host are the same node of its style tree.
+
+    `twin` numbers the siblings whose tag and `names` are the same, or differ only in their digits.
+    """
 
     tag: str
     names: str
-    path: int
     parent: int
+    twin: int = 0
+    path: int = 0
     style: list[str] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -60,12 +64,12 @@ class PageTree:
     """The `nodes` of a page, parents first, and its `blocks` as (node, text) in page order."""
 
     def __init__(self, html: str, host: str) -> None:
-        self.nodes = [Node("body", "", xxh3_64_intdigest(host), -1)]
+        self.nodes = [Node("body", "", -1, path=xxh3_64_intdigest(host))]
         self.blocks: list[tuple[int, str]] = []
         # Each open element's tag, its layout node, and whether it is inside a link, and invisible.
         self._open = [("", 0, False, False)]
         self._open_counts: dict[str, int] = {}
-        self._twins: dict[tuple[int, str], int] = {}
+        self._twins: dict[tuple[int, str, str], dict[str | int, int]] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -86,6 +90,10 @@ class PageTree:
                 self._start(tag, attributes)
         self._add_text(html[place:])
         self._end_block()
+        # A second twin of three is another node than a second of two, since the page has another layout.
+        for node in self.nodes[1:]:
+            label = f"{node.tag} {node.names} {node.twin} of {len(self._twins[node.parent, node.tag, node.names])}"
+            node.path = xxh3_64_intdigest(label, self.nodes[node.parent].path)
 
     def _add_text(self, raw: str) -> None:
         _, _, in_link, invisible = self._open[-1]
@@ -109,17 +117,17 @@ class PageTree:
         _, node, in_link, invisible = self._open[-1]
         invisible = invisible or hides or tag in _NEVER_TEXT
         if not invisible:
-            self.nodes[node].style.append(f"{tag} {names}")
+            self.nodes[node].style.append(f"{tag} {names and without_numbers(names)}")
             if tag in _CONTAINERS or (names and tag in _PROSE):
                 node = self._add_node(tag, names, node)
         self._open.append((tag, node, in_link or (links and tag == "a"), invisible))
         self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 
     def _add_node(self, tag: str, names: str, parent: int) -> int:
-        """Siblings without names can be told apart only by their order."""
-        twin = 0 if names else self._twins.get((parent, tag), 0)
-        self._twins[parent, tag] = self._twins.get((parent, tag), 0) + (not names)
-        self.nodes.append(Node(tag, names, xxh3_64_intdigest(f"{tag} {names} {twin}", self.nodes[parent].path), parent))
+        """Siblings with the very same names are one node of the site, and those without any are each their own."""
+        general_names = without_numbers(names)
+        twins = self._twins.setdefault((parent, tag, general_names), {})
+        self.nodes.append(Node(tag, general_names, parent, twins.setdefault(names or len(twins), len(twins))))
         return len(self.nodes) - 1
 
     def _close_implied(self, tag: str) -> None:
@@ -167,4 +175,4 @@ def _described(attributes: str) -> tuple[str, bool, bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("id", "class", "role"))
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "").lower()))
-    return without_numbers(" ".join(names.split())), hidden, "href" in values
+    return " ".join(names.split()), hidden, "href" in values

@@ -97,7 +97,7 @@ def _sightings(pages: DataFrame, trust_markup: bool) -> DataFrame:
             for html, host in zip(batch["html"].to_pylist(), batch["host"].to_pylist()):
                 page = PageTree(html or "", host)
                 priors = _priors(page, trust_markup)
-                story = "".join(text for node, text in page.blocks if priors[node] == 1)
+                story = "".join(text for node, text in page.blocks if priors[node] >= 1)
                 stories.append(xxh3_64_intdigest(host + story))
                 styles = {node.path: xxh3_64_intdigest(",".join(node.style)) for node in page.nodes}
                 blocks = {(page.nodes[node].path, without_numbers(text)) for node, text in page.blocks}

@@ -57,10 +57,27 @@ def test_entropy_alone_removes_a_template_with_meaningless_names(spark, trust_ma
     rows = [(n, f"https://NEWS.test:{n}/a", unmarked_page(n, blocks)) for n, blocks in enumerate(articles)]
     rows.append((99, "http://alone.test/", unmarked_page(0, articles[0])))
     texts = by_key(extract_main_text(frame(spark, PAGES, rows), trust_markup=trust_markup), "page_id", "text")
-    assert "All rights reserved" in texts.pop(99)
+    # With one page there is no entropy, and no markup gives this line away.
+    assert "Buy our yearbook" in texts.pop(99)
     assert texts == {number: "\n\n".join(blocks) for number, blocks in enumerate(articles)}
 
 
+@pytest.mark.parametrize("names", [("", "", ""), (" class=c1", " class=c2", " class=c3")])
+def test_siblings_are_told_apart_when_a_notice_comes_and_goes(spark, names):
+    def page(number: int) -> str:
+        parts = zip(names, ["We are closed today", sentence(number), "Thanks for reading"])
+        return "".join(f"<div{name}>{text}</div>" for name, text in list(parts)[number % 2 :])
+
+    pages = frame(spark, PAGES, [(number, "http://a.test/", page(number)) for number in range(12)])
+    assert by_key(extract_main_text(pages), "page_id", "text") == {number: sentence(number) for number in range(12)}
+
+
+def test_a_host_with_only_revisions_of_one_article_keeps_it(spark):
+    texts = {number: f"Title\n\n{sentence(1, 500)}\n\n{sentence(number, 1)}" for number in range(2, 8)}
+    rows = [(n, "http://a.test/", "<article><h1>" + text.replace("\n\n", "</h1><p>")) for n, text in texts.items()]
+    assert by_key(extract_main_text(frame(spark, PAGES, rows)), "page_id", "text") == texts
+
+
 def test_importance_is_entropy_over_the_pages_of_a_host(spark):
     rows = [(n, "http://a.test/", f"<div id=same>fixed</div><p>{sentence(n)}{'<i></i>' * n}") for n in range(3)]
     repeated = pytest.approx(1 - math.log(3) / math.log(4), abs=1e-5)
@@ -79,9 +96,11 @@ def test_markup_cleans_a_page_that_is_alone_on_its_host(spark):
         <div class=post><h1>Title</h1><p>{story}</div><div class=sidebar>More</div>
         <div class=comment-list><div>{chatter}</div></div><p class=cookie-bar>Accept</div></form>""",
         f"<table><tr><td><a href=/a>One</a> | <a href=/b>Two</a><td><h1>Title</h1>{story}</table>",
+        f"<div>Unmarked notice</div><div><div><h1>Title</h1></div><div>{story}</div></div><div>Unmarked reply</div>",
+        f"<main><h1>Title</h1><article>{story}</article><div>Unmarked reply</div></main>",
     ]
     pages = frame(spark, PAGES, [(number, f"http://{number}.test/", html) for number, html in enumerate(layouts)])
-    assert by_key(extract_main_text(pages), "page_id", "text") == dict.fromkeys(range(3), f"Title\n\n{story}")
+    assert by_key(extract_main_text(pages), "page_id", "text") == dict.fromkeys(range(5), f"Title\n\n{story}")
 
 
 def test_odd_rows_and_clashing_columns(spark):
