@@ -102,7 +102,8 @@ def _count_shared(packets: Batches) -> Iterator[Columns]:
     postings = postings[np.argsort(shingles[postings])]
     bounds, owners = run_bounds(shingles[postings]), owners[postings]
     has_several_owners = np.minimum.reduceat(owners, bounds[:-1]) != np.maximum.reduceat(owners, bounds[:-1])
-    yield np.unique(owners[np.repeat(has_several_owners, np.diff(bounds))], return_counts=True)
+    sharers = owners[np.repeat(has_several_owners, np.diff(bounds))]
+    yield sharers, np.ones_like(sharers)
 
 
 def _set_key(shingles: np.ndarray) -> bytes:
