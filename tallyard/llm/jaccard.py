@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tallyard.llm import heavy_light
 from tallyard.llm.set_tiles import links_in_tiles, load_of, pieces_for, stars_in_tiles
 from tallyard.llm.shingles import Screen, with_shingles
-from tallyard.llm.tasks import store
-from tallyard.operators.frames import broadcast_if_small, spread_if_compact
+from tallyard.llm.tasks import on_all_cores, store
+from tallyard.operators.frames import broadcast_if_small
 from tallyard.operators.graphs import connected_components
 from tallyard.operators.keyed import first_per_key
 from tallyard.operators.lookups import look_up, salted_join
@@ -45,7 +45,7 @@ class JaccardJoin:
         self._docs = docs
         self._width, self._percent, self._given_boundary = shingle_words, percent, boundary
         self._screen = Screen(shingle_words, _SCREENING_MARGIN * (1 - percent / 100))
-        self._texts = spread_if_compact(docs.select(*_row_key(), "text"), read_from=docs)
+        self._texts = on_all_cores(docs.select(*_row_key(), "text"), read_from=docs)
 
     def components(self) -> DataFrame:
         """For each input row: `doc_id`, `n_shingles`, and the smallest id that links reach, `component_id`."""

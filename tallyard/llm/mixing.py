@@ -12,8 +12,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.llm.tasks import on_all_cores
 from tallyard.llm.words import word_count
-from tallyard.operators.frames import spread_if_compact, stacked
+from tallyard.operators.frames import stacked
 from tallyard.operators.lookups import look_up
 from tallyard.operators.ordering import with_rank
 from tallyard.scratch import materialize, materialize_measuring
@@ -77,7 +78,7 @@ class SourceMix:
             F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _HASH_BITS).alias("hash"),
         ]
         size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
-        self._sized = materialize(spread_if_compact(docs).select("doc_id", "source", size.alias("size"), *self._keys))
+        self._sized = materialize(on_all_cores(docs).select("doc_id", "source", size.alias("size"), *self._keys))
         totals = materialize(self._sized.groupBy("key", "source").agg(F.sum("size").alias("source_size")))
         sources = materialize(weigh(totals))
         targets = stacked(_targets(sources, budget, max_passes) for budget in self._budgets)

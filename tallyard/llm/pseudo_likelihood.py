@@ -17,10 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.tasks import Batches, Columns, bounded, grouped, map_batches, store, with_computed
+from tallyard.llm.tasks import Batches, Columns, bounded, grouped, map_batches, on_all_cores, store, with_computed
 from tallyard.llm.window_network import Adam, WindowNetwork
 from tallyard.llm.words import Words
-from tallyard.operators.frames import spread_if_compact
 
 _RARE = 0
 _SMALLEST_MINIBATCH, _LARGEST_MINIBATCH = 256, 8192
@@ -54,7 +53,7 @@ class MaskedLanguageModel:
             return shared.value.score_texts(texts)
 
         added = "n_words long, pseudo_log_likelihood double, pseudo_perplexity double"
-        return with_computed(spread_if_compact(docs), ["text"], score_batch, added, carry)
+        return with_computed(on_all_cores(docs), ["text"], score_batch, added, carry)
 
     def score_texts(self, texts: pa.Array) -> Columns:
         """The columns of `score` for one batch."""
@@ -90,7 +89,7 @@ def train_masked_model(
     The same rows in the same partitions give the same model. Null and empty texts add nothing, and
     repeated rows count each time. A corpus without words gives a model that knows only rare words.
     """
-    texts = spread_if_compact(docs.select("text"), read_from=docs)
+    texts = on_all_cores(docs.select("text"), read_from=docs)
     model = _unigram_model(texts, vocabulary_size, context, seed)
     for step in range(epochs * steps):
         part = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), steps) == step % steps)

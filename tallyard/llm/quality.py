@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.tasks import Batches, Columns, bounded, map_batches, with_computed
+from tallyard.llm.tasks import Batches, Columns, bounded, map_batches, on_all_cores, with_computed
 from tallyard.llm.text_measures import MEASURES
-from tallyard.operators.frames import spread_if_compact
 
 
 @dataclass(frozen=True)
@@ -130,7 +129,7 @@ def run_cascade(
         return [*(measured.get(name, everyone) for name in report), np.isin(everyone, left), reasons]
 
     added = ", ".join([*(f"{name} long" for name in report), "kept boolean", "rejected_by string"])
-    return with_computed(spread_if_compact(docs), ["text"], judge, added, carry)
+    return with_computed(on_all_cores(docs), ["text"], judge, added, carry)
 
 
 class _Measured:

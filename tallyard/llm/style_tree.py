@@ -21,8 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from tallyard.llm.page_roles import markup_priors
 from tallyard.llm.page_tree import PageTree, without_numbers
-from tallyard.llm.tasks import Batches, Columns, bounded, map_batches, store, with_computed
-from tallyard.operators.frames import spread_if_compact
+from tallyard.llm.tasks import Batches, Columns, bounded, map_batches, on_all_cores, store, with_computed
 from tallyard.operators.lookups import look_up
 
 # The more styles a node has, the more its own variety counts against that of its descendants.
@@ -108,7 +107,7 @@ def _sightings(pages: DataFrame, trust_markup: bool) -> DataFrame:
 
     keyed = pages.select(_page_key(pages).alias("page"), _host(pages).alias("host"), "html")
     schema = "page long, story long, nodes array<long>, features array<long>, chars array<long>"
-    return store(map_batches(spread_if_compact(keyed, read_from=pages), observe, schema))
+    return store(map_batches(on_all_cores(keyed, read_from=pages), observe, schema))
 
 
 def _merged(sightings: DataFrame) -> DataFrame:

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import distinct, equal_windows, is_in, opens_run, sums_between, window_hashes
 from tallyard.llm.packets import reduce_in_buckets
-from tallyard.llm.tasks import Batches, Columns, bounded, map_batches, store, with_computed
+from tallyard.llm.tasks import Batches, Columns, bounded, map_batches, on_all_cores, store, with_computed
 from tallyard.llm.words import Words
-from tallyard.operators.frames import spread_if_compact
 from tallyard.operators.lookups import look_up
 
 _MINIMISER_WORDS = 3
@@ -74,7 +73,7 @@ def _repeated_pieces(docs: DataFrame, window: int, bucket_bytes: int) -> DataFra
     if window < 1:
         raise ValueError("A window needs at least one word.")
     identified = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("variant"), "text").dropna()
-    texts = spread_if_compact(identified, read_from=docs)
+    texts = on_all_cores(identified, read_from=docs)
     phrase = min(_MINIMISER_WORDS, window)
     common = docs.sparkSession.sparkContext.broadcast(_common_phrases(texts, phrase))
     copies_of_a_word = 1 + 2 * (window - 1) / (window - phrase + 2)

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tallyard.llm.arrays import offsets_of, run_bounds
+from tallyard.operators.frames import spread_if_compact
 from tallyard.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -98,6 +99,15 @@ def grouped(batches: Batches, key: str) -> Iterator[Batches]:
         yield (batch for _, batch in group)
 
 
+def on_all_cores(rows: DataFrame, read_from: DataFrame | None = None) -> DataFrame:
+    """Deal a small input out to all cores, unless what it was `read_from` has a file for each."""
+    spread = spread_if_compact(rows, read_from)
+    if spread is rows:
+        return rows
+    files = (rows if read_from is None else read_from).inputFiles()
+    return rows if len(files) >= rows.sparkSession.sparkContext.defaultParallelism else spread
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,10 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.tasks import Columns, store, with_computed
+from tallyard.llm.tasks import Columns, on_all_cores, store, with_computed
 from tallyard.llm.token_tree import LEAF_SIZE, TokenTree, tree_over
 from tallyard.llm.tokens import chunks_of, shared_tokenizer
-from tallyard.operators.frames import spread_if_compact
 
 
 def count_tokens(docs: DataFrame, rank_file: str | None = None, carry: Sequence[str] | None = None) -> DataFrame:
@@ -38,7 +37,7 @@ def count_tokens(docs: DataFrame, rank_file: str | None = None, carry: Sequence[
         ]
         return [tree[1, 1] for tree in trees], [tree.ravel() for tree in trees]
 
-    return with_computed(spread_if_compact(docs), ["text"], plant, "n_tokens long, token_tree array<int>", carry)
+    return with_computed(on_all_cores(docs), ["text"], plant, "n_tokens long, token_tree array<int>", carry)
 
 
 def apply_edits(

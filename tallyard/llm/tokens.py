@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 
 from tallyard.llm.arrays import counts_between
 from tallyard.llm.bpe_encoder import BacktrackingEncoder
-from tallyard.llm.tasks import Columns, with_computed
+from tallyard.llm.tasks import Columns, on_all_cores, with_computed
 from tallyard.llm.words import cut_at, is_white_space, joined_bytes
-from tallyard.operators.frames import spread_if_compact
 
 # The split pattern that the rank files were trained with. Its matches are the pre-tokens.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -48,7 +47,7 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None, carry: Sequence[
     def encode(texts: pa.Array) -> Columns:
         return [tokenizer.value.encode(texts)]
 
-    return with_computed(spread_if_compact(docs), ["text"], encode, "token_ids array<int>", carry)
+    return with_computed(on_all_cores(docs), ["text"], encode, "token_ids array<int>", carry)
 
 
 def decode_tokens(encoded: DataFrame, rank_file: str | None = None, carry: Sequence[str] | None = None) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm import byte_streams
-from tallyard.llm.tasks import Batches, Columns, bounded, map_batches, store
+from tallyard.llm.tasks import Batches, Columns, bounded, map_batches, on_all_cores, store
 from tallyard.llm.warc_format import Gap, Record, record_bytes, salvage, sha1_base32
-from tallyard.operators.frames import spread_if_compact, stacked
+from tallyard.operators.frames import stacked
 from tallyard.operators.keyed import first_per_key
 from tallyard.operators.lookups import look_up
 from tallyard.sources.folders import Folder
@@ -83,7 +83,7 @@ def write_warc(
             closed = chunk if chunk.endswith(last_byte) else chunk + zlib.compress(b"", wbits=31)
             yield [[closed[:-1]]]
 
-    chunks = map_batches(spread_if_compact(marked, read_from=pages), serialize, "chunk binary")
+    chunks = map_batches(on_all_cores(marked, read_from=pages), serialize, "chunk binary")
     writer = chunks.select(F.col("chunk").cast("string")).write.option("maxRecordsPerFile", archive_megabytes)
     writer.text(folder, compression="none", lineSep=last_byte.decode())
     written = Folder(pages.sparkSession, folder)
