@@ -48,8 +48,10 @@ def test_token_digests_are_those_of_the_library_s_ids(spark, small_data, library
 
 def test_symbol_junk_is_less_likely_than_prose(spark, small_data):
     perplexity = by_key(queries.masked_lm_scores(spark, small_data), "doc_id", "pseudo_perplexity")
-    junk = {doc["doc_id"] for doc in read_source(small_data, "documents") if doc["text"].count("###") > 5}
-    prose = [value for doc_id, value in perplexity.items() if doc_id not in junk]
+    # The perplexity of a few words says little.
+    texts = {doc["doc_id"]: doc["text"] for doc in read_source(small_data, "documents") if doc["text"].count(" ") > 50}
+    junk = {doc_id for doc_id, text in texts.items() if "###" in text}
+    prose = [perplexity[doc_id] for doc_id, text in texts.items() if not re.search("[#*$%&|]", text)]
     assert min(map(perplexity.get, junk)) > np.quantile(prose, 0.95)
 
 
