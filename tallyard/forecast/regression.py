@@ -1,11 +1,15 @@
 """Fitting L2-penalized logistic regression with MLlib's L-BFGS, which takes any number of terms."""
 
+from math import ceil
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 MAX_ITERATIONS = 2_000
 _TOLERANCE = 1e-14
+# The solver makes many passes, and a task with fewer rows costs more to start than to run.
+_ROWS_PER_TASK = 250_000
 
 
 class NotConverged(RuntimeError):
@@ -19,7 +23,7 @@ def fit_logistic(examples: DataFrame, rows: int, penalty: float) -> tuple[float,
     """
     # The solver averages the loss over the rows, so the penalty is divided by their number too.
     solver = LogisticRegression(regParam=penalty / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=_TOLERANCE)
-    fitted = solver.fit(examples)
+    fitted = solver.fit(examples.coalesce(ceil(rows / _ROWS_PER_TASK)))
     if fitted.summary.totalIterations >= MAX_ITERATIONS:
         raise NotConverged(f"The logistic regression did not converge in {MAX_ITERATIONS} iterations.")
     return fitted.intercept, np.array(fitted.coefficients.toArray())
