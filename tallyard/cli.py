@@ -12,6 +12,7 @@ from tallyard.operators.checks import ChecksFailed, require_passed
 from tallyard.periods import REPORTING_DATE, Calendar, OutageWindows, Span
 from tallyard.plans.assertions import assertion_report
 from tallyard.plans.build import Build, build_warehouse, land_files
+from tallyard.plans.catalog import register_warehouse
 from tallyard.plans.dashboard import publish_dashboard
 from tallyard.plans.forecast import run_bookings_forecast
 from tallyard.plans.loads import Deliveries
@@ -51,6 +52,11 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
     require_passed(report)
 
 
+def register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the tables of a built warehouse as a database of the catalog."""
+    register_warehouse(spark, options.warehouse, options.database)
+
+
 def study(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the engagement study on a built warehouse."""
     warehouse = StoredWarehouse.open(spark, options.warehouse)
@@ -99,7 +105,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _deliver(result: Build, options: argparse.Namespace) -> None:
     if options.database:
-        result.warehouse.register_views(options.database)
+        register_warehouse(result.warehouse.spark, options.output, options.database)
     result.warehouse.inventory().show(_ROWS_SHOWN, truncate=False)
     require_passed(result.assertions)
 
@@ -126,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         "sources": {"help": "folder of the sources"},
         "deliveries": {"help": "folder of the deliveries; those applied before are skipped"},
         "warehouse": {"help": "output folder of an earlier build"},
+        "database": {"help": "name of the database"},
         "output": {"help": "folder to write to"},
         "--from-files": {"action": "store_true", "help": "read CSV, JSON Lines and API files, not Parquet"},
         "--as-of": {**day, "default": REPORTING_DATE, "help": "reporting date (default: %(default)s)"},
@@ -138,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
         build: ["sources", "output", *settings, "--database"],
         refresh: ["sources", "deliveries", "output", *settings, "--database"],
         check: ["warehouse"],
+        register: ["warehouse", "database"],
         study: ["warehouse", "output", *windows],
         forecast: ["sources", "output", *settings],
         dashboard: ["sources", "output", *settings, "--database", *windows],

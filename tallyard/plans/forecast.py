@@ -28,15 +28,17 @@ SUMMARY = schema_of(
 )
 
 
-def run_bookings_forecast(spark: SparkSession, forecast: BookingsForecast, folder: str) -> DataFrame:
+def run_bookings_forecast(
+    spark: SparkSession, forecast: BookingsForecast, folder: str, summary_name: str = "summary"
+) -> DataFrame:
     """Write the model, the ranked scores and a JSON summary; return the summary as stored."""
     concurrently(
         spark,
         lambda: forecast.model.save(Table(spark, f"{folder}/win_model")),
         lambda: write_csv_report(forecast.ranked_scores(), f"{folder}/score_open_deals", ["score_rank"]),
-        lambda: write_json_summary(forecast.summary(), f"{folder}/summary"),
+        lambda: write_json_summary(forecast.summary(), f"{folder}/{summary_name}"),
     )
-    return read_forecast_summary(spark, folder)
+    return read_json_summary(spark, f"{folder}/{summary_name}", SUMMARY)
 
 
 def read_forecast_summary(spark: SparkSession, folder: str) -> DataFrame:

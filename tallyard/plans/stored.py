@@ -16,7 +16,6 @@ from tallyard.plans.staged_events import MONTH, STAGED_EVENT, StagedEvents, is_i
 from tallyard.plans.warehouse import Warehouse, model
 from tallyard.sources.reports import read_json_summary, write_json_summary
 from tallyard.sources.schemas import COUNT, DAY, TEXT, schema_of
-from tallyard.sources.sql_catalog import Database
 from tallyard.sources.tables import Table
 from tallyard.transforms import usage
 from tallyard.transforms.staging import ARRIVAL_ORDER
@@ -45,10 +44,10 @@ LAYERS = {
 }
 # The marts that are not stored a second time: the model that each shows, and the columns that it hides.
 MART_VIEWS = {
-    "user_dimension": ("clean_users", ()),
-    "term_fact": ("effective_terms", ()),
-    "deal_fact": ("enrich_opportunities", ()),
-    "health_fact": ("clean_health_snapshots", ("source_page", "source_request")),
+    "dim_user": ("clean_users", ()),
+    "fct_subscription_terms": ("effective_terms", ()),
+    "fct_opportunity": ("enrich_opportunities", ()),
+    "fct_cs_health_monthly": ("clean_health_snapshots", ("source_page", "source_request")),
 }
 _EVENTS, _MONTHLY_USAGE = "clean_usage_events", "usage_account_monthly"
 _CONTROL_COLUMNS = ("arr_usd", "amount_usd_asof")
@@ -133,10 +132,14 @@ class StoredWarehouse(Warehouse):
         """Where a model is stored."""
         return Table(self.spark, f"{self.folder}/{LAYERS[name]}/{name}")
 
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that hold a stored model's rows."""
+        return (self._staged_events if name == _EVENTS else self.table(name)).current_folders()
+
     def record_as_finished(self) -> None:
         """Make the tables, all of which must be written, the ones that `open` gives."""
         folders = [
-            F.lit([path.removeprefix(f"{self.folder}/") for path in self._folders(name)]).alias(name) for name in LAYERS
+            F.lit([path.removeprefix(f"{self.folder}/") for path in self.folders(name)]).alias(name) for name in LAYERS
         ]
         if self._events_only_grow:
             staged = self.sources["product_usage_events"].agg(F.max(ARRIVAL_ORDER).alias("last_arrival"))
@@ -145,31 +148,18 @@ class StoredWarehouse(Warehouse):
         record = staged.withColumns({"as_of": F.lit(self.as_of), "folders": F.struct(*folders)})
         write_json_summary(record, f"{self.folder}/finished_build")
 
-    def register_views(self, database: str | None = None) -> None:
-        """Offer every table to SQL as `<layer>_<name>`, such as `mart_account_360`.
-
-        The views are this session's, or else lasting ones in a `database` of its catalog.
-        """
+    def register_views(self) -> None:
+        """Offer every table to this session's SQL as `<layer>_<name>`, such as `mart_account_360`."""
         stored = self.obtain(LAYERS) | {_EVENTS: self.events_by_month}
-        views = {f"{layer}_{name}": (name, ()) for name, layer in LAYERS.items()}
-        views |= {f"mart_{name}": shown for name, shown in MART_VIEWS.items()}
-        lasting = Database(self.spark, database) if database else None
-        for view, (name, hidden) in views.items():
-            rows = stored[name].drop(*hidden)
-            if lasting:
-                lasting.publish(view, self._folders(name), rows.schema)
-            else:
-                rows.createOrReplaceTempView(view)
+        for name, layer in LAYERS.items():
+            stored[name].createOrReplaceTempView(f"{layer}_{name}")
+        for name, (shown, hidden) in MART_VIEWS.items():
+            stored[shown].drop(*hidden).createOrReplaceTempView(f"mart_{name}")
 
     def inventory(self) -> DataFrame:
         """One row per stored table, with its row count and the total of its USD column."""
         return stacked(
-            control_totals(
-                rows,
-                next((column for column in _CONTROL_COLUMNS if column in rows.columns), None),
-                table_name=name,
-                layer=LAYERS[name],
-            )
+            control_totals(rows, control_column(rows), table_name=name, layer=LAYERS[name])
             for name, rows in self.obtain(LAYERS).items()
         )
 
@@ -192,7 +182,7 @@ class StoredWarehouse(Warehouse):
         last = self._last_build if self._events_only_grow else None
         if last is None or last.last_arrival is None or last.as_of > self.as_of:
             return None
-        if self._folders_in(last, _EVENTS) != self._folders(_EVENTS):
+        if self._folders_in(last, _EVENTS) != self.folders(_EVENTS):
             return None
         arrivals = self.sources["product_usage_events"].where(F.col(ARRIVAL_ORDER) > last.last_arrival)
         return self._staged_events.extend(arrivals, self.as_of)
@@ -201,9 +191,6 @@ class StoredWarehouse(Warehouse):
     def _last_build(self) -> FinishedBuild | None:
         return FinishedBuild.last(self.spark, self.folder)
 
-    def _folders(self, name: str) -> list[str]:
-        return (self._staged_events if name == _EVENTS else self.table(name)).current_folders()
-
     def _folders_in(self, build: FinishedBuild, name: str) -> list[str]:
         return [f"{self.folder}/{path}" for path in build.folders[name]]
 
@@ -217,15 +204,20 @@ class _BuiltWarehouse(StoredWarehouse):
 
     @computed_once
     def events_by_month(self) -> DataFrame:
-        return self.table(_EVENTS).read_folders(self._folders(_EVENTS), STAGED_EVENT)
+        return self.table(_EVENTS).read_folders(self.folders(_EVENTS), STAGED_EVENT)
 
     def _stored(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
-        return self.table(name).read_folders(self._folders(name))
+        return self.table(name).read_folders(self.folders(name))
 
-    def _folders(self, name: str) -> list[str]:
+    def folders(self, name: str) -> list[str]:
         return self._folders_in(self._build, name)
 
 
+def control_column(rows: DataFrame) -> str | None:
+    """The USD column by which a stored table is reconciled, if it has one."""
+    return next((column for column in _CONTROL_COLUMNS if column in rows.columns), None)
+
+
 def control_totals(rows: DataFrame, usd_column: str | None, **labels: str) -> DataFrame:
     """One row: the `labels`, then `row_count` and `usd_total`, by which a copy can be reconciled."""
     total = usd_total(usd_column) if usd_column else F.lit(None).cast(USD)

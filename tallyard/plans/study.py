@@ -25,7 +25,11 @@ SUMMARY = schema_of(
 
 
 def run_engagement_study(
-    spark: SparkSession, warehouse: Warehouse, folder: str, windows: OutageWindows = OutageWindows()
+    spark: SparkSession,
+    warehouse: Warehouse,
+    folder: str,
+    windows: OutageWindows = OutageWindows(),
+    summary_name: str = "summary",
 ) -> DataFrame:
     """Write three CSV reports and a JSON summary below `folder`, and return the summary as stored."""
     daily, shortlist, _ = concurrently(
@@ -38,9 +42,9 @@ def run_engagement_study(
         spark,
         lambda: write_csv_report(daily, f"{folder}/engagement_daily", ["event_date"]),
         lambda: write_csv_report(shortlist, f"{folder}/reengagement_shortlist", ["list_rank"]),
-        lambda: write_json_summary(engagement_summary(daily, shortlist, windows), f"{folder}/summary"),
+        lambda: write_json_summary(engagement_summary(daily, shortlist, windows), f"{folder}/{summary_name}"),
     )
-    return read_study_summary(spark, folder)
+    return read_json_summary(spark, f"{folder}/{summary_name}", SUMMARY)
 
 
 def read_study_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tallyard.transforms import (
     families,
     funnel,
     health,
+    reconciliation,
     retention,
     segments,
     staging,
@@ -226,6 +227,16 @@ class Warehouse:
     def rep_scorecard(self) -> DataFrame:
         return funnel.rep_scorecard(self.enrich_opportunities, self.clean_users, self.calendar)
 
+    @model
+    def open_deal_bridge(self) -> DataFrame:
+        return reconciliation.open_deal_bridge(self.enrich_opportunities, self.calendar.month_ends[1:])
+
+    @model
+    def bookings_billing_reconciliation(self) -> DataFrame:
+        return reconciliation.bookings_against_billing(
+            self.enrich_opportunities, self.clean_subscriptions, self.clean_fx_rates, self.as_of
+        )
+
     # Usage and health
 
     @model

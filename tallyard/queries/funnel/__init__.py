@@ -80,3 +80,13 @@ def stage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def rep_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal owner's share of the headline sales figures."""
     return in_doubles(Warehouse.over(spark, data_dir).rep_scorecard)
+
+
+def open_deal_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the open growth deals moved in each of the last twelve months: created, won and lost."""
+    return in_doubles(Warehouse.over(spark, data_dir).open_deal_bridge)
+
+
+def bookings_billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won deals against the contracts that name them: wins never billed, billing without a win, and gaps."""
+    return in_doubles(Warehouse.over(spark, data_dir).bookings_billing_reconciliation)

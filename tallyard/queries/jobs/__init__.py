@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.forecast.bookings import BookingsForecast
 from tallyard.operators.frames import in_doubles
 from tallyard.plans.build import build_warehouse
+from tallyard.plans.catalog import catalog_inventory, register_warehouse
 from tallyard.plans.dashboard import publish_dashboard
 from tallyard.plans.exports import export_reports, exported_records
 from tallyard.plans.forecast import run_bookings_forecast
 from tallyard.plans.loads import Deliveries
+from tallyard.plans.publish import publish_reports, published_totals
 from tallyard.plans.refresh import refresh_warehouse
+from tallyard.plans.restatements import preview_restatements
 from tallyard.plans.stored import StoredWarehouse
 from tallyard.plans.study import run_engagement_study
 from tallyard.plans.warehouse import Warehouse
@@ -55,3 +58,26 @@ def dashboard_datasets(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Publish the datasets of both dashboard views; returns each one's row count and USD total."""
     folder = output_dir or scratch_folder(spark, "dashboard")
     return in_doubles(publish_dashboard(StoredWarehouse(spark, folder, LandedSources(spark, data_dir))))
+
+
+def warehouse_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "tallyard"
+) -> DataFrame:
+    """Build the warehouse and register it as a database; returns what a new session finds there."""
+    folder = output_dir or scratch_folder(spark, "warehouse")
+    build_warehouse(spark, data_dir, folder)
+    register_warehouse(spark, folder, database)
+    return in_doubles(catalog_inventory(spark.newSession(), database))
+
+
+def publish_current_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish all eleven reports at fixed paths; returns the totals that a reader finds from those."""
+    folder = output_dir or scratch_folder(spark, "reports")
+    reused = ["event_activity", "effective_terms", "enrich_opportunities", "usage_run_rate"]
+    publish_reports(spark, Warehouse.over(spark, data_dir, reuse=reused), folder)
+    return in_doubles(published_totals(spark, folder))
+
+
+def refresh_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly ARR, bookings and usage of each account that the pending deliveries would change."""
+    return in_doubles(preview_restatements(Warehouse.over(spark, data_dir), Deliveries.from_tables(spark, data_dir)))

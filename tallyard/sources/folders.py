@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # No path contains this, because Hadoop collapses repeated slashes.
@@ -10,7 +12,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self.hadoop_path = self._jvm.org.apache.hadoop.fs.Path(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,12 +42,20 @@ class Folder:
         self.file_system.mkdirs(self.hadoop_path)
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small file."""
-        stream = self.file_system.create(self.hadoop_path.suffix(f"/{name}"), True)
+        """Write a small file, or replace one, so that a reader sees the old text or the new, never a part."""
+        draft, target = (self.hadoop_path.suffix(f"/{entry}") for entry in (f"{name}-{uuid.uuid4().hex}", name))
+        stream = self.file_system.create(draft)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not self.file_system.rename(draft, target):
+            # HDFS and object stores replace a file only when told to.
+            hadoop = self._jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self.file_system.getUri(), self.file_system.getConf())
+            context.rename(draft, target, options)
 
     def read_text(self, name: str) -> str:
         """Read a small file."""

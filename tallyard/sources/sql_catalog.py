@@ -16,7 +16,11 @@ class Database:
         self._name = _quoted(name)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name}")
 
-    def publish(self, view: str, folders: Sequence[str], schema: StructType) -> None:
+    def qualified(self, view: str) -> str:
+        """A view's full name in SQL."""
+        return f"{self._name}.{_quoted(view)}"
+
+    def publish(self, view: str, folders: Sequence[str], schema: StructType, comment: str = "") -> None:
         """Point a view at some columns of Parquet folders. Readers see the old folders or the new, never a mix."""
         columns = ", ".join(map(_quoted, schema.names))
         # A partitioned write of no rows leaves no file from which SQL could learn the columns.
@@ -24,7 +28,8 @@ class Database:
         parts = [f"SELECT {columns} FROM parquet.{_quoted(folder.uri())}" for folder in filled]
         nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in schema)
         query = " UNION ALL ".join([f"SELECT {nulls} WHERE false", *parts])
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self._name}.{_quoted(view)} AS {query}")
+        literal = comment.replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT '{literal}' AS {query}")
 
 
 def _has_data(folder: Folder) -> bool:

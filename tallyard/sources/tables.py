@@ -8,7 +8,7 @@ once Spark has put its `_SUCCESS` marker there:
     account_360/000002-all/         the table's rows ...
     account_360/000003-add-night7/  ... plus these
     account_360/000004-all/         no marker yet, so ignored
-    account_360/_CURRENT            the current subfolders, one on each line, for any other reader
+    account_360/_CURRENT            the current subfolders, or a report's files in order, for any reader
 
 Nothing is ever deleted. `superseded_folders` lists what a retention policy may expire.
 """
@@ -105,10 +105,15 @@ class Table:
         folder = f"{self.path}/{number:06d}-{kind}" + (f"-{label}" if label else "")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self._format.name, partitionBy=self._partition_by, **self._format.write_options)
-        current = [folder] if kind == "all" else self.current_folders()
-        self._folder.write_text(CURRENT, "".join(f"{path.rpartition('/')[2]}\n" for path in current))
+        entries = [path.rpartition("/")[2] for path in ([folder] if kind == "all" else self.current_folders())]
+        if self._format is not PARQUET:
+            entries = [f"{entry}/{name}" for entry in entries for name in self._files_in(entry)]
+        self._folder.write_text(CURRENT, "".join(f"{entry}\n" for entry in entries))
         return self.read_folders([folder], rows.schema)
 
+    def _files_in(self, subfolder: str) -> list[str]:
+        return sorted(name for name in Folder(self.spark, f"{self.path}/{subfolder}").names() if name[0] not in "_.")
+
     def _newest_first(self) -> list[re.Match]:
         writes = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
         return sorted(writes, key=lambda write: int(write["number"]), reverse=True)

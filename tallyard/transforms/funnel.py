@@ -135,11 +135,16 @@ def open_deal_reconciliation(deals: DataFrame, forecast_deals: DataFrame, as_of:
     )
 
 
+def booked_deals(deals: DataFrame, as_of: date) -> DataFrame:
+    """The commercial deals of any type that were won by the day, with a valid amount."""
+    won = deals.where("is_commercial_account AND is_won AND is_monetary_valid")
+    return won.where(F.col("resolved_close_date") <= as_of)
+
+
 def won_bookings_quarterly(deals: DataFrame, as_of: date) -> DataFrame:
     """Won deals and their USD value at closing, per quarter and deal type."""
     return (
-        deals.where("is_commercial_account AND is_won AND is_monetary_valid")
-        .where(F.col("resolved_close_date") <= as_of)
+        booked_deals(deals, as_of)
         .groupBy(_closing_quarter(), "opportunity_type")
         .agg(
             F.count("*").alias("won_deals"),

@@ -9,7 +9,8 @@ from tallyard import cli
 from tallyard.operators.frames import in_doubles
 from tallyard.plans.dashboard import VIEWS
 from tallyard.plans.exports import REPORT_KEYS
-from tallyard.plans.stored import StoredWarehouse
+from tallyard.plans.publish import REPORTS
+from tallyard.plans.stored import MART_VIEWS, StoredWarehouse
 from tallyard.queries import jobs
 from tallyard.sources.schemas import CSV_SOURCES, EVENT
 from tests.support import assert_same_rows, read_source, sql_records, stated, values
@@ -41,18 +42,17 @@ def test_a_build_from_raw_files_delivers_its_tables_and_reports_its_failures(spa
     complaint = capsys.readouterr().err
     assert failed and all(name in complaint for name in failed)
     current = (output / "quality/run_status/_CURRENT").read_text().strip()
-    (status,) = (json.loads(file.read_text()) for file in output.glob(f"quality/run_status/{current}/*.json"))
+    status = json.loads((output / "quality/run_status" / current).read_text())
     assert (status["status"], status["failed_checks"]) == ("failed", failed)
     assert {path.name for path in (output / "reports").iterdir()} == set(REPORT_KEYS)
 
     built = StoredWarehouse.open(spark, str(output))
     assert_same_rows(in_doubles(built.inventory()), stated("warehouse_build", tiny_data))
     assert_same_rows(in_doubles(built.account_360), stated("account_360", tiny_data))
-    assert_same_rows(spark.sql("SELECT * FROM mart_term_fact"), stated("effective_terms", tiny_data))
+    assert_same_rows(spark.sql("SELECT * FROM mart_fct_subscription_terms"), stated("effective_terms", tiny_data))
     elsewhere = spark.newSession()
-    assert_same_rows(elsewhere.table("revenue.mart_term_fact"), stated("effective_terms", tiny_data))
-    events = elsewhere.table("revenue.staging_clean_usage_events").drop("event_month")
-    assert_same_rows(events, stated("clean_usage_events", tiny_data))
+    assert_same_rows(elsewhere.table("revenue.fct_subscription_terms"), stated("effective_terms", tiny_data))
+    assert_same_rows(elsewhere.table("revenue.clean_usage_events"), stated("clean_usage_events", tiny_data))
     assert cli.main(["check", str(output)], spark) == 1
     assert capsys.readouterr().err == complaint
 
@@ -79,6 +79,26 @@ def test_reports_read_back_in_their_order(spark, awkward_data, configure):
     assert keys("open_deals_by_stage") == ordered("open_deals_by_stage", lambda row: row["stage_order"])
 
 
+def test_a_new_session_finds_every_table_and_its_grain_by_name(spark, tiny_data):
+    found = jobs.warehouse_catalog(spark, tiny_data).collect()
+    built = {row["table_name"]: tuple(row.values()) for row in sql_records("warehouse_build", tiny_data)}
+    views = [(name, "mart", *built[shown][2:]) for name, (shown, _) in MART_VIEWS.items()]
+    assert_same_rows([row[:4] for row in found], [*built.values(), *views])
+    assert all(row.grain.startswith("One row") for row in found)
+
+
+def test_published_reports_hold_the_rows_of_their_queries(spark, awkward_data):
+    current = [row for row in sql_records("forecast_panel", awkward_data) if row["split"] == "current"]
+    forecast = {"open_usd": round(sum(row["amount_usd"] or 0 for row in current), 2)}
+    fitted, expected = {"score_open_deals": current, "bookings_forecast": [forecast]}, []
+    for report, file_format in REPORTS.items():
+        rows = fitted.get(report) or sql_records(report.replace("data_quality_audit", "audit_counts"), awkward_data)
+        names = ("arr_usd", "active_arr_usd", "targeted_arr_usd", "open_usd", "amount_usd")
+        amounts = [float(row[name]) for row in rows for name in names if row.get(name) is not None]
+        expected.append((report, file_format.name, len(rows), sum(amounts) if amounts else None))
+    assert_same_rows(jobs.publish_current_reports(spark, awkward_data), expected)
+
+
 def test_the_dashboard_publishes_the_rows_of_each_query(spark, tiny_data):
     published = jobs.dashboard_datasets(spark, tiny_data)
     current = [row["amount_usd"] or 0 for row in sql_records("forecast_panel", tiny_data) if row["split"] == "current"]

@@ -1,6 +1,8 @@
 """The nightly refresh: each file once, whatever stops, and no more work than the night brings."""
 
 import os
+from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -66,6 +68,31 @@ def test_a_refresh_resumes_without_redoing_or_doubling_anything(spark, awkward_d
     assert_same_rows(built.data_quality_audit.select("issue", "affected_rows"), stated("audit_counts", merged))
 
 
+def test_restatements_are_the_differences_between_two_full_computations(spark, awkward_data, tmp_path):
+    def figures(folder: str) -> Counter:
+        booked = [
+            row
+            for row in sql_records("commercial_deals", folder)
+            if row["is_won"] and (row["resolved_close_date"] or date.max) <= day("2026-06-30")
+        ]
+        parts = {
+            "arr_usd": (sql_records("arr_account_monthly", folder), "snapshot_date", "arr_usd"),
+            "won_usd": (booked, "resolved_close_date", "amount_usd_at_close"),
+            "event_count": (sql_records("usage_account_monthly", folder), "usage_month", "event_count"),
+        }
+        totals = Counter()
+        for measure, (rows, dated, value) in parts.items():
+            for row in rows:
+                totals[measure, row[dated] and row[dated].replace(day=1), row["account_id"]] += float(row[value] or 0)
+        return totals
+
+    before, after = figures(awkward_data), figures(write_sources(tmp_path, **merged_by_hand(awkward_data)))
+    pairs = ((key, float(before[key]), float(after[key])) for key in before.keys() | after.keys())
+    changed = [(*key, old, new, new - old) for key, old, new in pairs if abs(new - old) > 1e-7]
+    assert {row[0] for row in changed} == {"arr_usd", "won_usd", "event_count"}
+    assert_same_rows(jobs.refresh_restatements(spark, awkward_data), changed)
+
+
 @pytest.fixture
 def landed(spark):
     times = dict(january="2026-01-05", may="2026-05-05", tomorrow="2026-07-01", far="2031-01-01", timeless=None)

@@ -70,8 +70,7 @@ def test_the_files_of_a_report_are_in_order_for_any_csv_reader(spark, tmp_path,
 def test_a_plain_reader_finds_the_current_export_from_a_fixed_path(spark, tmp_path):
     for night in (1, 2):
         write_csv_report(spark.range(night), str(tmp_path), ["id"])
-    (current,) = (tmp_path / "_CURRENT").read_text().split()
-    files = sorted((tmp_path / current).glob("*.csv"))
+    files = [tmp_path / name for name in (tmp_path / "_CURRENT").read_text().split()]
     assert [record["id"] for file in files for record in csv.DictReader(file.read_text().splitlines())] == ["0", "1"]
 
 
