@@ -70,7 +70,7 @@ def apply_edits(
     def update(texts: pa.Array, trees: pa.ListArray, script_column: pa.ListArray) -> Columns:
         rows = []
         for text, nodes, script in zip(texts.to_pylist(), trees.to_numpy(False), script_column.to_pylist()):
-            tree = TokenTree(text or "", nodes.reshape(-1, 2).copy(), tokenizer.value.count_one)
+            tree = TokenTree(text or "", nodes.reshape(-1, 2).copy(), tokenizer.value)
             before = tree.tokens
             for replacement in reversed(_disjoint(script or [], len(tree.text))):
                 tree.replace(*replacement)

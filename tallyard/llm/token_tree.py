@@ -1,10 +1,10 @@
 """A text's token count as a segment tree over runs of pre-tokens, kept up to date under edits."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from tallyard.llm.tokens import PRE_TOKEN
+from tallyard.llm.tokens import Tokenizer
 
 LEAF_SIZE = 32
 # To end a pre-token, the split pattern looks at no more than this many characters after it.
@@ -23,13 +23,13 @@ def tree_over(leaves: np.ndarray) -> np.ndarray:
 
 
 class TokenTree:
-    """A text with its tree, whose leaves start where pre-tokens start. `count` gives a pre-token's tokens."""
+    """A text with its tree, whose leaves start where pre-tokens start."""
 
-    def __init__(self, text: str, nodes: np.ndarray, count: Callable[[str], int]) -> None:
+    def __init__(self, text: str, nodes: np.ndarray, tokenizer: Tokenizer) -> None:
         self.text = text
         self.nodes = nodes
         self.reencoded_chars = 0
-        self._count = count
+        self._tokenizer = tokenizer
 
     @property
     def tokens(self) -> int:
@@ -50,8 +50,8 @@ class TokenTree:
         last, old_end = next(old_ends)
 
         pre_tokens = []
-        for match in PRE_TOKEN.finditer(self.text, region_start):
-            pre_tokens.append((len(match[0]), self._count(match[0])))
+        for match in self._tokenizer.pre_token.finditer(self.text, region_start):
+            pre_tokens.append((len(match[0]), self._tokenizer.count_one(match[0])))
             while old_end < max(end, match.end() - growth):
                 last, old_end = next(old_ends)
             if old_end + growth == match.end():

@@ -2,9 +2,6 @@
 
 Nothing is shuffled. A task cuts its texts at the ends of words, encodes each distinct word once
 with `BacktrackingEncoder`, and puts the ids of the texts together from those of their words.
-
-What counts as a letter or number follows the Unicode version of the `regex` module. A library with
-older tables may split differently around the characters that it does not know yet.
 """
 
 import os
@@ -15,17 +12,15 @@ from functools import cached_property, lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 
 from tallyard.llm.arrays import counts_between
 from tallyard.llm.bpe_encoder import BacktrackingEncoder
+from tallyard.llm.pre_tokens import pre_token_pattern
 from tallyard.llm.tasks import Columns, on_all_cores, with_computed
 from tallyard.llm.words import cut_at, is_white_space, joined_bytes
 
-# The split pattern that the rank files were trained with. Its matches are the pre-tokens.
-PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 _LARGEST_RANK_FILE_BYTES = 32 * 1024 * 1024
@@ -99,6 +94,7 @@ class Tokenizer:
     """Encodes and decodes batches, and remembers a bounded number of the chunks that it has seen."""
 
     def __init__(self, encoder: BacktrackingEncoder) -> None:
+        self.pre_token = pre_token_pattern()
         self._encoder = encoder
         self._memo: dict[bytes, bytes] = {}
         self._older_memo: dict[bytes, bytes] = {}
@@ -145,7 +141,7 @@ class Tokenizer:
 
     def _encoded_anew(self, chunk: bytes) -> bytes:
         if not chunk.removeprefix(b" ").isalpha():
-            pre_tokens = PRE_TOKEN.findall(chunk.decode(errors="surrogateescape"))
+            pre_tokens = self.pre_token.findall(chunk.decode(errors="surrogateescape"))
             if len(pre_tokens) > 1:
                 return b"".join([self._packed_ids(one.encode(errors="surrogateescape")) for one in pre_tokens])
         return array("i", self._encoder.encode(chunk)).tobytes()

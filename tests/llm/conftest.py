@@ -6,7 +6,8 @@ import pytest
 import tiktoken
 
 from tallyard.llm.bpe_encoder import BacktrackingEncoder
-from tallyard.llm.tokens import DEFAULT_RANK_FILE, PRE_TOKEN, Tokenizer
+from tallyard.llm.pre_tokens import SPLIT_PATTERN
+from tallyard.llm.tokens import DEFAULT_RANK_FILE, Tokenizer
 
 
 @pytest.fixture(scope="session")
@@ -24,5 +25,5 @@ def library_ids(rank_file):
     """The ids that the tiktoken library gives a text."""
     lines = map(bytes.split, rank_file.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("test", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")

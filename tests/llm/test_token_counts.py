@@ -6,7 +6,6 @@ import pytest
 from tallyard.llm import token_tree
 from tallyard.llm.token_counts import apply_edits, count_tokens
 from tallyard.llm.token_tree import TokenTree, tree_over
-from tallyard.llm.tokens import PRE_TOKEN
 from tallyard.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, by_key, frame
@@ -20,8 +19,9 @@ def test_a_tree_with_tiny_leaves_stays_exact_under_random_edits(tokenizer, libra
     monkeypatch.setattr(token_tree, "LEAF_SIZE", 1)
     draw = random.Random(seed)
     text = "".join(draw.choices(FRAGMENTS, k=draw.randrange(60)))
-    leaves = np.array([(len(piece), tokenizer.count_one(piece)) for piece in PRE_TOKEN.findall(text)]).reshape(-1, 2)
-    tree = TokenTree(text, tree_over(leaves), tokenizer.count_one)
+    pieces = tokenizer.pre_token.findall(text)
+    leaves = np.array([(len(piece), tokenizer.count_one(piece)) for piece in pieces]).reshape(-1, 2)
+    tree = TokenTree(text, tree_over(leaves), tokenizer)
     for _ in range(150):
         start = draw.randint(0, len(text))
         end = min(len(text), start + draw.choice([0, 0, 1, 1, 2, 5, 400]))

@@ -1,7 +1,10 @@
 import random
+import sys
+import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,13 +19,19 @@ TRICKY = st.text("aest'l rv \n\t\r\x0b\x1c\x85  　éàß東😀019.-!", max_
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(texts=st.lists(st.none() | TRICKY | st.text(st.characters(exclude_categories=["Cn", "Cs"])), max_size=5))
+@given(texts=st.lists(st.none() | TRICKY | st.text(st.characters(exclude_categories=["Cs"])), max_size=5))
 def test_batches_encode_as_the_library_does_and_decode_back(tokenizer, library_ids, texts):
     ids = tokenizer.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == list(map(library_ids, texts))
     assert tokenizer.decode(ids).to_pylist() == [(text or "").encode() for text in texts]
 
 
+def test_the_newest_letters_and_numbers_split_as_in_the_library(tokenizer, library_ids):
+    unassigned = "".join(char for char in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(char) == "Cn")
+    texts = [f"{char}'s a{char}1 {char}." for char in regex.findall(r"[\p{L}\p{N}]", unassigned)]
+    assert tokenizer.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_backtracking_reproduces_the_merges_of_made_up_vocabularies(seed):
     draw, ranks = random.Random(seed), dict(BYTES)
