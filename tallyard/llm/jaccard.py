@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm import heavy_light
-from tallyard.llm.set_tiles import links_in_tiles, load_of, pieces_for, stars_in_tiles
+from tallyard.llm.set_tiles import links_in_tiles, load_of, partners_in_tiles, pieces_for, stars_in_tiles
 from tallyard.llm.shingles import Screen, with_shingles
 from tallyard.llm.tasks import on_all_cores, store
 from tallyard.operators.frames import broadcast_if_small
@@ -60,8 +60,7 @@ class JaccardJoin:
 
         Unlike `components`, this grows with the square of a group of near copies.
         """
-        seats = self._homes.withColumns({"node": F.col("set_id"), "core": F.lit(None).cast("long")})
-        found = links_in_tiles(self._with_shingles(self._tiles_of_candidates(seats)), self._percent)
+        found = links_in_tiles(self._all_candidates, self._percent)
         links = store(found.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}).distinct())
         for end in ("a", "b"):
             ids = self._sets.select(F.col("set_id").alias(end), F.col("doc_id").alias(f"{end}_id"))
@@ -69,6 +68,21 @@ class JaccardJoin:
         ends = F.least("a_id", "b_id").alias("left_id"), F.greatest("a_id", "b_id").alias("right_id")
         return links.select(*ends, "intersection", "union")
 
+    def link_counts(self) -> DataFrame:
+        """For each input row: `doc_id`, and as `n_links` the number of other rows that it is linked with.
+
+        Links are counted inside the tiles and never become rows. Unlike `components`, this still
+        compares every two distinct sets of a group of near copies.
+        """
+        near = partners_in_tiles(self._all_candidates, self._percent).groupBy(F.col("node").alias("set_id"))
+        near = near.agg(F.sum("partners").alias("partners")).join(self._sets.select("set_id", "set_key"), "set_id")
+        equal = self._classes.where("count > 1").select("set_key", (F.col("count") - 1).alias("partners"))
+        partners = equal.union(near.select(*equal.columns))
+        counts = store(partners.groupBy("set_key").agg(F.sum("partners").alias("n_links")))
+        found = look_up(self._rows, counts, "set_key", "left", row_id="doc_id")
+        n_links = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("n_links")), F.lit(0))
+        return found.select("doc_id", n_links.alias("n_links"))
+
     def survivors(self) -> DataFrame:
         """The input rows, with all columns, that have the smallest id of their component; repeated ones once."""
         firsts = self._labelled_rows.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -98,15 +112,15 @@ class JaccardJoin:
 
     @cached_property
     def _sets(self) -> DataFrame:
-        """The distinct sets that pass the screen, with their shingles."""
+        """The distinct sets that pass the screen, with their shingles and their number of `copies`."""
         shared = self._screen.shared_counts(self._texts, self._rows.agg(F.sum("screened")).first()[0] or 0)
         own = F.col("screened") - F.coalesce("shared", F.lit(0))
         passing = self._classes.join(shared, "owner", "left").where(100 * own <= (100 - self._percent) * F.col("size"))
         key = F.struct(F.col("representative_id").alias("doc_id"), "variant").alias("key")
-        wanted = store(passing.select(key, "set_key", "size"))
+        wanted = store(passing.select(key, "set_key", "size", F.col("count").alias("copies")))
         texts = self._docs.select(F.struct(*_row_key()).alias("key"), "text").join(broadcast_if_small(wanted), "key")
-        once = first_per_key(texts, ["key"], ["size"]).select("key.doc_id", "set_key", "size", "text")
-        sets = with_shingles(once, self._width, carry=["doc_id", "set_key", "size"])
+        once = first_per_key(texts, ["key"], ["size"]).select("key.doc_id", "set_key", "size", "copies", "text")
+        sets = with_shingles(once, self._width, carry=["doc_id", "set_key", "size", "copies"])
         return store(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
     @cached_property
@@ -127,6 +141,12 @@ class JaccardJoin:
         homes = self._entries.groupBy("set_id", load_of(F.col("size")).alias("load")).agg(longest.alias("home"))
         return store(homes)
 
+    @cached_property
+    def _all_candidates(self) -> DataFrame:
+        """Tiles in which every two candidates meet, also those that others already connect."""
+        seats = self._homes.withColumns({"node": F.col("set_id"), "core": F.lit(None).cast("long")})
+        return self._with_shingles(self._tiles_of_candidates(seats), "family")
+
     @cached_property
     def _labelled_rows(self) -> DataFrame:
         seats = self._homes.withColumn("node", F.col("set_id"))
@@ -152,9 +172,9 @@ class JaccardJoin:
         found = look_up(seats, merged, "node", "left", row_id="set_id")
         return store(found.withColumn("node", F.coalesce("component", "node")).drop("component"))
 
-    def _with_shingles(self, tiles: DataFrame) -> DataFrame:
-        seats = store(tiles.select("set_id", "tile", "is_host", "is_guest", "node"))
-        return self._sets.select("set_id", "shingles").join(broadcast_if_small(seats), "set_id")
+    def _with_shingles(self, tiles: DataFrame, *extra: str) -> DataFrame:
+        seats = store(tiles.select("set_id", "tile", "is_host", "is_guest", "node", *extra))
+        return self._sets.select("set_id", "shingles", "copies").join(broadcast_if_small(seats), "set_id")
 
     def _tiles_of_candidates(self, seats: DataFrame) -> DataFrame:
         """Tiles in which every two candidates meet, unless they have the same `core`.

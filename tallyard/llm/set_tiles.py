@@ -32,7 +32,8 @@ def links_in_tiles(seated: DataFrame, percent: int) -> DataFrame:
     """
 
     def links(batches: Batches) -> Iterator[Columns]:
-        return _similar_pairs(batches, percent)
+        for tile, hosts, guests, *sizes in _similar_pairs(batches, percent):
+            yield tile["node"].take(hosts), tile["node"].take(guests), *sizes
 
     return map_batches(_by_tile(seated), links, "a long, b long, intersection long, union long")
 
@@ -41,17 +42,37 @@ def stars_in_tiles(seated: DataFrame, percent: int) -> DataFrame:
     """Edges `(a, b)` that connect the same nodes as `links_in_tiles`, but at most one per node and tile."""
 
     def stars(batches: Batches) -> Iterator[Columns]:
-        return (_stars(a, b) for a, b, *_ in _similar_pairs(batches, percent))
+        for tile, hosts, guests, *_ in _similar_pairs(batches, percent):
+            nodes = tile["node"].to_numpy()
+            yield _stars(nodes[hosts], nodes[guests])
 
     return map_batches(_by_tile(seated), stars, "a long, b long")
 
 
-def _by_tile(seated: DataFrame) -> DataFrame:
-    seats = seated.select("tile", "is_host", "is_guest", "node", "shingles")
+def partners_in_tiles(seated: DataFrame, percent: int) -> DataFrame:
+    """For each `node` and tile, the `copies` of all that is similar to it there, added up as `partners`.
+
+    Two sets of one `family` meet twice, each once as the host, so only their host counts the link.
+    """
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for tile, hosts, guests, *_ in _similar_pairs(batches, percent):
+            copies, families = tile["copies"].to_numpy(), tile["family"].to_numpy()
+            partners = np.zeros(len(tile), np.int64)
+            np.add.at(partners, hosts, copies[guests])
+            np.add.at(partners, guests, copies[hosts] * (families[hosts] != families[guests]))
+            yield tile["node"].filter(partners > 0), partners[partners > 0]
+
+    return map_batches(_by_tile(seated, "copies", "family"), count, "node long, partners long")
+
+
+def _by_tile(seated: DataFrame, *extra: str) -> DataFrame:
+    seats = seated.select("tile", "is_host", "is_guest", "node", "shingles", *extra)
     return seats.repartition("tile").sortWithinPartitions("tile")
 
 
 def _similar_pairs(batches: Batches, percent: int) -> Iterator[Columns]:
+    """Each tile with links, the rows of their hosts and guests, and the sizes of their intersections and unions."""
     for parts in grouped(batches, "tile"):
         tile = pa.concat_batches(list(parts))
         nodes, sizes = tile["node"].to_numpy(), tile["shingles"].value_lengths().to_numpy().astype(np.int64)
@@ -60,7 +81,7 @@ def _similar_pairs(batches: Batches, percent: int) -> Iterator[Columns]:
         united = sizes[hosts, None] + sizes[guests] - common
         host, guest = np.nonzero((100 * common >= percent * united) & (nodes[hosts, None] != nodes[guests]))
         if len(host):
-            yield nodes[hosts[host]], nodes[guests[guest]], common[host, guest], united[host, guest]
+            yield tile, hosts[host], guests[guest], common[host, guest], united[host, guest]
 
 
 def _intersections(shingles: np.ndarray, sizes: np.ndarray, hosts: np.ndarray, guests: np.ndarray) -> np.ndarray:

@@ -69,6 +69,10 @@ def test_links_and_components_are_exact_across_tiny_tiles_without_broadcasts(spa
     members = [(doc_id, None if doc_id is None else first.get(shingles(text, 5), doc_id)) for doc_id, text in rows]
     assert_same_rows(join.membership(), members)
 
+    sets = [frozenset() if doc_id is None else shingles(text, 5) for doc_id, text in rows]
+    partners = [sum(100 * len(a & b) >= 75 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    assert_same_rows(join.link_counts(), [(row[0], count) for row, count in zip(rows, partners)])
+
 
 def test_sets_are_light_where_subsets_keep_them_apart_but_not_where_they_are_near_copies(spark):
     draw = random.Random(1)
