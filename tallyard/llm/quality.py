@@ -6,8 +6,8 @@ order changes the cost and the reason given, never the verdict.
 """
 
 import time
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.tasks import Batches, Columns, bounded, map_batches, on_all_cores, with_computed
-from tallyard.llm.text_measures import MEASURES
+from tallyard.llm.text_measures import MEASURES, Measure
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A reason to reject documents. `rejects` gets an array for each of the named `measures`."""
+    """A reason to reject documents. `rejects` gets an array for each of the named `measures`.
+
+    Those are standard text measures, or else the rule's `own_measures`.
+    """
 
     name: str
     measures: tuple[str, ...]
     rejects: Callable[..., np.ndarray]
+    own_measures: Mapping[str, Measure] = field(default_factory=dict, compare=False)
 
 
 TOO_SHORT = Rule("too_short", ("n_words",), lambda words: words < 50)
@@ -94,13 +98,14 @@ def keep_passing(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> Dat
 def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> RuleProfile:
     """Time every measure and try every rule on a random sample of about `sample_rows` documents."""
     names = sorted({name for rule in rules for name in rule.measures})
+    measures = _measures_for(rules)
 
     def try_all(batches: Batches) -> Iterator[Columns]:
         for batch in bounded(batches):
             values, seconds = {}, []
             for name in names:
                 started = time.thread_time()
-                values[name] = MEASURES[name](batch["text"])
+                values[name] = measures[name](batch["text"])
                 seconds.append(time.thread_time() - started)
             yield [seconds], [[rule.rejects(*map(values.get, rule.measures)).tolist() for rule in rules]]
 
@@ -117,9 +122,10 @@ def run_cascade(
     docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] = (), carry: Sequence[str] | None = None
 ) -> DataFrame:
     """Like `judge_quality`, with the rules in the order given."""
+    measures = _measures_for(rules)
 
     def judge(texts: pa.Array) -> Columns:
-        measured = _Measured(texts)
+        measured = _Measured(texts, measures)
         everyone = left = np.arange(len(texts))
         reasons = np.full(len(texts), None)
         for rule in rules:
@@ -132,16 +138,25 @@ def run_cascade(
     return with_computed(on_all_cores(docs), ["text"], judge, added, carry)
 
 
+def _measures_for(rules: Sequence[Rule]) -> dict[str, Measure]:
+    measures = dict(MEASURES)
+    for rule in rules:
+        for name, measure in rule.own_measures.items():
+            if measures.setdefault(name, measure) is not measure:
+                raise ValueError(f"Two different measures are called {name}.")
+    return measures
+
+
 class _Measured:
     """The measures of a batch, each computed only for the rows that ask for it, and once."""
 
-    def __init__(self, texts: pa.Array) -> None:
-        self._texts = texts
+    def __init__(self, texts: pa.Array, measures: Mapping[str, Measure]) -> None:
+        self._texts, self._measures = texts, measures
         self._values: dict[str, np.ndarray] = {}
 
     def get(self, name: str, rows: np.ndarray) -> np.ndarray:
         values = self._values.setdefault(name, np.full(len(self._texts), -1))
         missing = rows[values[rows] < 0]
         if len(missing):
-            values[missing] = MEASURES[name](self._texts.take(missing))
+            values[missing] = self._measures[name](self._texts.take(missing))
         return values[rows]

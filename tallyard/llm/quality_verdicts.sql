@@ -1,4 +1,5 @@
--- Every measure and rule for every document, without a cascade. Needs distinct ids.
+-- Every measure and rule for every document, without a cascade. Needs distinct ids, and no more
+-- labels than the blocklist's sample takes.
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
@@ -17,6 +18,23 @@ repeats AS (
         FROM (SELECT * FROM phrases QUALIFY count(phrase) OVER (PARTITION BY doc_id, phrase) > 1)
     )
     GROUP BY doc_id
+),
+plain_words AS (
+    SELECT doc_id, lower(regexp_replace(unnest(words), '^[[:punct:]]+|[[:punct:]]+$', '', 'g')) AS word FROM texts
+),
+labelled AS (
+    SELECT doc_id, toxic = 1 AS is_toxic FROM labels JOIN texts USING (doc_id) WHERE toxic IS NOT NULL
+),
+blocklist AS (
+    SELECT word
+    FROM (SELECT DISTINCT * FROM plain_words WHERE word <> '') JOIN labelled USING (doc_id)
+    GROUP BY word
+    HAVING count_if(is_toxic) >= 5
+        AND count_if(is_toxic) * (SELECT count_if(NOT is_toxic) + 1 FROM labelled)
+            >= 20 * (count_if(NOT is_toxic) + 1) * (SELECT count_if(is_toxic) FROM labelled)
+),
+blocked AS (
+    SELECT doc_id, count(*) AS hits FROM plain_words JOIN blocklist USING (word) GROUP BY doc_id
 )
 SELECT doc_id,
     len(words) AS n_words,
@@ -28,6 +46,7 @@ SELECT doc_id,
     NOT base_failed
         AND 2 * n_dup_lines <= len(lines)
         AND 10 * n_symbols <= n_words
+        AND (hits >= 2 AND 100 * hits >= n_words) IS NOT TRUE
         AND word_chars BETWEEN 3 * n_words AND 10 * n_words
         AND 5 * len([word FOR word IN words IF regexp_matches(word, '\pL')]) >= 4 * n_words AS kept
-FROM texts LEFT JOIN repeats USING (doc_id)
+FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN blocked USING (doc_id)

@@ -11,17 +11,19 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.llm.blocklist import blocklist_rule, learn_blocklist
 from tallyard.llm.jaccard import JaccardJoin
 from tallyard.llm.mixing import SourceMix, cycling_weights
 from tallyard.llm.neighbours import NeighbourIndex
 from tallyard.llm.pseudo_likelihood import train_masked_model
-from tallyard.llm.quality import REPEATED_PHRASES, TOO_SHORT, judge_quality
+from tallyard.llm.quality import REPEATED_PHRASES, STANDARD_RULES, TOO_SHORT, Rule, judge_quality
 from tallyard.llm.style_tree import extract_main_text
 from tallyard.llm.substrings import remove_repeated_windows
 from tallyard.llm.tokens import decode_tokens, encode_texts
 from tallyard.llm.warc import SalvagedArchives, write_warc
 from tallyard.llm.words import single_spaced
 from tallyard.scratch import scratch_folder
+from tallyard.sources.folders import Folder
 
 MIX_WEIGHTS = cycling_weights(3, 1, 2)
 MIX_BUDGET = 1.5
@@ -85,11 +87,20 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's base measures, whether it is too short or repetitive, and the verdict of all rules."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge_quality(_table(spark, data_dir, "documents"), report=measures, carry=["doc_id"])
+    docs = _table(spark, data_dir, "documents")
+    judged = judge_quality(docs, quality_rules(docs, data_dir), report=measures, carry=["doc_id"])
     too_short, repetitive = (rule.rejects(*map(F.col, rule.measures)) for rule in (TOO_SHORT, REPEATED_PHRASES))
     return judged.select("doc_id", *measures, (too_short | repetitive).alias("base_failed"), "kept")
 
 
+def quality_rules(docs: DataFrame, data_dir: str) -> list[Rule]:
+    """The standard rules and, if the folder has `labels`, one against the words of its toxic documents."""
+    spark = docs.sparkSession
+    if not Folder(spark, f"{data_dir}/labels.parquet").names():
+        return list(STANDARD_RULES)
+    return [*STANDARD_RULES, blocklist_rule(learn_blocklist(docs, _table(spark, data_dir, "labels")))]
+
+
 def cross_check_sql(name: str) -> str:
     """The DuckDB statement in the `.sql` file of this name."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text("utf-8")

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from tallyard.llm.arrays import counts_between, equal_windows
 from tallyard.llm.words import Words, as_bytes, is_white_space, joined_bytes
 
+Measure = Callable[[pa.Array], np.ndarray]
+
 _SYMBOLS = b"#*$%&|<>"
 _PHRASE_WORDS = 3
 
@@ -68,7 +70,7 @@ def _worded_lines(texts: pa.Array) -> Iterator[list[bytes]]:
         yield [line for line in text.split(b"\n") if line.strip()]
 
 
-MEASURES: dict[str, Callable[[pa.Array], np.ndarray]] = {
+MEASURES: dict[str, Measure] = {
     measure.__name__: measure
     for measure in (n_words, word_chars, n_symbols, n_letter_words, n_lines, n_dup_lines, n_repeat_words)
 }

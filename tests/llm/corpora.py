@@ -54,5 +54,6 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def sql_on_documents(statement: str, folder: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        for name in ("documents", "labels"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.execute(statement).fetchall()
