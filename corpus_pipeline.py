@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from tallyard.llm.jaccard import JaccardJoin
 from tallyard.llm.mixing import SourceMix
 from tallyard.llm.quality import keep_passing
-from tallyard.llm.queries import MIX_BUDGET, MIX_WEIGHTS
+from tallyard.llm.queries import MIX_BUDGET, MIX_WEIGHTS, quality_rules
 from tallyard.llm.substrings import remove_repeated_windows
 from tallyard.llm.tasks import store
 from tallyard.llm.tokens import encode_texts
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that pass all quality rules. Null and empty texts go; repeated rows share a verdict."""
-    return keep_passing(docs)
+    """Keep the rows that pass all quality rules. Null, empty and abusive texts go; repeated rows share a verdict."""
+    return keep_passing(docs, quality_rules(docs, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
