@@ -1,5 +1,6 @@
 -- Every measure and rule for every document, without a cascade. Needs distinct ids, and no more
--- labels than the blocklist's sample takes.
+-- labels than the blocklist's sample takes. Labelled copies count singly here, so they must be too few
+-- to change a verdict.
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
