@@ -42,17 +42,19 @@ class BacktrackingEncoder:
         piece, ranks = pre_token.decode("latin-1"), self.ranks
         if piece in ranks:
             return [ranks[piece]]
-        # Matches come in the order of their ends, so the last one for a start is the longest.
-        longest = {end - len(token) + 1: token for end, token in self._automaton.iter(piece)}
+        # Each byte is a token. Longer ones come in the order of their ends, so the last for a start wins.
+        longest = [*piece, None]
+        for last, (back, token) in self._automaton.iter(piece):
+            longest[last - back] = token
         fits, shorter = self._fits, self._shorter
         tokens: list[str] = []
         dead_ends: set[int] = set()
-        place, token = 0, longest.get(0)
+        place, token = 0, longest[0]
         while token:
             end = place + len(token)
             if end not in dead_ends and (not tokens or fits(tokens[-1], token)):
                 tokens.append(token)
-                place, token = end, longest.get(end)
+                place, token = end, longest[end]
             elif len(token) > 1:
                 token = shorter[token]
             else:
@@ -94,9 +96,10 @@ class BacktrackingEncoder:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
+        """Finds the merged tokens. It holds one byte too, because an empty automaton cannot be searched."""
         automaton = ahocorasick.Automaton()
-        for token in [*map(chr, range(256)), *self._halves]:
-            automaton.add_word(token, token)
+        for token in ["\xff", *self._halves]:
+            automaton.add_word(token, (len(token) - 1, token))
         automaton.make_automaton()
         return automaton
 
@@ -104,6 +107,6 @@ class BacktrackingEncoder:
     def _shorter(self) -> dict[str, str]:
         """Each token's longest proper prefix that is a token."""
         return {
-            token: next(token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._automaton)
+            token: next((token[:end] for end in range(len(token) - 1, 1, -1) if token[:end] in self._halves), token[0])
             for token in self._halves
         }
