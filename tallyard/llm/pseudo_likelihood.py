@@ -3,9 +3,12 @@
 Each word in turn is masked and predicted from the words on both sides, and a document's score is
 the sum of those log-probabilities. Text unlike the training corpus scores low for its length.
 
-The vocabulary comes from exact counts over the whole corpus, and the network is trained on every
-word of it. In each step, all tasks train a copy on a different part of their documents, and Spark
-averages the copies. Only the model, whose size is fixed by its parameters, is collected or broadcast.
+The vocabulary is every word of the corpus, with its exact count. The network predicts a word of a
+shortlist of the commonest, or else that the word is a rare one; a rare word then gets its own share
+of all rare uses. Those counts grow with the corpus, so they stay in a table that scoring joins.
+
+The network is trained on every word. In each step, all tasks train a copy on a different part of their
+documents, and Spark averages the copies. Only the network and its shortlist are collected.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,29 +17,37 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.llm.arrays import offsets_of
 from tallyard.llm.tasks import Batches, Columns, bounded, grouped, map_batches, on_all_cores, store, with_computed
-from tallyard.llm.window_network import Adam, WindowNetwork
+from tallyard.llm.window_network import RARE_BUCKETS, Adam, WindowNetwork
 from tallyard.llm.words import Words
+from tallyard.operators.lookups import look_up
 
 _RARE = 0
+# A word that the corpus lacks is less likely than any that it has.
+_UNSEEN_USES = 0.5
+# Integer sums do not depend on their order, so reruns and repeated rows agree.
+_UNITS_PER_NAT = 2**24
 _SMALLEST_MINIBATCH, _LARGEST_MINIBATCH = 256, 8192
 _WEIGHTS_PER_PIECE = 256
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """A vocabulary and the weights of its `WindowNetwork`.
+    """A shortlist of words, the weights of its `WindowNetwork`, and the counts of all other words.
 
-    Id 0 stands for all `rare_words` outside the vocabulary, which share its probability evenly. The
-    word with the hash `word_hashes[i]` has id `i + 1`. Words are lower-cased.
+    The word with the hash `word_hashes[i]` has id `i + 1`. `rare_words` has the hashed `word` and the
+    `count` of each of the others, which share the probability of id 0 by those counts. It is a working
+    table of this run, and tasks get the model without it. Words are lower-cased.
     """
 
     word_hashes: np.ndarray
     counts: np.ndarray
-    rare_words: int
+    rare_words: DataFrame | None
     context: int
     weights: np.ndarray
 
@@ -47,45 +58,79 @@ class MaskedLanguageModel:
         likelihood 0 and a null perplexity. Each row is scored alone, whatever its id, on its whole
         text. An empty table gives an empty result.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = self.broadcast()
+
+        def predict(texts: pa.Array) -> Columns:
+            return shared.value.predict(texts)
 
-        def score_batch(texts: pa.Array) -> Columns:
-            return shared.value.score_texts(texts)
+        # The rare words travel under the name of a result column, so that they can clash with nothing.
+        added = "n_words long, pseudo_log_likelihood double, pseudo_perplexity array<struct<word: long, uses: long>>"
+        predicted = with_computed(on_all_cores(docs), ["text"], predict, added, carry)
+        carried = [f"c{place}" for place in range(len(predicted.columns) - 3)]
+        rows = predicted.toDF(*carried, "n_words", "total", "rare")
+        rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
 
-        added = "n_words long, pseudo_log_likelihood double, pseudo_perplexity double"
-        return with_computed(on_all_cores(docs), ["text"], score_batch, added, carry)
+        gains = self._gains(rows.select("row", F.inline("rare")))
+        total = F.col("total") + F.coalesce("gain", F.lit(0.0))
+        perplexity = F.exp(F.try_divide(-total, F.col("n_words")))
+        return rows.join(gains, "row", "left").select(*carried, "n_words", total, perplexity).toDF(*predicted.columns)
 
     def score_texts(self, texts: pa.Array) -> Columns:
-        """The columns of `score` for one batch."""
-        network = self.network()
-        sequence, places, owners = self.encode(texts)
-        scores = np.where(sequence[places] == _RARE, -np.log(self.rare_words), 0)
+        """The columns of `score` for a few texts at hand. It runs a Spark job, so no task can call it."""
+        counts, totals, rare = self.predict(texts)
+        uses = pa.table([rare.value_parent_indices(), *rare.flatten().flatten()], names=["row", "word", "uses"])
+        if len(uses):
+            for row, gain in self._gains(self.rare_words.sparkSession.createDataFrame(uses)).collect():
+                totals[row] += gain
+        return counts, totals, pa.array(np.exp(-totals / np.maximum(counts, 1)), mask=counts == 0)
+
+    def predict(self, texts: pa.Array) -> Columns:
+        """Each text's number of words, its likelihood if all its rare words were unseen, and those words."""
+        network, words = self.network(), _words(texts)
+        hashes = words.hashes().view(np.int64)
+        sequence, places, owners = self._encoded(hashes, words)
+        is_rare = sequence[places] > network.edge
+        scores = np.where(is_rare, np.log(_UNSEEN_USES / self.counts[_RARE]), 0)
         for start in range(0, len(places), _LARGEST_MINIBATCH):
             part = slice(start, start + _LARGEST_MINIBATCH)
             scores[part] += network.log_probabilities(sequence, places[part])
-        counts, totals = np.bincount(owners, minlength=len(texts)), np.bincount(owners, scores, len(texts))
-        return counts, totals, pa.array(np.exp(-totals / np.maximum(counts, 1)), mask=counts == 0)
+        rare = _uses_by_text(hashes[is_rare], owners[is_rare], len(texts))
+        return words.counts, np.bincount(owners, scores, len(texts)), rare
 
     def network(self) -> WindowNetwork:
         """A network with its own copy of the weights."""
         return WindowNetwork(self.counts, self.context, self.weights)
 
+    def broadcast(self) -> Broadcast:
+        """Send the shortlist and the weights to the tasks."""
+        return self.rare_words.sparkSession.sparkContext.broadcast(replace(self, rare_words=None))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All texts as one sequence of ids with edges between them, and the place and text of each word."""
         words = _words(texts)
-        known = pc.index_in(pa.array(words.hashes().view(np.int64)), pa.array(self.word_hashes))
-        owners = words.owners()
+        return self._encoded(words.hashes().view(np.int64), words)
+
+    def _encoded(self, hashes: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        listed = pc.index_in(pa.array(hashes), pa.array(self.word_hashes)).fill_null(-1).to_numpy() + 1
+        owners, edge = words.owners(), len(self.counts)
         places = np.arange(len(owners)) + self.context * (owners + 1)
-        sequence = np.full(len(owners) + self.context * (len(texts) + 1), len(self.counts))
-        sequence[places] = known.fill_null(-1).to_numpy() + 1
+        sequence = np.full(len(owners) + self.context * (len(words.counts) + 1), edge)
+        sequence[places] = np.where(listed == _RARE, edge + 1 + (hashes & (RARE_BUCKETS - 1)), listed)
         return sequence, places, owners
 
+    def _gains(self, uses: DataFrame) -> DataFrame:
+        """What each `row` gains in nats when its `uses` of each rare `word` are scored by that word's count."""
+        counted = look_up(uses, self.rare_words, "word", "inner", row_id="row", key_counts=self.rare_words)
+        units = F.rint(F.log(F.col("count") / _UNSEEN_USES) * _UNITS_PER_NAT).cast("long")
+        return counted.groupBy("row").agg((F.sum(F.col("uses") * units) / _UNITS_PER_NAT).alias("gain"))
+
 
 def train_masked_model(
     docs: DataFrame, vocabulary_size: int = 8_192, context: int = 2, steps: int = 3, epochs: int = 1, seed: int = 0
 ) -> MaskedLanguageModel:
     """Train on every word of every `text`, `epochs` times, averaging the tasks' weights `steps` times per epoch.
 
+    `vocabulary_size` is the length of the network's shortlist; the other words keep their own counts.
     The same rows in the same partitions give the same model. Null and empty texts add nothing, and
     repeated rows count each time. A corpus without words gives a model that knows only rare words.
     """
@@ -101,24 +146,35 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.ascii_lower(texts))
 
 
+def _uses_by_text(hashes: np.ndarray, owners: np.ndarray, texts: int) -> pa.ListArray:
+    """For each text, its distinct words and how often it uses them."""
+    kinds = pa.array(hashes).dictionary_encode()
+    pairs, uses = np.unique(owners << 32 | kinds.indices.to_numpy(), return_counts=True)
+    entries = pa.StructArray.from_arrays([kinds.dictionary.take(pairs & 0xFFFFFFFF), uses], ["word", "uses"])
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(pairs >> 32, minlength=texts)), entries)
+
+
 def _unigram_model(texts: DataFrame, vocabulary_size: int, context: int, seed: int) -> MaskedLanguageModel:
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in bounded(batches):
             yield np.unique(_words(batch["text"]).hashes().view(np.int64), return_counts=True)
 
     counted = map_batches(texts, count, "word long, uses long")
-    all_words = store(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
-    common = np.array(all_words.orderBy(F.desc("uses"), "word").take(vocabulary_size), np.int64).reshape(-1, 2)
-    kinds, uses = all_words.agg(F.count("*"), F.sum("uses")).first()
-    # One more rare word, used once, stands for those that the corpus lacks.
-    counts = np.append((uses or 0) - common[:, 1].sum() + 1, common[:, 1])
+    all_words = store(counted.groupBy("word").agg(F.sum("uses").alias("count")))
+    common = np.array(all_words.orderBy(F.desc("count"), "word").take(vocabulary_size), np.int64).reshape(-1, 2)
+    rare_words = all_words
+    if len(common):
+        last, fewest = common[-1].tolist()
+        rare_words = all_words.where((F.col("count") < fewest) | ((F.col("count") == fewest) & (F.col("word") > last)))
+    uses = all_words.agg(F.sum("count")).first()[0] or 0
+    counts = np.append(uses - common[:, 1].sum() + _UNSEEN_USES, common[:, 1])
     weights = WindowNetwork(counts, context, seed=seed).weights
-    return MaskedLanguageModel(common[:, 0].copy(), counts, kinds - len(common) + 1, context, weights)
+    return MaskedLanguageModel(common[:, 0].copy(), counts, rare_words, context, weights)
 
 
 def _trained_on(texts: DataFrame, model: MaskedLanguageModel, seed: int) -> MaskedLanguageModel:
     """Train a copy in each partition, and average the copies by the words that they have seen."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = model.broadcast()
 
     def train(batches: Batches) -> Iterator[Columns]:
         network, random, seen = shared.value.network(), np.random.default_rng(seed), 0

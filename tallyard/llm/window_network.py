@@ -12,6 +12,7 @@ import numpy as np
 
 from tallyard.llm.arrays import run_bounds
 
+RARE_BUCKETS = 2**14
 _EMBEDDING, _HIDDEN = 8, 16
 _LEARNING_RATE, _MOMENTUM_DECAY, _VARIANCE_DECAY = 0.01, 0.9, 0.99
 
@@ -19,8 +20,9 @@ _LEARNING_RATE, _MOMENTUM_DECAY, _VARIANCE_DECAY = 0.01, 0.9, 0.99
 class WindowNetwork:
     """The network for word ids in order of falling `counts`, with `context` words on each side.
 
-    The id after the last stands for the edge of a text. All parameters are views of `weights`. With
-    the initial ones, the network is the unigram model of the counts.
+    The id after the last stands for the edge of a text. The `RARE_BUCKETS` ids after that are for hashed
+    rare words: each has its own embedding as a neighbour, and is predicted as id 0. All parameters are
+    views of `weights`. With the initial ones, the network is the unigram model of the counts.
     """
 
     def __init__(self, counts: np.ndarray, context: int, weights: np.ndarray | None = None, seed: int = 0) -> None:
@@ -32,7 +34,7 @@ class WindowNetwork:
         self._class_of = np.repeat(np.arange(len(self._class_bounds) - 1), np.diff(self._class_bounds)).astype(np.int16)
         # The last row of each matrix is its bias.
         self._shapes = [
-            (len(counts) + 1, _EMBEDDING),
+            (len(counts) + 1 + RARE_BUCKETS, _EMBEDDING),
             (2 * context * _EMBEDDING + 1, _HIDDEN),
             (_HIDDEN + 1, len(self._class_bounds) - 1),
             *((_HIDDEN + 1, size) for size in np.diff(self._class_bounds)),
@@ -42,21 +44,21 @@ class WindowNetwork:
 
     def log_probabilities(self, sequence: np.ndarray, masked: np.ndarray) -> np.ndarray:
         """For each `masked` place of a sequence of ids, the log-probability of its word given its neighbours."""
-        order = np.argsort(self._class_of[sequence[masked]], kind="stable")
+        order, targets = self._by_class(sequence[masked])
         _, _, hidden = self._forward(sequence, masked[order])
         totals = np.zeros(len(masked))
-        for layer, rows, answers in self._choices(sequence[masked[order]]):
+        for layer, rows, answers in self._choices(targets):
             logits = _shifted_logits(hidden[rows], self._layers[layer])
             totals[order[rows]] += logits[answers, np.arange(len(answers))] - np.log(np.exp(logits).sum(axis=0))
         return totals
 
     def gradient(self, sequence: np.ndarray, masked: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability at the `masked` places, laid out like `weights`."""
-        masked = masked[np.argsort(self._class_of[sequence[masked]], kind="stable")]
-        neighbours, inputs, hidden = self._forward(sequence, masked)
+        order, targets = self._by_class(sequence[masked])
+        neighbours, inputs, hidden = self._forward(sequence, masked[order])
         gradient = np.zeros_like(self.weights)
         slopes, hidden_errors = self._split(gradient), np.zeros_like(hidden)
-        for layer, rows, answers in self._choices(sequence[masked]):
+        for layer, rows, answers in self._choices(targets):
             errors = np.exp(_shifted_logits(hidden[rows], self._layers[layer]))
             errors *= 1 / errors.sum(axis=0)
             errors[answers, np.arange(len(answers))] -= 1
@@ -66,6 +68,12 @@ class WindowNetwork:
         np.add.at(slopes[0].ravel(), cells.ravel(), input_errors.ravel())
         return gradient / len(masked)
 
+    def _by_class(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that sorts masked words by class, and the ids to predict for them in that order."""
+        targets = np.where(words > self.edge, 0, words)
+        order = np.argsort(self._class_of[targets], kind="stable")
+        return order, targets[order]
+
     def _forward(self, sequence: np.ndarray, masked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         embeddings, hidden_layer = self._layers[:2]
         neighbours = sequence[masked[:, None] + self._neighbours]
@@ -88,6 +96,8 @@ class WindowNetwork:
         embeddings, hidden_layer, class_layer, *word_layers = self._split(weights)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
+        # Rare words start alike, so that only training sets them apart.
+        embeddings[self.edge + 1 :] = embeddings[0]
         hidden_layer[:-1] = random.normal(0, np.sqrt(2 / len(hidden_layer)), hidden_layer[:-1].shape)
         class_layer[-1] = np.log(np.add.reduceat(counts, self._class_bounds[:-1]))
         for layer, class_counts in zip(word_layers, np.split(counts, self._class_bounds[1:-1]), strict=True):

@@ -75,3 +75,24 @@ def test_an_empty_corpus_gives_a_model_that_still_scores(spark):
     empty = train_masked_model(documents(spark, []), steps=1)
     assert empty.score(documents(spark, [])).collect() == []
     assert empty.score(documents(spark, [(1, "unknown words")])).first().pseudo_perplexity == 1
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_words_beyond_the_shortlist_score_by_their_own_counts(spark, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("plain_shuffles")
+    uses = {"the": 3_000, "often": 1_200, "seldom": 46, "once": 1}
+    corpus = documents(spark, [(0, f"{word} " * count) for word, count in uses.items()])
+    trained = train_masked_model(corpus, vocabulary_size=1, steps=1)
+    scored = trained.score(documents(spark, [(0, word) for word in [*uses, "never"]])).collect()
+    chances = {row.text: math.exp(row.pseudo_log_likelihood) for row in scored}
+    assert [chances[word] / chances["once"] for word in ("often", "seldom", "never")] == pytest.approx([1_200, 46, 0.5])
+    assert sum(chances.values()) == pytest.approx(1, abs=1e-5)
+
+
+def test_words_beyond_the_shortlist_are_told_apart_as_context(spark):
+    rows = [(n, f"cue{n % 10} {'odd' if n % 2 else 'even'}") for n in range(30_000)]
+    trained = train_masked_model(documents(spark, rows, partitions=1), vocabulary_size=2, steps=1, epochs=2)
+    texts = pa.array([f"cue{n} {word}" for n in range(10) for word in ("even", "odd")])
+    even, odd = trained.score_texts(texts)[1].reshape(-1, 2).T
+    assert (even - odd)[::2].min() > 1 and (odd - even)[1::2].min() > 1
