@@ -50,6 +50,14 @@ def markup_priors(nodes: Sequence[Node]) -> list[float]:
     return priors
 
 
+def article_parts(nodes: Sequence[Node], priors: Sequence[float]) -> tuple[list[bool], list[bool]]:
+    """Whether each node belongs to an article that is declared as such, and whether to a table cell in one."""
+    declared = _counted_from_root(nodes, [_role(node.tag, node.names) == "article" for node in nodes])
+    inside = [bool(depth) and prior >= 1 for depth, prior in zip(declared, priors)]
+    cells = _counted_from_root(nodes, [own and node.tag in ("td", "th") for own, node in zip(inside, nodes)])
+    return inside, [own and bool(depth) for own, depth in zip(inside, cells)]
+
+
 def _main_node(nodes: Sequence[Node], is_chrome: Sequence[bool], declared: Sequence[int]) -> int:
     """The node with the most prose of its own, favouring a declared article and doubting furniture."""
     chrome_above = _counted_from_root(nodes, is_chrome)

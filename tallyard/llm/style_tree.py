@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyard.llm.page_roles import markup_priors
+from tallyard.llm.page_roles import article_parts, markup_priors
 from tallyard.llm.page_tree import PageTree, without_numbers
 from tallyard.llm.tasks import Batches, Columns, bounded, map_batches, on_all_cores, store, with_computed
 from tallyard.operators.lookups import look_up
@@ -38,6 +38,7 @@ def extract_main_text(
     Character references are decoded, white space in a block becomes one space, and blocks are joined
     by a blank line. Link text is of no importance. With `trust_markup`, importance is also weighed by
     what elements are called, which removes comments and adverts, and cleans hosts with few pages.
+    In a declared article, numbers then tell blocks apart, and table cells may repeat those of other pages.
     `carry` names the input columns to return, by default all.
 
     A null or empty html, and a page of nothing but template, give empty text. Pages whose `url` is
@@ -55,7 +56,7 @@ def extract_main_text(
         texts = []
         for html, site in zip(htmls.to_pylist(), sites.to_pylist()):
             page = PageTree(html or "", site["host"])
-            kept = _kept_nodes(page, _priors(page, trust_markup), site["figures"] or [], threshold)
+            kept = _kept_nodes(page, trust_markup, site["figures"] or [], threshold)
             texts.append("\n\n".join(text for node, text in page.blocks if kept[node]))
         return [texts]
 
@@ -80,8 +81,13 @@ def _host(pages: DataFrame) -> Column:
     return F.coalesce(F.nullif(host, F.lit("")), _page_key(pages).cast("string"))
 
 
-def _priors(page: PageTree, trust_markup: bool) -> list[float]:
-    return markup_priors(page.nodes) if trust_markup else [1.0] * len(page.nodes)
+def _roles(page: PageTree, trust_markup: bool) -> tuple[list[float], list[bool], list[bool]]:
+    """Each node's prior, whether it is in a declared article, and whether in a table cell of one."""
+    if not trust_markup:
+        nowhere = [False] * len(page.nodes)
+        return [1.0] * len(page.nodes), nowhere, nowhere
+    priors = markup_priors(page.nodes)
+    return priors, *article_parts(page.nodes, priors)
 
 
 def _sightings(pages: DataFrame, trust_markup: bool) -> DataFrame:
@@ -95,11 +101,14 @@ def _sightings(pages: DataFrame, trust_markup: bool) -> DataFrame:
             stories, tables = [], []
             for html, host in zip(batch["html"].to_pylist(), batch["host"].to_pylist()):
                 page = PageTree(html or "", host)
-                priors = _priors(page, trust_markup)
+                priors, in_article, _ = _roles(page, trust_markup)
                 story = "".join(text for node, text in page.blocks if priors[node] >= 1)
                 stories.append(xxh3_64_intdigest(host + story))
                 styles = {node.path: xxh3_64_intdigest(",".join(node.style)) for node in page.nodes}
-                blocks = {(page.nodes[node].path, without_numbers(text)) for node, text in page.blocks}
+                blocks = {
+                    (page.nodes[node].path, text if in_article[node] else without_numbers(text))
+                    for node, text in page.blocks
+                }
                 rows = [(path, style, 0) for path, style in styles.items()]
                 rows += sorted((path, xxh3_64_intdigest(text), len(text)) for path, text in blocks)
                 tables.append(np.array(rows, np.uint64).view(np.int64).T)
@@ -132,18 +141,20 @@ def _merged(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _kept_nodes(page: PageTree, priors: Sequence[float], figures: Sequence[dict], threshold: float) -> list[bool]:
+def _kept_nodes(page: PageTree, trust_markup: bool, figures: Sequence[dict], threshold: float) -> list[bool]:
     """Whether each node, or anything below it, has a composite importance of at least `threshold`.
 
     That is a blend of its presentation importance and the mean, by length of text, of its content's
-    and its children's. A node that no other page has is as important as its markup allows.
+    and its children's. A node that no other page has is as important as its markup allows. So is a
+    cell of an article's table, where equal headings and values are no sign of a template.
     """
+    priors, _, in_cell = _roles(page, trust_markup)
     by_path = {figure["node"] % 2**64: figure for figure in figures}
     unique = {"styles": 1, "presentation": 1.0, "content": 1.0}
     chars, mass, kept = [0] * len(priors), [0.0] * len(priors), [False] * len(priors)
     for place in reversed(range(len(priors))):
         node = page.nodes[place]
-        figure = by_path.get(node.path, unique)
+        figure = unique if in_cell[place] else by_path.get(node.path, unique)
         chars[place] += node.chars
         if not chars[place]:
             continue

@@ -78,6 +78,22 @@ def test_a_host_with_only_revisions_of_one_article_keeps_it(spark):
     assert by_key(extract_main_text(frame(spark, PAGES, rows)), "page_id", "text") == texts
 
 
+@pytest.mark.parametrize(
+    "nested",
+    [
+        "<table><tr><td>{0}<td>1{0}</table>",
+        "<table><tr><th>Year<th>Total<tr><td>2020<td><p class=sum>{0}</table>",
+        "<ul><li>{0} grams<li>1{0} litres</ul><div>Score: {0}</div>",
+    ],
+)
+def test_articles_keep_nested_text_that_differs_only_in_numbers(spark, nested):
+    articles = {n: f"<h1>{sentence(n, 4)}</h1><p>{sentence(n + 1)}</p>{nested.format(n)}" for n in (17, 42)}
+    template = "<div>Issue {0}</div><article>{1}<div class=k3>Buy our yearbook today.</div></article>"
+    pages = frame(spark, PAGES, [(n, "http://a.test/", template.format(n, html)) for n, html in articles.items()])
+    expected = {n: "\n\n".join(text for _, text in PageTree(html, "").blocks) for n, html in articles.items()}
+    assert by_key(extract_main_text(pages), "page_id", "text") == expected
+
+
 def test_importance_is_entropy_over_the_pages_of_a_host(spark):
     rows = [(n, "http://a.test/", f"<div id=same>fixed</div><p>{sentence(n)}{'<i></i>' * n}") for n in range(3)]
     repeated = pytest.approx(1 - math.log(3) / math.log(4), abs=1e-5)
