@@ -2,15 +2,20 @@
 
 Words are compared in lower case and without the ASCII punctuation around them. The list comes from
 labels rather than from a fixed file, so that it covers whatever languages the corpus has.
+
+A fitted rule lists stems instead: whole words, and their beginnings, through which rare variants share
+their evidence. Its thresholds come from the labels too.
 """
 
 import string
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import counts_between, distinct
@@ -24,6 +29,11 @@ from tallyard.scratch import materialize_measuring
 _FEWEST_TOXIC_DOCUMENTS = 5
 _TIMES_AS_COMMON = 20
 _SHINGLE_WORDS, _SKETCH_SHINGLES = 5, 16
+_PREFIX_LENGTHS = range(3, 9)
+# The fewest toxic documents for a stem, then the fewest words and percent for a text.
+# Ties go to the first, which asks for the most evidence.
+_SUPPORTS = (20, 12, 8, 5, 4, 3, 2)
+_SETTINGS = list(product(_SUPPORTS, (3, 2), (2, 1, 0.5, 0.25, 0.125, 0)))
 
 
 def blocklist_rule(blocked: Iterable[str], fewest: int = 2, percent: float = 1.0) -> Rule:
@@ -33,15 +43,46 @@ def blocklist_rule(blocked: Iterable[str], fewest: int = 2, percent: float = 1.0
     rejects nothing.
     """
     listed = _plain(pa.array(sorted(blocked), pa.large_string()))
+    return _density_rule(lambda spellings: pc.is_in(spellings, listed), fewest, percent)
+
+
+def fit_blocklist_rule(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Rule:
+    """A rule against the stems that toxic documents use twenty times as much as the others.
+
+    A document uses a stem once for each different word with it. How many toxic documents must have a
+    stem, and how many and how dense a text's listed words must be, is set to make the fewest errors
+    when each labelled document in turn is held out of the stems' counts and judged.
+
+    Labels and copies are taken as by `learn_blocklist`. Without documents of both kinds nothing is rejected.
+    """
+    texts, totals = _labelled_originals(docs, labels, sample_rows)
+    if not totals["toxic"] or not totals["others"]:
+        return blocklist_rule([])
+    counts = map_batches(texts, _uses_by_stem, "stem string, support long, toxic long, others long, most long")
+    sums = [F.sum(name).alias(name) for name in ("support", "toxic", "others")]
+    counts = counts.groupBy("stem").agg(*sums, F.max("most").alias("most"))
+    can_tell = _is_telling(F.col("toxic"), F.col("others") - F.col("most"), totals)
+    stems = counts.where(can_tell & (F.col("support") >= min(_SUPPORTS))).toArrow()
+
+    trials = map_batches(texts, partial(_held_out_errors, stems, totals), "setting long, errors long")
+    errors = trials.groupBy("setting").agg(F.sum("errors").alias("errors"))
+    support, fewest, percent = _SETTINGS[errors.orderBy("errors", "setting").first().setting]
+    telling = _is_telling(stems["toxic"].to_numpy(), stems["others"].to_numpy(), totals)
+    listed = stems["stem"].filter(telling & (stems["support"].to_numpy() >= support)).combine_chunks()
+
+    def is_blocked(spellings: pa.Array) -> pa.Array:
+        return reduce(pc.or_, (pc.is_in(own, listed) for own in _stems(spellings)))
+
+    return _density_rule(is_blocked, fewest, percent)
 
+
+def _density_rule(is_blocked: Callable[[pa.Array], pa.Array], fewest: int, percent: float) -> Rule:
     def n_blocked_words(texts: pa.Array) -> np.ndarray:
         words = Words(texts)
         spellings, places = _plain_words(words)
-        return counts_between(pc.is_in(spellings, listed).to_numpy(zero_copy_only=False)[places], words.offsets)
-
-    def rejects(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return (hits >= fewest) & (100 * hits >= percent * words)
+        return counts_between(is_blocked(spellings).to_numpy(zero_copy_only=False)[places], words.offsets)
 
+    rejects = partial(_is_dense, fewest=fewest, percent=percent)
     return Rule("blocked_words", ("n_blocked_words", "n_words"), rejects, {"n_blocked_words": n_blocked_words})
 
 
@@ -55,6 +96,25 @@ def learn_blocklist(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_00
     Labels with a null, and those of unknown ids, are ignored; an id with both labels is toxic. Null
     and empty texts are ignored too. Without documents of both kinds the list is empty.
     """
+    texts, totals = _labelled_originals(docs, labels, sample_rows)
+    counts = map_batches(texts, _documents_by_word, "word string, toxic long, others long")
+    counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others"))
+    is_telling = _is_telling(F.col("toxic"), F.col("others"), totals)
+    telling = counts.where(is_telling & (F.col("toxic") >= _FEWEST_TOXIC_DOCUMENTS) & (F.col("word") != ""))
+    return [row.word for row in telling.orderBy(F.desc("toxic"), "word").take(longest)]
+
+
+def _is_dense(hits: np.ndarray, words: np.ndarray, fewest: int, percent: float) -> np.ndarray:
+    return (hits >= fewest) & (100 * hits >= percent * words)
+
+
+def _is_telling(toxic: Column | np.ndarray, others: Column | np.ndarray, totals: dict) -> Column | np.ndarray:
+    # As if one more harmless document had every word, so that few of them prove little.
+    return toxic * (totals["others"] + 1) >= _TIMES_AS_COMMON * (others + 1) * totals["toxic"]
+
+
+def _labelled_originals(docs: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[DataFrame, dict]:
+    """The `text` and `toxic` of the sample without its copies, and the numbers of `toxic` ones and `others`."""
     labelled = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = labelled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
@@ -64,13 +124,7 @@ def learn_blocklist(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_00
     originals, totals = materialize_measuring(
         _originals(sample), toxic=F.count_if("row.toxic"), others=F.count_if(~F.col("row.toxic"))
     )
-    texts = sample.join(broadcast_if_small(originals), "row").select("text", "toxic")
-    counts = map_batches(texts, _documents_by_word, "word string, toxic long, others long")
-    counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others"))
-    # As if one more harmless document had every word, so that few of them prove little.
-    is_telling = F.col("toxic") * (totals["others"] + 1) >= _TIMES_AS_COMMON * (F.col("others") + 1) * totals["toxic"]
-    telling = counts.where(is_telling & (F.col("toxic") >= _FEWEST_TOXIC_DOCUMENTS) & (F.col("word") != ""))
-    return [row.word for row in telling.orderBy(F.desc("toxic"), "word").take(longest)]
+    return sample.join(broadcast_if_small(originals), "row").select("text", "toxic"), totals
 
 
 def _lowest_shingles(texts: pa.Array) -> Columns:
@@ -93,6 +147,54 @@ def _documents_by_word(batches: Batches) -> Iterable[Columns]:
         yield spellings, *(np.bincount(used[chosen], minlength=len(spellings)) for chosen in (by_toxic, ~by_toxic))
 
 
+def _uses_by_stem(batches: Batches) -> Iterable[Columns]:
+    """Each stem's toxic documents, its uses in those and in the others, and the most in one of the others."""
+    for batch in bounded(batches):
+        words = Words(batch["text"])
+        spellings, places = _plain_words(words)
+        used, users = np.divmod(distinct(places * len(batch) + words.owners()), len(batch))
+        for stems in map(pc.dictionary_encode, _stems(spellings)):
+            found = stems.indices.fill_null(-1).to_numpy().astype(np.int64)[used]
+            pairs, uses = np.unique((found * len(batch) + users)[found >= 0], return_counts=True)
+            stem, user = np.divmod(pairs, len(batch))
+            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[user]
+            sums = [np.bincount(stem, part).astype(np.int64) for part in (toxic, uses * toxic, uses * ~toxic)]
+            most = np.zeros(len(stems.dictionary), np.int64)
+            np.maximum.at(most, stem, uses * ~toxic)
+            yield stems.dictionary, *sums, most
+
+
+def _held_out_errors(stems: pa.Table, totals: dict, batches: Batches) -> Iterable[Columns]:
+    """The wrong verdicts of each setting, when a document's own words are taken out of the counts that judge it."""
+    known = stems["stem"].combine_chunks()
+    documents, toxic_uses, other_uses = (stems[name].to_numpy() for name in ("support", "toxic", "others"))
+    for batch in bounded(batches):
+        words, is_toxic = Words(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
+        spellings, places = _plain_words(words)
+        pairs, times = np.unique(places * len(batch) + words.owners(), return_counts=True)
+        used, users = np.divmod(pairs, len(batch))
+        support = np.zeros(len(pairs), np.int64)
+        for own_stems in _stems(spellings):
+            found = pc.index_in(own_stems, known).fill_null(-1).to_numpy().astype(np.int64)[used]
+            rows = np.flatnonzero(found >= 0)
+            stem, toxic = found[rows], is_toxic[users[rows]]
+            _, groups, sizes = np.unique(stem * len(batch) + users[rows], return_inverse=True, return_counts=True)
+            own = sizes[groups]
+            tells = _is_telling(toxic_uses[stem] - own * toxic, other_uses[stem] - own * ~toxic, totals)
+            support[rows] = np.maximum(support[rows], tells * (documents[stem] - toxic))
+        hits = {least: np.bincount(users, times * (support >= least), len(batch)) for least in _SUPPORTS}
+        verdicts = np.array([_is_dense(hits[least], words.counts, *limits) for least, *limits in _SETTINGS])
+        yield np.arange(len(_SETTINGS)), (verdicts != is_toxic).sum(axis=1)
+
+
+def _stems(spellings: pa.Array) -> Iterator[pa.Array]:
+    """The whole words, which end in a space, and then their beginnings of each length; null where too short."""
+    spellings, lengths = spellings.cast(pa.string()), pc.utf8_length(spellings)
+    yield pc.if_else(pc.greater(lengths, 0), pc.binary_join_element_wise(spellings, "", " "), None)
+    for length in _PREFIX_LENGTHS:
+        yield pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(spellings, 0, length), None)
+
+
 def _plain_words(words: Words) -> tuple[pa.Array, np.ndarray]:
     """The distinct plain spellings of a batch, and each word's place among them."""
     written = words.spelled(np.arange(len(words.starts))).view(pa.large_string()).dictionary_encode()

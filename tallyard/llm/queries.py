@@ -11,7 +11,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm.blocklist import blocklist_rule, learn_blocklist
+from tallyard.llm.blocklist import fit_blocklist_rule
 from tallyard.llm.jaccard import JaccardJoin
 from tallyard.llm.mixing import SourceMix, cycling_weights
 from tallyard.llm.neighbours import NeighbourIndex
@@ -98,7 +98,7 @@ def quality_rules(docs: DataFrame, data_dir: str) -> list[Rule]:
     spark = docs.sparkSession
     if not Folder(spark, f"{data_dir}/labels.parquet").names():
         return list(STANDARD_RULES)
-    return [*STANDARD_RULES, blocklist_rule(learn_blocklist(docs, _table(spark, data_dir, "labels")))]
+    return [*STANDARD_RULES, fit_blocklist_rule(docs, _table(spark, data_dir, "labels"))]
 
 
 def cross_check_sql(name: str) -> str:

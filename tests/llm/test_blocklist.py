@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
-from tallyard.llm.blocklist import blocklist_rule, learn_blocklist
+from tallyard.llm.blocklist import blocklist_rule, fit_blocklist_rule, learn_blocklist
 from tallyard.llm.quality import STANDARD_RULES, judge_quality, run_cascade
+from tallyard.llm.queries import quality_rules
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_changed_words, with_clashing_columns
 from tests.support import by_key, frame, values
 
@@ -49,3 +50,27 @@ def test_held_out_toxic_documents_are_caught_and_others_are_left_alone(spark, da
     judged = run_cascade(docs.join(labels.where(is_held_out), "doc_id"), [rule])
     rejected = by_key(judged.groupBy("toxic").agg(F.avg((~F.col("kept")).cast("int")).alias("share")), "toxic", "share")
     assert rejected[1] >= 0.8 and rejected[0] <= 0.005
+
+
+def test_a_few_labels_in_a_language_catch_its_toxic_documents_elsewhere(spark, data_root, small_data):
+    known = spark.read.parquet(f"{small_data}/documents.parquet")
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    unseen = docs.join(labels, "doc_id").join(known, "text", "anti")
+    judged = run_cascade(unseen, quality_rules(known, small_data)[-1:])
+    kinds = judged.groupBy(F.when(F.col("toxic") == 1, F.col("lang")).otherwise("harmless").alias("kind"))
+    rejected = by_key(kinds.agg(F.avg((~F.col("kept")).cast("int")).alias("share")), "kind", "share")
+    assert rejected.pop("harmless") <= 0.005
+    assert len(rejected) == 4 and min(rejected.values()) >= 0.8
+
+
+def test_the_fitted_rule_finds_thinly_spread_variants_that_never_repeat(spark):
+    def text(seed: int) -> str:
+        # Words made up for the test, which stand for the forms of one insult.
+        return prose(seed, 600) + "".join(f" Grumkin{seed}{end}" for end in "abc" if seed % 10 == 0)
+
+    docs = with_clashing_columns(documents(spark, [*((n, text(n)) for n in range(80)), *enumerate(ODD_TEXTS, -9)]))
+    labels = frame(spark, LABELS, [(n, int(n % 10 == 0)) for n in range(-9, 40)])
+    judged = run_cascade(docs, [fit_blocklist_rule(docs, labels)])
+    assert {(n,) for n in range(0, 80, 10)} <= set(values(judged.where("NOT kept"), "doc_id"))
+    assert judged.where("NOT kept AND doc_id % 10 != 0").isEmpty()
+    assert run_cascade(docs, [fit_blocklist_rule(docs, labels.where("toxic = 1"))]).where("NOT kept").isEmpty()
