@@ -1,11 +1,14 @@
 """The range of a total to which each deal adds its amount, or nothing, independently.
 
-Every deal is drawn in every trial. A task adds up its own deals per trial before the shuffle, so
-the work is linear in the deals and each task sends on one row per trial.
+Every deal is drawn in every trial. A task draws all trials of a deal as one vector and adds up its own
+deals per trial, so the work is linear in the deals and each task sends on one row per trial.
 """
 
+from collections.abc import Iterator
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ LEVELS = {"p10_usd": 0.1, "p50_usd": 0.5, "p90_usd": 0.9}
 TRIALS = 50_000
 
 _DEALS_PER_TASK = 50_000
+_XXH64_PRIMES = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
 def bookings_interval(scored: DataFrame, probability: str, seed: int = 42) -> DataFrame:
@@ -29,18 +33,11 @@ def bookings_interval(scored: DataFrame, probability: str, seed: int = 42) -> Da
         F.xxhash64(F.lit(seed), "opportunity_id").alias("deal"), F.col(probability).alias("p"), amount
     )
     tasks = max(spark.sparkContext.defaultParallelism, ceil(deals.count() / _DEALS_PER_TASK))
-    # The top 53 bits of a hash are a draw from [0, 1).
-    draw = F.shiftrightunsigned(F.xxhash64("deal", "trial"), 11) * 2.0**-53
-    wins = (
-        deals.repartition(tasks, "deal")
-        .sortWithinPartitions("deal")
-        .withColumn("trial", F.explode(F.sequence(F.lit(0), F.when(p > 0, TRIALS - 1))))
-        .where(draw < p)
-    )
+    in_tasks = deals.where(p > 0).repartition(tasks, "deal").sortWithinPartitions("deal")
     # A trial in which nothing is won has a total too.
     nothing = spark.range(TRIALS, numPartitions=1).select(F.col("id").cast("int"), F.lit(0.0))
     quantiles = (
-        wins.select("trial", amount)
+        _won_per_trial(in_tasks)
         .union(nothing)
         .groupBy("trial")
         .agg(F.sum(amount).alias("total"))
@@ -56,3 +53,42 @@ def bookings_interval(scored: DataFrame, probability: str, seed: int = 42) -> Da
     )
     # Sums taken in different orders can differ in their last digit.
     return side_by_side(exact, quantiles).withColumns({name: F.least(name, "open_usd") for name in LEVELS})
+
+
+def _won_per_trial(deals: DataFrame) -> DataFrame:
+    """The `amount_usd` that each partition's deals, all with a `p` above 0, bring in each `trial`.
+
+    The top 53 bits of `xxhash64(deal, trial)` are a draw from [0, 1), which wins if it is below `p`.
+    """
+
+    # Nested functions travel with the task, so workers need not import this module.
+    def rotated(bits: np.ndarray) -> np.ndarray:
+        return (bits << 23) | (bits >> 41)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prime_1, prime_2, prime_3, prime_5 = _XXH64_PRIMES
+        trials = np.arange(TRIALS, dtype=np.uint64)
+        of_trials, totals = rotated(trials * prime_1), np.zeros(TRIALS)
+        hashes, shifted, won = np.empty_like(trials), np.empty_like(trials), np.empty_like(totals)
+        for batch in batches:
+            seeds, winning_draws, amounts = (column.to_numpy() for column in batch.columns)
+            of_deals = rotated(seeds.view(np.uint64) + prime_5 + 4)
+            highest_winners = (winning_draws.view(np.uint64) << 11) - 1
+            for of_deal, highest_winner, amount in zip(of_deals, highest_winners, amounts, strict=True):
+                np.bitwise_xor(of_trials, of_deal, out=hashes)
+                hashes *= prime_2
+                hashes += prime_3
+                hashes ^= np.right_shift(hashes, 33, out=shifted)
+                hashes *= prime_2
+                hashes ^= np.right_shift(hashes, 29, out=shifted)
+                hashes *= prime_3
+                hashes ^= np.right_shift(hashes, 32, out=shifted)
+                totals += np.multiply(hashes <= highest_winner, amount, out=won)
+        yield pa.record_batch({"trial": trials.astype(np.int32), "amount_usd": totals})
+
+    odds = deals.select(
+        F.xxhash64("deal").alias("seed"),
+        F.ceil(F.least("p", F.lit(1.0)) * 2.0**53).alias("winning_draws"),
+        F.col("amount_usd").cast("double"),
+    )
+    return odds.mapInArrow(add_up, "trial int, amount_usd double")

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions.logic import is_true
 from tallyard.scratch import materialize
 
+# The filter of repeated keys has at most this many rows of 64 bits, whatever the input.
+_FILTER_WORDS = 2**20
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first whole row of each key in the given order.
@@ -28,6 +32,27 @@ def duplicate_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
+def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly alone with their key, and all others. A key's rows stay together.
+
+    Only hashes of the keys are shuffled. Each that repeats sets a bit in a broadcast filter of bounded
+    size. As the filter fills up, more single rows fall among the others, but never the reverse.
+    """
+    hashed = F.xxhash64(*keys)
+
+    def word(code: Column) -> Column:
+        return F.shiftrightunsigned(code, 6).bitwiseAND(_FILTER_WORDS - 1)
+
+    def bit(code: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+
+    repeated = duplicate_groups(rows.select(hashed.alias("code")), ["code"])
+    words = repeated.groupBy(word(F.col("code")).alias("_word")).agg(F.bit_or(bit(F.col("code"))).alias("_bits"))
+    marked = rows.withColumn("_word", word(hashed)).join(F.broadcast(materialize(words)), "_word", "left")
+    may_repeat = is_true(F.col("_bits").bitwiseAND(bit(hashed)) != 0)
+    return marked.where(~may_repeat).select(*rows.columns), marked.where(may_repeat).select(*rows.columns)
+
+
 def unseen_rows(target: DataFrame, arrivals: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """What an insert-only merge adds: the first arrival of each key that `target` lacks.
 

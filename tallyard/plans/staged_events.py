@@ -4,7 +4,8 @@
     future/<write>/event_month=...    the few events dated later, which a later date may make past
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,8 @@ from pyspark.sql.types import BooleanType, StructType
 from tallyard.concurrency import concurrently
 from tallyard.functions.dates import is_after_day, utc_day
 from tallyard.functions.logic import is_true
-from tallyard.operators.keyed import unseen_rows
+from tallyard.operators.keyed import split_by_repeats, unseen_rows
+from tallyard.scratch import materialize
 from tallyard.sources.schemas import DAY, EVENT, schema_of
 from tallyard.sources.tables import Table
 from tallyard.transforms.staging import ARRIVAL_ORDER, clean_usage_events, tidy_usage_events
@@ -22,6 +24,9 @@ from tallyard.transforms.staging import ARRIVAL_ORDER, clean_usage_events, tidy_
 MONTH = "event_month"
 STAGED_EVENT = StructType([*EVENT, *schema_of(is_future_event=BooleanType(), event_month=DAY)])
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 48
+
 
 class StagedEvents:
     """The first delivery of every event, cleaned, and partitioned by the month of its UTC day."""
@@ -32,15 +37,16 @@ class StagedEvents:
         self._future = Table(spark, f"{folder}/future", partition_by=[MONTH])
 
     def replace(self, deliveries: DataFrame, as_of: date) -> None:
-        """Stage all raw deliveries anew."""
-        # Only an event with some copy in the future can lie there, and those are few.
-        suspects = deliveries.where(is_after_day("event_ts", as_of)).select("event_id").distinct().toDF("suspect")
-        doubtful = deliveries.join(suspects, F.col("event_id").eqNullSafe(F.col("suspect")), "left_semi")
-        concurrently(
-            self._spark,
-            lambda: self._past.replace(_by_month(clean_usage_events(deliveries, as_of)).where("NOT is_future_event")),
-            lambda: self._future.replace(_by_month(clean_usage_events(doubtful, as_of)).where("is_future_event")),
-        )
+        """Stage all raw deliveries anew. Only events that may have come more than once are shuffled."""
+        single, contested = split_by_repeats(deliveries, ["event_id"])
+        first_copies = materialize(clean_usage_events(contested, as_of))
+        events = _by_month(tidy_usage_events(single, as_of).unionByName(first_copies))
+        with _months_written_unsorted(self._spark):
+            concurrently(
+                self._spark,
+                lambda: self._past.replace(events.where("NOT is_future_event")),
+                lambda: self._future.replace(events.where(is_after_day("event_ts", as_of))),
+            )
 
     def extend(self, later_deliveries: DataFrame, as_of: date) -> list[date | None]:
         """Add the unseen ones of some later deliveries, as of a date no earlier than the last.
@@ -73,5 +79,21 @@ def is_in_months(month: str, months: Collection[date | None]) -> Column:
     return named | F.isnull(month) if None in months else is_true(named)
 
 
+@contextmanager
+def _months_written_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open per month, unless the session has its own limit for that.
+
+    Otherwise it sorts its rows by month first, and a whole input split of events spills to disk.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def _by_month(events: DataFrame) -> DataFrame:
     return events.withColumn(MONTH, F.trunc(utc_day(F.col("event_ts")), "month"))
