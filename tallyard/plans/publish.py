@@ -19,6 +19,17 @@ _ANALYSIS_REPORTS = ["engagement_daily", "reengagement_shortlist", "health_month
 REPORTS = dict.fromkeys([*REPORT_KEYS, *_ANALYSIS_REPORTS], CSV) | {"engagement_study": JSON, "bookings_forecast": JSON}
 _CONTROL_COLUMNS = ("arr_usd", "active_arr_usd", "targeted_arr_usd", "open_usd", "amount_usd")
 
+# The models that several reports read, and that a warehouse should therefore `reuse`.
+SHARED_MODELS = (
+    "session_days",
+    "usage_run_rate",
+    "effective_terms",
+    "account_arr",
+    "enrich_opportunities",
+    "clean_health_snapshots",
+    "latest_health",
+)
+
 
 def publish_reports(spark: SparkSession, warehouse: Warehouse, folder: str) -> None:
     """Write the reports of the marts, the study and the forecast. Each becomes current once it is whole."""

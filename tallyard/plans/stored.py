@@ -113,6 +113,10 @@ class StoredWarehouse(Warehouse):
         """Taken from the stored headline, so that the assertions judge what was published."""
         return self.headline_metrics.select("active_arr_usd", "active_customer_accounts")
 
+    @model
+    def event_activity(self) -> DataFrame:
+        return usage.activity(self.clean_usage_events)
+
     @model
     def account_roots(self) -> DataFrame:
         return self.account_hierarchy.drop("hierarchy_path")

@@ -6,6 +6,7 @@ from functools import partial, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.concurrency import computed_once, for_each
+from tallyard.operators.keyed import split_by_repeats
 from tallyard.periods import Calendar, Span, month_start
 from tallyard.scratch import materialize
 from tallyard.sources.health_api import HealthPull
@@ -111,8 +112,13 @@ class Warehouse:
 
     @model
     def event_activity(self) -> DataFrame:
-        """The columns of the events that usage figures read."""
-        return self.clean_usage_events.drop("event_id", "event_name")
+        """The columns of the events that usage figures read.
+
+        Events that came only once are not shuffled, so those of a session stay together for counting.
+        """
+        single, contested = split_by_repeats(self.sources["product_usage_events"], ["event_id"])
+        first_copies = staging.clean_usage_events(contested, self.as_of)
+        return usage.activity(staging.tidy_usage_events(single, self.as_of).unionByName(first_copies))
 
     @model
     def clean_health_snapshots(self) -> DataFrame:
@@ -239,9 +245,17 @@ class Warehouse:
 
     # Usage and health
 
+    @model
+    def session_days(self) -> DataFrame:
+        return usage.session_days(self.event_activity)
+
+    def _activity_to_count(self) -> DataFrame:
+        """Adding up sessions first pays only if they are kept for several counts."""
+        return self.session_days if "session_days" in self._reuse else self.event_activity
+
     @model
     def usage_account_monthly(self) -> DataFrame:
-        return usage.usage_account_monthly(self.event_activity)
+        return usage.usage_account_monthly(self._activity_to_count())
 
     @model
     def usage_run_rate(self) -> DataFrame:
@@ -250,7 +264,7 @@ class Warehouse:
 
     @model
     def engagement_daily(self) -> DataFrame:
-        return usage.engagement_daily(self.event_activity)
+        return usage.engagement_daily(self._activity_to_count())
 
     @model
     def health_monthly(self) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyard.plans.dashboard import publish_dashboard
 from tallyard.plans.exports import export_reports, exported_records
 from tallyard.plans.forecast import run_bookings_forecast
 from tallyard.plans.loads import Deliveries
-from tallyard.plans.publish import publish_reports, published_totals
+from tallyard.plans.publish import SHARED_MODELS, publish_reports, published_totals
 from tallyard.plans.refresh import refresh_warehouse
 from tallyard.plans.restatements import preview_restatements
 from tallyard.plans.stored import StoredWarehouse
@@ -43,7 +43,7 @@ def report_exports(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def engagement_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Size the telemetry outage, the lasting change in usage, and the accounts really at risk."""
-    warehouse = Warehouse.over(spark, data_dir, reuse=["event_activity"])
+    warehouse = Warehouse.over(spark, data_dir, reuse=["session_days"])
     return run_engagement_study(spark, warehouse, output_dir or scratch_folder(spark, "study"))
 
 
@@ -73,8 +73,7 @@ def warehouse_catalog(
 def publish_current_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all eleven reports at fixed paths; returns the totals that a reader finds from those."""
     folder = output_dir or scratch_folder(spark, "reports")
-    reused = ["event_activity", "effective_terms", "enrich_opportunities", "usage_run_rate"]
-    publish_reports(spark, Warehouse.over(spark, data_dir, reuse=reused), folder)
+    publish_reports(spark, Warehouse.over(spark, data_dir, reuse=SHARED_MODELS), folder)
     return in_doubles(published_totals(spark, folder))
 
 

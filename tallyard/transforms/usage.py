@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.dates import utc_day
+from tallyard.functions.dates import utc_day, utc_midnight
 from tallyard.functions.logic import each_of, sum_or_zero
 from tallyard.functions.sketches import estimate, sketch_of
 
@@ -19,6 +19,11 @@ DAILY_DISTINCTS = {"active_accounts": "account_id", "active_users": "user_email"
 MONTHLY_DISTINCTS = {"active_users": "user_email", "session_count": "session_id"}
 
 
+def activity(events: DataFrame) -> DataFrame:
+    """The staged events with only the columns that usage figures read."""
+    return events.drop("event_id", "event_name")
+
+
 def past_events(events: DataFrame) -> DataFrame:
     """The staged events that count, with their `event_date` and `usage_month`."""
     return with_event_periods(events.where("NOT is_future_event"))
@@ -30,18 +35,24 @@ def with_event_periods(events: DataFrame) -> DataFrame:
     return events.withColumns({"event_date": day, "usage_month": F.trunc(day, "month")})
 
 
+def session_days(events: DataFrame) -> DataFrame:
+    """One row in place of a session's events of one day, timed at its midnight, with their `event_count`."""
+    midnight = utc_midnight(utc_day("event_ts")).alias("event_ts")
+    return events.groupBy(*DAILY_DISTINCTS.values(), midnight, "is_future_event").agg(_event_count(events))
+
+
 def usage_account_monthly(events: DataFrame) -> DataFrame:
-    """Events, users and sessions per account and month."""
+    """Events, users and sessions per account and month, from events or their `session_days`."""
     return past_events(events).groupBy("account_id", "usage_month").agg(
-        F.count("*").alias("event_count"),
+        _event_count(events),
         *(F.count_distinct(column).alias(name) for name, column in MONTHLY_DISTINCTS.items()),
     )
 
 
 def engagement_daily(events: DataFrame) -> DataFrame:
-    """Events, accounts, users and sessions per day. A day without events has no row."""
+    """Events, accounts, users and sessions per day, from events or their `session_days`. A silent day has no row."""
     return past_events(events).groupBy("event_date").agg(
-        F.count("*").alias("event_count"),
+        _event_count(events),
         *(F.count_distinct(column).alias(name) for name, column in DAILY_DISTINCTS.items()),
     )
 
@@ -88,3 +99,7 @@ def estimated_by_period(sketches: DataFrame) -> DataFrame:
             *(estimate(F.hll_union_agg(name)).alias(name) for name in ("active_users", "active_accounts")),
         )
     )
+
+
+def _event_count(events: DataFrame) -> Column:
+    return (sum_or_zero("event_count") if "event_count" in events.columns else F.count("*")).alias("event_count")

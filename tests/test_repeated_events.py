@@ -3,8 +3,10 @@
 import pytest
 
 from tallyard.operators import keyed
+from tallyard.plans.publish import SHARED_MODELS
 from tallyard.plans.stored import StoredWarehouse
-from tallyard.transforms import staging
+from tallyard.plans.warehouse import Warehouse
+from tallyard.transforms import staging, usage
 from tests.support import day, frame, sources, values
 
 AS_OF = day("2026-06-30")
@@ -50,3 +52,14 @@ def test_a_crowded_filter_takes_no_repeated_key_for_a_single_one(spark, monkeypa
     single, others = keyed.split_by_repeats(rows, ["key"])
     assert values(single.union(others)) == values(rows)
     assert set() < {key for key, in values(single)} < set(range(100, 500))
+
+
+def test_reports_count_usage_without_shuffling_or_storing_every_event(landed, ranked, written):
+    warehouse = Warehouse(landed, reuse=SHARED_MODELS)
+    daily, monthly = warehouse.engagement_daily, warehouse.usage_account_monthly
+    assert ranked == [len(REPEATED)]
+    assert max(rows.count() for rows in written) < len(SINGLE) / 3
+
+    events = staging.clean_usage_events(landed["product_usage_events"], AS_OF)
+    for found, expected in [(daily, usage.engagement_daily(events)), (monthly, usage.usage_account_monthly(events))]:
+        assert (found.schema, values(found)) == (expected.schema, values(expected))
