@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, StructType
 from tallyard.concurrency import concurrently
 from tallyard.functions.dates import is_after_day, utc_day
 from tallyard.functions.logic import is_true
-from tallyard.operators.keyed import split_by_repeats, unseen_rows
+from tallyard.operators.keyed import unseen_rows
 from tallyard.scratch import materialize
 from tallyard.sources.schemas import DAY, EVENT, schema_of
 from tallyard.sources.tables import Table
@@ -36,9 +36,8 @@ class StagedEvents:
         self._past = Table(spark, f"{folder}/past", partition_by=[MONTH])
         self._future = Table(spark, f"{folder}/future", partition_by=[MONTH])
 
-    def replace(self, deliveries: DataFrame, as_of: date) -> None:
-        """Stage all raw deliveries anew. Only events that may have come more than once are shuffled."""
-        single, contested = split_by_repeats(deliveries, ["event_id"])
+    def replace(self, single: DataFrame, contested: DataFrame, as_of: date) -> None:
+        """Stage all raw deliveries anew, as `split_by_repeats` gives them. Only the `contested` are shuffled."""
         first_copies = materialize(clean_usage_events(contested, as_of))
         events = _by_month(tidy_usage_events(single, as_of).unionByName(first_copies))
         with _months_written_unsorted(self._spark):

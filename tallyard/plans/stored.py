@@ -106,7 +106,7 @@ class StoredWarehouse(Warehouse):
     def derivable() -> list[str]:
         """The models that a built warehouse offers without its sources."""
         models = {name for name, member in vars(Warehouse).items() if isinstance(member, property)}
-        return sorted(models - {"duplicate_delivery_rate", "health_request_log"})
+        return sorted(models - {"_split_deliveries", "duplicate_delivery_rate", "health_request_log"})
 
     @model
     def reported_arr(self) -> DataFrame:
@@ -129,7 +129,7 @@ class StoredWarehouse(Warehouse):
     def events_by_month(self) -> DataFrame:
         """The staged events with their `event_month`. A filter on that reads only those months' files."""
         if self._months_touched is None:
-            self._staged_events.replace(self.sources["product_usage_events"], self.as_of)
+            self._staged_events.replace(*self._split_deliveries, self.as_of)
         return self._staged_events.read()
 
     def table(self, name: str) -> Table:
@@ -167,6 +167,9 @@ class StoredWarehouse(Warehouse):
             for name, rows in self.obtain(LAYERS).items()
         )
 
+    def _splits_deliveries(self) -> bool:
+        return self._months_touched is None
+
     def _obtain(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
         if name == _EVENTS:
             return self.events_by_month.drop(MONTH)

@@ -105,6 +105,15 @@ class Warehouse:
     def clean_usage_events(self) -> DataFrame:
         return staging.clean_usage_events(self.sources["product_usage_events"], self.as_of)
 
+    @computed_once
+    def _split_deliveries(self) -> tuple[DataFrame, DataFrame]:
+        """The raw events that certainly came only once, and the others."""
+        return split_by_repeats(self.sources["product_usage_events"], ["event_id"])
+
+    def _splits_deliveries(self) -> bool:
+        """Whether the job makes that split anyway, so that the audit gets it for nothing."""
+        return "event_activity" in self._reuse or "session_days" in self._reuse
+
     @model
     def event_keys(self) -> DataFrame:
         """The columns of the events that checks read."""
@@ -116,7 +125,7 @@ class Warehouse:
 
         Events that came only once are not shuffled, so those of a session stay together for counting.
         """
-        single, contested = split_by_repeats(self.sources["product_usage_events"], ["event_id"])
+        single, contested = self._split_deliveries
         first_copies = staging.clean_usage_events(contested, self.as_of)
         return usage.activity(staging.tidy_usage_events(single, self.as_of).unionByName(first_copies))
 
@@ -383,13 +392,17 @@ class Warehouse:
 
     @model
     def data_quality_audit(self) -> DataFrame:
+        single, others = None, self.sources["product_usage_events"]
+        if self._splits_deliveries():
+            single, others = self._split_deliveries
         return audit.data_quality_audit(
             accounts=self.clean_accounts,
             deals=self.clean_opportunities,
             history=self.clean_stage_history,
             subscriptions=self.clean_subscriptions,
             snapshots=self.clean_health_snapshots,
-            raw_events=self.sources["product_usage_events"],
+            raw_events=others,
+            single_events=single,
             raw_snapshots=self.sources["cs_health_snapshots"],
             requests=self.health_request_log,
             as_of=self.as_of,

@@ -57,11 +57,18 @@ def data_quality_audit(
     raw_snapshots: DataFrame,
     requests: DataFrame,
     as_of: date,
+    single_events: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per issue, zero counts included. Each count reads only the columns that it needs."""
+    """One row per issue, zero counts included. Each count reads only the columns that it needs.
+
+    Deliveries known to be the only ones of their events can be given as `single_events` instead of
+    among the `raw_events`. They are then counted without a shuffle.
+    """
     rows = F.count("*")
-    any_is_future = F.bool_or(is_after_day("event_ts", as_of) & F.isnotnull("event_id"))
-    events = raw_events.groupBy("event_id").agg((rows - 1).alias("repeats"), any_is_future.alias("is_future"))
+    is_future = is_after_day("event_ts", as_of) & F.isnotnull("event_id")
+    events = raw_events.groupBy("event_id").agg((rows - 1).alias("repeats"), F.bool_or(is_future).alias("is_future"))
+    if single_events is not None:
+        events = stacked([events, single_events.where(is_future).select(F.lit(True).alias("is_future"))])
     counts = [
         tally(
             accounts,

@@ -6,8 +6,8 @@ from tallyard.operators import keyed
 from tallyard.plans.publish import SHARED_MODELS
 from tallyard.plans.stored import StoredWarehouse
 from tallyard.plans.warehouse import Warehouse
-from tallyard.transforms import staging, usage
-from tests.support import day, frame, sources, values
+from tallyard.transforms import audit, staging, usage
+from tests.support import by_key, day, frame, sources, values
 
 AS_OF = day("2026-06-30")
 PAST, FUTURE = "2026-06-30T23:59:59", "2026-07-01T00:00:00"
@@ -63,3 +63,20 @@ def test_reports_count_usage_without_shuffling_or_storing_every_event(landed, ra
     events = staging.clean_usage_events(landed["product_usage_events"], AS_OF)
     for found, expected in [(daily, usage.engagement_daily(events)), (monthly, usage.usage_account_monthly(events))]:
         assert (found.schema, values(found)) == (expected.schema, values(expected))
+
+
+def test_the_audit_of_a_rebuild_groups_only_the_repeated_events(spark, tmp_path, landed, monkeypatch, written):
+    grouped, run_audit = [], audit.data_quality_audit
+
+    def count_and_audit(**tables):
+        grouped.append(tables["raw_events"].count())
+        return run_audit(**tables)
+
+    monkeypatch.setattr(audit, "data_quality_audit", count_and_audit)
+    warehouse = StoredWarehouse(spark, str(tmp_path), landed, events_only_grow=True)
+    warehouse.obtain(["clean_usage_events", "data_quality_audit"])
+    assert grouped == [len(REPEATED)]
+    assert sum("_bits" in rows.columns for rows in written) == 1
+    found = by_key(warehouse.data_quality_audit, "issue", "affected_rows")
+    # 'a', 'b', ' a' and the 42 events of July have a copy in the future.
+    assert (found["duplicate_events"], found["future_events"]) == (4, 45)
